@@ -1,0 +1,17 @@
+"""Submitting independent Spark jobs at the same time, so that one's idle cores serve the others."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps together and return their results in order. All end before an error is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

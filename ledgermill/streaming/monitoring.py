@@ -1,0 +1,94 @@
+"""Streams that watch bronze as it grows: the health of each file, and large revisions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from ledgermill.functions.amounts import is_finite
+from ledgermill.functions.dates import utc_date
+from ledgermill.operators.silver import usable_rows
+from ledgermill.operators.staging import has_complete_key
+from ledgermill.operators.versions import amounts_by_load, same_key
+from ledgermill.plans.layers import SILVER_CLUSTERING
+from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
+from ledgermill.sources.tables import PartitionedTable
+from ledgermill.streaming.runner import StreamRun
+
+_LOAD_QUALITY_SCHEMA = (
+    "_ingested_at timestamp, _source_file string, nb_lignes bigint, incomplete_rows bigint, "
+    "bad_month_rows bigint, no_amount_rows bigint, max_abs_value double, load_date date"
+)
+_ALERT_COLUMNS = "old_value double, old_load timestamp, new_value double, new_load timestamp"
+
+
+def load_quality_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Health figures per load and file, partitioned by the day of the load."""
+    return PartitionedTable(spark, path, _LOAD_QUALITY_SCHEMA, "load_date", (LOAD, FILE))
+
+
+def watch_load_quality(staged: DataFrame, figures: PartitionedTable, run: StreamRun) -> StreamingQuery:
+    """Keep row and fault counts for each load and file. The stream's state is one row per delivery."""
+    has_amount = is_finite(AMOUNT)
+    counts = staged.groupBy(LOAD, FILE).agg(
+        F.count("*").alias("nb_lignes"),
+        F.count_if(~has_complete_key()).alias("incomplete_rows"),
+        F.count_if(F.isnull(MONTH)).alias("bad_month_rows"),
+        F.count_if(~has_amount).alias("no_amount_rows"),
+        F.max(F.when(has_amount, F.abs(AMOUNT))).alias("max_abs_value"),
+    )
+    return run.start(
+        counts.withColumn("load_date", utc_date(LOAD)),
+        lambda changed, batch_id: figures.upsert(changed, (LOAD, FILE), batch_id),
+        stateful=True,
+    )
+
+
+def _keyed_table(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
+    schema = StructType([SILVER_SCHEMA[name] for name in LEDGER_KEY] + StructType.fromDDL(columns).fields)
+    return PartitionedTable(spark, path, schema, MONTH, SILVER_CLUSTERING)
+
+
+def last_two_loads_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """For each ledger key, the amount, time and file of its two latest loads."""
+    return _keyed_table(spark, path, f"{_ALERT_COLUMNS}, old_file string, new_file string")
+
+
+def alert_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The ledger keys whose latest revision is large."""
+    return _keyed_table(spark, path, _ALERT_COLUMNS)
+
+
+def watch_revisions(
+    staged: DataFrame, last_two: PartitionedTable, alerts: PartitionedTable, run: StreamRun, one_in: int = 5
+) -> StreamingQuery:
+    """Keep the list of keys whose latest load changed the amount by more than one part in ``one_in``.
+
+    Any change from zero alerts, and a later load with little change clears the alert. A late row can
+    only matter if it belongs to one of its key's two latest loads, so ``last_two`` keeps just those.
+    """
+
+    def write(batch: DataFrame, batch_id: str) -> None:
+        months = last_two.partitions_of(batch)
+        known = last_two.read_partitions(months).selectExpr(
+            *LEDGER_KEY,
+            f"stack(2, old_load, old_file, old_value, new_load, new_file, new_value) AS ({LOAD}, {FILE}, {AMOUNT})",
+        )
+        versions = known.where(F.isnotnull(LOAD)).unionByName(batch)
+        last_two.replace_partitions(_last_two_loads(versions), months, batch_id)
+        is_large = F.expr("abs(new_value - old_value)") * one_in > F.abs("old_value")
+        alerts.replace_partitions(last_two.read_partitions(months).where(is_large), months, batch_id)
+
+    return run.start(usable_rows(staged).select(*LEDGER_KEY, LOAD, FILE, AMOUNT), write)
+
+
+def _last_two_loads(versions: DataFrame) -> DataFrame:
+    newest_first = same_key().orderBy(F.desc(LOAD))
+    parts = {"value": AMOUNT, "load": LOAD, "file": FILE}
+    paired = amounts_by_load(versions).select(
+        *LEDGER_KEY,
+        *[F.lead(column).over(newest_first).alias(f"old_{part}") for part, column in parts.items()],
+        *[F.col(column).alias(f"new_{part}") for part, column in parts.items()],
+        F.row_number().over(newest_first).alias("recency"),
+    )
+    return paired.where("recency = 1").drop("recency")

@@ -4,51 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite
+from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, group_by_key, reduce_hot_keys, same_key
 from ledgermill.operators.silver import plausible_rows
 from ledgermill.operators.staging import has_complete_key
-from ledgermill.operators.versions import group_by_key, same_key
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD
 
 
 def duplicate_keys(staged: DataFrame) -> DataFrame:
     """The complete keys with several rows, their finite ``amounts``, and whether those are ``revised``.
 
-    Copies are counted before the rows of a key meet, and spelt out only in the output list. What a
-    key gathers therefore grows with its distinct deliveries and amounts, not with its repeats.
+    The copies of a hot key are counted before its rows meet, and spelt out only in the output list.
     """
-    amount = F.when(is_finite(AMOUNT), F.col(AMOUNT)).alias("amount")
-    versions = staged.where(has_complete_key()).groupBy(*LEDGER_KEY, LOAD, FILE, amount).count()
+    # Adding zero turns a negative zero into the ordinary one, which arrays would tell apart.
+    amount = F.when(is_finite(AMOUNT), F.col(AMOUNT) + 0.0).alias("amount")
+    versions = reduce_hot_keys(
+        staged.where(has_complete_key()).select(*LEDGER_KEY, amount, LOAD, FILE, F.lit(1).cast("bigint").alias("n")),
+        lambda hot: hot.groupBy(*HASHED_KEY, "amount", LOAD, FILE).agg(F.sum("n").alias("n")),
+    )
     keys = group_by_key(versions).agg(
-        F.sum("count").alias("nb_lignes"),
-        F.size(F.collect_set(FILE)).cast("bigint").alias("nb_files"),
-        F.size(F.collect_set(LOAD)).cast("bigint").alias("nb_loads"),
-        F.collect_list(F.when(F.isnotnull("amount"), F.struct("amount", "count"))).alias("counted"),
+        F.sum("n").alias("nb_lignes"), F.collect_list(F.struct("amount", "n", LOAD, FILE)).alias("seen")
+    )
+    described = keys.where("nb_lignes > 1").selectExpr(
+        *LEDGER_KEY,
+        "nb_lignes",
+        f"bigint(size(array_distinct(seen.{FILE}))) AS nb_files",
+        f"bigint(size(array_distinct(seen.{LOAD}))) AS nb_loads",
+        "sort_array(flatten(transform(seen, v -> array_repeat(v.amount, nvl2(v.amount, int(v.n), 0))))) AS amounts",
     )
-    return (
-        keys.where("nb_lignes > 1")
-        .withColumns(
-            {
-                "amounts": F.expr("flatten(transform(sort_array(counted), c -> array_repeat(c.amount, int(c.count))))"),
-                "distinct_amounts": F.size(F.array_distinct("counted.amount")).cast("bigint"),
-            }
-        )
-        .withColumn("kind", F.expr("if(distinct_amounts > 1, 'revised', 'identical')"))
-        .drop("_key_hash", "counted")
+    return described.withColumn("distinct_amounts", F.expr("bigint(size(array_distinct(amounts)))")).withColumn(
+        "kind", F.expr("if(distinct_amounts > 1, 'revised', 'identical')")
     )
 
 
 def tie_conflicts(staged: DataFrame) -> DataFrame:
     """The keys whose newest plausible load holds different amounts, so that only the tie-break decides."""
-    by_file = (
-        plausible_rows(staged)
-        .groupBy(*LEDGER_KEY, LOAD, FILE)
-        .agg(F.count("*").alias("rows"), F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
+    spans = reduce_hot_keys(
+        plausible_rows(staged).selectExpr(*LEDGER_KEY, LOAD, FILE, "1L AS n", f"{AMOUNT} AS low", f"{AMOUNT} AS high"),
+        lambda hot: hot.groupBy(*HASHED_KEY, LOAD, FILE).agg(
+            F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")
+        ),
     )
-    newest = by_file.withColumn("recency", F.rank().over(same_key().orderBy(F.desc(LOAD)))).where("recency = 1")
-    ties = newest.groupBy(*LEDGER_KEY, LOAD).agg(
-        F.sum("rows").alias("tied_rows"),
-        F.count("*").alias("tied_files"),
+    newest = spans.withColumn("recency", F.rank().over(same_key().orderBy(F.desc(LOAD)))).where("recency = 1")
+    ties = newest.groupBy(*HASHED_KEY, LOAD).agg(
+        F.sum("n").alias("tied_rows"),
+        F.count_distinct(FILE).alias("tied_files"),
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
-    return ties.where("min_value < max_value")
+    return ties.where("min_value < max_value").drop(KEY_HASH)

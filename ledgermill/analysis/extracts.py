@@ -14,12 +14,14 @@ def monetary_unit_sample(ledger: DataFrame, draws: int = 25) -> DataFrame:
 
     The company's rows are laid end to end in key order, each as long as its amount rounded up. The
     draws fall on the midpoints of ``draws`` equal stretches of that line. The arithmetic is in whole
-    decimals, so an auditor can reproduce the sample exactly.
+    numbers, so an auditor can reproduce the sample exactly.
     """
     order = [name for name in LEDGER_KEY if name != COMPANY]
     size = F.abs(AMOUNT)
-    # ``ceil`` stops at the largest bigint, and doubles that large are whole already.
-    units = F.when(size < 1e18, F.ceil(size).cast("decimal(38, 0)")).otherwise(size.cast("decimal(38, 0)"))
+    units = F.ceil(size)
+    if (ledger.agg(F.sum(size + 1)).first()[0] or 0) * (2 * draws + 1) > 2.0**62:
+        # Too much for bigints. ``ceil`` stops at the largest one, but doubles that large are whole already.
+        units = F.when(size < 1e18, units.cast("decimal(38, 0)")).otherwise(size.cast("decimal(38, 0)"))
     rows = ledger.where(F.col(AMOUNT) != 0).select(*LEDGER_KEY, AMOUNT)
     placed = running_totals(with_range_slices(rows, [COMPANY, *order]), [COMPANY], order, {"units": units})
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
+from ledgermill.operators.keys import group_by_key
 from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
 from ledgermill.operators.rejects import is_rejected, reasons
 from ledgermill.operators.replay import with_run_limits
 from ledgermill.operators.silver import clean, silver_limit, usable_rows
 from ledgermill.operators.staging import has_complete_key
-from ledgermill.operators.versions import group_by_key
 from ledgermill.schema import AMOUNT, COMPANY, FILE, LEDGER_KEY, LOAD, MONTH
 
 
@@ -25,7 +25,7 @@ def row_fates(staged: DataFrame) -> DataFrame:
     in neither. Every plausible row is first counted as superseded, and each key's winner is then
     moved over to kept; that needs no ranking of a key's rows.
     """
-    limit, reject_limit = F.lit(measure_limit(usable_rows(staged))), F.lit(measure_limit(staged))
+    limit, reject_limit = silver_limit(staged), F.lit(measure_limit(staged))
     fate = (
         F.when(~has_complete_key(), "incomplete_key")
         .when(F.isnull(AMOUNT), "no_amount")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import total, total_where
 from ledgermill.operators.joins import Lookup
-from ledgermill.operators.silver import clean, plausible_rows, unmerged_rows
+from ledgermill.operators.keys import group_by_key, join_on_key, same_key, with_key_hash
+from ledgermill.operators.silver import plausible_rows, unmerged_rows
 from ledgermill.operators.staging import has_complete_key
-from ledgermill.operators.versions import amounts_by_load, same_key
+from ledgermill.operators.versions import amounts_by_load, newest_versions
 from ledgermill.schema import AMOUNT, COMPANY, FILE, LEDGER_KEY, LOAD, MONTH, PROFIT_CENTER, YEAR
 
 
@@ -122,26 +123,24 @@ def budget_as_of_loads(staged: DataFrame) -> DataFrame:
 
 def pending_changes(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """What the next incremental merge would do to each of its keys: ``insert``, ``update`` or ``unchanged``."""
-    incoming = clean(unmerged_rows(staged, ledger)).withColumnRenamed(AMOUNT, "new_value")
+    batch = with_key_hash(plausible_rows(unmerged_rows(staged, ledger)))
+    incoming = newest_versions(batch).withColumnRenamed(AMOUNT, "new_value")
     standing = ledger.select(*LEDGER_KEY, F.col(AMOUNT).alias("old_value"))
     change_type = (
         F.when(F.isnull("old_value"), "insert").when(F.expr("old_value <> new_value"), "update").otherwise("unchanged")
     )
-    return incoming.join(standing, list(LEDGER_KEY), "left").select(
+    return join_on_key(incoming, standing, "left").select(
         *LEDGER_KEY, change_type.alias("change_type"), "old_value", "new_value", LOAD, FILE
     )
 
 
 def merge_backlog(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """By month, the rows and keys beyond the ledger's high-water mark, and the rows a merge would rewrite."""
-    waiting = (
-        unmerged_rows(staged, ledger)
-        .where(has_complete_key())
-        .groupBy(*LEDGER_KEY)
-        .agg(F.count("*").alias("rows"), F.min(LOAD).alias("first_load"))
+    waiting = group_by_key(unmerged_rows(staged, ledger).where(has_complete_key())).agg(
+        F.count("*").alias("rows"), F.min(LOAD).alias("first_load")
     )
     months = (
-        waiting.join(ledger.select(*LEDGER_KEY, F.lit(True).alias("known")), list(LEDGER_KEY), "left")
+        join_on_key(waiting, ledger.select(*LEDGER_KEY, F.lit(True).alias("known")), "left")
         .groupBy(MONTH)
         .agg(
             F.sum("rows").alias("waiting_rows"),
@@ -168,6 +167,6 @@ def withdrawn_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     def with_newest_load(rows: DataFrame) -> DataFrame:
         return newest.join_to(rows.withColumn(YEAR, F.year(MONTH)))
 
-    current_keys = with_newest_load(delivered).where(f"{LOAD} = newest_load").select(*LEDGER_KEY).distinct()
-    outdated = with_newest_load(ledger).where(f"{LOAD} < newest_load")
-    return outdated.join(current_keys, list(LEDGER_KEY), "left_anti").select(*LEDGER_KEY, AMOUNT, LOAD, "newest_load")
+    current = with_newest_load(delivered).where(f"{LOAD} = newest_load").select(*LEDGER_KEY)
+    outdated = with_newest_load(ledger).where(f"{LOAD} < newest_load").select(*LEDGER_KEY, AMOUNT, LOAD, "newest_load")
+    return join_on_key(outdated, with_key_hash(current).distinct(), "left_anti")

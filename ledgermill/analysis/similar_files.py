@@ -1,7 +1,7 @@
 """Finding export files that cover nearly the same ledger keys, without comparing all pairs of files.
 
-One aggregation gives each file a MinHash signature and a theta sketch of its keys. Files that agree in
-a whole band of the signature are candidates, and their sketches then measure the overlap.
+Each file is reduced to a MinHash signature and a theta sketch of its keys. Files that agree in a
+whole band of the signature are candidates, and their sketches then measure the overlap.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,8 @@ def similar_files(staged: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     summaries = materialize(_summarise(staged), "file-summaries")
     members = summaries.select("family", FILE)
     families = summaries.drop(FILE).dropDuplicates(["family"])
-    within = members.groupBy("family").count().where("count > 1").selectExpr("family", "family AS other", "1d AS overlap")
+    shared = members.groupBy("family").count().where("count > 1")
+    within = shared.selectExpr("family", "family AS other", "1d AS overlap")
     related = materialize(_overlaps(families).where(F.col("overlap") >= min_overlap).union(within), "families")
 
     one_side = tiled_join(related, members, ["family"]).selectExpr(
@@ -41,12 +42,12 @@ def similar_files(staged: DataFrame, min_overlap: float = 0.8) -> DataFrame:
 
 def _summarise(staged: DataFrame) -> DataFrame:
     keys = staged.where(has_complete_key()).select(FILE, F.xxhash64(*LEDGER_KEY).alias("key"))
-    minima = [f"min(xxhash64({seed}, key))" for seed in range(_BANDS * _HASHES_PER_BAND)]
+    minima = [f"min(xxhash64(key ^ {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
     bands = [F.expr(f"xxhash64({', '.join(minima[band::_BANDS])})") for band in range(_BANDS)]
-    summaries = keys.groupBy(FILE).agg(
-        F.array(*bands).alias("bands"), F.theta_sketch_agg("key", _SKETCH_BITS).alias("sketch")
-    )
-    return summaries.withColumn("family", F.md5("sketch"))
+    # In one aggregation with the sketch, the minima would lose code generation and take twice as long.
+    signatures = keys.groupBy(FILE).agg(F.array(*bands).alias("bands"))
+    sketches = keys.groupBy(FILE).agg(F.theta_sketch_agg("key", _SKETCH_BITS).alias("sketch"))
+    return sketches.join(signatures, FILE).withColumn("family", F.md5("sketch"))
 
 
 def _overlaps(families: DataFrame) -> DataFrame:

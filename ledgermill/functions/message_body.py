@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 _ENVELOPE = "body struct<bucket: variant, name: variant>, _corrupt_record string"
 
 
-def decode_body(data_b64: Column | str) -> Column:
-    """The ``bucket`` and ``name`` members of a base64, UTF-8, JSON object; null for any other body.
+def body_text(data_b64: Column | str) -> Column:
+    """The text of a body; null unless it is the base64 of valid UTF-8."""
+    packed = F.regexp_replace(data_b64, r"[\r\n]", "")
+    return F.try_validate_utf8(F.try_to_binary(packed, F.lit("base64")).cast("string"))
+
+
+def body_members(text: Column | str) -> Column:
+    """The ``bucket`` and ``name`` members of a JSON object; null for any other text.
 
     The members stay variants, so that ``text_member`` can tell a string from a number.
     """
-    packed = F.translate(data_b64, "\r\n", "")
-    text = F.try_validate_utf8(F.try_to_binary(packed, F.lit("base64")).cast("string"))
     # Spark's JSON readers stop at the end of the first value and overlook what follows it. Text that
     # parses both inside braces and inside brackets is exactly one value.
     in_braces = F.from_json(

@@ -15,12 +15,12 @@ _STATE_FOLDER = f"^({PENDING}|{PROCESSING}|{PROCESSED})/"
 
 def is_placeholder(name: Column | str) -> Column:
     """True for folder markers and ``.keep`` files, which only keep a folder in existence."""
-    return F.rlike(name, F.lit(r"(?:/|\.keep)\z"))
+    return F.endswith(name, F.lit("/")) | F.endswith(name, F.lit(".keep"))
 
 
 def is_export(name: Column | str) -> Column:
     """True when the name ends in ``.csv``, in any case."""
-    return F.rlike(name, F.lit(r"(?i)\.csv\z"))
+    return F.substring(name, -4, 4).rlike(r"(?i)\.csv")
 
 
 def pending_path(name: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.learning.effects import EffectModel, mean_residual
 from ledgermill.operators.joins import Lookup
+from ledgermill.operators.keys import group_by_key, join_on_key
 from ledgermill.operators.silver import usable_rows
 from ledgermill.schema import (
     ACCOUNT,
@@ -50,7 +51,7 @@ def anomaly_scores(ledger: DataFrame, staged: DataFrame) -> DataFrame:
         histograms[respect][step] = rows
 
     scores = {f"{respect}_score": F.get(_rarities(histograms[respect]), respect) for respect in RESPECTS}
-    strongest = F.greatest(*[F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in RESPECTS])
+    strongest = F.greatest(*[F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in RESPECTS])
     return measured.withColumns(scores).select(
         *LEDGER_KEY,
         AMOUNT,
@@ -76,8 +77,8 @@ def _deviations(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     center_rows = ledger.groupBy(PROFIT_CENTER).agg(F.count("*").alias("center_rows"))
     bookings = Lookup(ledger.groupBy(*booking).count().join(center_rows, PROFIT_CENTER), booking)
 
-    delivered = usable_rows(staged).groupBy(*LEDGER_KEY).agg(F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
-    joined = bookings.join_to(sizes.predict(rows, "usual_log_size")).join(delivered, list(LEDGER_KEY), "left")
+    delivered = group_by_key(usable_rows(staged)).agg(F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
+    joined = join_on_key(bookings.join_to(sizes.predict(rows, "usual_log_size")), delivered, "left")
 
     residual = F.expr("log_size - usual_log_size")
     line_year = Window.partitionBy(F.xxhash64(*BUDGET_LINE), *BUDGET_LINE, F.year(MONTH))

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.learning.effects import EffectModel, mean_residual
-from ledgermill.operators.versions import group_by_key
+from ledgermill.operators.keys import group_by_key
 from ledgermill.schema import ACCOUNT, AMOUNT, BUDGET_LINE, LEDGER_KEY, MONTH, PROFIT_CENTER, YEAR
 from ledgermill.sources.scratch import materialize
 
 # A change of more than this in the logarithm, from one year to the next, is a slip and not growth.
 _MAX_LOG_GROWTH = 0.4
 
+# A rate is not compounded further than this for a line that returns after a long absence.
+_MAX_YEARS_OF_GROWTH = 5
+
 
 def expected_amounts(ledger: DataFrame) -> DataFrame:
     """The rows of the ledger's newest year with ``expected_value``, learned from earlier years only.
@@ -30,7 +33,8 @@ def expected_amounts(ledger: DataFrame) -> DataFrame:
     typical = EffectModel.fit(figures, [(ACCOUNT, "month_no")], mean_residual(scaled, shrinkage=0.1))
 
     targets = typical.predict(growth.predict(figures.dropna(subset=[AMOUNT]), "growth"), "typical")
-    grown = F.col("latest.amount") * F.exp(F.col("growth") * F.least(F.lit(newest_year) - F.col(f"latest.{YEAR}"), F.lit(5)))
+    years_on = F.least(F.lit(newest_year) - F.col(f"latest.{YEAR}"), F.lit(_MAX_YEARS_OF_GROWTH))
+    grown = F.col("latest.amount") * F.exp(F.col("growth") * years_on)
     expected = F.coalesce(grown, F.sinh("typical"))
     dated = targets.withColumn(MONTH, F.make_date(F.lit(newest_year), "month_no", F.lit(1)))
     return dated.select(*LEDGER_KEY, AMOUNT, expected.alias("expected_value"))

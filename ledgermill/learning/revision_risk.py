@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import month_index, utc_date
 from ledgermill.learning.effects import EffectModel, log_odds_gap, probability
+from ledgermill.operators.keys import same_key
 from ledgermill.operators.silver import usable_rows
-from ledgermill.operators.versions import amounts_by_load, same_key
+from ledgermill.operators.versions import amounts_by_load
 from ledgermill.schema import ACCOUNT, AMOUNT, AUDIT, LEDGER_KEY, LOAD, MONTH, PHASE, PROFIT_CENTER
 from ledgermill.sources.scratch import materialize
 

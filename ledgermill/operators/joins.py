@@ -26,7 +26,8 @@ class Lookup:
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
         self.table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-        self.is_small = (size.get.get("bytes") or 0) <= limit
+        self.bytes = size.get["bytes"] or 0
+        self.is_small = self.bytes <= limit
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join of ``rows`` with the table: broadcast if small, else salted."""
@@ -77,6 +78,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
         .where("_left_strips * _right_strips > 1"),
         key,
     )
+    if not strips.bytes:
+        return left.join(right, key)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.message_body import decode_body, text_member
+from ledgermill.functions.message_body import body_members, body_text, text_member
 from ledgermill.functions.object_names import is_export, is_placeholder, pending_path
 
 OBJECT = ["bucket_name", "object_name"]
@@ -22,17 +22,18 @@ def resolve(notifications: DataFrame) -> DataFrame:
     """
     from_attributes = F.expr("coalesce(attributes['bucketId'] <> '' AND attributes['objectId'] <> '', false)")
     body = F.col("body")
-    named = notifications.withColumn("body", F.when(~from_attributes, decode_body("data_b64"))).withColumns(
-        {
-            member: F.when(from_attributes, F.col("attributes")[attribute]).otherwise(text_member(body[member]))
-            for member, attribute in (("bucket", "bucketId"), ("name", "objectId"))
-        }
+    names = {
+        member: F.when(from_attributes, F.col("attributes")[attribute]).otherwise(text_member(body[member]))
+        for member, attribute in (("bucket", "bucketId"), ("name", "objectId"))
+    }
+    named = (
+        notifications.withColumn("text", F.when(~from_attributes, body_text("data_b64")))
+        .withColumn("body", body_members("text"))
+        .withColumns(names)
     )
     identified = F.expr("bucket IS NOT NULL AND name IS NOT NULL")
     by_name = F.when(is_placeholder("name"), "ignored").when(is_export("name"), "accepted").otherwise("rejected")
-    return named.select(
-        "message_id",
-        "publish_time",
+    verdict = F.struct(
         F.when(identified, F.col("bucket")).alias("bucket_name"),
         F.when(identified, F.col("name")).alias("object_name"),
         F.when(identified, by_name)
@@ -41,6 +42,8 @@ def resolve(notifications: DataFrame) -> DataFrame:
         .otherwise("missing_identity")
         .alias("decision"),
     )
+    # Behind a plain projection, a filter on the decision would get its own copies of the decoding.
+    return named.select("message_id", "publish_time", F.inline(F.array(verdict)))
 
 
 def messages(notifications: DataFrame) -> DataFrame:

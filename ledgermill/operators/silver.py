@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import EPOCH
-from ledgermill.operators.outliers import DEVIATIONS, is_within, outlier_limit
+from ledgermill.operators.outliers import DEVIATIONS, is_within, measure_limit, outlier_limit
 from ledgermill.operators.staging import is_usable
 from ledgermill.operators.versions import high_water_mark, loaded_after, newest_versions
-from ledgermill.schema import LEDGER_COLUMNS
+from ledgermill.schema import LEDGER_COLUMNS, LEDGER_KEY
 
 
 def usable_rows(staged: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def usable_rows(staged: DataFrame) -> DataFrame:
 
 
 def silver_limit(staged: DataFrame, deviations: float = DEVIATIONS) -> Column:
-    """The outlier limit of the ledger. Only usable rows set it, old versions and repeats included."""
-    return outlier_limit(usable_rows(staged), deviations)
+    """The ledger's outlier limit, measured now. Usable rows set it, old versions and repeats included."""
+    return F.lit(measure_limit(usable_rows(staged), deviations))
 
 
 def plausible_rows(staged: DataFrame, limit: Column | None = None) -> DataFrame:
@@ -33,6 +33,11 @@ def clean(staged: DataFrame, limit: Column | None = None) -> DataFrame:
     return newest_versions(plausible_rows(staged, limit))
 
 
+def clean_keys(staged: DataFrame) -> DataFrame:
+    """The keys that ``clean`` returns, for counting them without choosing their versions."""
+    return plausible_rows(staged, outlier_limit(usable_rows(staged))).select(*LEDGER_KEY).distinct()
+
+
 def unmerged_rows(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """The staged rows loaded after everything in the ledger, whatever their budget month."""
     return loaded_after(staged, high_water_mark(ledger) or EPOCH)

@@ -1,50 +1,39 @@
 """Choosing among the versions of a ledger key, and telling new loads from those already taken."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import from_micros
+from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, reduce_hot_keys, same_key, with_key_hash
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, PERIOD_TYPE
 
 # The newest load wins. The other columns settle ties, so that the order of rows never matters.
 PRECEDENCE = (LOAD, FILE, AMOUNT, PERIOD_TYPE)
 
 
-def group_by_key(rows: DataFrame, key: Sequence[str] = LEDGER_KEY) -> GroupedData:
-    """Group by a wide key for aggregates that Spark computes by sorting, such as ``max`` of a struct.
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One whole row per ledger key: the greatest in ``PRECEDENCE``, with nulls least.
 
-    The groups lead with a hash of the key, ``_key_hash``. It changes no group, but lets the sort
-    settle nearly every comparison on one number instead of on eight columns.
+    Spark applies the filter on the row number within each task before the shuffle, so a task sends
+    one row per key, however hot the key.
     """
-    return rows.withColumn("_key_hash", F.xxhash64(*key)).groupBy("_key_hash", *key)
+    recency = F.row_number().over(same_key().orderBy(*map(F.desc, PRECEDENCE)))
+    return with_key_hash(rows).withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that is greatest in ``precedence``, with nulls least.
+def amounts_by_load(rows: DataFrame) -> DataFrame:
+    """One row per ledger key and load: the file and amount that would win within that load.
 
-    As an aggregate this leaves each task one row per key before the shuffle, however hot the key.
+    The result is partitioned and sorted by key and load, so windows over ``same_key`` add no shuffle.
     """
-    carried = [name for name in rows.columns if name not in (*key, *precedence)]
-    winners = group_by_key(rows, key).agg(F.max(F.struct(*precedence, *carried)).alias("winner"))
-    return winners.select(*key, "winner.*").select(*rows.columns)
-
-
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """One row per ledger key: its version from the newest load."""
-    return greatest_per_key(rows, LEDGER_KEY, PRECEDENCE)
-
-
-def amounts_by_load(rows: DataFrame) -> DataFrame:
-    """One row per ledger key and load: the file and amount that would win within that load."""
-    return greatest_per_key(rows.select(*LEDGER_KEY, LOAD, FILE, AMOUNT), (*LEDGER_KEY, LOAD), (FILE, AMOUNT))
 
+    def winners(versions: DataFrame) -> DataFrame:
+        best = versions.groupBy(*HASHED_KEY, LOAD).agg(F.max(F.struct(FILE, AMOUNT)).alias("winner"))
+        return best.select(*HASHED_KEY, LOAD, "winner.*")
 
-def same_key() -> WindowSpec:
-    """The rows of one ledger key. Reduce a key's repeats first, as ``amounts_by_load`` does."""
-    return Window.partitionBy(F.xxhash64(*LEDGER_KEY), *LEDGER_KEY)
+    return winners(reduce_hot_keys(rows.select(*LEDGER_KEY, LOAD, FILE, AMOUNT), winners).repartition(KEY_HASH))
 
 
 def high_water_mark(rows: DataFrame) -> datetime | None:

@@ -6,23 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.outliers import DEVIATIONS, measure_limit
-from ledgermill.schema import (
-    ACCOUNT,
-    AUDIT,
-    BRONZE_SCHEMA,
-    BUSINESS_AREA,
-    COMPANY,
-    COST_CENTER,
-    MONTH,
-    PHASE,
-    PROFIT_CENTER,
-    REJECT_SCHEMA,
-    SILVER_SCHEMA,
-)
+from ledgermill.schema import BRONZE_SCHEMA, COMPANY, MONTH, PROFIT_CENTER, REJECT_SCHEMA, SILVER_SCHEMA
 from ledgermill.sources.tables import AppendTable, PartitionedTable
 
-# Readers filter on company and profit centre. The rest of the key lets a huge profit centre span tasks.
-SILVER_CLUSTERING = (COMPANY, PROFIT_CENTER, COST_CENTER, ACCOUNT, BUSINESS_AREA, PHASE, AUDIT)
+SILVER_CLUSTERING = (COMPANY, PROFIT_CENTER)
 
 _SUMMARY_SCHEMA = (
     "month_start_date date, company_key string, business_area_key string, phase_code string, "
@@ -71,4 +58,4 @@ def reject_table(spark: SparkSession, path: str) -> AppendTable:
 
 def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The budget summary by month, for jobs that refresh single months of it."""
-    return PartitionedTable(spark, path, _SUMMARY_SCHEMA, MONTH, (COMPANY, BUSINESS_AREA, PHASE))
+    return PartitionedTable(spark, path, _SUMMARY_SCHEMA, MONTH, (COMPANY,))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.outliers import is_within, measure_limit
+from ledgermill.operators.outliers import is_within
 from ledgermill.operators.replay import with_run_limits
 from ledgermill.operators.silver import clean, plausible_rows, silver_limit, unmerged_rows, usable_rows
 from ledgermill.operators.versions import newest_versions
@@ -74,8 +74,7 @@ def backfill_months(
     months = [date(index // 12, index % 12 + 1, 1) for index in indexes]
     if not months:
         raise ValueError(f"{first} lies after {last}")
-    limit = measure_limit(usable_rows(staged), rules.deviations)
-    restated = clean(staged.where(F.col(MONTH).between(months[0], months[-1])), F.lit(limit))
+    restated = clean(staged.where(F.col(MONTH).between(months[0], months[-1])), silver_limit(staged, rules.deviations))
     silver.replace_partitions(_stamped(restated), [month.isoformat() for month in months])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators import dashboard
 from ledgermill.operators.gold import budget_summary
 from ledgermill.operators.rejects import rejected_rows
-from ledgermill.operators.silver import clean
+from ledgermill.operators.silver import clean_keys
 from ledgermill.operators.staging import stage
 from ledgermill.plans import models
 from ledgermill.plans.concurrency import side_by_side
@@ -82,7 +82,7 @@ def gold_quality_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volumes of bronze and of a rebuilt ledger and archive, with the reject and deduplication rates."""
     bronze = bronze_rows(spark, data_dir)
     staged = stage(bronze)
-    return _rebuilt(models.QUALITY_KPI, bronze, clean(staged), rejected_rows(staged)).drop("_computed_at")
+    return _rebuilt(models.QUALITY_KPI, bronze, clean_keys(staged), rejected_rows(staged)).drop("_computed_at")
 
 
 GOLD_QUALITY_KPI_SQL = f"""

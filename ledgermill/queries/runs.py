@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.quality import run_checks
 from ledgermill.operators.rejects import rejected_rows
-from ledgermill.operators.silver import clean
+from ledgermill.operators.silver import clean_keys
 from ledgermill.operators.staging import stage
 from ledgermill.plans.concurrency import side_by_side
 from ledgermill.plans.models import MARTS, QUALITY_KPI, SILVER, SILVER_CHECKS, SUMMARY
@@ -79,7 +79,8 @@ def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, ledger = bronze_rows(spark, data_dir), ledger_rows(spark, data_dir)
     staged = stage(bronze)
     models = {mart.name: mart.compute(ledger) for mart in MARTS if mart is not QUALITY_KPI}
-    models |= {SILVER.name: ledger, QUALITY_KPI.name: QUALITY_KPI.compute(bronze, clean(staged), rejected_rows(staged))}
+    models[QUALITY_KPI.name] = QUALITY_KPI.compute(bronze, clean_keys(staged), rejected_rows(staged))
+    models[SILVER.name] = ledger
     return run_gate(Warehouse(spark, scratch_folder(spark, "warehouse")), models).report.drop("failing_rows")
 
 

@@ -11,6 +11,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Codes compress to a few bytes per row, so a default split would hold some twenty million rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
     # The default INT96 has no Parquet statistics, so a high-water mark could not skip old loads.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps streaming state on the executors' disks instead of their heaps.

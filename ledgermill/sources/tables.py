@@ -112,9 +112,9 @@ class AppendTable(Table):
 class PartitionedTable(Table):
     """A table with one folder per value of a date or integer column, sorted within each folder.
 
-    Rows are spread over tasks by ranges of the partition column and ``cluster_by``. A large partition
-    is therefore written by many tasks, and each file covers a narrow range that readers can skip. End
-    ``cluster_by`` with the rest of the table's key, so that no single value can fill a task.
+    Rows are spread over tasks by ranges of the partition column and ``cluster_by``, so each file covers
+    a narrow range that readers can skip. A hash of the whole row subdivides the ranges, so that even a
+    single value with a large share of the rows is written by many tasks.
     """
 
     def __init__(
@@ -169,9 +169,9 @@ class PartitionedTable(Table):
         self.replace_partitions(unmatched.unionByName(rows), partitions, write_id)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        layout = (self.partition_by, *self.cluster_by)
-        ordered = rows.select(*self.schema.fieldNames()).repartitionByRange(*layout).sortWithinPartitions(*layout)
-        ordered.write.partitionBy(self.partition_by).parquet(folder)
+        layout, columns = (self.partition_by, *self.cluster_by), self.schema.fieldNames()
+        ranged = rows.select(*columns).repartitionByRange(*layout, F.xxhash64(*columns))
+        ranged.sortWithinPartitions(*layout).write.partitionBy(self.partition_by).parquet(folder)
 
     def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from ledgermill.functions.amounts import is_finite
 from ledgermill.functions.dates import utc_date
+from ledgermill.operators.keys import same_key
 from ledgermill.operators.silver import usable_rows
 from ledgermill.operators.staging import has_complete_key
-from ledgermill.operators.versions import amounts_by_load, same_key
+from ledgermill.operators.versions import amounts_by_load
 from ledgermill.plans.layers import SILVER_CLUSTERING
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
 from ledgermill.sources.tables import PartitionedTable
@@ -83,12 +84,12 @@ def watch_revisions(
 
 
 def _last_two_loads(versions: DataFrame) -> DataFrame:
-    newest_first = same_key().orderBy(F.desc(LOAD))
+    in_order = same_key().orderBy(LOAD)
     parts = {"value": AMOUNT, "load": LOAD, "file": FILE}
     paired = amounts_by_load(versions).select(
         *LEDGER_KEY,
-        *[F.lead(column).over(newest_first).alias(f"old_{part}") for part, column in parts.items()],
+        *[F.lag(column).over(in_order).alias(f"old_{part}") for part, column in parts.items()],
         *[F.col(column).alias(f"new_{part}") for part, column in parts.items()],
-        F.row_number().over(newest_first).alias("recency"),
+        F.lead(LOAD).over(in_order).alias("later_load"),
     )
-    return paired.where("recency = 1").drop("recency")
+    return paired.where("later_load IS NULL").drop("later_load")

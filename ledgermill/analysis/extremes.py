@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
 from ledgermill.operators.joins import Lookup, tiled_join
-from ledgermill.operators.outliers import DEVIATIONS, Moments, exceeds, limit_of, moments_of
+from ledgermill.operators.outliers import Moments, exceeds, limit_of, moments_of
 from ledgermill.operators.running import exact_medians
 from ledgermill.operators.silver import silver_limit, usable_rows
 from ledgermill.operators.staging import is_usable
+from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import ACCOUNT, AMOUNT, COMPANY, COST_CENTER, FILE, LEDGER_KEY, LOAD, MONTH
 from ledgermill.sources.scratch import materialize
 

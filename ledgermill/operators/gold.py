@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import percentage, relative_change, total
-from ledgermill.operators.outliers import DEVIATIONS, exceeds, outlier_limit
+from ledgermill.operators.outliers import exceeds, outlier_limit
+from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import (
     ACCOUNT,
     AMOUNT,

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite
+from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import AMOUNT
 
-DEVIATIONS = 10.0
-
 
 def _mean(size: Column) -> Column:
     # The computed mean of equal values can fall one bit short of them, which would make all outliers.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import is_finite
 from ledgermill.operators.outliers import exceeds, outlier_limit
 from ledgermill.operators.staging import has_complete_key
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.schema import ACCOUNT, AMOUNT, AUDIT, BUSINESS_AREA, COMPANY, COST_CENTER, MONTH, PHASE, PROFIT_CENTER
 
 # The labels that the senders of the exports read, in the order in which a row lists them.
@@ -19,7 +20,7 @@ MISSING_KEY_LABELS = {
     PHASE: "phaseCode manquant",
     AUDIT: "auditTrackingCode manquant",
 }
-OUTLIER_LABEL = "valeur aberrante (>10 écarts-types)"
+OUTLIER_LABEL = "valeur aberrante (>{deviations:g} écarts-types)"
 NOT_FINITE_LABEL = "valeur non finie"
 MISSING_AMOUNT_LABEL = "valeur manquante"
 
@@ -28,28 +29,28 @@ def _is_nan_or_infinite() -> Column:
     return F.isnotnull(AMOUNT) & ~is_finite(AMOUNT)
 
 
-def is_rejected(limit: Column, reject_missing_amount: bool = False) -> Column:
+def is_rejected(limit: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """True for a staged row that has at least one of the ``reasons``."""
-    bad_amount = ~is_finite(AMOUNT) if reject_missing_amount else _is_nan_or_infinite()
+    bad_amount = ~is_finite(AMOUNT) if rules.reject_missing_amount else _is_nan_or_infinite()
     return ~has_complete_key() | exceeds(limit) | bad_amount
 
 
-def reasons(limit: Column, reject_missing_amount: bool = False) -> Column:
+def reasons(limit: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The labels of a staged row's faults, as an array."""
     labels = [F.when(F.isnull(column), label) for column, label in MISSING_KEY_LABELS.items()]
-    labels += [F.when(exceeds(limit), OUTLIER_LABEL), F.when(_is_nan_or_infinite(), NOT_FINITE_LABEL)]
-    if reject_missing_amount:
+    labels.append(F.when(exceeds(limit), OUTLIER_LABEL.format(deviations=rules.deviations)))
+    labels.append(F.when(_is_nan_or_infinite(), NOT_FINITE_LABEL))
+    if rules.reject_missing_amount:
         labels.append(F.when(F.isnull(AMOUNT), MISSING_AMOUNT_LABEL))
     return F.array_compact(F.array(*labels))
 
 
-def rejected_rows(staged: DataFrame, limit: Column | None = None, reject_missing_amount: bool = False) -> DataFrame:
+def rejected_rows(staged: DataFrame, limit: Column | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The faulty staged rows, unchanged and with repeats, plus ``rejection_reason``. Needs no shuffle.
 
     By default the limit comes from all finite amounts, those of incomplete keys too, so it differs a
-    little from the ledger's. A null amount is a fault only with ``reject_missing_amount``; otherwise
-    such a row reaches neither the ledger nor the archive.
+    little from the ledger's.
     """
-    limit = outlier_limit(staged) if limit is None else limit
-    faulty = staged.where(is_rejected(limit, reject_missing_amount))
-    return faulty.withColumn("rejection_reason", F.array_join(reasons(limit, reject_missing_amount), ", "))
+    limit = outlier_limit(staged, rules.deviations) if limit is None else limit
+    faulty = staged.where(is_rejected(limit, rules))
+    return faulty.withColumn("rejection_reason", F.array_join(reasons(limit, rules), ", "))

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.outliers import DEVIATIONS, Moments, moments_of
+from ledgermill.operators.outliers import Moments, moments_of
 from ledgermill.operators.silver import usable_rows
+from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import AMOUNT, LOAD
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import EPOCH
-from ledgermill.operators.outliers import DEVIATIONS, is_within, measure_limit, outlier_limit
+from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
 from ledgermill.operators.staging import is_usable
 from ledgermill.operators.versions import high_water_mark, loaded_after, newest_versions
+from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import LEDGER_COLUMNS, LEDGER_KEY
 
 

@@ -2,25 +2,45 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import from_micros
 from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, reduce_hot_keys, same_key, with_key_hash
-from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, PERIOD_TYPE
+from ledgermill.schema import AMOUNT, FILE, LEDGER_CLUSTERING, LEDGER_KEY, LOAD, MONTH, PERIOD_TYPE
 
 # The newest load wins. The other columns settle ties, so that the order of rows never matters.
 PRECEDENCE = (LOAD, FILE, AMOUNT, PERIOD_TYPE)
 
 
+def _first_in_precedence(rows: DataFrame, one_key: WindowSpec) -> DataFrame:
+    recency = F.row_number().over(one_key.orderBy(*map(F.desc, PRECEDENCE)))
+    return rows.withColumn("_recency", recency).where("_recency = 1")
+
+
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One whole row per ledger key: the greatest in ``PRECEDENCE``, with nulls least.
 
     Spark applies the filter on the row number within each task before the shuffle, so a task sends
     one row per key, however hot the key.
     """
-    recency = F.row_number().over(same_key().orderBy(*map(F.desc, PRECEDENCE)))
-    return with_key_hash(rows).withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
+    return _first_in_precedence(with_key_hash(rows), same_key()).select(*rows.columns)
+
+
+def without_hot_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` less the superseded versions of hot keys. No key's newest version is lost."""
+    return reduce_hot_keys(rows, newest_versions).select(*rows.columns)
+
+
+def newest_versions_in_ranges(rows: DataFrame) -> DataFrame:
+    """``newest_versions``, spread over tasks by ranges of month, company and profit centre.
+
+    Those columns are part of the key, so the shuffle and sort that lay the ledger out also bring the
+    versions of each key together. That shuffle has no combiner: pass rows ``without_hot_repeats``.
+    """
+    layout = (MONTH, *LEDGER_CLUSTERING, KEY_HASH)
+    one_key = Window.partitionBy(*layout, *[name for name in LEDGER_KEY if name not in layout])
+    return _first_in_precedence(with_key_hash(rows).repartitionByRange(*layout), one_key).select(*rows.columns)
 
 
 def amounts_by_load(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import UTC, datetime
 from typing import TypeVar
 
 from ledgermill.plans.ingestion import ingest
-from ledgermill.plans.layers import DEFAULT_RULES, Rules
 from ledgermill.plans.models import MARTS, REJECTS, SILVER
 from ledgermill.plans.quality_gate import Outcome, run_gate
 from ledgermill.plans.transform import run_transform
 from ledgermill.plans.warehouse import Warehouse
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)

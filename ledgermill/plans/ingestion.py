@@ -1,6 +1,8 @@
 """Loading export files into bronze, either in place or through the raw zone's three folders."""
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import islice
 from uuid import uuid4
@@ -10,26 +12,37 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.object_names import PENDING, PROCESSED, PROCESSING, without_state
 from ledgermill.schema import FILE
-from ledgermill.sources.exports import is_readable_export, read_exports, with_load_metadata
+from ledgermill.sources.exports import (
+    folder_and_pattern,
+    is_readable_export,
+    read_export_tree,
+    read_exports,
+    with_load_metadata,
+)
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
+# A rename mostly waits for the store, so this many are kept under way.
+_PARALLEL_MOVES = 16
+
 
 def ingest(input_path: str, bronze: AppendTable, load_time: datetime | None = None, run_id: str | None = None) -> int:
-    """Append the ``*.csv`` files directly in ``input_path`` to bronze as one load; return its row count.
+    """Append the exports at ``input_path`` to bronze as one load, and return its row count.
 
-    The files stay where they are, so another run loads them again unless it has the same ``run_id``.
+    The path is a folder, whose ``*.csv`` files are taken, or a folder with a pattern of its own. The
+    files stay where they are, so another run loads them again unless it has the same ``run_id``.
     Without any row nothing is written.
     """
     if bronze.has_write(run_id):
         log.info("run %s has already loaded its files", run_id)
         return 0
-    if not FileSystem(bronze.spark, input_path).exists(input_path):
-        log.warning("%s does not exist; nothing to load", input_path)
+    folder, pattern = folder_and_pattern(input_path)
+    if not FileSystem(bronze.spark, folder).exists(folder):
+        log.warning("%s does not exist; nothing to load", folder)
         return 0
-    return _append_load(read_exports(bronze.spark, input_path), bronze, load_time, run_id)
+    return _append_load(read_exports(bronze.spark, folder, pattern), bronze, load_time, run_id)
 
 
 def _append_load(rows: DataFrame, bronze: AppendTable, load_time: datetime | None, write_id: str | None) -> int:
@@ -63,25 +76,27 @@ class RawZone:
         """Load what a stopped run left behind and then all pending exports; return the rows appended.
 
         ``_source_file`` is the path at which this run found the file. A backlog of more than
-        ``files_per_load`` files becomes several loads.
+        ``files_per_load`` files is committed in several steps.
         """
         self._close_load()
         rows = self._load(self._exports(PROCESSING), PROCESSING, load_time)
         while names := self._exports(PENDING, self._files_per_load):
-            for name in names:
-                self._files.move(f"{self._root}/{PENDING}/{name}", f"{self._root}/{PROCESSING}/{name}")
+            _for_each_file(self._claim, names)
             rows += self._load(names, PENDING, load_time)
         return rows
 
     def _exports(self, state: str, at_most: int | None = None) -> list[str]:
         return list(islice(filter(is_readable_export, self._files.walk(f"{self._root}/{state}")), at_most))
 
+    def _claim(self, name: str) -> None:
+        self._files.move(f"{self._root}/{PENDING}/{name}", f"{self._root}/{PROCESSING}/{name}")
+
     def _load(self, names: list[str], found_in: str, load_time: datetime | None) -> int:
         if not names:
             return 0
         load_id = uuid4().hex
         self._files.write_json(self._open_note, {"load_id": load_id, "files": names})
-        rows = read_exports(self._bronze.spark, f"{self._root}/{PROCESSING}", nested=True)
+        rows = read_export_tree(self._bronze.spark, f"{self._root}/{PROCESSING}")
         rows = rows.withColumn(FILE, F.concat(F.lit(f"{found_in}/"), without_state(FILE)))
         appended = _append_load(rows, self._bronze, load_time, load_id)
         self._archive(names, load_id)
@@ -96,11 +111,15 @@ class RawZone:
             self._files.move(self._open_note, f"{self._root}/_loads/{note['load_id']}/files.json")
 
     def _archive(self, names: list[str], load_id: str) -> None:
-        for name in names:
+        def archive(name: str) -> None:
             held, archived = f"{self._root}/{PROCESSING}/{name}", f"{self._root}/{PROCESSED}/{name}"
-            if not self._files.exists(held):
-                continue
-            if self._files.exists(archived):
-                # The earlier delivery of this name is the evidence for its bronze rows, so it is kept.
-                self._files.move(archived, f"{self._root}/_loads/{load_id}/replaced/{name}")
-            self._files.move(held, archived)
+            if self._files.exists(held):
+                # An earlier delivery of this name is the evidence for its bronze rows, so it is kept.
+                self._files.swap(held, archived, keep_at=f"{self._root}/_loads/{load_id}/replaced/{name}")
+
+        _for_each_file(archive, names)
+
+
+def _for_each_file(move: Callable[[str], None], names: list[str]) -> None:
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, names))

@@ -1,46 +1,16 @@
-"""The stored layers, and the rules under which rows pass between them."""
+"""How each layer is stored."""
 
-from dataclasses import dataclass
-from typing import Literal
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgermill.operators.outliers import DEVIATIONS, measure_limit
-from ledgermill.schema import BRONZE_SCHEMA, COMPANY, MONTH, PROFIT_CENTER, REJECT_SCHEMA, SILVER_SCHEMA
+from ledgermill.schema import BRONZE_SCHEMA, COMPANY, LEDGER_CLUSTERING, MONTH, REJECT_SCHEMA, SILVER_SCHEMA
 from ledgermill.sources.tables import AppendTable, PartitionedTable
 
-SILVER_CLUSTERING = (COMPANY, PROFIT_CENTER)
-
 _SUMMARY_SCHEMA = (
     "month_start_date date, company_key string, business_area_key string, phase_code string, "
     "nb_lignes bigint, total_indicator_value double, avg_indicator_value double"
 )
 
 
-@dataclass(frozen=True)
-class Rules:
-    """The choices that a team can make about cleaning.
-
-    Attributes:
-        deviations: how many standard deviations above the mean size an amount may lie.
-        limit_scope: which rows set the limit of an incremental run. ``batch`` uses the new rows
-            alone, so one absurd amount among a hundred rows or fewer always passes. ``history``
-            uses all of bronze, at the price of reading it.
-        reject_missing_amount: archive rows whose amount is null, instead of dropping them silently.
-    """
-
-    deviations: float = DEVIATIONS
-    limit_scope: Literal["batch", "history"] = "batch"
-    reject_missing_amount: bool = False
-
-    def limit(self, batch: DataFrame, history: DataFrame) -> float | None:
-        """The outlier limit for ``batch``, which is a part of ``history``."""
-        return measure_limit({"batch": batch, "history": history}[self.limit_scope], self.deviations)
-
-
-DEFAULT_RULES = Rules()
-
-
 def bronze_table(spark: SparkSession, path: str) -> AppendTable:
     """Every export line ever loaded, one folder per load."""
     return AppendTable(spark, path, BRONZE_SCHEMA)
@@ -48,7 +18,7 @@ def bronze_table(spark: SparkSession, path: str) -> AppendTable:
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The ledger, partitioned by month and clustered by company and profit centre."""
-    return PartitionedTable(spark, path, SILVER_SCHEMA, MONTH, SILVER_CLUSTERING)
+    return PartitionedTable(spark, path, SILVER_SCHEMA, MONTH, LEDGER_CLUSTERING)
 
 
 def reject_table(spark: SparkSession, path: str) -> AppendTable:

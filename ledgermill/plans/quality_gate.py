@@ -10,7 +10,7 @@ from ledgermill.operators.quality import Check, failed_tests, run_checks
 from ledgermill.plans.models import CHECKS, MODELS
 from ledgermill.plans.transform import model_table
 from ledgermill.plans.warehouse import Warehouse
-from ledgermill.sources.tables import Table
+from ledgermill.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,13 @@ def run_gate(
     checks = list(checks)
     if models is None:
         models = {name: model_table(warehouse, MODELS[name]).read() for name in {check.model for check in checks}}
-    report = Table(warehouse.spark, warehouse.table_path("test_report")).replace(run_checks(models, checks))
+    report = store(run_checks(models, checks), warehouse.table_path("test_report"))
     outcome = Outcome(report, failed_tests(report))
     status = warehouse.spark.sql(
         "SELECT :status AS status, :failed AS failed_tests, current_timestamp() AS tested_at",
         {"status": outcome.status, "failed": len(outcome.failures)},
     )
-    Table(warehouse.spark, warehouse.table_path("run_status")).replace(status)
+    store(status, warehouse.table_path("run_status"))
     for failure in outcome.failures:
         log.error("test failed: %s", failure)
     return outcome

@@ -1,23 +1,23 @@
 """The jobs that maintain the stored reject archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.outliers import outlier_limit
 from ledgermill.operators.rejects import rejected_rows
 from ledgermill.operators.versions import high_water_mark, loaded_after
-from ledgermill.plans.layers import DEFAULT_RULES, Rules
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import AppendTable
 
 
-def archive_rows(staged: DataFrame, limit: float | None, reject_missing_amount: bool) -> DataFrame:
+def archive_rows(staged: DataFrame, limit: Column, rules: Rules) -> DataFrame:
     """The rejected rows under ``limit`` as the archive stores them, stamped with ``_rejected_at``."""
-    rejected = rejected_rows(staged, F.lit(limit), reject_missing_amount)
-    return rejected.withColumn("_rejected_at", F.current_timestamp())
+    return rejected_rows(staged, limit, rules).withColumn("_rejected_at", F.current_timestamp())
 
 
-def rebuild_archive(staged: DataFrame, archive: AppendTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the archive by the rejects of all staged rows, and return it as stored."""
-    return archive.replace(archive_rows(staged, rules.limit(staged, staged), rules.reject_missing_amount))
+def rebuild_archive(staged: DataFrame, archive: AppendTable, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the archive by the rejects of all staged rows."""
+    archive.replace(archive_rows(staged, outlier_limit(staged, rules.deviations), rules))
 
 
 def append_new_rejects(
@@ -30,4 +30,5 @@ def append_new_rejects(
     """
     if not archive.has_write(run_id):
         batch = loaded_after(staged, high_water_mark(archive.read()))
-        archive.append(archive_rows(batch, rules.limit(batch, staged), rules.reject_missing_amount), run_id)
+        limit = outlier_limit(rules.limit_basis(batch, staged), rules.deviations)
+        archive.append(archive_rows(batch, limit, rules), run_id)

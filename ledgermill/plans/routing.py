@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.concurrency import side_by_side
 from ledgermill.functions.object_names import RAW_ZONE_BUCKET
 from ledgermill.operators.routing import OBJECT, route
-from ledgermill.plans.concurrency import side_by_side
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.tables import Table
 

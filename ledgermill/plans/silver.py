@@ -5,37 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.concurrency import side_by_side
 from ledgermill.operators.outliers import is_within
 from ledgermill.operators.replay import with_run_limits
-from ledgermill.operators.silver import clean, plausible_rows, silver_limit, unmerged_rows, usable_rows
-from ledgermill.operators.versions import newest_versions
-from ledgermill.plans.layers import DEFAULT_RULES, Rules
+from ledgermill.operators.silver import plausible_rows, silver_limit, unmerged_rows
+from ledgermill.operators.versions import newest_versions_in_ranges, without_hot_repeats
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.schema import LEDGER_COLUMNS, MONTH
 from ledgermill.sources.tables import PartitionedTable
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.select(*LEDGER_COLUMNS, F.current_timestamp().alias("_silver_processed_at"))
+def _contenders(accepted: DataFrame) -> DataFrame:
+    """Accepted rows as the ledger would store them, ready to be shuffled by key."""
+    thinned = without_hot_repeats(accepted.select(*LEDGER_COLUMNS))
+    return thinned.withColumn("_silver_processed_at", F.current_timestamp())
 
 
 def upsert_versions(versions: DataFrame, silver: PartitionedTable, write_id: str | None = None) -> list[str]:
     """Merge accepted rows into the ledger, keeping the newest version of each key; return the months.
 
-    Only the months of ``versions`` are read and rewritten. One aggregation both removes the batch's
-    own duplicates and matches it with the stored rows, so there is no join. A version older than the
-    stored one changes nothing.
+    Only the months of ``versions`` are read and rewritten. A single shuffle removes the batch's own
+    duplicates, matches it with the stored rows and lays the result out, so there is no join. A version
+    older than the stored one changes nothing.
     """
     if silver.has_write(write_id):
         return silver.partitions_replaced_by(write_id)
-    months = silver.partitions_of(versions)
-    merged = newest_versions(silver.read_partitions(months).unionByName(_stamped(versions)))
-    silver.replace_partitions(merged, months, write_id)
+    months, incoming = side_by_side(silver.spark, lambda: silver.partitions_of(versions), lambda: _contenders(versions))
+    merged = newest_versions_in_ranges(silver.read_partitions(months).unionByName(incoming))
+    silver.replace_partitions(merged, months, write_id, in_ranges=True)
     return months
 
 
-def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the ledger by the cleaned form of all staged rows, and return it as stored."""
-    return silver.replace(_stamped(clean(staged, silver_limit(staged, rules.deviations))))
+def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the ledger by the newest plausible version of every complete key among the staged rows."""
+    plausible = plausible_rows(staged, silver_limit(staged, rules.deviations))
+    silver.replace(newest_versions_in_ranges(_contenders(plausible)), in_ranges=True)
 
 
 def merge_new_loads(
@@ -50,8 +54,8 @@ def merge_new_loads(
     if silver.has_write(run_id):
         return silver.partitions_replaced_by(run_id)
     batch = unmerged_rows(staged, silver.read())
-    limit = rules.limit(usable_rows(batch), usable_rows(staged))
-    return upsert_versions(plausible_rows(batch, F.lit(limit)), silver, run_id)
+    limit = silver_limit(rules.limit_basis(batch, staged), rules.deviations)
+    return upsert_versions(plausible_rows(batch, limit), silver, run_id)
 
 
 def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -59,26 +63,30 @@ def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEF
 
     Each load is judged by its own limit, yet the touched months are rewritten once, not once per load.
     """
+    if rules.limit_scope != "batch":
+        raise ValueError("a replay judges each load by its own limit, so it needs the limit scope 'batch'")
     judged = with_run_limits(unmerged_rows(staged, silver.read()), rules.deviations)
     return upsert_versions(judged.where(is_within(F.col("run_limit"))), silver)
 
 
 def backfill_months(
     staged: DataFrame, silver: PartitionedTable, first: date, last: date, rules: Rules = DEFAULT_RULES
-) -> None:
-    """Restate the months from ``first`` to ``last`` as a rebuild would, and leave the others alone.
+) -> list[str]:
+    """Restate the months from ``first`` to ``last`` as a rebuild would, and return them.
 
     Keys of these months that bronze does not supply disappear. The limit is that of all staged rows.
     """
     indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    months = [date(index // 12, index % 12 + 1, 1) for index in indexes]
+    months = [date(index // 12, index % 12 + 1, 1).isoformat() for index in indexes]
     if not months:
         raise ValueError(f"{first} lies after {last}")
-    restated = clean(staged.where(F.col(MONTH).between(months[0], months[-1])), silver_limit(staged, rules.deviations))
-    silver.replace_partitions(_stamped(restated), [month.isoformat() for month in months])
+    in_range = staged.where(F.col(MONTH).between(months[0], months[-1]))
+    plausible = plausible_rows(in_range, silver_limit(staged, rules.deviations))
+    silver.replace_partitions(newest_versions_in_ranges(_contenders(plausible)), months, in_ranges=True)
+    return months
 
 
-def relayout(ledger: DataFrame, silver: PartitionedTable) -> DataFrame:
+def relayout(ledger: DataFrame, silver: PartitionedTable) -> None:
     """Store ``ledger`` unchanged in the layout of ``silver``, which may be the table it comes from.
 
     The new files are published only if every month has as many rows as before.
@@ -90,4 +98,4 @@ def relayout(ledger: DataFrame, silver: PartitionedTable) -> DataFrame:
         if differing:
             raise RuntimeError(f"row counts changed in the months {differing}")
 
-    return silver.replace(ledger, audit=same_month_counts)
+    silver.replace(ledger, audit=same_month_counts)

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from ledgermill.operators.gold import budget_summary
-from ledgermill.plans.layers import DEFAULT_RULES, Rules
 from ledgermill.plans.silver import merge_new_loads
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import PartitionedTable
 
 

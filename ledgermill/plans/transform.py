@@ -7,15 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.concurrency import side_by_side
 from ledgermill.functions.amounts import is_finite, total
 from ledgermill.operators.staging import stage
-from ledgermill.plans.concurrency import side_by_side
-from ledgermill.plans.layers import DEFAULT_RULES, Rules, reject_table, silver_table
+from ledgermill.plans.layers import reject_table, silver_table
 from ledgermill.plans.models import MODELS, REJECTS, SILVER, STAGING, TIERS, Mart, Model
 from ledgermill.plans.rejects import append_new_rejects, rebuild_archive
 from ledgermill.plans.silver import merge_new_loads, rebuild
 from ledgermill.plans.warehouse import Warehouse
-from ledgermill.sources.tables import Table
+from ledgermill.rules import DEFAULT_RULES, Rules
+from ledgermill.sources.tables import Table, store
 
 log = logging.getLogger(__name__)
 
@@ -94,13 +95,14 @@ def _build(
         view = warehouse.view_name(model.name, model.namespace)
         stage(*inputs).createOrReplaceTempView(view)
         return warehouse.spark.table(view)
-    table = model_table(warehouse, model)
     if isinstance(model, Mart):
-        return table.replace(model.compute(*inputs))
+        return store(model.compute(*inputs), warehouse.table_path(model.name, model.namespace))
+    table = model_table(warehouse, model)
     refresh, extend = (rebuild, merge_new_loads) if model is SILVER else (rebuild_archive, append_new_rejects)
     if full_refresh:
-        return refresh(*inputs, table, rules)
-    extend(*inputs, table, rules, run_id)
+        refresh(*inputs, table, rules)
+    else:
+        extend(*inputs, table, rules, run_id)
     return table.read()
 
 

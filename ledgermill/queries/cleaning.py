@@ -27,7 +27,8 @@ STAGING_VIEW_SQL = f"SELECT * FROM {sql.STAGED}"
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rebuilt from all of bronze: complete keys, no outliers, the newest version of each key."""
     table = silver_table(spark, working_path(spark, "silver"))
-    return silver.rebuild(staged_rows(spark, data_dir), table).select(*LEDGER_COLUMNS)
+    silver.rebuild(staged_rows(spark, data_dir), table)
+    return table.read().select(*LEDGER_COLUMNS)
 
 
 SILVER_FULL_REFRESH_SQL = f"SELECT * FROM {sql.SILVER}"
@@ -71,8 +72,9 @@ SELECT * FROM {sql.LEDGER} WHERE month_start_date NOT BETWEEN DATE '2026-01-01'
 
 def ledger_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly control figures of the ledger after rewriting it partitioned by month and clustered."""
-    rewritten = silver.relayout(ledger_rows(spark, data_dir), silver_table(spark, working_path(spark, "silver")))
-    companies = rewritten.groupBy(MONTH, COMPANY).agg(F.count("*").alias("rows"), total(F.abs(AMOUNT)).alias("size"))
+    table = silver_table(spark, working_path(spark, "silver"))
+    silver.relayout(ledger_rows(spark, data_dir), table)
+    companies = table.read().groupBy(MONTH, COMPANY).agg(F.count("*").alias("rows"), total(F.abs(AMOUNT)).alias("size"))
     return companies.groupBy(MONTH).agg(
         F.sum("rows").alias("nb_lignes"),
         F.count("*").alias("nb_companies"),
@@ -93,7 +95,8 @@ FROM budget_ledger GROUP BY ALL
 def rejects_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reject archive rebuilt from all of bronze, each row with its reasons."""
     archive = reject_table(spark, working_path(spark, "rejects"))
-    return rejects.rebuild_archive(staged_rows(spark, data_dir), archive).drop("_rejected_at")
+    rejects.rebuild_archive(staged_rows(spark, data_dir), archive)
+    return archive.read().drop("_rejected_at")
 
 
 REJECTS_FULL_REFRESH_SQL = f"SELECT * FROM {sql.REJECTS}"

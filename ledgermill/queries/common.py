@@ -6,7 +6,7 @@ from ledgermill.operators.staging import stage
 from ledgermill.plans.layers import silver_table
 from ledgermill.sources.inputs import BRONZE, LEDGER, read_input
 from ledgermill.sources.scratch import scratch_folder
-from ledgermill.sources.tables import PartitionedTable, Table
+from ledgermill.sources.tables import PartitionedTable, store
 
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +35,4 @@ def ledger_copy(spark: SparkSession, data_dir: str) -> PartitionedTable:
 
 def stored(rows: DataFrame, table: str) -> DataFrame:
     """Store ``rows`` as a new table and return them from there."""
-    return Table(rows.sparkSession, working_path(rows.sparkSession, table)).replace(rows)
+    return store(rows, working_path(rows.sparkSession, table))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.concurrency import side_by_side
 from ledgermill.operators import dashboard
 from ledgermill.operators.gold import budget_summary
 from ledgermill.operators.rejects import rejected_rows
 from ledgermill.operators.silver import clean_keys
 from ledgermill.operators.staging import stage
 from ledgermill.plans import models
-from ledgermill.plans.concurrency import side_by_side
 from ledgermill.plans.layers import summary_table
 from ledgermill.plans.summary import merge_and_refresh
 from ledgermill.queries import sql_parts as sql

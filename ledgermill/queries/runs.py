@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.concurrency import side_by_side
 from ledgermill.operators.quality import run_checks
 from ledgermill.operators.rejects import rejected_rows
 from ledgermill.operators.silver import clean_keys
 from ledgermill.operators.staging import stage
-from ledgermill.plans.concurrency import side_by_side
 from ledgermill.plans.models import MARTS, QUALITY_KPI, SILVER, SILVER_CHECKS, SUMMARY
 from ledgermill.plans.quality_gate import run_gate
 from ledgermill.plans.transform import manifest, model_table, run_transform

@@ -32,6 +32,9 @@ YEAR = "budget_year"
 BUDGET_LINE = (COST_CENTER, PROFIT_CENTER, BUSINESS_AREA, COMPANY, ACCOUNT, PHASE, AUDIT)
 LEDGER_KEY = (MONTH, *BUDGET_LINE)
 
+# Within a month, the stored ledger is ordered by the columns that its readers filter on.
+LEDGER_CLUSTERING = (COMPANY, PROFIT_CENTER)
+
 # The cost centre of figures that are booked straight on a profit centre.
 NO_COST_CENTER = "NCC"
 

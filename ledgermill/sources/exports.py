@@ -9,8 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgermill.functions.export_fields import EXPORT_ENCODING, parse_amount
 from ledgermill.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, FILE, LOAD, RAW_TEXT_COLUMNS
-from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.inputs import batch_bytes
+from ledgermill.sources.filesystem import FileSystem, literal_path
+from ledgermill.sources.inputs import file_stream
 
 INGESTION_JOB = "bronze_pl_ingestion"
 
@@ -42,33 +42,37 @@ def is_readable_export(relative_path: str) -> bool:
     return relative_path.lower().endswith(".csv") and not hidden
 
 
-def read_exports(spark: SparkSession, folder: str, *, nested: bool = False) -> DataFrame:
-    """The ten raw columns and ``_source_file`` of every non-blank line of the exports in ``folder``.
+def folder_and_pattern(input_path: str) -> tuple[str, str]:
+    """Split ``pending/plan_*.csv`` or ``pending/plan.csv`` in two. A bare folder stands for its ``*.csv``."""
+    folder, name = posixpath.split(input_path)
+    return (folder or ".", name) if "*" in name or name.lower().endswith(".csv") else (input_path, "*.csv")
 
-    By default these are the ``*.csv`` files directly in the folder. With ``nested``, sub-folders and
-    any case of the extension count too. Short lines are padded with nulls, extra fields are dropped
-    and an unreadable amount becomes null, so no line stops a load. ``_source_file`` starts with the
-    folder's own name, as in ``pending/plan.csv``.
+
+def read_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The ten raw columns and ``_source_file`` of every non-blank line of the exports directly in ``folder``.
+
+    Short lines are padded with nulls, extra fields are dropped and an unreadable amount becomes null,
+    so no line stops a load. ``_source_file`` starts with the folder's own name, as in ``pending/plan.csv``.
     """
-    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=_ANY_CASE if nested else "*.csv")
-    return _export_rows(reader.csv(folder), folder, nested)
+    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=pattern)
+    return _export_rows(reader.csv(literal_path(folder)), folder, nested=False)
+
+
+def read_export_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_exports``, for the exports at any depth and with any case of the extension."""
+    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=_ANY_CASE)
+    return _export_rows(reader.csv(literal_path(folder)), folder, nested=True)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a nested ``read_exports``, as a stream that takes each new file once."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(
-        **_FILE_FORMAT,
-        pathGlobFilter=_ANY_CASE,
-        maxBytesPerTrigger=batch_bytes(spark),
-        # A moved file keeps its modification time. By default one older than a week would be skipped.
-        maxFileAge="36500d",
-    )
-    return _export_rows(reader.csv(folder), folder, nested=True)
+    """The rows of ``read_export_tree``, as a stream that takes each new file once."""
+    reader = file_stream(spark, _FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=_ANY_CASE)
+    return _export_rows(reader.csv(literal_path(folder)), folder, nested=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` below the folder, ``size_bytes`` and ``updated_at`` of its non-empty files, without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
     return files.select(
         _path_below(FileSystem(spark, folder).encoded(folder)).alias("path"),
         F.col("length").alias("size_bytes"),

@@ -5,6 +5,7 @@ There is deliberately no way to delete here: the jobs set replaced data aside in
 
 import json
 import posixpath
+import re
 from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
@@ -12,6 +13,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path escaped for Spark's readers, which would take brackets and the like for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``anchor``; all paths given to it must lie on the same one."""
 
@@ -63,6 +69,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def swap(self, source: str, target: str, keep_at: str) -> None:
+        """Rename ``source`` to ``target``, after moving whatever is there to ``keep_at``."""
+        if self.exists(target):
+            self.move(target, keep_at)
+        self.move(source, target)
+
     def write_json(self, path: str, value: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}"

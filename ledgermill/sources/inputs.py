@@ -3,10 +3,11 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgermill.schema import BRONZE_SCHEMA, EXPORT_LINE_SCHEMA, LISTING_SCHEMA, NOTIFICATION_SCHEMA, SILVER_SCHEMA
-from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.filesystem import FileSystem, literal_path
 
 BRONZE = "budget_bronze"
 LEDGER = "budget_ledger"
@@ -26,14 +27,9 @@ INPUT_SCHEMAS = {
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """Size of a micro-batch, so that a large backlog is worked off in restartable steps."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,11 +37,26 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder at ``path``. With the schema declared, no footer is read to infer it."""
+    return spark.read.schema(schema).parquet(literal_path(path))
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear at any depth under ``path``, or the one file it names."""
+    source = literal_path(path)
     if not FileSystem(spark, path).is_folder(path):
         # The file source takes folders and patterns, so a single file is named by a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark))
-    return reader.parquet(path)
+        folder, name = posixpath.split(source)
+        source = posixpath.join(folder, f"{{{name}}}")
+    return file_stream(spark, schema).parquet(source)
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every file once, and works a backlog off in restartable steps."""
+    return spark.readStream.schema(schema).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # A moved file keeps its modification time. By default one older than a week would be skipped.
+        maxFileAge="36500d",
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.filesystem import FileSystem, literal_path
 
 # Looks at the rows of a finished draft and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
@@ -38,6 +38,7 @@ class Table:
         self._writes = f"{parent}/_writes/{name}"
 
     def exists(self) -> bool:
+        """True once a first write has been committed."""
         self._finish_publishing()
         return self._files.exists(self.path)
 
@@ -48,35 +49,32 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A table with a declared schema is empty before its first write."""
-        if self.exists() or self.schema is None:
-            return self._scan(self.path, self.schema)
-        return self._no_rows()
+        return self._scan(self.path) if self.exists() or self.schema is None else self._no_rows()
 
-    def replace(self, rows: DataFrame, write_id: str | None = None, audit: Audit | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
-        if not self.has_write(write_id):
-            draft = self._new_draft()
-            self._write(rows, f"{draft}/table")
-            if audit is not None:
-                audit(self._scan(f"{draft}/table", self.schema or rows.schema))
-            self._publish(draft, write_id)
-        return self._scan(self.path, self.schema or rows.schema)
+    def replace(self, rows: DataFrame, *, audit: Audit | None = None) -> None:
+        """Make ``rows`` the table's whole content, provided that they pass the audit as written."""
+        draft = self._new_draft()
+        self._write(rows, f"{draft}/table")
+        if audit is not None:
+            audit(self._scan(f"{draft}/table"))
+        self._publish(draft)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.option("recursiveFileLookup", True).parquet(folder)
+    def _scan(self, folder: str) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.option("recursiveFileLookup", True).parquet(literal_path(folder))
 
     def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*columns).limit(0)
+        columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+        return self.spark.range(1).selectExpr(*columns).limit(0)
 
     def _new_draft(self) -> str:
         return f"{self._writes}/draft/{uuid4().hex}"
 
-    def _publish(self, draft: str, write_id: str | None) -> None:
+    def _publish(self, draft: str, write_id: str | None = None) -> None:
+        self._finish_publishing()
         self._files.move(draft, f"{self._writes}/ready/{write_id or posixpath.basename(draft)}")
         self._finish_publishing()
 
@@ -84,16 +82,11 @@ class Table:
         for write_id in self._files.subfolders(f"{self._writes}/ready"):
             ready = f"{self._writes}/ready/{write_id}"
             if self._files.exists(f"{ready}/table"):
-                self._swap(f"{ready}/table", self.path, f"{ready}/replaced")
+                self._files.swap(f"{ready}/table", self.path, keep_at=f"{ready}/replaced")
             for part in self._files.subfolders(f"{ready}/parts"):
-                self._swap(f"{ready}/parts/{part}", f"{self.path}/{part}", f"{ready}/replaced/{part}")
+                self._files.swap(f"{ready}/parts/{part}", f"{self.path}/{part}", keep_at=f"{ready}/replaced/{part}")
             self._files.move(ready, f"{self._writes}/done/{write_id}")
 
-    def _swap(self, new: str, current: str, kept: str) -> None:
-        if self._files.exists(current):
-            self._files.move(current, kept)
-        self._files.move(new, current)
-
 
 class AppendTable(Table):
     """A table that grows by whole batches, one folder each. Stored batches never change."""
@@ -114,7 +107,8 @@ class PartitionedTable(Table):
 
     Rows are spread over tasks by ranges of the partition column and ``cluster_by``, so each file covers
     a narrow range that readers can skip. A hash of the whole row subdivides the ranges, so that even a
-    single value with a large share of the rows is written by many tasks.
+    single value with a large share of the rows is written by many tasks. A caller whose rows already
+    come ``in_ranges`` says so, and saves that shuffle.
     """
 
     def __init__(
@@ -122,7 +116,7 @@ class PartitionedTable(Table):
     ) -> None:
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
-        self.cluster_by = tuple(cluster_by)
+        self._layout = (partition_by, *cluster_by)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. There is one per folder, so the list is short."""
@@ -133,18 +127,23 @@ class PartitionedTable(Table):
         """The stored rows of these partitions. Other folders are not even listed."""
         self._finish_publishing()
         folders = [f"{self.path}/{self.partition_by}={value}" for value in partitions]
-        stored = [folder for folder in folders if self._files.exists(folder)]
+        stored = [literal_path(folder) for folder in folders if self._files.exists(folder)]
         if not stored:
             return self._no_rows()
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
         return rows.select(*self.schema.fieldNames())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, *, audit: Audit | None = None, in_ranges: bool = False) -> None:
+        super().replace(rows if in_ranges else self._in_ranges(rows), audit=audit)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None, *, in_ranges: bool = False
+    ) -> None:
         """Make ``rows`` the content of these partitions; one that gets no rows ends empty."""
         if self.has_write(write_id):
             return
         draft = self._new_draft()
-        self._write(rows, f"{draft}/parts")
+        self._write(rows if in_ranges else self._in_ranges(rows), f"{draft}/parts")
         folders = {f"{self.partition_by}={value}" for value in partitions}
         written = set(self._files.subfolders(f"{draft}/parts"))
         if not written <= folders:
@@ -168,10 +167,19 @@ class PartitionedTable(Table):
         unmatched = self.read_partitions(partitions).join(rows, list(key), "left_anti")
         self.replace_partitions(unmatched.unionByName(rows), partitions, write_id)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._layout, F.xxhash64(*self.schema.fieldNames()))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        layout, columns = (self.partition_by, *self.cluster_by), self.schema.fieldNames()
-        ranged = rows.select(*columns).repartitionByRange(*layout, F.xxhash64(*columns))
-        ranged.sortWithinPartitions(*layout).write.partitionBy(self.partition_by).parquet(folder)
+        ordered = rows.select(*self.schema.fieldNames()).sortWithinPartitions(*self._layout)
+        ordered.write.partitionBy(self.partition_by).parquet(folder)
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())
+
 
-    def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows``, and return them as stored."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()

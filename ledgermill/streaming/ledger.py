@@ -4,6 +4,7 @@ Any month can be revised at any time, so no watermark could ever release the sta
 is therefore the stored table itself, and a batch reads and rewrites only the months that it touches.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,23 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.dates import EPOCH
 from ledgermill.operators.gold import budget_summary
-from ledgermill.operators.outliers import DEVIATIONS, exceeds, measure_limit
+from ledgermill.operators.outliers import exceeds, measure_limit
 from ledgermill.operators.silver import plausible_rows, usable_rows
 from ledgermill.operators.versions import high_water_mark, loaded_after
 from ledgermill.plans.rejects import archive_rows
 from ledgermill.plans.silver import upsert_versions
 from ledgermill.plans.summary import refresh_months
+from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import AppendTable, PartitionedTable
 from ledgermill.streaming.runner import StreamRun
 
 
-def standing_limit(ledger: DataFrame, run: StreamRun, deviations: float = DEVIATIONS) -> float | None:
+def standing_limit(ledger: DataFrame, run: StreamRun, rules: Rules = DEFAULT_RULES) -> float | None:
     """The ledger's outlier limit as it was when the stream first started.
 
     A fixed limit makes the fate of a row independent of the batch that it arrives in. Give the same
     value to the upsert and to the archive, and every row ends in exactly one of them.
     """
-    return run.pinned(ledger.sparkSession, "limit", lambda: measure_limit(ledger, deviations))
+    return run.pinned(ledger.sparkSession, "limit", lambda: measure_limit(ledger, rules.deviations))
 
 
 def _accepted(staged: DataFrame, limit: float | None) -> DataFrame:
@@ -43,10 +45,10 @@ def upsert_accepted_rows(
 
 
 def archive_refused_rows(
-    staged: DataFrame, archive: AppendTable, limit: float | None, run: StreamRun
+    staged: DataFrame, archive: AppendTable, limit: float | None, run: StreamRun, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append every row that ``upsert_accepted_rows`` refuses, those without an amount included."""
-    return run.start(archive_rows(staged, limit, reject_missing_amount=True), archive.append)
+    return run.start(archive_rows(staged, F.lit(limit), replace(rules, reject_missing_amount=True)), archive.append)
 
 
 def keep_summary_current(
@@ -66,7 +68,7 @@ def keep_summary_current(
 
 
 def clean_batch_by_batch(
-    staged: DataFrame, silver: PartitionedTable, archive: AppendTable, run: StreamRun, deviations: float = DEVIATIONS
+    staged: DataFrame, silver: PartitionedTable, archive: AppendTable, run: StreamRun, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Treat each batch as an incremental run: it sets its own limits for the ledger and the archive.
 
@@ -76,15 +78,15 @@ def clean_batch_by_batch(
     """
     spark, ledger = silver.spark, silver.read()
     mark = run.pinned(spark, "mark", lambda: (high_water_mark(ledger) or EPOCH).isoformat())
-    fallback = standing_limit(ledger, run, deviations)
+    fallback = standing_limit(ledger, run, rules)
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        limit = measure_limit(usable_rows(batch), deviations)
+        limit = measure_limit(usable_rows(batch), rules.deviations)
         if limit is None:
             accepted, reject_limit = _accepted(batch, fallback), fallback
         else:
-            accepted, reject_limit = plausible_rows(batch, F.lit(limit)), measure_limit(batch, deviations)
+            accepted, reject_limit = plausible_rows(batch, F.lit(limit)), measure_limit(batch, rules.deviations)
         upsert_versions(accepted, silver, batch_id)
-        archive.append(archive_rows(batch, reject_limit, reject_missing_amount=False), batch_id)
+        archive.append(archive_rows(batch, F.lit(reject_limit), rules), batch_id)
 
     return run.start(loaded_after(staged, datetime.fromisoformat(mark)), write)

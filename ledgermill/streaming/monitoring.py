@@ -11,8 +11,7 @@ from ledgermill.operators.keys import same_key
 from ledgermill.operators.silver import usable_rows
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.operators.versions import amounts_by_load
-from ledgermill.plans.layers import SILVER_CLUSTERING
-from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
+from ledgermill.schema import AMOUNT, FILE, LEDGER_CLUSTERING, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
 from ledgermill.sources.tables import PartitionedTable
 from ledgermill.streaming.runner import StreamRun
 
@@ -47,7 +46,7 @@ def watch_load_quality(staged: DataFrame, figures: PartitionedTable, run: Stream
 
 def _keyed_table(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
     schema = StructType([SILVER_SCHEMA[name] for name in LEDGER_KEY] + StructType.fromDDL(columns).fields)
-    return PartitionedTable(spark, path, schema, MONTH, SILVER_CLUSTERING)
+    return PartitionedTable(spark, path, schema, MONTH, LEDGER_CLUSTERING)
 
 
 def last_two_loads_table(spark: SparkSession, path: str) -> PartitionedTable:

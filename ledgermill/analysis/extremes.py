@@ -22,7 +22,7 @@ MAD_TO_DEVIATION = 1.4826
 
 # Clipping keeps about this share of the largest amounts at hand, and only a summary of the others.
 _TAIL_SHARE = 0.02
-_CLIPPING_ROUND = pa.schema(
+_CLIPPING_REPORT = pa.schema(
     {
         "round_no": pa.int32(),
         "rows_in": pa.int64(),
@@ -139,7 +139,7 @@ def account_outliers(ledger: DataFrame, deviations: float = DEVIATIONS) -> DataF
 class Clipping(NamedTuple):
     """One row per application of the outlier rule, and the removed rows with their ``round_no``."""
 
-    rounds: DataFrame
+    report: DataFrame
     removed: DataFrame
 
 
@@ -156,7 +156,7 @@ def clip_outliers(staged: DataFrame, deviations: float = DEVIATIONS) -> Clipping
     summaries = usable.groupBy(F.floor(F.log2(size))).agg(F.max(size), moments_of(size)).collect()
     body = sorted((top, Moments(*moments)) for _, top, moments in summaries)
     remaining = sum((moments for _, moments in body), Moments())
-    tail, rounds, ceiling = usable.limit(0), [], math.inf
+    tail, passes, ceiling = usable.limit(0), [], math.inf
 
     while True:
         limit, kept = remaining.limit(deviations), remaining
@@ -168,16 +168,16 @@ def clip_outliers(staged: DataFrame, deviations: float = DEVIATIONS) -> Clipping
             kept = sum((moments for _, moments in body), Moments())
             kept += Moments(*tail.where(size <= limit).agg(moments_of(size)).first()[0])
         mean = remaining.mean if remaining.rows else None
-        rounds.append((len(rounds) + 1, remaining.rows, mean, limit, remaining.rows - kept.rows))
+        passes.append((len(passes) + 1, remaining.rows, mean, limit, remaining.rows - kept.rows))
         if kept.rows == remaining.rows:
             break
         remaining = kept
 
     # The limits fall, so a row went in the application after the last one that it was within.
-    limits = F.lit([limit for _, _, _, limit, removed in rounds if removed]).cast("array<double>")
+    limits = F.lit([limit for _, _, _, limit, removed in passes if removed]).cast("array<double>")
     round_no = F.size(F.filter(limits, lambda limit: size <= limit)) + 1
-    report = pa.table(list(zip(*rounds)), schema=_CLIPPING_ROUND)
-    removed_rows = tail.withColumn("round_no", round_no).where(F.col("round_no") < len(rounds))
+    report = pa.table(list(zip(*passes)), schema=_CLIPPING_REPORT)
+    removed_rows = tail.withColumn("round_no", round_no).where(F.col("round_no") < len(passes))
     return Clipping(staged.sparkSession.createDataFrame(report), removed_rows)
 
 

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import TypeVar
 
-from ledgermill.plans.ingestion import ingest
-from ledgermill.plans.models import MARTS, REJECTS, SILVER
+from ledgermill.plans.ingestion import RawZone, ingest
+from ledgermill.plans.models import MARTS, REJECTS, SILVER, Model
 from ledgermill.plans.quality_gate import Outcome, run_gate
-from ledgermill.plans.transform import run_transform
+from ledgermill.plans.transform import model_table, run_transform
 from ledgermill.plans.warehouse import Warehouse
 from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import AppendTable
@@ -26,6 +26,7 @@ def run_daily(
     warehouse: Warehouse,
     load_time: datetime,
     *,
+    move_files: bool = False,
     rules: Rules = DEFAULT_RULES,
     retries: int = 1,
     stop_after: str = "tests",
@@ -36,17 +37,29 @@ def run_daily(
     have committed, so calling this again with the same load time resumes after a stop at any point,
     and ends as if there had been none. A stage that raises is tried ``retries`` more times.
 
+    By default the files at ``input_path`` stay there, and every run loads them again. With
+    ``move_files`` the path is a ``RawZone``, whose files are loaded once and then archived.
+
     ``stop_after`` ends the run early, for instance to look at the ledger before gold is replaced.
     There is no outcome then.
     """
     run_id = f"daily-{load_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
     models = {}
 
-    def transform(*only) -> None:
+    def load() -> None:
+        # After the merge, more rows with this load time would lie behind the high-water mark.
+        if model_table(warehouse, SILVER).has_write(run_id):
+            log.info("run %s has been merged; files that arrived since wait for the next run", run_id)
+        elif move_files:
+            RawZone(input_path, bronze).ingest(load_time)
+        else:
+            ingest(input_path, bronze, load_time, run_id)
+
+    def transform(*only: Model) -> None:
         models.update(run_transform(warehouse, bronze.read(), only=only, rules=rules, run_id=run_id))
 
     steps = {
-        "ingest": lambda: ingest(input_path, bronze, load_time, run_id),
+        "ingest": load,
         "silver": lambda: transform(SILVER),
         "gold": lambda: transform(REJECTS, *MARTS),
         "tests": lambda: run_gate(warehouse, models),

@@ -116,7 +116,7 @@ def iterative_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier rule repeated until it removes nothing. The removed rows are stored as a table."""
     clipping = extremes.clip_outliers(staged_rows(spark, data_dir))
     stored(clipping.removed, "clipped_rows")
-    return clipping.rounds
+    return clipping.report
 
 
 ITERATIVE_OUTLIER_CLIPPING_SQL = f"""

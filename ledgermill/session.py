@@ -5,15 +5,21 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs cheaper.
-SESSION_DEFAULTS = {
+# Results never depend on any of these settings; they only make the jobs cheaper.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Codes compress to a few bytes per row, so a default split would hold some twenty million rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Listing ten years of month folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The default INT96 has no Parquet statistics, so a high-water mark could not skip old loads.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps streaming state on the executors' disks instead of their heaps.
@@ -21,15 +27,16 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "ledgermill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SESSION_DEFAULTS`` overridden by ``settings``; the master comes from spark-submit."""
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    """A session with ``settings``, and with those ``SQL_DEFAULTS`` that spark-submit has left unset."""
+    conf = SparkConf().setAll(list({**_STARTUP_SETTINGS, **(settings or {})}.items()))
+    spark = SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

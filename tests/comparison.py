@@ -53,3 +53,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     differing = [pair for pair in zip(_rows(actual), _rows(expected)) if not _same(*pair)]
     assert not differing, f"{len(differing)} rows differ; the first, then as expected: {differing[0]}"
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with instants that know their time zone."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several, with nulls first."""
+    found = [tuple(row.values()) for row in records(rows.select(*columns))]
+    found.sort(key=lambda row: [(cell is not None, cell) for cell in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def data_files(folder: Path) -> dict[str, bytes]:
+    """The content of each visible file below a folder, by relative path."""
+    paths = [path.relative_to(folder) for path in folder.rglob("*") if path.is_file()]
+    visible = [path for path in paths if not any(part.startswith((".", "_")) for part in path.parts)]
+    return {str(path): (folder / path).read_bytes() for path in visible}

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never run long enough to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Larger made-up tables go to the executors instead of being evaluated while each plan is optimised.
+            "spark.sql.execution.arrow.localRelationThreshold": "20k",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the time zone, so the tests use one with an odd offset.
@@ -69,3 +71,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(small_dir: str, medium_dir: str, awkward_dir: str, empty_dir: str) -> dict[str, str]:
+    return {"small": small_dir, "medium": medium_dir, "awkward": awkward_dir, "empty": empty_dir}

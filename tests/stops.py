@@ -38,3 +38,19 @@ def is_stopped_after(moves: int, job: Callable[[], object]) -> bool:
         except Stopped:
             return True
     return False
+
+
+@contextmanager
+def tripwires() -> Iterator[set[str]]:
+    """A set of folders. The next job to commit a write below one of them fails right after that, once."""
+    move, armed = FileSystem.move, set()
+
+    def move_and_trip(files: FileSystem, source: str, target: str) -> None:
+        move(files, source, target)
+        for folder in list(armed):
+            if f"{folder}/" in target and "/ready/" in target and "/draft/" in source:
+                armed.discard(folder)
+                raise Stopped(target)
+
+    with mock.patch.object(FileSystem, "move", move_and_trip):
+        yield armed

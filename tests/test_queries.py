@@ -4,16 +4,24 @@ import pytest
 
 from ledgermill.queries.catalog import QUERIES, sql_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.together import start_selected
 
 STATED = [name for name in QUERIES if sql_of(name)]
 ESTIMATED = [name for name in QUERIES if not sql_of(name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(name, tables):
+        return QUERIES[name](spark, data_dirs[tables]).toArrow()
+
+    yield from start_selected(request, run, "name", "tables")
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_returns_what_its_sql_states(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+def test_query_returns_what_its_sql_states(results, data_dirs, tables, name):
+    assert_same_rows(results[name, tables].result(), run_sql(sql_of(name), data_dirs[tables]))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -22,5 +30,6 @@ def test_awkward_tables_give_the_query_something_to_find(awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ESTIMATED)
-def test_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() == 0
+@pytest.mark.parametrize("tables", ["empty"])
+def test_estimate_of_empty_tables_is_empty(results, tables, name):
+    assert results[name, tables].result().num_rows == 0

@@ -45,10 +45,12 @@ def tie_conflicts(staged: DataFrame) -> DataFrame:
         ),
     )
     newest = spans.withColumn("recency", F.rank().over(same_key().orderBy(F.desc(LOAD)))).where("recency = 1")
-    ties = newest.groupBy(*HASHED_KEY, LOAD).agg(
+    # The rows are already sorted by key, so this weeds out the many settled keys at next to no cost.
+    conflicts = newest.withColumn("open", F.min("low").over(same_key()) < F.max("high").over(same_key())).where("open")
+    ties = conflicts.groupBy(*HASHED_KEY, LOAD).agg(
         F.sum("n").alias("tied_rows"),
         F.count_distinct(FILE).alias("tied_files"),
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
-    return ties.where("min_value < max_value").drop(KEY_HASH)
+    return ties.drop(KEY_HASH)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
+from ledgermill.operators.joins import narrow_to
 from ledgermill.operators.keys import group_by_key
 from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
 from ledgermill.operators.rejects import is_rejected, reasons
@@ -57,7 +58,7 @@ def stale_rows(staged: DataFrame) -> DataFrame:
     """Keys for which a rebuilt ledger shows an old amount, because their newest delivery was dropped."""
     finite = is_finite(AMOUNT)
     judged = staged.where(has_complete_key()).withColumn("plausible", finite & is_within(silver_limit(staged)))
-    keys = group_by_key(judged).agg(
+    keys = group_by_key(narrow_to(judged, judged.where("plausible IS NOT TRUE"), LEDGER_KEY)).agg(
         _winner(F.col("plausible")).alias("kept"),
         F.max(LOAD).alias("newest_load"),
         F.max(F.when(finite, F.col(LOAD))).alias("newest_with_amount"),
@@ -74,10 +75,10 @@ def stale_rows(staged: DataFrame) -> DataFrame:
 def exclusion_impact(staged: DataFrame) -> DataFrame:
     """The monthly company totals that the outlier rule changes, with and without it.
 
-    Both ledgers come out of one aggregation by key.
+    Both ledgers come out of one aggregation by key, over the months and companies that have an outlier.
     """
     judged = usable_rows(staged).withColumn("plausible", is_within(silver_limit(staged)))
-    keys = group_by_key(judged).agg(
+    keys = group_by_key(narrow_to(judged, judged.where("plausible IS NOT TRUE"), (MONTH, COMPANY))).agg(
         _winner(F.lit(True))[AMOUNT].alias("unlimited"), _winner(F.col("plausible"))[AMOUNT].alias("limited")
     )
     totals = keys.groupBy(MONTH, COMPANY).agg(
@@ -94,7 +95,8 @@ def refresh_drift(staged: DataFrame) -> DataFrame:
     judged = with_run_limits(staged).withColumns(
         {"in_rebuild": is_within(silver_limit(staged)), "in_replay": is_within(F.col("run_limit"))}
     )
-    keys = group_by_key(judged).agg(
+    disputed = judged.where("in_rebuild IS DISTINCT FROM in_replay")
+    keys = group_by_key(narrow_to(judged, disputed, LEDGER_KEY)).agg(
         _winner(F.col("in_rebuild"))[AMOUNT].alias("full_value"),
         _winner(F.col("in_replay"))[AMOUNT].alias("incremental_value"),
     )

@@ -36,6 +36,18 @@ class Lookup:
         return _salted_join(rows, self.table, self.key, how)
 
 
+def narrow_to(rows: DataFrame, suspects: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows that share a key with a suspect, and of any key all rows or none.
+
+    This is for analyses in which other keys cannot reach the result. While the suspects' keys are few
+    enough to broadcast, the other rows are never shuffled. Beyond that a join would cost as much as
+    it saves, so all rows are returned.
+    """
+    digest = F.xxhash64(*key).alias("_suspect")
+    wanted = Lookup(suspects.select(digest).distinct(), ["_suspect"])
+    return wanted.join_to(rows.select("*", digest), "left_semi").drop("_suspect") if wanted.is_small else rows
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     tasks = shuffle_partitions(rows.sparkSession)
     fair_share = F.greatest(rows.agg(F.count("*")).scalar() / tasks, F.lit(1))

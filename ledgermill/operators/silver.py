@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import EPOCH
-from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
+from ledgermill.operators.outliers import Moments, is_within, measure_limit, moments_of, outlier_limit
 from ledgermill.operators.staging import is_usable
 from ledgermill.operators.versions import high_water_mark, loaded_after, newest_versions
-from ledgermill.rules import DEVIATIONS
-from ledgermill.schema import LEDGER_COLUMNS, LEDGER_KEY
+from ledgermill.rules import DEVIATIONS, Rules
+from ledgermill.schema import AMOUNT, LEDGER_COLUMNS, LEDGER_KEY, MONTH
 
 
 def usable_rows(staged: DataFrame) -> DataFrame:
@@ -42,3 +42,20 @@ def clean_keys(staged: DataFrame) -> DataFrame:
 def unmerged_rows(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """The staged rows loaded after everything in the ledger, whatever their budget month."""
     return loaded_after(staged, high_water_mark(ledger) or EPOCH)
+
+
+def accept_batch(batch: DataFrame, history: DataFrame, rules: Rules) -> tuple[DataFrame, list[str]]:
+    """The rows of ``batch``, a part of ``history``, that a merge accepts; and the months they lie in.
+
+    One scan gives both the batch's limit and its months: a month has an accepted row exactly when its
+    smallest amount is accepted.
+    """
+    size, month = F.abs(AMOUNT), F.col(MONTH).cast("string")
+    summaries = usable_rows(batch).groupBy(MONTH).agg(F.min(size).alias("smallest"), moments_of(size).alias("sizes"))
+    by_month = summaries.withColumn(MONTH, month).collect()
+    if rules.limit_scope == "batch":
+        limit = sum((Moments(*row.sizes) for row in by_month), Moments()).limit(rules.deviations)
+    else:
+        limit = measure_limit(usable_rows(history), rules.deviations)
+    months = sorted(row[MONTH] for row in by_month if not (limit is None or row.smallest > limit))
+    return plausible_rows(batch, F.lit(limit)), months

@@ -30,5 +30,5 @@ def append_new_rejects(
     """
     if not archive.has_write(run_id):
         batch = loaded_after(staged, high_water_mark(archive.read()))
-        limit = outlier_limit(rules.limit_basis(batch, staged), rules.deviations)
+        limit = outlier_limit(batch if rules.limit_scope == "batch" else staged, rules.deviations)
         archive.append(archive_rows(batch, limit, rules), run_id)

@@ -5,41 +5,39 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.concurrency import side_by_side
 from ledgermill.operators.outliers import is_within
 from ledgermill.operators.replay import with_run_limits
-from ledgermill.operators.silver import plausible_rows, silver_limit, unmerged_rows
-from ledgermill.operators.versions import newest_versions_in_ranges, without_hot_repeats
+from ledgermill.operators.silver import accept_batch, clean, silver_limit, unmerged_rows
+from ledgermill.operators.versions import newest_versions
 from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.schema import LEDGER_COLUMNS, MONTH
 from ledgermill.sources.tables import PartitionedTable
 
 
-def _contenders(accepted: DataFrame) -> DataFrame:
-    """Accepted rows as the ledger would store them, ready to be shuffled by key."""
-    thinned = without_hot_repeats(accepted.select(*LEDGER_COLUMNS))
-    return thinned.withColumn("_silver_processed_at", F.current_timestamp())
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.select(*LEDGER_COLUMNS, F.current_timestamp().alias("_silver_processed_at"))
 
 
-def upsert_versions(versions: DataFrame, silver: PartitionedTable, write_id: str | None = None) -> list[str]:
+def upsert_versions(
+    versions: DataFrame, silver: PartitionedTable, write_id: str | None = None, months: list[str] | None = None
+) -> list[str]:
     """Merge accepted rows into the ledger, keeping the newest version of each key; return the months.
 
-    Only the months of ``versions`` are read and rewritten. A single shuffle removes the batch's own
-    duplicates, matches it with the stored rows and lays the result out, so there is no join. A version
-    older than the stored one changes nothing.
+    Only the months of ``versions`` are read and rewritten; a caller that knows them saves a scan. One
+    ranking removes the batch's own duplicates and matches it with the stored rows, so there is no
+    join. A version older than the stored one changes nothing.
     """
     if silver.has_write(write_id):
         return silver.partitions_replaced_by(write_id)
-    months, incoming = side_by_side(silver.spark, lambda: silver.partitions_of(versions), lambda: _contenders(versions))
-    merged = newest_versions_in_ranges(silver.read_partitions(months).unionByName(incoming))
-    silver.replace_partitions(merged, months, write_id, in_ranges=True)
+    months = silver.partitions_of(versions) if months is None else months
+    merged = newest_versions(silver.read_partitions(months).unionByName(_stamped(versions)))
+    silver.replace_partitions(merged, months, write_id)
     return months
 
 
 def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the ledger by the newest plausible version of every complete key among the staged rows."""
-    plausible = plausible_rows(staged, silver_limit(staged, rules.deviations))
-    silver.replace(newest_versions_in_ranges(_contenders(plausible)), in_ranges=True)
+    silver.replace(_stamped(clean(staged, silver_limit(staged, rules.deviations))))
 
 
 def merge_new_loads(
@@ -53,9 +51,8 @@ def merge_new_loads(
     """
     if silver.has_write(run_id):
         return silver.partitions_replaced_by(run_id)
-    batch = unmerged_rows(staged, silver.read())
-    limit = silver_limit(rules.limit_basis(batch, staged), rules.deviations)
-    return upsert_versions(plausible_rows(batch, limit), silver, run_id)
+    accepted, months = accept_batch(unmerged_rows(staged, silver.read()), staged, rules)
+    return upsert_versions(accepted, silver, run_id, months)
 
 
 def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -81,8 +78,7 @@ def backfill_months(
     if not months:
         raise ValueError(f"{first} lies after {last}")
     in_range = staged.where(F.col(MONTH).between(months[0], months[-1]))
-    plausible = plausible_rows(in_range, silver_limit(staged, rules.deviations))
-    silver.replace_partitions(newest_versions_in_ranges(_contenders(plausible)), months, in_ranges=True)
+    silver.replace_partitions(_stamped(clean(in_range, silver_limit(staged, rules.deviations))), months)
     return months
 
 

@@ -3,8 +3,6 @@
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
-
 DEVIATIONS = 10.0
 
 LimitScope = Literal["batch", "history"]
@@ -33,9 +31,5 @@ class Rules:
         if self.limit_scope not in get_args(LimitScope):
             raise ValueError(f"limit_scope must be one of {get_args(LimitScope)}, not {self.limit_scope!r}")
 
-    def limit_basis(self, batch: DataFrame, history: DataFrame) -> DataFrame:
-        """The rows that set the outlier limit for ``batch``, which is a part of ``history``."""
-        return batch if self.limit_scope == "batch" else history
-
 
 DEFAULT_RULES = Rules()

@@ -107,8 +107,7 @@ class PartitionedTable(Table):
 
     Rows are spread over tasks by ranges of the partition column and ``cluster_by``, so each file covers
     a narrow range that readers can skip. A hash of the whole row subdivides the ranges, so that even a
-    single value with a large share of the rows is written by many tasks. A caller whose rows already
-    come ``in_ranges`` says so, and saves that shuffle.
+    single value with a large share of the rows is written by many tasks.
     """
 
     def __init__(
@@ -133,17 +132,12 @@ class PartitionedTable(Table):
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
         return rows.select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, *, audit: Audit | None = None, in_ranges: bool = False) -> None:
-        super().replace(rows if in_ranges else self._in_ranges(rows), audit=audit)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None, *, in_ranges: bool = False
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None) -> None:
         """Make ``rows`` the content of these partitions; one that gets no rows ends empty."""
         if self.has_write(write_id):
             return
         draft = self._new_draft()
-        self._write(rows if in_ranges else self._in_ranges(rows), f"{draft}/parts")
+        self._write(rows, f"{draft}/parts")
         folders = {f"{self.partition_by}={value}" for value in partitions}
         written = set(self._files.subfolders(f"{draft}/parts"))
         if not written <= folders:
@@ -167,12 +161,10 @@ class PartitionedTable(Table):
         unmatched = self.read_partitions(partitions).join(rows, list(key), "left_anti")
         self.replace_partitions(unmatched.unionByName(rows), partitions, write_id)
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self._layout, F.xxhash64(*self.schema.fieldNames()))
-
     def _write(self, rows: DataFrame, folder: str) -> None:
-        ordered = rows.select(*self.schema.fieldNames()).sortWithinPartitions(*self._layout)
-        ordered.write.partitionBy(self.partition_by).parquet(folder)
+        columns = self.schema.fieldNames()
+        in_ranges = rows.select(*columns).repartitionByRange(*self._layout, F.xxhash64(*columns))
+        in_ranges.sortWithinPartitions(*self._layout).write.partitionBy(self.partition_by).parquet(folder)
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.joins import BROADCAST_BYTES_SETTING, Lookup, tiled_join
+from ledgermill.operators.keys import reduce_hot_keys
 from ledgermill.operators.running import SLICE, exact_medians, running_totals, with_range_slices
 from ledgermill.operators.silver import clean, usable_rows
-from ledgermill.operators.versions import amounts_by_load, without_hot_repeats
+from ledgermill.operators.versions import amounts_by_load, newest_versions
 from ledgermill.plans.layers import silver_table
 from ledgermill.plans.silver import rebuild
 from ledgermill.queries.catalog import QUERIES, sql_of
@@ -45,7 +46,9 @@ def test_a_large_lookup_is_salted_and_still_joins_exactly(spark, nothing_is_smal
     assert _largest_share(joined, F.spark_partition_id()) < 0.45
 
 
-@pytest.mark.parametrize("name", ["variance_drivers", "duplicate_export_files", "withdrawn_budget_keys"])
+@pytest.mark.parametrize(
+    "name", ["variance_drivers", "duplicate_export_files", "withdrawn_budget_keys", "stale_silver_rows"]
+)
 def test_queries_give_the_same_rows_when_nothing_may_be_broadcast(spark, awkward_dir, nothing_is_small, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
 
@@ -63,7 +66,7 @@ def test_a_key_that_is_crowded_on_both_sides_is_joined_in_tiles(spark, configure
 def test_the_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark):
     hot = [bronze_row(float(number % 101), load=number % 2) for number in range(30_000)]
     usable = usable_rows(staged_frame(spark, hot + ordinary_rows() * 2))
-    assert without_hot_repeats(usable).count() == 1 + 400
+    assert reduce_hot_keys(usable, newest_versions).count() == 1 + 400
     by_load = amounts_by_load(usable).where(f"{ACCOUNT} = '600'")
     assert values(by_load, LOAD, AMOUNT) == [(day(0), 100.0), (day(1), 100.0)]
 

@@ -36,14 +36,14 @@ def monetary_unit_sample(ledger: DataFrame, draws: int = 25) -> DataFrame:
 def mask_amounts(ledger: DataFrame, secret: str, spread: float = 0.05) -> DataFrame:
     """The ledger's keys with ``masked_value``, the amount moved by up to ``spread`` in either direction.
 
-    The factor is a SHA-256 of the secret and the key. It is the same in every extract, so averaging
-    several extracts reveals nothing, and known amounts tell nothing about the others.
+    The factor is a SHA-256 of the secret and the key's hash. It is the same in every extract, so
+    averaging several extracts reveals nothing, and known amounts tell nothing about the others.
     """
     if not secret:
         raise ValueError("masking needs a secret")
     # Query plans are logged, so they get a key derived for this one purpose instead of the secret.
-    masking_key = hmac.new(secret.encode(), b"ledger amounts", "sha256").hexdigest()
-    keyed = F.concat(F.lit(masking_key), F.to_json(F.array(*[F.col(name).cast("string") for name in LEDGER_KEY])))
+    masking_key = hmac.new(secret.encode(), b"ledger amounts", "sha256").hexdigest()[:32]
+    keyed = F.concat(F.lit(masking_key), F.xxhash64(*LEDGER_KEY).cast("string"))
     uniform = F.conv(F.substring(F.sha2(keyed, 256), 1, 12), 16, 10).cast("bigint") / 16**12
     factor = (uniform * 2 - 1) * spread + 1
     return ledger.select(*LEDGER_KEY, PERIOD_TYPE, (F.col(AMOUNT) * factor).alias("masked_value"))

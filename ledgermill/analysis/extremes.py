@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
+from ledgermill.functions.dates import by_calendar_month
 from ledgermill.operators.joins import Lookup, tiled_join
 from ledgermill.operators.outliers import Moments, exceeds, limit_of, moments_of
 from ledgermill.operators.running import exact_medians
 from ledgermill.operators.silver import silver_limit, usable_rows
 from ledgermill.operators.staging import is_usable
 from ledgermill.rules import DEVIATIONS
-from ledgermill.schema import ACCOUNT, AMOUNT, COMPANY, COST_CENTER, FILE, LEDGER_KEY, LOAD, MONTH
+from ledgermill.schema import ACCOUNT, AMOUNT, BUDGET_LINE, COMPANY, COST_CENTER, FILE, LEDGER_KEY, LOAD, MONTH, YEAR
 from ledgermill.sources.scratch import materialize
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
 
+# By how much an amount with two or three decimals grows when its decimal separator is lost.
+SLIP_FACTORS = (100, 1000)
+
+# What planners enter for a figure that they do not know yet.
+PLACEHOLDER_AMOUNT = 1.0
+
 # Clipping keeps about this share of the largest amounts at hand, and only a summary of the others.
 _TAIL_SHARE = 0.02
 _CLIPPING_REPORT = pa.schema(
@@ -136,6 +143,33 @@ def account_outliers(ledger: DataFrame, deviations: float = DEVIATIONS) -> DataF
     return flagged.select(*LEDGER_KEY, AMOUNT, "median_abs", "account_limit")
 
 
+def decimal_slips(ledger: DataFrame, min_months: int = 6) -> DataFrame:
+    """Amounts that look as if they had lost their decimal separator, with the ``proposed_value``.
+
+    Such an amount is far too small for any global limit, but within a factor of two of 100 or 1,000
+    times the median size of its own line's year. Zeros and placeholders do not count as months.
+    """
+    real = ledger.where(~F.col(AMOUNT).isin(0.0, PLACEHOLDER_AMOUNT))
+    years = real.groupBy(*BUDGET_LINE, F.year(MONTH).alias(YEAR)).agg(
+        F.array(*by_calendar_month(F.max, F.col(AMOUNT))).alias("amounts"),
+        F.count("*").cast("int").alias("months"),
+        (F.max(F.abs(AMOUNT)) / F.min(F.abs(AMOUNT))).alias("span"),
+    )
+    uneven = years.where((F.col("months") >= min_months) & (F.col("span") >= min(SLIP_FACTORS) / 2))
+    months = uneven.withColumn("sizes", F.sort_array(F.transform(F.array_compact("amounts"), F.abs))).select(
+        "*",
+        F.expr("sizes[(months - 1) div 2] / 2 + sizes[months div 2] / 2 AS usual_abs_value"),
+        F.posexplode("amounts").alias("place", AMOUNT),
+    )
+    ratio = F.abs(AMOUNT) / F.col("usual_abs_value")
+    factor = F.coalesce(*[F.when(ratio.between(factor / 2, factor * 2), factor) for factor in SLIP_FACTORS])
+    return (
+        months.withColumns({MONTH: F.make_date(YEAR, F.col("place") + 1, F.lit(1)), "factor": factor})
+        .dropna(subset=["factor"])
+        .selectExpr(*LEDGER_KEY, AMOUNT, "usual_abs_value", "factor", f"{AMOUNT} / factor AS proposed_value")
+    )
+
+
 class Clipping(NamedTuple):
     """One row per application of the outlier rule, and the removed rows with their ``round_no``."""
 

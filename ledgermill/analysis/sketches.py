@@ -39,7 +39,7 @@ def amount_quantiles(bronze: DataFrame, per_mille: Sequence[int] = (500, 900, 99
 def sketch_new_loads(staged: DataFrame, sketches: AppendTable) -> DataFrame:
     """Store a sketch of the complete keys of each load that has none yet, and return all sketches."""
     key_hash = F.when(has_complete_key(), F.xxhash64(*LEDGER_KEY)).alias("key_hash")
-    new_loads = loaded_after(staged, high_water_mark(sketches.read())).select(LOAD, key_hash)
+    new_loads = loaded_after(staged, high_water_mark(sketches.recover().read())).select(LOAD, key_hash)
     sketches.append(
         new_loads.groupBy(LOAD).agg(
             F.count("key_hash").alias("nb_lignes"), F.hll_sketch_agg("key_hash", _KEY_SKETCH_BITS).alias("sketch")

@@ -16,18 +16,21 @@ from ledgermill.plans.layers import bronze_table
 from ledgermill.plans.models import MODELS, REJECTS, SILVER, SUMMARY
 from ledgermill.plans.quality_gate import Outcome, run_gate
 from ledgermill.plans.routing import plan_moves
-from ledgermill.plans.silver import backfill_months, replay_loads
-from ledgermill.plans.transform import model_table, register_models, run_transform
+from ledgermill.plans.serving import register_tables, register_views
+from ledgermill.plans.silver import backfill_months, relayout, replay_loads
+from ledgermill.plans.transform import model_table, run_transform
 from ledgermill.plans.warehouse import TARGETS, Warehouse
 from ledgermill.queries.catalog import QUERIES
 from ledgermill.rules import DEFAULT_RULES, LimitScope, Rules
-from ledgermill.schema import BRONZE_SCHEMA, LISTING_SCHEMA, NOTIFICATION_SCHEMA
+from ledgermill.schema import BRONZE_SCHEMA, LISTING_SCHEMA, NOTIFICATION_SCHEMA, SILVER_SCHEMA
 from ledgermill.session import build_session
-from ledgermill.sources.inputs import read_parquet, stream_parquet
+from ledgermill.sources.inputs import INPUT_SCHEMAS, input_path, read_parquet, stream_parquet
 from ledgermill.sources.tables import Table
 from ledgermill.streaming.ingestion import ingest_arriving_files
 from ledgermill.streaming.ledger import clean_batch_by_batch
-from ledgermill.streaming.runner import StreamRun
+from ledgermill.streaming.monitors import start_monitors
+from ledgermill.streaming.runner import StreamRun, await_all
+from ledgermill.streaming.uploads import message_table, queue_moves, queue_table
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
@@ -44,6 +47,14 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def table_and_path(text: str) -> tuple[str, str]:
+    """An input table and where it lies, written as ``budget_ledger=/warehouse/silver``."""
+    table, path = text.split("=", 1)
+    if table not in INPUT_SCHEMAS:
+        raise argparse.ArgumentTypeError(f"{table} is none of {', '.join(INPUT_SCHEMAS)}")
+    return table, path
+
+
 def _path(meaning: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": meaning}
 
@@ -75,7 +86,11 @@ _ARGUMENTS = {
     "--last": {"type": month, "required": True, "help": "last month, inclusive"},
     "--checkpoint": _path("shared folder in which the stream keeps its progress"),
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default catch up and end"},
-    "--data-dir": _path("folder of input tables"),
+    "--max-delay": {"metavar": "INTERVAL", "help": "drop messages that come later, as in '7 days', to bound the state"},
+    "--output-dir": _path("folder for the tables of the monitors"),
+    "--ledger": _path("Parquet table with the ledger's columns, in any layout"),
+    "--data-dir": {"metavar": "PATH", "help": "folder that holds the input tables as <table>.parquet"},
+    "--table": {"type": table_and_path, "action": "append", "metavar": "NAME=PATH", "help": "an input table elsewhere"},
     "--output": {"metavar": "PATH", "help": "store the whole result as a table instead of showing its first rows"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many rows to show"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
@@ -169,6 +184,25 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     print(f"{len(months)} months rewritten")
 
 
+@_command("import-ledger", "--ledger", *_WAREHOUSE)
+def _import_ledger(spark: SparkSession, options: Options) -> None:
+    """Make an existing ledger the warehouse's own, partitioned and clustered, and check its row counts."""
+    relayout(read_parquet(spark, options.ledger, SILVER_SCHEMA), model_table(_warehouse(spark, options), SILVER))
+
+
+@_command("stream-route", "--notifications", "--listing", "--moves", "--refusals", "--checkpoint", "--max-delay")
+def _stream_route(spark: SparkSession, options: Options) -> None:
+    """Add the notifications that came since the last run to a queue with one move per upload."""
+    queue_moves(
+        stream_parquet(spark, options.notifications, NOTIFICATION_SCHEMA),
+        read_parquet(spark, options.listing, LISTING_SCHEMA),
+        queue_table(spark, options.moves),
+        message_table(spark, options.refusals),
+        StreamRun(options.checkpoint),
+        max_delay=options.max_delay,
+    ).awaitTermination()
+
+
 @_command("stream-ingest", "--input-path", "--output-table", *_STREAM)
 def _stream_ingest(spark: SparkSession, options: Options) -> None:
     """Append export files to bronze as they arrive in a folder, each once."""
@@ -189,6 +223,21 @@ def _stream_clean(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
+@_command("stream-monitor", "--bronze", "--notifications", "--output-dir", *_STREAM, "--max-delay")
+def _stream_monitor(spark: SparkSession, options: Options) -> None:
+    """Keep tables of load quality, large revisions, hourly arrivals, upload bursts and overdue files."""
+    bronze = stream_parquet(spark, options.bronze, BRONZE_SCHEMA)
+    notifications = stream_parquet(spark, options.notifications, NOTIFICATION_SCHEMA)
+    run = StreamRun(options.checkpoint, options.every)
+    await_all(start_monitors(bronze, notifications, options.output_dir, run, options.max_delay))
+
+
+@_command("register", *_WAREHOUSE)
+def _register(spark: SparkSession, options: Options) -> None:
+    """Declare the stored models in Spark's catalog, for the tools that read through a metastore."""
+    print("\n".join(register_tables(_warehouse(spark, options))))
+
+
 @_command("dashboard", *_WAREHOUSE, "--show")
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Show the total budget, its monthly trend and the top companies from the stored summary."""
@@ -200,14 +249,15 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 @_command("sql", "statement", *_WAREHOUSE, *_RESULT)
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL statement on the stored models."""
-    register_models(_warehouse(spark, options))
+    register_views(_warehouse(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
-@_command("query", "name", "--data-dir", *_RESULT)
+@_command("query", "name", "--data-dir", "--table", *_RESULT)
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a named report, or a job on copies of its tables, from a folder of input tables."""
-    _deliver(QUERIES[options.name](spark, options.data_dir), options)
+    """Run a named report on the input tables, or try a job on copies of them."""
+    in_folder = {table: input_path(options.data_dir, table) for table in INPUT_SCHEMAS if options.data_dir}
+    _deliver(QUERIES[options.name](spark, in_folder | dict(options.table or ())), options)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:

@@ -1,10 +1,13 @@
 """Budget months and load instants, independent of the session's time zone."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermill.schema import MONTH
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Names of the month columns in matrix reports, by month number.
@@ -14,13 +17,17 @@ MONTH_COLUMNS = {number: f"m{number:02d}" for number in range(1, 13)}
 def parse_month(column: str) -> Column:
     """First day of a month written as exactly six digits, ``yyyyMM``, from year 1; else null.
 
-    Every scan of bronze pays for this, and integer arithmetic costs a third of a pattern or a date parser.
+    Every scan of bronze pays for this, and a cast of ``yyyy-MM`` is cheaper than a pattern or a date
+    parser. The guard refuses what the cast would let pass: other lengths, year 0 and trailing blanks.
     """
-    number = f"try_cast({column} AS int)"
-    # Six characters that make a smaller number could hide a sign or a space instead of a leading zero.
-    six_digits = f"octet_length({column}) = 6 AND ({number} >= 100000 OR lpad({number}, 6, '0') = {column})"
-    valid = f"{six_digits} AND {number} > 100 AND {number} % 100 BETWEEN 1 AND 12"
-    return F.expr(f"if({valid}, make_date(int({number} div 100), {number} % 100, 1), NULL)")
+    text = F.col(column)
+    guard = (F.octet_length(text) == 6) & (text >= "0001") & F.substring(text, 6, 1).between("0", "9")
+    return F.when(guard, F.overlay(text, F.lit("-"), 5, 0).try_cast("date"))
+
+
+def by_calendar_month(aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
+    """Twelve aggregates of ``value``, one over the rows of each calendar month, named as ``MONTH_COLUMNS``."""
+    return [aggregate(F.when(F.month(MONTH) == number, value)).alias(name) for number, name in MONTH_COLUMNS.items()]
 
 
 def month_index(day: Column | str) -> Column:

@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import by_calendar_month
 from ledgermill.learning.effects import EffectModel, mean_residual
 from ledgermill.operators.joins import Lookup
-from ledgermill.operators.keys import group_by_key, join_on_key
+from ledgermill.operators.keys import KEY_HASH, with_key_hash
 from ledgermill.operators.silver import usable_rows
 from ledgermill.schema import (
     ACCOUNT,
@@ -24,6 +25,7 @@ from ledgermill.schema import (
     MONTH,
     PHASE,
     PROFIT_CENTER,
+    YEAR,
 )
 from ledgermill.sources.scratch import materialize
 
@@ -33,6 +35,8 @@ RESPECTS = ("codes", "amount", "season", "revision")
 _STEPS_PER_UNIT = 20
 _STEPS = 800
 
+_BOUNDS = {"lowest": F.min, "highest": F.max}
+
 
 def anomaly_scores(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     """Every ledger row with a rarity per respect, their sum ``anomaly_score``, and the ``main_reason``.
@@ -66,6 +70,10 @@ def _rarities(histogram: np.ndarray) -> Column:
     return F.from_json(F.lit(str(np.log10(at_least[0] / at_least).tolist())), "array<double>")
 
 
+def _by_line_year(rows: DataFrame) -> DataFrame:
+    return with_key_hash(rows.withColumn(YEAR, F.year(MONTH)), (*BUDGET_LINE, YEAR))
+
+
 def _deviations(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     # The logarithm of zero is null: a zero is an empty month, and says nothing about size or season.
     rows = ledger.select(*LEDGER_KEY, AMOUNT, F.month(MONTH).alias("month_no"), F.log(F.abs(AMOUNT)).alias("log_size"))
@@ -77,16 +85,23 @@ def _deviations(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     center_rows = ledger.groupBy(PROFIT_CENTER).agg(F.count("*").alias("center_rows"))
     bookings = Lookup(ledger.groupBy(*booking).count().join(center_rows, PROFIT_CENTER), booking)
 
-    delivered = group_by_key(usable_rows(staged)).agg(F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
-    joined = join_on_key(bookings.join_to(sizes.predict(rows, "usual_log_size")), delivered, "left")
+    # Joining a line's whole year at once lets one shuffle of the ledger serve the window as well.
+    line_year = [KEY_HASH, *BUDGET_LINE, YEAR]
+    delivered = (
+        _by_line_year(usable_rows(staged))
+        .groupBy(*line_year)
+        .agg(*[F.array(*by_calendar_month(bound, F.col(AMOUNT))).alias(name) for name, bound in _BOUNDS.items()])
+    )
+    described = bookings.join_to(sizes.predict(rows, "usual_log_size"))
+    joined = _by_line_year(described).join(delivered, line_year, "left")
 
     residual = F.expr("log_size - usual_log_size")
-    line_year = Window.partitionBy(F.xxhash64(*BUDGET_LINE), *BUDGET_LINE, F.year(MONTH))
+    revisions = [F.abs(F.asinh(F.element_at(name, F.col("month_no"))) - F.asinh(AMOUNT)) for name in _BOUNDS]
     deviations = {
         "codes": F.expr("ln(center_rows / count)"),
         "amount": F.abs(residual),
-        "season": F.abs(residual - F.avg(residual).over(line_year)),
-        "revision": F.greatest(*[F.abs(F.asinh(bound) - F.asinh(AMOUNT)) for bound in ("low", "high")]),
+        "season": F.abs(residual - F.avg(residual).over(Window.partitionBy(*line_year))),
+        "revision": F.greatest(*revisions),
     }
     steps = [
         F.least(F.floor(F.coalesce(deviation, F.lit(0.0)) * _STEPS_PER_UNIT), F.lit(_STEPS)).cast("int").alias(name)

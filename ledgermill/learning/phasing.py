@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import MONTH_COLUMNS
+from ledgermill.functions.dates import MONTH_COLUMNS, by_calendar_month
 from ledgermill.schema import AMOUNT, BUDGET_LINE, MONTH, YEAR
 from ledgermill.sources.scratch import materialize
 
@@ -23,8 +23,7 @@ _SETTLED = 0.002
 
 def phasing_profiles(ledger: DataFrame) -> DataFrame:
     """Each complete, non-zero year of a budget line as twelve shares of its absolute total."""
-    sizes = [f"max(abs({AMOUNT})) FILTER (WHERE month({MONTH}) = {n}) AS {name}" for n, name in MONTH_COLUMNS.items()]
-    years = ledger.groupBy(*BUDGET_LINE, F.year(MONTH).alias(YEAR)).agg(*map(F.expr, sizes))
+    years = ledger.groupBy(*BUDGET_LINE, F.year(MONTH).alias(YEAR)).agg(*by_calendar_month(F.max, F.abs(AMOUNT)))
     complete = years.withColumn("whole", F.expr(" + ".join(_SHARES))).where("whole > 0")
     return complete.selectExpr(*BUDGET_LINE, YEAR, *[f"{name} / whole AS {name}" for name in _SHARES])
 

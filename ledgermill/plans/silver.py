@@ -62,7 +62,7 @@ def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEF
     """
     if rules.limit_scope != "batch":
         raise ValueError("a replay judges each load by its own limit, so it needs the limit scope 'batch'")
-    judged = with_run_limits(unmerged_rows(staged, silver.read()), rules.deviations)
+    judged = with_run_limits(unmerged_rows(staged, silver.recover().read()), rules.deviations)
     return upsert_versions(judged.where(is_within(F.col("run_limit"))), silver)
 
 

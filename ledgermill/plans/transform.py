@@ -106,14 +106,6 @@ def _build(
     return table.read()
 
 
-def register_models(warehouse: Warehouse) -> None:
-    """Make each stored model of the warehouse's target a session view of the same name, for SQL."""
-    for model in MODELS.values():
-        table = model_table(warehouse, model)
-        if table.exists():
-            table.read().createOrReplaceTempView(model.name)
-
-
 def control_figures(amount_column: str | None) -> list[Column]:
     """Aggregates that identify a table's content: ``row_count`` and the sum of its finite sizes."""
     size = F.when(is_finite(amount_column), F.abs(amount_column)) if amount_column else F.lit(None).cast("double")

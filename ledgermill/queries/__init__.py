@@ -1,6 +1,6 @@
-"""Every job and report as a function of ``(spark, data_dir)``, ready to run on a folder of input tables.
+"""Every job and report as a function of ``(spark, inputs)``: a folder of input tables, or their paths by name.
 
-The folder is only read. A job that stores tables does so in a fresh folder under
+The inputs are only read. A job that stores tables does so in a fresh folder under
 ``spark.checkpoint.dir``, starting from copies of the inputs, and returns what it stored.
 
 Where plain SQL can state the result of ``some_query``, that statement stands beside it as

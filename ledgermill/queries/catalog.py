@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.queries import cleaning, codes, diagnostics, estimates, files, gold, reports, revisions, runs, streams
+from ledgermill.sources.inputs import Inputs
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Inputs], DataFrame]
 
 _MODULES = (files, cleaning, gold, runs, diagnostics, codes, revisions, reports, streams, estimates)
 

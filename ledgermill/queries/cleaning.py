@@ -11,12 +11,14 @@ from ledgermill.plans.cleanup import drop_repeated_deliveries
 from ledgermill.plans.layers import bronze_table, reject_table, silver_table
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import bronze_rows, ledger_copy, ledger_rows, staged_rows, working_path
+from ledgermill.rules import Rules
 from ledgermill.schema import AMOUNT, COMPANY, EXPORT_SCHEMA, LEDGER_COLUMNS, LOAD, MONTH
+from ledgermill.sources.inputs import Inputs
 
 
-def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_view(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every bronze row under its business names, registered as the session view ``staged_budget``."""
-    staged = staged_rows(spark, data_dir)
+    staged = staged_rows(spark, inputs)
     staged.createOrReplaceTempView("staged_budget")
     return staged
 
@@ -24,30 +26,42 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGING_VIEW_SQL = f"SELECT * FROM {sql.STAGED}"
 
 
-def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_full_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger rebuilt from all of bronze: complete keys, no outliers, the newest version of each key."""
     table = silver_table(spark, working_path(spark, "silver"))
-    silver.rebuild(staged_rows(spark, data_dir), table)
+    silver.rebuild(staged_rows(spark, inputs), table)
     return table.read().select(*LEDGER_COLUMNS)
 
 
 SILVER_FULL_REFRESH_SQL = f"SELECT * FROM {sql.SILVER}"
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger after merging, as one batch, all loads beyond its high-water mark."""
-    table = ledger_copy(spark, data_dir)
-    silver.merge_new_loads(staged_rows(spark, data_dir), table)
+    table = ledger_copy(spark, inputs)
+    silver.merge_new_loads(staged_rows(spark, inputs), table)
     return table.read().select(*LEDGER_COLUMNS)
 
 
 SILVER_INCREMENTAL_MERGE_SQL = f"SELECT * FROM {sql.MERGED}"
 
 
-def silver_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_history_limit_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The ledger after merging its new loads under the limit of all bronze, which also guards a small batch."""
+    table = ledger_copy(spark, inputs)
+    silver.merge_new_loads(staged_rows(spark, inputs), table, Rules(limit_scope="history"))
+    return table.read().select(*LEDGER_COLUMNS)
+
+
+SILVER_HISTORY_LIMIT_MERGE_SQL = f"""
+SELECT * FROM {sql.upserted(sql.newest(f"(FROM {sql.PLAUSIBLE} WHERE _ingested_at > {sql.LEDGER_MARK})"))}
+"""
+
+
+def silver_load_replay(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger after catching up on its missed loads, each judged by its own outlier limit."""
-    table = ledger_copy(spark, data_dir)
-    silver.replay_loads(staged_rows(spark, data_dir), table)
+    table = ledger_copy(spark, inputs)
+    silver.replay_loads(staged_rows(spark, inputs), table)
     return table.read().select(*LEDGER_COLUMNS)
 
 
@@ -55,11 +69,11 @@ SILVER_LOAD_REPLAY_SQL = f"SELECT * FROM {sql.upserted(sql.newest(sql.replayed(s
 
 
 def silver_month_backfill(
-    spark: SparkSession, data_dir: str, first: date = date(2026, 1, 1), last: date = date(2026, 6, 1)
+    spark: SparkSession, inputs: Inputs, first: date = date(2026, 1, 1), last: date = date(2026, 6, 1)
 ) -> DataFrame:
     """The ledger after restating the months from ``first`` to ``last`` from bronze."""
-    table = ledger_copy(spark, data_dir)
-    silver.backfill_months(staged_rows(spark, data_dir), table, first, last)
+    table = ledger_copy(spark, inputs)
+    silver.backfill_months(staged_rows(spark, inputs), table, first, last)
     return table.read().select(*LEDGER_COLUMNS)
 
 
@@ -70,10 +84,10 @@ SELECT * FROM {sql.LEDGER} WHERE month_start_date NOT BETWEEN DATE '2026-01-01'
 """
 
 
-def ledger_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_relayout(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Monthly control figures of the ledger after rewriting it partitioned by month and clustered."""
     table = silver_table(spark, working_path(spark, "silver"))
-    silver.relayout(ledger_rows(spark, data_dir), table)
+    silver.relayout(ledger_rows(spark, inputs), table)
     companies = table.read().groupBy(MONTH, COMPANY).agg(F.count("*").alias("rows"), total(F.abs(AMOUNT)).alias("size"))
     return companies.groupBy(MONTH).agg(
         F.sum("rows").alias("nb_lignes"),
@@ -92,10 +106,10 @@ FROM budget_ledger GROUP BY ALL
 """
 
 
-def rejects_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_full_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The reject archive rebuilt from all of bronze, each row with its reasons."""
     archive = reject_table(spark, working_path(spark, "rejects"))
-    rejects.rebuild_archive(staged_rows(spark, data_dir), archive)
+    rejects.rebuild_archive(staged_rows(spark, inputs), archive)
     return archive.read().drop("_rejected_at")
 
 
@@ -105,10 +119,10 @@ _EARLIER_RUNS = (datetime(2026, 4, 1, tzinfo=UTC), datetime(2026, 7, 1, tzinfo=U
 
 
 def rejects_incremental_append(
-    spark: SparkSession, data_dir: str, earlier_runs: tuple[datetime, ...] = _EARLIER_RUNS
+    spark: SparkSession, inputs: Inputs, earlier_runs: tuple[datetime, ...] = _EARLIER_RUNS
 ) -> DataFrame:
     """A new reject archive after one incremental run as of each of ``earlier_runs``, and one as of now."""
-    staged, archive = staged_rows(spark, data_dir), reject_table(spark, working_path(spark, "rejects"))
+    staged, archive = staged_rows(spark, inputs), reject_table(spark, working_path(spark, "rejects"))
     for run_time in earlier_runs:
         rejects.append_new_rejects(staged.where(F.col(LOAD) < F.lit(run_time)), archive)
     rejects.append_new_rejects(staged, archive)
@@ -129,9 +143,9 @@ SELECT * FROM after_second UNION ALL SELECT * FROM {sql.rejected("third_run")}
 """
 
 
-def bronze_reingest_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_reingest_cleanup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store bronze without the files that were loaded again unchanged, and list every delivery."""
-    return drop_repeated_deliveries(bronze_rows(spark, data_dir), bronze_table(spark, working_path(spark, "bronze")))
+    return drop_repeated_deliveries(bronze_rows(spark, inputs), bronze_table(spark, working_path(spark, "bronze")))
 
 
 BRONZE_REINGEST_CLEANUP_SQL = f"""

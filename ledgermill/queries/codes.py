@@ -7,11 +7,12 @@ from ledgermill.analysis.organisation import profit_center_groups
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import bronze_rows, ledger_rows, staged_rows
 from ledgermill.schema import RAW_TEXT_COLUMNS
+from ledgermill.sources.inputs import Inputs
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A profile of the nine text columns of every load, to notice when the source's format changes."""
-    return codes.column_profile(bronze_rows(spark, data_dir))
+    return codes.column_profile(bronze_rows(spark, inputs))
 
 
 BRONZE_COLUMN_PROFILE_SQL = f"""
@@ -28,9 +29,9 @@ FROM cells GROUP BY _ingested_at, column_name
 """
 
 
-def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_spelling_variants(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The codes that split totals because they lost leading zeros, changed case or gained spaces."""
-    return codes.spelling_variants(ledger_rows(spark, data_dir))
+    return codes.spelling_variants(ledger_rows(spark, inputs))
 
 
 CODE_SPELLING_VARIANTS_SQL = f"""
@@ -45,9 +46,9 @@ QUALIFY spelling <> usual_spelling
 """
 
 
-def unseen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The codes in bronze that the ledger has never held."""
-    return codes.new_codes(staged_rows(spark, data_dir), ledger_rows(spark, data_dir))
+    return codes.new_codes(staged_rows(spark, inputs), ledger_rows(spark, inputs))
 
 
 UNSEEN_CODES_SQL = f"""
@@ -59,9 +60,9 @@ GROUP BY ALL
 """
 
 
-def reject_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_repair_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A proposal for the missing company or business area of rejected rows."""
-    return codes.repair_candidates(staged_rows(spark, data_dir), ledger_rows(spark, data_dir))
+    return codes.repair_candidates(staged_rows(spark, inputs), ledger_rows(spark, inputs))
 
 
 REJECT_REPAIR_CANDIDATES_SQL = f"""
@@ -79,9 +80,9 @@ FROM missing LEFT JOIN known USING (profit_center_key, column_name) GROUP BY ALL
 """
 
 
-def org_unit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_unit_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of profit centres that shared cost centres tie together."""
-    return profit_center_groups(ledger_rows(spark, data_dir))
+    return profit_center_groups(ledger_rows(spark, inputs))
 
 
 ORG_UNIT_GROUPS_SQL = """

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.staging import stage
 from ledgermill.plans.layers import silver_table
-from ledgermill.sources.inputs import BRONZE, LEDGER, read_input
+from ledgermill.sources.inputs import BRONZE, LEDGER, Inputs, read_input
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.tables import PartitionedTable, store
 
 
-def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, BRONZE)
+def bronze_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_input(spark, inputs, BRONZE)
 
 
-def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(bronze_rows(spark, data_dir))
+def staged_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return stage(bronze_rows(spark, inputs))
 
 
-def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, LEDGER)
+def ledger_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_input(spark, inputs, LEDGER)
 
 
 def working_path(spark: SparkSession, table: str) -> str:
@@ -26,10 +26,10 @@ def working_path(spark: SparkSession, table: str) -> str:
     return f"{scratch_folder(spark, table)}/{table}"
 
 
-def ledger_copy(spark: SparkSession, data_dir: str) -> PartitionedTable:
+def ledger_copy(spark: SparkSession, inputs: Inputs) -> PartitionedTable:
     """A stored silver table that starts with the rows of the input ledger."""
     silver = silver_table(spark, working_path(spark, "silver"))
-    silver.replace(ledger_rows(spark, data_dir))
+    silver.replace(ledger_rows(spark, inputs))
     return silver
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.analysis import duplicates, extremes, reconciliation
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import ledger_rows, staged_rows, stored
+from ledgermill.sources.inputs import Inputs
 
 
-def duplicate_key_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_diagnosis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys that bronze holds more than once, as identical copies or as revisions."""
-    return duplicates.duplicate_keys(staged_rows(spark, data_dir))
+    return duplicates.duplicate_keys(staged_rows(spark, inputs))
 
 
 DUPLICATE_KEY_DIAGNOSIS_SQL = f"""
@@ -22,9 +23,9 @@ FROM {sql.KEYED} GROUP BY {sql.KEY} HAVING nb_lignes > 1
 """
 
 
-def dedup_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_tie_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys whose newest load holds different amounts."""
-    return duplicates.tie_conflicts(staged_rows(spark, data_dir))
+    return duplicates.tie_conflicts(staged_rows(spark, inputs))
 
 
 DEDUP_TIE_CONFLICTS_SQL = f"""
@@ -35,9 +36,9 @@ GROUP BY ALL HAVING count(DISTINCT indicator_value) > 1
 """
 
 
-def extreme_total_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_total_isolation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Implausible account and company totals, each traced to its largest row."""
-    return extremes.extreme_totals(staged_rows(spark, data_dir))
+    return extremes.extreme_totals(staged_rows(spark, inputs))
 
 
 EXTREME_TOTAL_ISOLATION_SQL = f"""
@@ -53,9 +54,9 @@ ORDER BY abs(indicator_value) DESC, indicator_value DESC, _source_file, month_st
 """
 
 
-def offsetting_outlier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def offsetting_outlier_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Pairs of absurd amounts on two accounts that cancel to within one percent."""
-    return extremes.offsetting_pairs(staged_rows(spark, data_dir))
+    return extremes.offsetting_pairs(staged_rows(spark, inputs))
 
 
 OFFSETTING_OUTLIER_PAIRS_SQL = f"""
@@ -70,9 +71,9 @@ WHERE positive_value > 0 AND negative_value < 0 AND positive_account <> negative
 """
 
 
-def outlier_limits_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_limits_by_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The limits that each load would get on its own, and the rows on which they disagree."""
-    return extremes.limits_by_load(staged_rows(spark, data_dir))
+    return extremes.limits_by_load(staged_rows(spark, inputs))
 
 
 OUTLIER_LIMITS_BY_LOAD_SQL = f"""
@@ -93,9 +94,9 @@ FROM limits JOIN sizes USING (_ingested_at) GROUP BY ALL
 """
 
 
-def account_robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_robust_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger amounts that are implausible for their own account."""
-    return extremes.account_outliers(ledger_rows(spark, data_dir))
+    return extremes.account_outliers(ledger_rows(spark, inputs))
 
 
 ACCOUNT_ROBUST_OUTLIERS_SQL = f"""
@@ -112,9 +113,27 @@ FROM spread WHERE mad > 0 AND abs(indicator_value) > account_limit
 """
 
 
-def iterative_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def decimal_slip_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The ledger amounts that are about 100 or 1,000 times the other months of their line, with a correction."""
+    return extremes.decimal_slips(ledger_rows(spark, inputs))
+
+
+DECIMAL_SLIP_CANDIDATES_SQL = f"""
+WITH compared AS (
+    SELECT {sql.KEY}, indicator_value, median(abs(indicator_value)) OVER line_year AS usual_abs_value
+    FROM budget_ledger WHERE indicator_value NOT IN (0, 1)
+    WINDOW line_year AS (PARTITION BY {sql.LINE}, year(month_start_date)) QUALIFY count(*) OVER line_year >= 6
+)
+SELECT *, CASE WHEN abs(indicator_value) / usual_abs_value BETWEEN 50 AND 200 THEN 100
+               WHEN abs(indicator_value) / usual_abs_value BETWEEN 500 AND 2000 THEN 1000 END AS factor,
+       indicator_value / factor AS proposed_value
+FROM compared WHERE factor IS NOT NULL
+"""
+
+
+def iterative_outlier_clipping(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The outlier rule repeated until it removes nothing. The removed rows are stored as a table."""
-    clipping = extremes.clip_outliers(staged_rows(spark, data_dir))
+    clipping = extremes.clip_outliers(staged_rows(spark, inputs))
     stored(clipping.removed, "clipped_rows")
     return clipping.report
 
@@ -138,9 +157,9 @@ SELECT *, coalesce(rows_in - lead(rows_in) OVER (ORDER BY round_no), 0) AS rows_
 """
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every bronze row accounted for, by load, fate in the ledger and presence in the archive."""
-    return reconciliation.row_fates(staged_rows(spark, data_dir))
+    return reconciliation.row_fates(staged_rows(spark, inputs))
 
 
 LAYER_RECONCILIATION_SQL = f"""
@@ -163,9 +182,9 @@ SELECT *, count(*) AS nb_lignes FROM fates GROUP BY ALL
 """
 
 
-def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_reason_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which files had which faults, and how often."""
-    return reconciliation.reason_counts(staged_rows(spark, data_dir))
+    return reconciliation.reason_counts(staged_rows(spark, inputs))
 
 
 REJECT_REASON_COUNTS_SQL = f"""
@@ -179,9 +198,9 @@ FROM (SELECT *, unnest(reasons) AS reason FROM judged) GROUP BY _source_file, re
 """
 
 
-def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_silver_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys that keep an old amount because their newest delivery was dropped."""
-    return reconciliation.stale_rows(staged_rows(spark, data_dir))
+    return reconciliation.stale_rows(staged_rows(spark, inputs))
 
 
 STALE_SILVER_ROWS_SQL = f"""
@@ -195,9 +214,9 @@ FROM {sql.SILVER} JOIN latest USING ({sql.KEY}) WHERE newest_load > _ingested_at
 """
 
 
-def outlier_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_exclusion_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The monthly company totals that the outlier rule changes."""
-    return reconciliation.exclusion_impact(staged_rows(spark, data_dir))
+    return reconciliation.exclusion_impact(staged_rows(spark, inputs))
 
 
 OUTLIER_EXCLUSION_IMPACT_SQL = f"""
@@ -210,9 +229,9 @@ GROUP BY ALL HAVING changed_keys > 0
 """
 
 
-def incremental_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys on which a rebuild and load-by-load merging disagree."""
-    return reconciliation.refresh_drift(staged_rows(spark, data_dir))
+    return reconciliation.refresh_drift(staged_rows(spark, inputs))
 
 
 INCREMENTAL_REFRESH_DRIFT_SQL = f"""

@@ -12,23 +12,24 @@ from ledgermill.learning.phasing import cluster_phasing
 from ledgermill.learning.revision_risk import score_revision_risk
 from ledgermill.learning.trend import backtest_forecast, fit_trends
 from ledgermill.queries.common import bronze_rows, ledger_rows, staged_rows, working_path
+from ledgermill.sources.inputs import Inputs
 from ledgermill.sources.tables import AppendTable
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The median and the upper quantiles of each company's amount sizes, for choosing limits."""
-    return sketches.amount_quantiles(bronze_rows(spark, data_dir))
+    return sketches.amount_quantiles(bronze_rows(spark, inputs))
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated keys of each load and of all loads so far, from a stored sketch per load."""
     table = AppendTable(spark, working_path(spark, "key_sketches"), sketches.KEY_SKETCH_SCHEMA)
-    return sketches.key_growth(sketches.sketch_new_loads(staged_rows(spark, data_dir), table))
+    return sketches.key_growth(sketches.sketch_new_loads(staged_rows(spark, inputs), table))
 
 
-def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The companies, accounts and centres that hold at least one percent of bronze."""
-    return sketches.frequent_codes(bronze_rows(spark, data_dir))
+    return sketches.frequent_codes(bronze_rows(spark, inputs))
 
 
 APPROX_FREQUENT_CODES_SQL = """
@@ -38,14 +39,14 @@ GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM budget_bronze)
 """
 
 
-def approx_similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pairs of export files that cover nearly the same keys, so that one supersedes the other."""
-    return similar_files(staged_rows(spark, data_dir))
+    return similar_files(staged_rows(spark, inputs))
 
 
-def budget_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_trend_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A straight-line trend through every profit centre's monthly budget."""
-    return fit_trends(ledger_rows(spark, data_dir))
+    return fit_trends(ledger_rows(spark, inputs))
 
 
 BUDGET_TREND_FIT_SQL = """
@@ -65,28 +66,28 @@ FROM points GROUP BY ALL HAVING count(*) >= 12
 """
 
 
-def monthly_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_budget_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A forecast of the ledger's last six months per company and business area, beside the true totals."""
-    return backtest_forecast(ledger_rows(spark, data_dir))
+    return backtest_forecast(ledger_rows(spark, inputs))
 
 
-def phasing_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def phasing_profile_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The budget lines in six clusters, by how they spread their amount over the year."""
-    return cluster_phasing(ledger_rows(spark, data_dir))
+    return cluster_phasing(ledger_rows(spark, inputs))
 
 
 def revision_risk_model(
-    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2026, 9, 1, tzinfo=UTC)
+    spark: SparkSession, inputs: Inputs, train_before: datetime = datetime(2026, 9, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The learned chance of revision for each figure delivered again since ``train_before``."""
-    return score_revision_risk(staged_rows(spark, data_dir), train_before)
+    return score_revision_risk(staged_rows(spark, inputs), train_before)
 
 
-def expected_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_amount_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each figure of the newest budget year beside the amount that the earlier years suggest."""
-    return expected_amounts(ledger_rows(spark, data_dir))
+    return expected_amounts(ledger_rows(spark, inputs))
 
 
-def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How unusual each ledger row is in its codes, amount, season and revisions."""
-    return anomaly_scores(ledger_rows(spark, data_dir), staged_rows(spark, data_dir))
+    return anomaly_scores(ledger_rows(spark, inputs), staged_rows(spark, inputs))

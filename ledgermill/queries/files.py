@@ -7,15 +7,15 @@ from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.plans.routing import plan_moves
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import bronze_rows, staged_rows, stored, working_path
-from ledgermill.sources.inputs import EXPORT_LINES, LISTING, NOTIFICATIONS, read_input
+from ledgermill.sources.inputs import EXPORT_LINES, LISTING, NOTIFICATIONS, Inputs, read_input
 from ledgermill.sources.tables import Table
 
 
-def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_landing_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The routing decision for each message. The moves and the refusals are stored as two tables."""
     return plan_moves(
-        read_input(spark, data_dir, NOTIFICATIONS),
-        read_input(spark, data_dir, LISTING),
+        read_input(spark, inputs, NOTIFICATIONS),
+        read_input(spark, inputs, LISTING),
         moves=Table(spark, working_path(spark, "moves")),
         refusals=Table(spark, working_path(spark, "refusals")),
     )
@@ -34,9 +34,9 @@ SELECT *, if(decision = 'routed', 'pending/' || object_name, NULL) AS destinatio
 """
 
 
-def landing_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_leftovers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Why each upload still lies in a landing bucket."""
-    return files.leftover_uploads(read_input(spark, data_dir, LISTING), read_input(spark, data_dir, NOTIFICATIONS))
+    return files.leftover_uploads(read_input(spark, inputs, LISTING), read_input(spark, inputs, NOTIFICATIONS))
 
 
 LANDING_LEFTOVERS_SQL = f"""
@@ -56,9 +56,9 @@ FROM uploads
 """
 
 
-def raw_zone_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zone_file_states(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The raw zone's listing against bronze: stuck, reloaded, lost and unreachable files."""
-    return files.file_states(read_input(spark, data_dir, LISTING), bronze_rows(spark, data_dir))
+    return files.file_states(read_input(spark, inputs, LISTING), bronze_rows(spark, inputs))
 
 
 RAW_ZONE_FILE_STATES_SQL = """
@@ -86,9 +86,9 @@ FROM seen
 """
 
 
-def arrival_to_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_to_load_delay(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long each file waited between its latest announcement and its load."""
-    return files.load_delays(bronze_rows(spark, data_dir), read_input(spark, data_dir, NOTIFICATIONS))
+    return files.load_delays(bronze_rows(spark, inputs), read_input(spark, inputs, NOTIFICATIONS))
 
 
 ARRIVAL_TO_LOAD_DELAY_SQL = f"""
@@ -100,9 +100,9 @@ ORDER BY publish_time DESC, message_id DESC
 """
 
 
-def export_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_line_quarantine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store and return the export lines that a load would pad, cut or strip of their amount."""
-    return stored(files.faulty_lines(read_input(spark, data_dir, EXPORT_LINES)), "quarantine")
+    return stored(files.faulty_lines(read_input(spark, inputs, EXPORT_LINES)), "quarantine")
 
 
 EXPORT_LINE_QUARANTINE_SQL = f"""
@@ -116,9 +116,9 @@ FROM {sql.EXPORT_FIELDS} WHERE lower(file_name) LIKE '%.csv' AND problem IS NOT
 """
 
 
-def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_export_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The export files that repeat another file's lines under a different name."""
-    return files.duplicate_files(read_input(spark, data_dir, EXPORT_LINES))
+    return files.duplicate_files(read_input(spark, inputs, EXPORT_LINES))
 
 
 DUPLICATE_EXPORT_FILES_SQL = """
@@ -133,9 +133,9 @@ FROM contents WINDOW same AS (PARTITION BY content)
 """
 
 
-def month_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_file_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Files by calendar month, to confirm that each export holds a whole budget year."""
-    return files.month_coverage(staged_rows(spark, data_dir))
+    return files.month_coverage(staged_rows(spark, inputs))
 
 
 MONTH_FILE_COVERAGE_SQL = f"""

@@ -15,23 +15,24 @@ from ledgermill.plans.summary import merge_and_refresh
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import bronze_rows, ledger_copy, ledger_rows, staged_rows, stored, working_path
 from ledgermill.schema import MONTH
+from ledgermill.sources.inputs import Inputs
 
 
-def _rebuilt(mart: models.Mart, *inputs: DataFrame) -> DataFrame:
-    return mart.presented(stored(mart.compute(*inputs), mart.name))
+def _rebuilt(mart: models.Mart, *sources: DataFrame) -> DataFrame:
+    return mart.presented(stored(mart.compute(*sources), mart.name))
 
 
-def gold_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_budget_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Row count, total and mean amount by month, company, business area and phase."""
-    return _rebuilt(models.SUMMARY, ledger_rows(spark, data_dir))
+    return _rebuilt(models.SUMMARY, ledger_rows(spark, inputs))
 
 
 GOLD_BUDGET_SUMMARY_SQL = f"SELECT * FROM {sql.summary_of('budget_ledger')}"
 
 
-def gold_month_over_month_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_month_over_month_variance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each business area's monthly total against its latest earlier month with rows."""
-    return _rebuilt(models.VARIANCE, ledger_rows(spark, data_dir))
+    return _rebuilt(models.VARIANCE, ledger_rows(spark, inputs))
 
 
 GOLD_MONTH_OVER_MONTH_VARIANCE_SQL = f"""
@@ -47,9 +48,9 @@ FROM totals this ASOF LEFT JOIN totals earlier
 """
 
 
-def gold_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_top_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The twenty account and company pairs with the greatest absolute totals, ties included."""
-    return _rebuilt(models.TOP_ACCOUNTS, ledger_rows(spark, data_dir))
+    return _rebuilt(models.TOP_ACCOUNTS, ledger_rows(spark, inputs))
 
 
 GOLD_TOP_ACCOUNTS_SQL = f"""
@@ -63,9 +64,9 @@ SELECT *, list_position((FROM leading_totals), total_absolute_value)::BIGINT AS
 """
 
 
-def gold_profit_center_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_profit_center_breakdown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each profit centre's monthly total, and the percentage of its rows without a cost centre."""
-    return _rebuilt(models.BREAKDOWN, ledger_rows(spark, data_dir))
+    return _rebuilt(models.BREAKDOWN, ledger_rows(spark, inputs))
 
 
 GOLD_PROFIT_CENTER_BREAKDOWN_SQL = """
@@ -78,9 +79,9 @@ FROM (
 """
 
 
-def gold_quality_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_quality_kpi(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The volumes of bronze and of a rebuilt ledger and archive, with the reject and deduplication rates."""
-    bronze = bronze_rows(spark, data_dir)
+    bronze = bronze_rows(spark, inputs)
     staged = stage(bronze)
     return _rebuilt(models.QUALITY_KPI, bronze, clean_keys(staged), rejected_rows(staged)).drop("_computed_at")
 
@@ -98,9 +99,9 @@ FROM volumes
 """
 
 
-def gold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger rows more than ten standard deviations above its mean size, largest first."""
-    return _rebuilt(models.ANOMALIES, ledger_rows(spark, data_dir))
+    return _rebuilt(models.ANOMALIES, ledger_rows(spark, inputs))
 
 
 GOLD_ANOMALIES_SQL = f"""
@@ -110,15 +111,15 @@ FROM budget_ledger WHERE abs(indicator_value) > {sql.limit_of("budget_ledger")}
 """
 
 
-def gold_summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_summary_incremental_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The summary after a merge. Only the months that the merge touched are ``refreshed``."""
     summary = summary_table(spark, working_path(spark, models.SUMMARY.name))
     silver, _ = side_by_side(
         spark,
-        lambda: ledger_copy(spark, data_dir),
-        lambda: summary.replace(budget_summary(ledger_rows(spark, data_dir))),
+        lambda: ledger_copy(spark, inputs),
+        lambda: summary.replace(budget_summary(ledger_rows(spark, inputs))),
     )
-    months = merge_and_refresh(staged_rows(spark, data_dir), silver, summary, run_id="first-merge")
+    months = merge_and_refresh(staged_rows(spark, inputs), silver, summary, run_id="first-merge")
     return summary.read().withColumn("refreshed", F.col(MONTH).cast("string").isin(months))
 
 
@@ -128,17 +129,17 @@ FROM {sql.summary_of(sql.MERGED)}
 """
 
 
-def dashboard_total_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_total_budget(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The headline figure: the total budget, from the gold summary."""
-    return dashboard.total_budget(budget_summary(ledger_rows(spark, data_dir)))
+    return dashboard.total_budget(budget_summary(ledger_rows(spark, inputs)))
 
 
 DASHBOARD_TOTAL_BUDGET_SQL = "SELECT fsum(indicator_value) AS total_budget, count(*) AS nb_lignes FROM budget_ledger"
 
 
-def dashboard_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_monthly_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The trend line: the total budget by month, from the gold summary."""
-    return dashboard.monthly_trend(budget_summary(ledger_rows(spark, data_dir)))
+    return dashboard.monthly_trend(budget_summary(ledger_rows(spark, inputs)))
 
 
 DASHBOARD_MONTHLY_TREND_SQL = """
@@ -146,9 +147,9 @@ SELECT month_start_date, fsum(indicator_value) AS total_budget, count(*) AS nb_l
 """
 
 
-def dashboard_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_companies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fifteen companies with the greatest spend, from the gold summary."""
-    return dashboard.top_companies(budget_summary(ledger_rows(spark, data_dir)))
+    return dashboard.top_companies(budget_summary(ledger_rows(spark, inputs)))
 
 
 DASHBOARD_TOP_COMPANIES_SQL = f"""

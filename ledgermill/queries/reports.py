@@ -8,6 +8,7 @@ from ledgermill.analysis import extracts, reports
 from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import ledger_rows, stored
+from ledgermill.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,9 @@ MASKING_SECRET_SETTING = "spark.ledgermill.masking.secret"
 _DATED = "(SELECT *, year(month_start_date)::INT AS budget_year FROM budget_ledger)"
 
 
-def calendar_month_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_month_variance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Month-over-month variance against the true calendar month before, with gaps as zero."""
-    return reports.calendar_variance(ledger_rows(spark, data_dir))
+    return reports.calendar_variance(ledger_rows(spark, inputs))
 
 
 CALENDAR_MONTH_VARIANCE_SQL = f"""
@@ -40,9 +41,9 @@ FROM totals WINDOW months AS (PARTITION BY company_key, business_area_key ORDER
 """
 
 
-def year_to_date_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_to_date_vs_prior_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each profit centre's cumulative budget within the year, beside that of the year before."""
-    return reports.year_to_date(ledger_rows(spark, data_dir))
+    return reports.year_to_date(ledger_rows(spark, inputs))
 
 
 YEAR_TO_DATE_VS_PRIOR_YEAR_SQL = """
@@ -58,9 +59,9 @@ WHERE month(span.month_start_date) <= month(this.month_start_date) GROUP BY ALL
 """
 
 
-def budget_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_subtotals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The annual budget with subtotals from profit centre up to the whole group."""
-    return reports.subtotals(ledger_rows(spark, data_dir))
+    return reports.subtotals(ledger_rows(spark, inputs))
 
 
 BUDGET_SUBTOTALS_SQL = f"""
@@ -73,9 +74,9 @@ FROM {_DATED} GROUP BY budget_year, phase_code, ROLLUP (company_key, business_ar
 """
 
 
-def annual_budget_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_budget_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The annual layout: one line per company and account, with the twelve months side by side."""
-    return reports.annual_matrix(ledger_rows(spark, data_dir))
+    return reports.annual_matrix(ledger_rows(spark, inputs))
 
 
 _MONTH_TOTALS = (
@@ -89,9 +90,9 @@ FROM {_DATED} GROUP BY ALL
 """
 
 
-def phase_comparison(spark: SparkSession, data_dir: str, base_phase: str = reports.BUDGET_PHASE) -> DataFrame:
+def phase_comparison(spark: SparkSession, inputs: Inputs, base_phase: str = reports.BUDGET_PHASE) -> DataFrame:
     """Each reforecast against the budget, totalled by company and account."""
-    return reports.compare_phases(ledger_rows(spark, data_dir), base_phase)
+    return reports.compare_phases(ledger_rows(spark, inputs), base_phase)
 
 
 PHASE_COMPARISON_SQL = f"""
@@ -108,9 +109,9 @@ FROM matched WHERE phase_code <> 'BUD' GROUP BY ALL
 """
 
 
-def top_cost_centers_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cost_centers_per_company(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The twenty heaviest real cost centres of each company and budget year."""
-    return reports.top_cost_centers(ledger_rows(spark, data_dir))
+    return reports.top_cost_centers(ledger_rows(spark, inputs))
 
 
 TOP_COST_CENTERS_PER_COMPANY_SQL = f"""
@@ -125,9 +126,9 @@ WINDOW company AS (PARTITION BY budget_year, company_key) QUALIFY rang <= 20
 """
 
 
-def variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three accounts that contribute most to each month-over-month variance."""
-    return reports.largest_movements(ledger_rows(spark, data_dir))
+    return reports.largest_movements(ledger_rows(spark, inputs))
 
 
 VARIANCE_DRIVERS_SQL = """
@@ -153,9 +154,9 @@ FROM movements WHERE variance_amount <> 0 QUALIFY rang <= 3
 """
 
 
-def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_concentration(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All account and company pairs by weight, with their cumulative share of the budget."""
-    return reports.concentration(ledger_rows(spark, data_dir))
+    return reports.concentration(ledger_rows(spark, inputs))
 
 
 ACCOUNT_CONCENTRATION_SQL = """
@@ -169,9 +170,9 @@ WINDOW heaviest AS (ORDER BY total_absolute_value DESC, accounting_account_key,
 """
 
 
-def incomplete_budget_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_budget_years(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The budget lines that lack months in a budget year."""
-    return reports.incomplete_years(ledger_rows(spark, data_dir))
+    return reports.incomplete_years(ledger_rows(spark, inputs))
 
 
 INCOMPLETE_BUDGET_YEARS_SQL = f"""
@@ -184,9 +185,9 @@ FROM (
 """
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Twenty-five draws from each company's rows, in proportion to their amounts."""
-    return extracts.monetary_unit_sample(ledger_rows(spark, data_dir))
+    return extracts.monetary_unit_sample(ledger_rows(spark, inputs))
 
 
 AUDIT_SAMPLE_SQL = f"""
@@ -205,7 +206,7 @@ SELECT * FROM drawn WHERE hits > 0
 """
 
 
-def masked_ledger_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_ledger_copy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store and return a shareable copy of the ledger, each amount moved by up to five percent.
 
     The secret comes from the session setting ``spark.ledgermill.masking.secret``.
@@ -213,4 +214,4 @@ def masked_ledger_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     secret = spark.conf.get(MASKING_SECRET_SETTING, None)
     if not secret:
         log.warning("%s is not set: this copy is a trial that anyone can unmask", MASKING_SECRET_SETTING)
-    return stored(extracts.mask_amounts(ledger_rows(spark, data_dir), secret or "trial"), "masked_ledger")
+    return stored(extracts.mask_amounts(ledger_rows(spark, inputs), secret or "trial"), "masked_ledger")

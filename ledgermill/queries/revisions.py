@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.analysis import revisions
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import ledger_rows, staged_rows, stored
+from ledgermill.sources.inputs import Inputs
 
 _AMOUNTS = f"(SELECT *, year(month_start_date)::INT AS budget_year FROM {sql.per_load(sql.PLAUSIBLE)})"
 
 
-def budget_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_revision_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store and return every version of every figure, with the period in which it was current."""
-    return stored(revisions.revision_history(staged_rows(spark, data_dir)), "revision_history")
+    return stored(revisions.revision_history(staged_rows(spark, inputs)), "revision_history")
 
 
 BUDGET_REVISION_HISTORY_SQL = f"""
@@ -25,9 +26,9 @@ FROM changes WINDOW loads AS (PARTITION BY {sql.KEY} ORDER BY _ingested_at)
 """
 
 
-def load_to_load_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_to_load_bridge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The change in each company's annual budget between loads, by added, dropped and revised keys."""
-    return revisions.load_bridge(staged_rows(spark, data_dir))
+    return revisions.load_bridge(staged_rows(spark, inputs))
 
 
 LOAD_TO_LOAD_BRIDGE_SQL = f"""
@@ -54,9 +55,9 @@ FROM compared GROUP BY ALL
 """
 
 
-def budget_as_of_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_as_of_each_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each company's annual budget as it was known after every load."""
-    return revisions.budget_as_of_loads(staged_rows(spark, data_dir))
+    return revisions.budget_as_of_loads(staged_rows(spark, inputs))
 
 
 BUDGET_AS_OF_EACH_LOAD_SQL = f"""
@@ -69,9 +70,9 @@ SELECT as_of, company_key, budget_year, count(*) AS nb_keys, fsum(amount) AS tot
 """
 
 
-def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_change_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A preview of the next merge, with old and new amounts."""
-    return revisions.pending_changes(staged_rows(spark, data_dir), ledger_rows(spark, data_dir))
+    return revisions.pending_changes(staged_rows(spark, inputs), ledger_rows(spark, inputs))
 
 
 MERGE_CHANGE_FEED_SQL = f"""
@@ -84,9 +85,9 @@ FROM {sql.NEXT_MERGE} incoming LEFT JOIN budget_ledger standing USING ({sql.KEY}
 """
 
 
-def unmerged_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmerged_load_backlog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """By month, what lies beyond the ledger's high-water mark."""
-    return revisions.merge_backlog(staged_rows(spark, data_dir), ledger_rows(spark, data_dir))
+    return revisions.merge_backlog(staged_rows(spark, inputs), ledger_rows(spark, inputs))
 
 
 UNMERGED_LOAD_BACKLOG_SQL = f"""
@@ -102,9 +103,9 @@ FROM waiting LEFT JOIN budget_ledger USING (month_start_date) GROUP BY ALL
 """
 
 
-def withdrawn_budget_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdrawn_budget_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger rows that the newest export no longer holds."""
-    return revisions.withdrawn_keys(staged_rows(spark, data_dir), ledger_rows(spark, data_dir))
+    return revisions.withdrawn_keys(staged_rows(spark, inputs), ledger_rows(spark, inputs))
 
 
 WITHDRAWN_BUDGET_KEYS_SQL = f"""

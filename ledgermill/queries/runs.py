@@ -15,13 +15,14 @@ from ledgermill.queries import gold
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import bronze_rows, ledger_rows, staged_rows
 from ledgermill.schema import LEDGER_KEY
+from ledgermill.sources.inputs import Inputs
 from ledgermill.sources.scratch import scratch_folder
 
 
-def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build all nine models from bronze with a full refresh, and return the manifest of what is stored."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    run_transform(warehouse, bronze_rows(spark, data_dir), full_refresh=True)
+    run_transform(warehouse, bronze_rows(spark, inputs), full_refresh=True)
     return manifest(warehouse)
 
 
@@ -48,19 +49,19 @@ TRANSFORM_RUN_SQL = f"WITH budget_ledger AS MATERIALIZED {sql.SILVER}" + " UNION
 )
 
 
-def ci_empty_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ci_empty_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build and test all models on zero rows beside a stored ledger and summary; count what exists after.
 
     The counts show that the validation target wrote to its own namespace only.
     """
-    production, ledger = Warehouse(spark, scratch_folder(spark, "warehouse")), ledger_rows(spark, data_dir)
+    production, ledger = Warehouse(spark, scratch_folder(spark, "warehouse")), ledger_rows(spark, inputs)
     side_by_side(
         spark,
         lambda: model_table(production, SILVER).replace(ledger),
         lambda: model_table(production, SUMMARY).replace(SUMMARY.compute(ledger)),
     )
     validation = Warehouse(spark, production.root, VALIDATION)
-    run_gate(validation, run_transform(validation, bronze_rows(spark, data_dir), full_refresh=True, empty=True))
+    run_gate(validation, run_transform(validation, bronze_rows(spark, inputs), full_refresh=True, empty=True))
     return manifest(production).select("namespace", "model", "row_count")
 
 
@@ -74,9 +75,9 @@ FROM (WITH budget_bronze AS (FROM main.budget_bronze LIMIT 0) FROM ({TRANSFORM_R
 """
 
 
-def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_test_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The nineteen tests on the ledger and its gold models. A failure is stored as the run's status."""
-    bronze, ledger = bronze_rows(spark, data_dir), ledger_rows(spark, data_dir)
+    bronze, ledger = bronze_rows(spark, inputs), ledger_rows(spark, inputs)
     staged = stage(bronze)
     models = {mart.name: mart.compute(ledger) for mart in MARTS if mart is not QUALITY_KPI}
     models[QUALITY_KPI.name] = QUALITY_KPI.compute(bronze, clean_keys(staged), rejected_rows(staged))
@@ -117,9 +118,9 @@ SELECT model, test_name, column_name, failures, failures = 0 AS passed FROM ({"
 """
 
 
-def staged_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_quality_tests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger's nine tests on the uncleaned rows: what cleaning has to remove."""
-    return run_checks({SILVER.name: staged_rows(spark, data_dir)}, SILVER_CHECKS).drop("model")
+    return run_checks({SILVER.name: staged_rows(spark, inputs)}, SILVER_CHECKS).drop("model")
 
 
 STAGED_QUALITY_TESTS_SQL = f"""

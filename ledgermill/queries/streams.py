@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators.staging import stage
-from ledgermill.plans.layers import reject_table, summary_table
+from ledgermill.plans.layers import reject_table, silver_table, summary_table
 from ledgermill.queries import sql_parts as sql
-from ledgermill.queries.common import ledger_copy, ledger_rows, working_path
+from ledgermill.queries.common import ledger_copy, working_path
 from ledgermill.schema import LEDGER_COLUMNS
-from ledgermill.sources.inputs import BRONZE, LISTING, NOTIFICATIONS, read_input, stream_input
+from ledgermill.sources.inputs import (
+    BRONZE,
+    LEDGER,
+    LISTING,
+    NOTIFICATIONS,
+    Inputs,
+    input_path,
+    read_input,
+    stream_input,
+)
 from ledgermill.sources.scratch import scratch_folder
-from ledgermill.streaming import ledger, monitoring, uploads
+from ledgermill.streaming import ledger, loads, uploads
 from ledgermill.streaming.runner import StreamRun
 
 _STANDING_LIMIT = sql.limit_of("budget_ledger")
@@ -26,57 +35,57 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream"))
 
 
-def _staged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(stream_input(spark, data_dir, BRONZE))
+def _staged_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return stage(stream_input(spark, inputs, BRONZE))
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ledger after upserting streamed bronze rows, with outliers judged against the standing ledger."""
-    silver, run = ledger_copy(spark, data_dir), _new_run(spark)
-    limit = ledger.standing_limit(ledger_rows(spark, data_dir), run)
-    ledger.upsert_accepted_rows(_staged_stream(spark, data_dir), silver, limit, run).awaitTermination()
+    silver, run = ledger_copy(spark, inputs), _new_run(spark)
+    limit = ledger.standing_limit(silver, run)
+    ledger.upsert_accepted_rows(_staged_stream(spark, inputs), silver, limit, run).awaitTermination()
     return silver.read().select(*LEDGER_COLUMNS)
 
 
 STREAM_SILVER_UPSERT_SQL = f"SELECT * FROM {_STREAMED_LEDGER}"
 
 
-def stream_reject_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_archive(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The archive of every streamed bronze row that the streaming upsert does not accept."""
     archive, run = reject_table(spark, working_path(spark, "rejects")), _new_run(spark)
-    limit = ledger.standing_limit(ledger_rows(spark, data_dir), run)
-    ledger.archive_refused_rows(_staged_stream(spark, data_dir), archive, limit, run).awaitTermination()
+    limit = ledger.standing_limit(silver_table(spark, input_path(inputs, LEDGER)), run)
+    ledger.archive_refused_rows(_staged_stream(spark, inputs), archive, limit, run).awaitTermination()
     return archive.read().drop("_rejected_at")
 
 
 STREAM_REJECT_ARCHIVE_SQL = f"SELECT * FROM {sql.rejected(sql.STAGED, _STANDING_LIMIT, reject_missing_amount=True)}"
 
 
-def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The budget summary, kept current while streamed bronze rows revise the ledger."""
-    silver, summary = ledger_copy(spark, data_dir), summary_table(spark, working_path(spark, "gold_budget_summary"))
+    silver, summary = ledger_copy(spark, inputs), summary_table(spark, working_path(spark, "gold_budget_summary"))
     run = _new_run(spark)
-    limit = ledger.standing_limit(ledger_rows(spark, data_dir), run)
-    ledger.keep_summary_current(_staged_stream(spark, data_dir), silver, summary, limit, run).awaitTermination()
+    limit = ledger.standing_limit(silver, run)
+    ledger.keep_summary_current(_staged_stream(spark, inputs), silver, summary, limit, run).awaitTermination()
     return summary.read()
 
 
 STREAM_GOLD_SUMMARY_SQL = f"SELECT * FROM {sql.summary_of(_STREAMED_LEDGER)}"
 
 
-def stream_batch_limit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_limit_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows of the ledger and of the archive, by ``layer``, after batches that set their own limits."""
-    silver, archive = ledger_copy(spark, data_dir), reject_table(spark, working_path(spark, "rejects"))
-    ledger.clean_batch_by_batch(_staged_stream(spark, data_dir), silver, archive, _new_run(spark)).awaitTermination()
+    silver, archive = ledger_copy(spark, inputs), reject_table(spark, working_path(spark, "rejects"))
+    ledger.clean_batch_by_batch(_staged_stream(spark, inputs), silver, archive, _new_run(spark)).awaitTermination()
     kept = silver.read().select(F.lit("silver").alias("layer"), *LEDGER_COLUMNS)
     refused = archive.read().select(F.lit("rejects").alias("layer"), *LEDGER_COLUMNS, "rejection_reason")
     return kept.unionByName(refused, allowMissingColumns=True)
 
 
-def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The row and fault counts of each load and file, kept while they stream in."""
-    figures = monitoring.load_quality_table(spark, working_path(spark, "load_quality"))
-    monitoring.watch_load_quality(_staged_stream(spark, data_dir), figures, _new_run(spark)).awaitTermination()
+    figures = loads.load_quality_table(spark, working_path(spark, "load_quality"))
+    loads.watch_load_quality(_staged_stream(spark, inputs), figures, _new_run(spark)).awaitTermination()
     return figures.read().drop(figures.partition_by)
 
 
@@ -89,11 +98,11 @@ FROM {sql.STAGED} GROUP BY ALL
 """
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The live list of figures whose latest revision exceeds a fifth of the amount before."""
-    last_two = monitoring.last_two_loads_table(spark, working_path(spark, "last_two_loads"))
-    alerts = monitoring.alert_table(spark, working_path(spark, "revision_alerts"))
-    monitoring.watch_revisions(_staged_stream(spark, data_dir), last_two, alerts, _new_run(spark)).awaitTermination()
+    last_two = loads.last_two_loads_table(spark, working_path(spark, "last_two_loads"))
+    alerts = loads.alert_table(spark, working_path(spark, "revision_alerts"))
+    loads.watch_revisions(_staged_stream(spark, inputs), last_two, alerts, _new_run(spark)).awaitTermination()
     return alerts.read()
 
 
@@ -106,11 +115,11 @@ QUALIFY lead(_ingested_at) OVER loads IS NULL AND 5 * abs(new_value - old_value)
 """
 
 
-def stream_route_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_notifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The move queue built from streamed notifications. Refused messages go to a table of their own."""
     queue = uploads.queue_table(spark, working_path(spark, "move_queue"))
     refusals = uploads.message_table(spark, working_path(spark, "refusals"))
-    notifications, listing = stream_input(spark, data_dir, NOTIFICATIONS), read_input(spark, data_dir, LISTING)
+    notifications, listing = stream_input(spark, inputs, NOTIFICATIONS), read_input(spark, inputs, LISTING)
     uploads.queue_moves(notifications, listing, queue, refusals, _new_run(spark)).awaitTermination()
     return queue.read().drop(queue.partition_by)
 
@@ -122,10 +131,10 @@ FROM {sql.MESSAGES} JOIN storage_objects USING (bucket_name, object_name) WHERE
 """
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Messages and deliveries per UTC hour and outcome, counted as they stream in."""
     counts = uploads.hourly_table(spark, working_path(spark, "hourly_arrivals"))
-    notifications = stream_input(spark, data_dir, NOTIFICATIONS)
+    notifications = stream_input(spark, inputs, NOTIFICATIONS)
     uploads.count_hourly_arrivals(notifications, counts, _new_run(spark)).awaitTermination()
     return counts.read().drop(counts.partition_by)
 
@@ -138,11 +147,11 @@ FROM {sql.DELIVERIES} GROUP BY ALL
 """
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each bucket's uploads in bursts, split by pauses of more than thirty minutes."""
     log = uploads.message_table(spark, working_path(spark, "uploads"))
     sessions = uploads.session_table(spark, working_path(spark, "upload_sessions"))
-    notifications = stream_input(spark, data_dir, NOTIFICATIONS)
+    notifications = stream_input(spark, inputs, NOTIFICATIONS)
     uploads.track_upload_sessions(notifications, log, sessions, _new_run(spark)).awaitTermination()
     return sessions.read().drop(sessions.partition_by)
 
@@ -161,11 +170,11 @@ FROM numbered GROUP BY bucket_name, session
 """
 
 
-def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each announced export was loaded within 24 hours, from two streams."""
     deliveries = uploads.delivery_table(spark, working_path(spark, "deliveries"))
     statuses = uploads.overdue_table(spark, working_path(spark, "file_statuses"))
-    notifications, bronze = stream_input(spark, data_dir, NOTIFICATIONS), stream_input(spark, data_dir, BRONZE)
+    notifications, bronze = stream_input(spark, inputs, NOTIFICATIONS), stream_input(spark, inputs, BRONZE)
     uploads.track_overdue_files(notifications, bronze, deliveries, statuses, _new_run(spark)).awaitTermination()
     return statuses.read().drop(statuses.partition_by)
 

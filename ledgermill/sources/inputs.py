@@ -1,6 +1,7 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The five input tables of the queries, each a Parquet file or folder."""
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -23,23 +24,35 @@ INPUT_SCHEMAS = {
     LISTING: LISTING_SCHEMA,
 }
 
+# A folder that holds each table as ``<table>.parquet``, or the paths of the tables by name.
+Inputs = str | Mapping[str, str]
+
 # A micro-batch takes about this many bytes of new files for every core of the cluster.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def input_path(inputs: Inputs, table: str) -> str:
+    """Where an input table lies."""
+    if not isinstance(inputs, Mapping):
+        return f"{inputs}/{table}.parquet"
+    if table not in inputs:
+        raise LookupError(f"no path was given for the input table {table}")
+    return inputs[table]
+
+
+def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """An input table under its declared schema."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
+    return read_parquet(spark, input_path(inputs, table), INPUT_SCHEMAS[table])
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """An input table as a stream of its files."""
-    return stream_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
+    return stream_parquet(spark, input_path(inputs, table), INPUT_SCHEMAS[table])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet file or folder at ``path``. With the schema declared, no footer is read to infer it."""
-    return spark.read.schema(schema).parquet(literal_path(path))
+    """The declared columns of the Parquet file or folder at ``path``, however it is partitioned."""
+    return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.fieldNames())
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,14 +6,16 @@ leaves the high-water mark ahead of the data. So each write here passes through
 
 * ``draft/``: Spark writes the new rows while the table stays as it is, and may be their input;
 * ``ready/``: one rename commits the write, then its folders are swapped into the table. If the job
-  stops among these renames, the next use of the table finishes them;
+  stops among these renames, the table's next writer finishes them;
 * ``done/``: keeps what was replaced, and records the write's id so that a retry can skip it.
 
-Nothing is deleted. A table has one writer at a time, and any Parquet reader can read its folder.
+Nothing is deleted. A table has one writer at a time; reading changes nothing, and any Parquet reader
+can read the table's folder.
 """
 
 import posixpath
 from collections.abc import Callable, Collection, Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,10 @@ from ledgermill.sources.filesystem import FileSystem, literal_path
 Audit = Callable[[DataFrame], None]
 
 
+class UnfinishedWrite(RuntimeError):
+    """A committed write is only partly published: its job is still at work, or has to be run again."""
+
+
 class Table:
     """A table that is replaced as a whole. Without a declared schema, its files tell the schema."""
 
@@ -39,17 +45,29 @@ class Table:
 
     def exists(self) -> bool:
         """True once a first write has been committed."""
-        self._finish_publishing()
-        return self._files.exists(self.path)
-
-    def has_write(self, write_id: str | None) -> bool:
-        """True when a write with this id has been committed."""
-        self._finish_publishing()
-        return write_id is not None and self._files.exists(f"{self._writes}/done/{write_id}")
+        return self._files.exists(self.path) or bool(self._unpublished())
 
     def read(self) -> DataFrame:
         """The stored rows. A table with a declared schema is empty before its first write."""
-        return self._scan(self.path) if self.exists() or self.schema is None else self._no_rows()
+        if self._unpublished():
+            raise UnfinishedWrite(self.path)
+        return self._scan(self.path) if self.schema is None or self.exists() else self._no_rows()
+
+    def recover(self) -> Self:
+        """For the table's writer: finish publishing what has been committed. Every write does so too."""
+        for write_id in self._unpublished():
+            ready = f"{self._writes}/ready/{write_id}"
+            if self._files.exists(f"{ready}/table"):
+                self._files.swap(f"{ready}/table", self.path, keep_at=f"{ready}/replaced")
+            for part in self._files.subfolders(f"{ready}/parts"):
+                self._files.swap(f"{ready}/parts/{part}", f"{self.path}/{part}", keep_at=f"{ready}/replaced/{part}")
+            self._files.move(ready, f"{self._writes}/done/{write_id}")
+        return self
+
+    def has_write(self, write_id: str | None) -> bool:
+        """For the table's writer: ``recover``, then tell whether a write with this id has been committed."""
+        self.recover()
+        return write_id is not None and self._files.exists(f"{self._writes}/done/{write_id}")
 
     def replace(self, rows: DataFrame, *, audit: Audit | None = None) -> None:
         """Make ``rows`` the table's whole content, provided that they pass the audit as written."""
@@ -73,19 +91,13 @@ class Table:
     def _new_draft(self) -> str:
         return f"{self._writes}/draft/{uuid4().hex}"
 
+    def _unpublished(self) -> list[str]:
+        return self._files.subfolders(f"{self._writes}/ready")
+
     def _publish(self, draft: str, write_id: str | None = None) -> None:
-        self._finish_publishing()
+        self.recover()
         self._files.move(draft, f"{self._writes}/ready/{write_id or posixpath.basename(draft)}")
-        self._finish_publishing()
-
-    def _finish_publishing(self) -> None:
-        for write_id in self._files.subfolders(f"{self._writes}/ready"):
-            ready = f"{self._writes}/ready/{write_id}"
-            if self._files.exists(f"{ready}/table"):
-                self._files.swap(f"{ready}/table", self.path, keep_at=f"{ready}/replaced")
-            for part in self._files.subfolders(f"{ready}/parts"):
-                self._files.swap(f"{ready}/parts/{part}", f"{self.path}/{part}", keep_at=f"{ready}/replaced/{part}")
-            self._files.move(ready, f"{self._writes}/done/{write_id}")
+        self.recover()
 
 
 class AppendTable(Table):
@@ -123,8 +135,8 @@ class PartitionedTable(Table):
         return sorted(value for (value,) in values.collect())
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The stored rows of these partitions. Other folders are not even listed."""
-        self._finish_publishing()
+        """For the table's writer: the stored rows of these partitions. Other folders are not even listed."""
+        self.recover()
         folders = [f"{self.path}/{self.partition_by}={value}" for value in partitions]
         stored = [literal_path(folder) for folder in folders if self._files.exists(folder)]
         if not stored:

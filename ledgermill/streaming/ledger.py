@@ -14,23 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.functions.dates import EPOCH
 from ledgermill.operators.gold import budget_summary
 from ledgermill.operators.outliers import exceeds, measure_limit
-from ledgermill.operators.silver import plausible_rows, usable_rows
+from ledgermill.operators.silver import accept_batch, usable_rows
 from ledgermill.operators.versions import high_water_mark, loaded_after
 from ledgermill.plans.rejects import archive_rows
 from ledgermill.plans.silver import upsert_versions
 from ledgermill.plans.summary import refresh_months
 from ledgermill.rules import DEFAULT_RULES, Rules
-from ledgermill.sources.tables import AppendTable, PartitionedTable
+from ledgermill.sources.tables import AppendTable, PartitionedTable, Table
 from ledgermill.streaming.runner import StreamRun
 
 
-def standing_limit(ledger: DataFrame, run: StreamRun, rules: Rules = DEFAULT_RULES) -> float | None:
+def standing_limit(silver: Table, run: StreamRun, rules: Rules = DEFAULT_RULES) -> float | None:
     """The ledger's outlier limit as it was when the stream first started.
 
     A fixed limit makes the fate of a row independent of the batch that it arrives in. Give the same
     value to the upsert and to the archive, and every row ends in exactly one of them.
     """
-    return run.pinned(ledger.sparkSession, "limit", lambda: measure_limit(ledger, rules.deviations))
+    return run.pinned(silver.spark, "limit", lambda: measure_limit(silver.read(), rules.deviations))
 
 
 def _accepted(staged: DataFrame, limit: float | None) -> DataFrame:
@@ -76,17 +76,17 @@ def clean_batch_by_batch(
     ledger already held at the first start are skipped. A stream cannot leave a lone usable row for
     the next batch, so such a row is judged by the ledger's own limit at that start.
     """
-    spark, ledger = silver.spark, silver.read()
-    mark = run.pinned(spark, "mark", lambda: (high_water_mark(ledger) or EPOCH).isoformat())
-    fallback = standing_limit(ledger, run, rules)
+    mark = run.pinned(silver.spark, "mark", lambda: (high_water_mark(silver.read()) or EPOCH).isoformat())
+    fallback = standing_limit(silver, run, rules)
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        limit = measure_limit(usable_rows(batch), rules.deviations)
-        if limit is None:
-            accepted, reject_limit = _accepted(batch, fallback), fallback
+        accepted, months = accept_batch(batch, batch, rules)
+        if months:
+            upsert_versions(accepted, silver, batch_id, months)
+            reject_limit = measure_limit(batch, rules.deviations)
         else:
-            accepted, reject_limit = plausible_rows(batch, F.lit(limit)), measure_limit(batch, rules.deviations)
-        upsert_versions(accepted, silver, batch_id)
+            upsert_versions(_accepted(batch, fallback), silver, batch_id)
+            reject_limit = fallback
         archive.append(archive_rows(batch, F.lit(reject_limit), rules), batch_id)
 
     return run.start(loaded_after(staged, datetime.fromisoformat(mark)), write)

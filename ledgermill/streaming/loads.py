@@ -13,7 +13,7 @@ from ledgermill.operators.staging import has_complete_key
 from ledgermill.operators.versions import amounts_by_load
 from ledgermill.schema import AMOUNT, FILE, LEDGER_CLUSTERING, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
 from ledgermill.sources.tables import PartitionedTable
-from ledgermill.streaming.runner import StreamRun
+from ledgermill.streaming.runner import StreamRun, held
 
 _LOAD_QUALITY_SCHEMA = (
     "_ingested_at timestamp, _source_file string, nb_lignes bigint, incomplete_rows bigint, "
@@ -75,7 +75,9 @@ def watch_revisions(
             f"stack(2, old_load, old_file, old_value, new_load, new_file, new_value) AS ({LOAD}, {FILE}, {AMOUNT})",
         )
         versions = known.where(F.isnotnull(LOAD)).unionByName(batch)
-        last_two.replace_partitions(_last_two_loads(versions), months, batch_id)
+        # Laying the table out reads its rows twice, first to choose the ranges.
+        with held(_last_two_loads(versions)) as latest:
+            last_two.replace_partitions(latest, months, batch_id)
         is_large = F.expr("abs(new_value - old_value)") * one_in > F.abs("old_value")
         alerts.replace_partitions(last_two.read_partitions(months).where(is_large), months, batch_id)
 

@@ -1,6 +1,7 @@
 """Running a stream whose batches are written to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,6 +16,26 @@ Value = TypeVar("Value")
 BatchWriter = Callable[[DataFrame, str], None]
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a batch reads more than once. They keep their lineage, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how it is triggered.
@@ -28,6 +49,10 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
+    def part(self, name: str) -> "StreamRun":
+        """The run of one of several streams that share this folder and trigger."""
+        return StreamRun(f"{self.checkpoint}/{name}", self.every)
+
     def start(self, rows: DataFrame, write: BatchWriter, *, stateful: bool = False) -> StreamingQuery:
         """Start feeding the batches of ``rows`` to ``write``.
 
@@ -38,13 +63,14 @@ class StreamRun:
 
         def write_batch(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            batch_id = f"stream-{stream_id}-{number}"
             if stateful:
                 # State is committed as its rows are read: read them all, once, even if the write is skipped.
-                batch.persist().count()
-            try:
-                write(batch, f"stream-{stream_id}-{number}")
-            finally:
-                batch.unpersist()
+                with held(batch):
+                    batch.count()
+                    write(batch, batch_id)
+            else:
+                write(batch, batch_id)
 
         writer = rows.writeStream.foreachBatch(write_batch).outputMode("update" if stateful else "append")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

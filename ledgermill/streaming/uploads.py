@@ -18,7 +18,7 @@ from ledgermill.operators.routing import OBJECT, UNUSABLE, resolve
 from ledgermill.operators.versions import high_water_mark
 from ledgermill.schema import FILE, LOAD
 from ledgermill.sources.tables import AppendTable, PartitionedTable
-from ledgermill.streaming.runner import StreamRun
+from ledgermill.streaming.runner import StreamRun, held
 
 LOAD_DEADLINE = timedelta(hours=24)
 
@@ -205,13 +205,10 @@ def track_overdue_files(
     def write(batch: DataFrame, batch_id: str) -> None:
         if statuses.has_write(batch_id):
             return
-        events = batch.distinct().persist()
-        try:
-            judge(events.dropna(subset=["message_id"]), events.dropna(subset=[LOAD]), batch_id)
-        finally:
-            events.unpersist()
+        with held(batch.distinct()) as events:
+            update(events.dropna(subset=["message_id"]), events.dropna(subset=[LOAD]), batch_id)
 
-    def judge(messages: DataFrame, loads: DataFrame, batch_id: str) -> None:
+    def update(messages: DataFrame, loads: DataFrame, batch_id: str) -> None:
         deliveries.append(loads.select(FILE, LOAD), batch_id)
         logged, due = deliveries.read(), shifted("publish_time", allowance)
         is_past_due = due < F.lit(high_water_mark(logged))

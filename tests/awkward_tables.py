@@ -77,6 +77,8 @@ def _ledger(draw: random.Random) -> list[dict]:
         rows.append(ledger_row(7.1, month=month, profit_center="flat", cost_center="shared"))
         rows.append(ledger_row(number * 1.5, month=month, profit_center="rising", cost_center="shared"))
         rows.append(ledger_row(0.0, month=month, profit_center="idle", cost_center="NCC", company="zeros"))
+        slipped = {2: -0.0, 3: -712.0, 5: 1.0, 8: 2100.0, 9: -7120.0}.get(number, -7.12)
+        rows.append(ledger_row(slipped, month=month, profit_center="slipped"))
     rows += [ledger_row(5000.0, account=f"tied{number}", cost_center=f"T{number}") for number in range(25)]
     rows += [ledger_row(amount, company="cancels", account=str(amount)) for amount in (0.1, 0.2, -0.3)]
     rows += [ledger_row(4.0, company="cancels", month=months[-1]), ledger_row(-4e9, account="700", company="02")]

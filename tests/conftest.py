@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Larger made-up tables go to the executors instead of being evaluated while each plan is optimised.
             "spark.sql.execution.arrow.localRelationThreshold": "20k",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the time zone, so the tests use one with an odd offset.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -7,7 +7,9 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import parse_month
 from ledgermill.operators.outliers import Moments, measure_limit
 from ledgermill.operators.rejects import rejected_rows
 from ledgermill.operators.silver import clean
@@ -29,6 +31,13 @@ def test_only_six_digits_with_a_real_month_make_a_date(spark):
     assert staged.count() == len(valid) + len(invalid) + 1
 
 
+def test_no_mix_of_signs_blanks_and_digits_fools_the_month_parser(spark):
+    text = F.translate(F.format_string("%06d", "id"), "3456789", " +-T.\t\x7f")
+    texts = spark.range(10**6).select(text.alias("text"))
+    well_formed = F.col("text").rlike(r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z")
+    assert texts.where(parse_month("text").isNotNull() != well_formed).take(3) == []
+
+
 def test_a_repeated_profit_centre_means_no_cost_centre(spark):
     pairs = {"same": ("P1", "P1"), "case": ("p1", "P1"), "nulls": (None, None), "half": ("C1", None)}
     rows = [bronze_row(account=name, cost_center=own, profit_center=parent) for name, (own, parent) in pairs.items()]

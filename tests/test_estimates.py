@@ -79,7 +79,8 @@ def test_a_later_load_needs_only_the_sketches_of_earlier_ones(spark, tmp_path):
 def test_similar_files_are_those_found_by_comparing_all_pairs(spark, data_dirs, tables):
     files = _exact(f"SELECT _source_file, list(hash({sql.KEY})) FROM {sql.KEYED} GROUP BY ALL", data_dirs[tables])
     keys = {name: set(hashes) for name, hashes in files.itertuples(index=False)}
-    exact = {(a, b): len(keys[a] & keys[b]) / len(keys[a] | keys[b]) for a, b in itertools.combinations(sorted(keys), 2)}
+    pairs = itertools.combinations(sorted(keys), 2)
+    exact = {(a, b): len(keys[a] & keys[b]) / len(keys[a] | keys[b]) for a, b in pairs}
 
     found = values(estimates.approx_similar_files(spark, data_dirs[tables]), "file_a", "file_b", "overlap")
 

@@ -12,7 +12,19 @@ from ledgermill.plans.transform import TransformError, model_table, run_transfor
 from ledgermill.plans.warehouse import PRODUCTION, VALIDATION, Warehouse
 from ledgermill.schema import AMOUNT, BRONZE_SCHEMA
 from ledgermill.sources.tables import Table
-from tests.builders import day, export_line, frame, ordinary_rows, write_export
+from tests.builders import (
+    MARCH,
+    bronze_row,
+    day,
+    export_line,
+    frame,
+    ledger_row,
+    listed,
+    notification,
+    ordinary_rows,
+    write_export,
+    write_tables,
+)
 from tests.comparison import data_files, values
 from tests.stops import Stopped, stop_when, tripwires
 
@@ -85,7 +97,8 @@ def test_a_restart_does_not_judge_a_load_of_outliers_by_a_limit_of_its_own(spark
 def test_the_commands_take_exports_to_a_tested_warehouse(spark, tmp_path, pending, warehouse, capsys):
     stored = ["--warehouse", warehouse.root]
     layers = ["--bronze", f"{tmp_path}/bronze", *stored]
-    assert main(["daily", "--input-path", str(pending.parent), "--move-files", "--run-time", "2026-01-02", *layers]) == 0
+    raw_zone = ["--input-path", str(pending.parent), "--move-files"]
+    assert main(["daily", *raw_zone, "--run-time", "2026-01-02", *layers]) == 0
     assert list(data_files(pending.parent)) == ["processed/plan.csv"]
 
     production = data_files(tmp_path / "warehouse")
@@ -108,12 +121,48 @@ def test_the_commands_take_exports_to_a_tested_warehouse(spark, tmp_path, pendin
 
 def test_the_stream_commands_feed_the_ledger_and_the_archive(tmp_path, pending, bronze, warehouse):
     layers = ["--bronze", bronze.path, "--warehouse", warehouse.root]
-    main(["stream-ingest", "--input-path", str(pending), "--output-table", bronze.path, "--checkpoint", f"{tmp_path}/a"])
+    files = ["--input-path", str(pending), "--output-table", bronze.path]
+    main(["stream-ingest", *files, "--checkpoint", f"{tmp_path}/a"])
     main(["stream-clean", *layers, "--checkpoint", f"{tmp_path}/b"])
     assert values(model_table(warehouse, SILVER).read(), AMOUNT) == [-7.0, 5.0]
     assert values(model_table(warehouse, REJECTS).read(), AMOUNT) == [9.0]
 
 
+def test_the_stream_commands_for_uploads_fill_their_tables(spark, tmp_path, bronze):
+    bronze.append(frame(spark, [bronze_row(1.0, load=1), bronze_row(2.0, load=2)], BRONZE_SCHEMA))
+    tables = {"storage_notifications": [notification(1, "plan.csv")], "storage_objects": [listed("plan.csv")]}
+    folder = write_tables(tmp_path / "inputs", **tables)
+    messages = ["--notifications", f"{folder}/storage_notifications.parquet"]
+    queue = ["--moves", f"{tmp_path}/out/moves", "--refusals", f"{tmp_path}/refusals", "--checkpoint", f"{tmp_path}/a"]
+    monitors = ["--output-dir", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/b", "--max-delay", "7 days"]
+
+    main(["stream-route", *messages, "--listing", f"{folder}/storage_objects.parquet", *queue])
+    main(["stream-monitor", *messages, "--bronze", bronze.path, *monitors])
+
+    names = ("moves", "load_quality", "revision_alerts", "hourly_arrivals", "upload_sessions", "overdue_files")
+    assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in names] == [1, 2, 1, 1, 1, 1]
+
+
+def test_an_imported_ledger_can_be_maintained_reported_on_and_read_by_name(spark, tmp_path, bronze, warehouse):
+    folder = write_tables(tmp_path / "inputs", budget_ledger=[ledger_row(1.0), ledger_row(9.0, month=MARCH)])
+    bronze.append(frame(spark, [bronze_row(2.0), bronze_row(3.0, month="202602")], BRONZE_SCHEMA))
+    stored, silver = ["--warehouse", warehouse.root], model_table(warehouse, SILVER)
+    main(["import-ledger", "--ledger", f"{folder}/budget_ledger.parquet", *stored])
+    main(["register", *stored])
+
+    tables = ["--table", f"budget_bronze={bronze.path}", "--table", f"budget_ledger={silver.path}"]
+    main(["query", "merge_change_feed", *tables, "--output", f"{tmp_path}/feed"])
+    assert values(Table(spark, f"{tmp_path}/feed").read(), "change_type") == ["insert", "update"]
+
+    main(["replay", "--bronze", bronze.path, *stored])
+    main(["backfill", "--bronze", bronze.path, *stored, "--first", "2026-03", "--last", "2026-03"])
+    main(["transform", "--bronze", bronze.path, *stored, "--select", "gold_top_accounts", "rejects"])
+    main(["register", *stored])
+    assert values(spark.table("finances_objective_r.silver"), AMOUNT) == [2.0, 3.0]
+    assert values(spark.table("mart_gold.gold_top_accounts"), "total_value") == [5.0]
+    assert spark.table("finances_objective_r.rejects").count() == 0
+
+
 def test_a_mistyped_bronze_path_cannot_empty_the_ledger(tmp_path, warehouse):
     with pytest.raises(SystemExit, match="no bronze table"):
         main(["transform", "--bronze", f"{tmp_path}/bronce", "--warehouse", warehouse.root, "--full-refresh"])

@@ -14,7 +14,7 @@ from ledgermill.plans.silver import merge_new_loads
 from ledgermill.queries.catalog import sql_of
 from ledgermill.schema import AMOUNT, FILE, LEDGER_COLUMNS, LOAD
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, LISTING, NOTIFICATIONS, read_input, stream_input
-from ledgermill.streaming import ledger, monitoring, uploads
+from ledgermill.streaming import ledger, loads, uploads
 from ledgermill.streaming.ingestion import ingest_arriving_files
 from ledgermill.streaming.runner import StreamRun
 from tests.awkward_tables import awkward_tables
@@ -57,7 +57,7 @@ class Feed:
         silver = self.table(silver_table)
         if not silver.exists():
             silver.replace(read_input(self.spark, self.standing_dir, LEDGER))
-        return silver, ledger.standing_limit(silver.read(), self.run)
+        return silver, ledger.standing_limit(silver, self.run)
 
     def stream_silver_upsert(self):
         silver, limit = self._ledger_and_limit()
@@ -72,12 +72,12 @@ class Feed:
         return ledger.keep_summary_current(stage(self.stream(BRONZE)), silver, summary, limit, self.run), summary
 
     def stream_load_quality(self):
-        figures = self.table(monitoring.load_quality_table)
-        return monitoring.watch_load_quality(stage(self.stream(BRONZE)), figures, self.run), figures
+        figures = self.table(loads.load_quality_table)
+        return loads.watch_load_quality(stage(self.stream(BRONZE)), figures, self.run), figures
 
     def stream_revision_alerts(self):
-        last_two, alerts = self.table(monitoring.last_two_loads_table), self.table(monitoring.alert_table)
-        return monitoring.watch_revisions(stage(self.stream(BRONZE)), last_two, alerts, self.run), alerts
+        last_two, alerts = self.table(loads.last_two_loads_table), self.table(loads.alert_table)
+        return loads.watch_revisions(stage(self.stream(BRONZE)), last_two, alerts, self.run), alerts
 
     def stream_route_notifications(self):
         queue, refusals = self.table(uploads.queue_table), self.table(uploads.message_table)
@@ -147,8 +147,8 @@ def test_a_late_message_joins_two_sessions_across_a_months_end(spark, tmp_path):
 def test_a_file_turns_overdue_and_late_bronze_rows_take_that_back(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.deliver(NOTIFICATIONS, [notification(1, "plan.csv", at=day(30.5))])
-    loads = {"open": bronze_row(load=30), "overdue": bronze_row(load=200), "on_time": bronze_row(load=31.5)}
-    for status, row in loads.items():
+    arriving = {"open": bronze_row(load=30), "overdue": bronze_row(load=200), "on_time": bronze_row(load=31.5)}
+    for status, row in arriving.items():
         assert values(_after(feed, feed.stream_overdue_files, budget_bronze=[row]), "status") == [status]
 
 

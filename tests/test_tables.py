@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from ledgermill.sources.scratch import materialize, scratch_folder
-from ledgermill.sources.tables import AppendTable, PartitionedTable, Table
+from ledgermill.sources.tables import AppendTable, PartitionedTable, Table, UnfinishedWrite
 from tests.builders import columns_frame
 from tests.comparison import data_files, values
-from tests.stops import is_stopped_after
+from tests.stops import Stopped, is_stopped_after, stop_when
 
 
 def _parts(spark, folder) -> PartitionedTable:
@@ -61,13 +61,23 @@ def test_partitions_change_together_or_not_at_all_wherever_the_write_was_stopped
         new = [f"v{moves}"] * 2
         rows = columns_frame(spark, part=[1, 2], code=new)
         stopped = is_stopped_after(moves, partial(_parts(spark, tmp_path).replace_partitions, rows, ["1", "2"]))
-        after = values(_parts(spark, tmp_path).read(), "code")
+        after = values(_parts(spark, tmp_path).recover().read(), "code")
         assert after == new or (stopped and after == before)
         if not stopped:
             break
         before = after
 
 
+def test_a_reader_neither_sees_nor_touches_a_half_published_write(spark, tmp_path):
+    rows = columns_frame(spark, part=[1, 2], code="ab")
+    with stop_when(lambda target: target.endswith("part=1")), pytest.raises(Stopped):
+        _parts(spark, tmp_path).replace_partitions(rows, ["1", "2"])
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(UnfinishedWrite):
+        _parts(spark, tmp_path).read()
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, tmp_path):
     table = _parts(spark, tmp_path)
     table.replace(columns_frame(spark, part=[1, 2, 3], code="abc"))

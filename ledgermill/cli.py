@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import dashboard
 from ledgermill.operators.staging import stage
+from ledgermill.plans.cleanup import drop_repeated_deliveries
 from ledgermill.plans.daily import run_daily
 from ledgermill.plans.ingestion import RawZone, ingest
 from ledgermill.plans.layers import bronze_table
@@ -70,7 +71,7 @@ _ARGUMENTS = {
     "--refusals": _path("table for the rejected and failed messages"),
     "--input-path": _path("folder of exports, or a pattern such as pending/*.csv"),
     "--move-files": _switch("the input path is a raw zone: move its files from pending/ to processed/"),
-    "--output-table": _path("bronze table to append to"),
+    "--output-table": _path("bronze table to write to"),
     "--load-time": {"type": instant, "help": "time of the load, by default now; later than all loads before it"},
     "--run-time": {"type": instant, "required": True, "help": "time of this run's load; the same time resumes it"},
     "--bronze": _path("bronze table"),
@@ -190,6 +191,13 @@ def _import_ledger(spark: SparkSession, options: Options) -> None:
     relayout(read_parquet(spark, options.ledger, SILVER_SCHEMA), model_table(_warehouse(spark, options), SILVER))
 
 
+@_command("drop-repeats", "--bronze", "--output-table")
+def _drop_repeats(spark: SparkSession, options: Options) -> None:
+    """Write a new bronze table without the files that were loaded again unchanged."""
+    deliveries = drop_repeated_deliveries(_bronze_rows(spark, options), bronze_table(spark, options.output_table))
+    print(f"{deliveries.where('is_repeat').count()} repeated deliveries left out")
+
+
 @_command("stream-route", "--notifications", "--listing", "--moves", "--refusals", "--checkpoint", "--max-delay")
 def _stream_route(spark: SparkSession, options: Options) -> None:
     """Add the notifications that came since the last run to a queue with one move per upload."""

@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermill.schema import LEDGER_KEY
+from ledgermill.schema import LEDGER_KEY, PROFIT_CENTER
 from ledgermill.session import shuffle_partitions
 
 KEY_HASH = "_key_hash"
 HASHED_KEY = (KEY_HASH, *LEDGER_KEY)
+_LEADING_BITS = 24
 
 # A key is hot from about ten thousand rows, which a sample of one in a hundred cannot overlook.
 _SAMPLE_FRACTION = 0.01
@@ -22,8 +23,14 @@ _HOT_SAMPLE_ROWS = 100
 
 
 def with_key_hash(rows: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
-    """Add ``KEY_HASH`` unless it is there. Keeping the column lets a later step reuse a shuffle."""
-    return rows if KEY_HASH in rows.columns else rows.withColumn(KEY_HASH, F.xxhash64(*key))
+    """Add ``KEY_HASH`` unless it is there. Keeping the column lets a later step reuse a shuffle.
+
+    The leading bits depend only on the profit centre, which ``key`` must include. Its rows share most
+    of their codes and so stay together when sorted, which makes shuffle files compress far better.
+    """
+    leading = F.shiftleft(F.xxhash64(PROFIT_CENTER), 64 - _LEADING_BITS)
+    key_hash = leading.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), _LEADING_BITS))
+    return rows if KEY_HASH in rows.columns else rows.withColumn(KEY_HASH, key_hash)
 
 
 def group_by_key(rows: DataFrame, key: Sequence[str] = LEDGER_KEY) -> GroupedData:

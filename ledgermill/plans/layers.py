@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from ledgermill.schema import BRONZE_SCHEMA, COMPANY, LEDGER_CLUSTERING, MONTH, REJECT_SCHEMA, SILVER_SCHEMA
-from ledgermill.sources.tables import AppendTable, PartitionedTable
+from ledgermill.sources.tables import AppendTable, LoadTable, PartitionedTable
 
 _SUMMARY_SCHEMA = (
     "month_start_date date, company_key string, business_area_key string, phase_code string, "
@@ -11,9 +11,9 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def bronze_table(spark: SparkSession, path: str) -> AppendTable:
+def bronze_table(spark: SparkSession, path: str) -> LoadTable:
     """Every export line ever loaded, one folder per load."""
-    return AppendTable(spark, path, BRONZE_SCHEMA)
+    return LoadTable(spark, path, BRONZE_SCHEMA)
 
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -10,6 +10,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let the stages of a run, and the batches of a stream, share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -22,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermill.schema import LOAD
 from ledgermill.sources.filesystem import FileSystem, literal_path
 
 # Looks at the rows of a finished draft and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
 
+_BATCH = "batch="
+_LOAD_MICROS = "load_micros"
+
 
 class UnfinishedWrite(RuntimeError):
     """A committed write is only partly published: its job is still at work, or has to be run again."""
@@ -105,13 +109,36 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add ``rows``, unless a write with this id has been committed before."""
-        if not self.has_write(write_id):
-            draft = self._new_draft()
-            self._write(rows, f"{draft}/parts")
-            self._publish(draft, write_id)
+        if self.has_write(write_id):
+            return
+        # Beside a batch folder, Spark's readers would silently overlook files in any other layout.
+        is_first_write = not self._files.exists(f"{self._writes}/done")
+        if is_first_write and not all(path.startswith(_BATCH) for path in self._files.walk(self.path)):
+            raise ValueError(f"{self.path} is not laid out in batches; copy its rows into a new table first")
+        draft = self._new_draft()
+        self._write(rows, f"{draft}/parts")
+        self._publish(draft, write_id)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(f"{folder}/batch={uuid4()}")
+        rows.write.parquet(f"{folder}/{_BATCH}{uuid4()}")
+
+
+class LoadTable(AppendTable):
+    """An append table whose batches have a folder per load.
+
+    The load time is read back from the names of those folders. A high-water mark therefore excludes
+    older loads while a job is planned, and no task is started for any of their files.
+    """
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        by_load = rows.withColumn(_LOAD_MICROS, F.unix_micros(LOAD))
+        by_load.write.partitionBy(_LOAD_MICROS).parquet(f"{folder}/{_BATCH}{uuid4()}")
+
+    def _scan(self, folder: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(literal_path(folder))
+        if _LOAD_MICROS in rows.columns:
+            rows = rows.withColumn(LOAD, F.timestamp_micros(_LOAD_MICROS))
+        return rows.select(*self.schema.fieldNames())
 
 
 class PartitionedTable(Table):

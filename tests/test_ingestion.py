@@ -5,12 +5,12 @@ import math
 
 import pytest
 
-from ledgermill.plans.cleanup import drop_repeated_deliveries
+from ledgermill.cli import main
 from ledgermill.plans.ingestion import RawZone, ingest
 from ledgermill.plans.layers import bronze_table
-from ledgermill.schema import BRONZE_SCHEMA, FILE, LOAD
+from ledgermill.schema import FILE, LOAD
 from ledgermill.sources.exports import read_exports
-from tests.builders import bronze_row, day, export_line, frame, write_export
+from tests.builders import bronze_row, day, export_line, write_export, write_tables
 from tests.comparison import data_files, values
 from tests.stops import is_stopped_after
 
@@ -100,9 +100,10 @@ def test_a_backlog_is_loaded_in_steps_and_a_name_can_be_delivered_again(tmp_path
     assert values(bronze.read().where(f"{FILE} = 'pending/a.csv'"), LOAD) == [day(1), day(3)]
 
 
-def test_cleanup_drops_a_delivery_only_if_it_repeats_the_one_before(spark, bronze):
+def test_cleanup_drops_a_delivery_only_if_it_repeats_the_one_before(tmp_path, bronze):
     one, other = {"amount": math.nan, "area": None, "company": "x"}, {"amount": math.nan, "area": "x", "company": None}
     deliveries = {1: [one, one, other], 2: [other, one, one], 3: [one, other, other], 4: [one, one, other]}
     rows = [bronze_row(load=load, **fields) for load, lines in deliveries.items() for fields in lines]
-    drop_repeated_deliveries(frame(spark, rows, BRONZE_SCHEMA), bronze)
+    folder = write_tables(tmp_path / "inputs", budget_bronze=rows)
+    main(["drop-repeats", "--bronze", f"{folder}/budget_bronze.parquet", "--output-table", bronze.path])
     assert values(bronze.read(), LOAD) == [day(1)] * 3 + [day(3)] * 3 + [day(4)] * 3

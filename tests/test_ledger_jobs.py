@@ -8,12 +8,13 @@ import pytest
 
 from ledgermill.operators.gold import budget_summary
 from ledgermill.operators.silver import clean
-from ledgermill.plans.layers import reject_table, silver_table, summary_table
+from ledgermill.operators.staging import stage
+from ledgermill.plans.layers import bronze_table, reject_table, silver_table, summary_table
 from ledgermill.plans.rejects import append_new_rejects
 from ledgermill.plans.silver import backfill_months, merge_new_loads, rebuild, relayout, replay_loads
 from ledgermill.plans.summary import merge_and_refresh
 from ledgermill.rules import Rules
-from ledgermill.schema import ACCOUNT, AMOUNT, LEDGER_CLUSTERING, LEDGER_COLUMNS, MONTH
+from ledgermill.schema import ACCOUNT, AMOUNT, BRONZE_SCHEMA, LEDGER_CLUSTERING, LEDGER_COLUMNS, LOAD, MONTH
 from tests.builders import (
     APRIL,
     FEBRUARY,
@@ -21,6 +22,7 @@ from tests.builders import (
     MARCH,
     bronze_row,
     day,
+    frame,
     ledger_frame,
     ledger_row,
     ordinary_rows,
@@ -62,6 +64,19 @@ def test_a_merge_replaces_and_inserts_and_leaves_other_months_alone(spark, tmp_p
     assert merge_new_loads(staged_frame(spark, rows), silver) == []
 
 
+def test_a_merge_opens_no_file_of_an_older_load(spark, tmp_path, silver):
+    bronze = bronze_table(spark, f"{tmp_path}/bronze")
+    bronze.append(frame(spark, [bronze_row(load=0)], BRONZE_SCHEMA))
+    (merged_file,) = (tmp_path / "bronze").rglob("*.parquet")
+    # Corrupted for this test, so that any attempt to read it fails.
+    merged_file.write_text("no longer Parquet")
+    bronze.append(frame(spark, [bronze_row(11.0), bronze_row(12.0, month="202602")], BRONZE_SCHEMA))
+
+    merge_new_loads(stage(bronze.read()), silver)
+
+    assert values(silver.read(), AMOUNT, LOAD) == [(3.0, day(0)), (11.0, day(1)), (12.0, day(1))]
+
+
 def test_a_month_that_gets_only_outliers_is_not_rewritten(spark, silver):
     rows = [*ordinary_rows(), bronze_row(1e15, month="202602")]
     assert merge_new_loads(staged_frame(spark, rows), silver) == ["2026-01-01"]

@@ -54,6 +54,12 @@ def test_an_append_counts_once_wherever_it_was_stopped(spark, tmp_path):
             break
 
 
+def test_batches_are_not_mixed_into_a_folder_of_plain_files(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="not laid out in batches"):
+        AppendTable(spark, f"{tmp_path}/plain").append(spark.range(1))
+
+
 def test_partitions_change_together_or_not_at_all_wherever_the_write_was_stopped(spark, tmp_path):
     before = ["old"] * 2
     _parts(spark, tmp_path).replace(columns_frame(spark, part=[1, 2], code=before))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import sum_where
 from ledgermill.operators.joins import Lookup
 from ledgermill.schema import BUDGET_LINE, BUSINESS_AREA, COMPANY, FILE, LOAD, PROFIT_CENTER, RAW_TEXT_COLUMNS
 from ledgermill.sources.scratch import materialize
@@ -26,17 +27,13 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     The text is inspected once per distinct value, not once per row.
     """
     code, trimmed = F.col("code"), F.trim("code")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         code_counts(bronze, RAW_TEXT_COLUMNS, by=[LOAD])
         .groupBy(LOAD, "column_name")
         .agg(
-            rows_where(code.isNull()).alias("null_rows"),
-            rows_where(trimmed == "").alias("blank_rows"),
-            rows_where((trimmed != "") & (trimmed != code)).alias("padded_rows"),
+            sum_where(code.isNull(), "count").alias("null_rows"),
+            sum_where(trimmed == "", "count").alias("blank_rows"),
+            sum_where((trimmed != "") & (trimmed != code), "count").alias("padded_rows"),
             F.count(code).alias("distinct_values"),
             F.max(F.length(code)).alias("max_length"),
             _most_frequent()["code"].alias("top_value"),

@@ -1,16 +1,14 @@
-"""Tracing implausible amounts: where they come from, what they hide, and which limits would catch them."""
+"""Tracing implausible amounts: where they come from, and which limits would catch them."""
 
 import math
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
 from ledgermill.functions.dates import by_calendar_month
 from ledgermill.operators.joins import Lookup, tiled_join
-from ledgermill.operators.outliers import Moments, exceeds, limit_of, moments_of
+from ledgermill.operators.outliers import exceeds, limit_of
 from ledgermill.operators.running import exact_medians
 from ledgermill.operators.silver import silver_limit, usable_rows
 from ledgermill.operators.staging import is_usable
@@ -27,18 +25,6 @@ SLIP_FACTORS = (100, 1000)
 # What planners enter for a figure that they do not know yet.
 PLACEHOLDER_AMOUNT = 1.0
 
-# Clipping keeps about this share of the largest amounts at hand, and only a summary of the others.
-_TAIL_SHARE = 0.02
-_CLIPPING_REPORT = pa.schema(
-    {
-        "round_no": pa.int32(),
-        "rows_in": pa.int64(),
-        "avg_abs_value": pa.float64(),
-        "outlier_limit": pa.float64(),
-        "rows_removed": pa.int64(),
-    }
-)
-
 
 def extreme_totals(staged: DataFrame) -> DataFrame:
     """Account and company pairs whose absolute total exceeds the ledger's limit, with their largest row.
@@ -168,56 +154,3 @@ def decimal_slips(ledger: DataFrame, min_months: int = 6) -> DataFrame:
         .dropna(subset=["factor"])
         .selectExpr(*LEDGER_KEY, AMOUNT, "usual_abs_value", "factor", f"{AMOUNT} / factor AS proposed_value")
     )
-
-
-class Clipping(NamedTuple):
-    """One row per application of the outlier rule, and the removed rows with their ``round_no``."""
-
-    report: DataFrame
-    removed: DataFrame
-
-
-def clip_outliers(staged: DataFrame, deviations: float = DEVIATIONS) -> Clipping:
-    """Apply the outlier rule again and again until it removes nothing.
-
-    An absurd amount inflates the deviation and so hides lesser outliers. Only the largest amounts can
-    ever go, so bronze is not read once per application: one pass summarises the sizes by power of
-    two, another sets the largest rows aside, and the applications read those. Should a limit sink
-    into the summarised sizes, more rows are set aside.
-    """
-    size = F.abs(AMOUNT)
-    usable = usable_rows(staged)
-    summaries = usable.groupBy(F.floor(F.log2(size))).agg(F.max(size), moments_of(size)).collect()
-    body = sorted((top, Moments(*moments)) for _, top, moments in summaries)
-    remaining = sum((moments for _, moments in body), Moments())
-    tail, passes, ceiling = usable.limit(0), [], math.inf
-
-    while True:
-        limit, kept = remaining.limit(deviations), remaining
-        if limit is not None and limit < ceiling:
-            ceiling = limit
-            if body and body[-1][0] > limit:
-                body = _without_tail(body, limit)
-                tail = materialize(usable.where(size > (body[-1][0] if body else -1)), "largest")
-            kept = sum((moments for _, moments in body), Moments())
-            kept += Moments(*tail.where(size <= limit).agg(moments_of(size)).first()[0])
-        mean = remaining.mean if remaining.rows else None
-        passes.append((len(passes) + 1, remaining.rows, mean, limit, remaining.rows - kept.rows))
-        if kept.rows == remaining.rows:
-            break
-        remaining = kept
-
-    # The limits fall, so a row went in the application after the last one that it was within.
-    limits = F.lit([limit for _, _, _, limit, removed in passes if removed]).cast("array<double>")
-    round_no = F.size(F.filter(limits, lambda limit: size <= limit)) + 1
-    report = pa.table(list(zip(*passes)), schema=_CLIPPING_REPORT)
-    removed_rows = tail.withColumn("round_no", round_no).where(F.col("round_no") < len(passes))
-    return Clipping(staged.sparkSession.createDataFrame(report), removed_rows)
-
-
-def _without_tail(body: list[tuple[float, Moments]], limit: float) -> list[tuple[float, Moments]]:
-    """The summaries that remain after giving up all above ``limit``, and ``_TAIL_SHARE`` of the rows."""
-    body, to_give = list(body), _TAIL_SHARE * sum(moments.rows for _, moments in body)
-    while body and (body[-1][0] > limit or to_give > 0):
-        to_give -= body.pop()[1].rows
-    return body

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import sum_where
 from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.functions.export_fields import (
     EXPORT_ENCODING,
@@ -77,14 +78,14 @@ def duplicate_files(export_lines: DataFrame) -> DataFrame:
 
 def month_coverage(staged: DataFrame) -> DataFrame:
     """Each file's row count per calendar month, and whether it holds exactly one whole budget year."""
-    month, rows = F.month(MONTH), F.col("count")
+    month = F.month(MONTH)
     matrix = (
         staged.groupBy(FILE, MONTH)
         .count()
         .groupBy(FILE)
         .agg(
-            *[F.sum(F.when(month == number, rows).otherwise(0)).alias(name) for number, name in MONTH_COLUMNS.items()],
-            F.sum(F.when(month.isNull(), rows).otherwise(0)).alias("bad_month_rows"),
+            *[sum_where(month == number, "count").alias(name) for number, name in MONTH_COLUMNS.items()],
+            sum_where(month.isNull(), "count").alias("bad_month_rows"),
             F.min(MONTH).alias("first_month"),
             F.max(MONTH).alias("last_month"),
             F.count(MONTH).alias("months"),

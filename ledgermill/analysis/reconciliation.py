@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
+from ledgermill.functions.dates import EPOCH
 from ledgermill.operators.joins import narrow_to
 from ledgermill.operators.keys import group_by_key
 from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
@@ -92,7 +93,7 @@ def exclusion_impact(staged: DataFrame) -> DataFrame:
 
 def refresh_drift(staged: DataFrame) -> DataFrame:
     """Keys on which a rebuild and load-by-load merging disagree, because their outlier limits differ."""
-    judged = with_run_limits(staged).withColumns(
+    judged = with_run_limits(staged, mark=EPOCH).withColumns(
         {"in_rebuild": is_within(silver_limit(staged)), "in_replay": is_within(F.col("run_limit"))}
     )
     disputed = judged.where("in_rebuild IS DISTINCT FROM in_replay")

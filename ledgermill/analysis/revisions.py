@@ -1,9 +1,10 @@
 """How the budget changes from load to load, and what the next merge would change."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import total, total_where
+from ledgermill.functions.columns import sum_where
 from ledgermill.operators.joins import Lookup
 from ledgermill.operators.keys import group_by_key, join_on_key, same_key, with_key_hash
 from ledgermill.operators.silver import plausible_rows, unmerged_rows
@@ -50,8 +51,28 @@ def load_bridge(staged: DataFrame) -> DataFrame:
     Loads are not joined with each other. A key knows its own neighbouring loads, so keys are summed by
     those, and only the sums are compared with the neighbouring loads of the company.
     """
+    loads = Window.partitionBy(COMPANY, YEAR).orderBy(LOAD)
+    bridge = _movements_by_load(_with_neighbouring_loads(_cohorts(staged))).select(
+        COMPANY,
+        YEAR,
+        LOAD,
+        "previous_load",
+        "added_keys",
+        F.lag("leaving_keys").over(loads).alias("dropped_keys"),
+        "revised_keys",
+        F.lag("new_total").over(loads).alias("previous_total"),
+        "added_amount",
+        F.lag("leaving_amount").over(loads).alias("dropped_amount"),
+        "revised_amount",
+        "new_total",
+    )
+    return bridge.dropna(subset=["previous_load"])
+
+
+def _cohorts(staged: DataFrame) -> DataFrame:
+    """Sums over the keys of a company, year and load that also share the loads before and after."""
     revised = F.col(AMOUNT) != F.col("old_value")
-    cohorts = (
+    return (
         _successive_amounts(staged)
         .groupBy(COMPANY, F.year(MONTH).alias(YEAR), LOAD, "key_loaded_before", "key_loaded_next")
         .agg(
@@ -61,44 +82,33 @@ def load_bridge(staged: DataFrame) -> DataFrame:
             (total_where(revised, AMOUNT) - total_where(revised, "old_value")).alias("revision"),
         )
     )
-    loads = Window.partitionBy(COMPANY, YEAR).orderBy("load_no")
-    numbered = cohorts.withColumn("load_no", F.dense_rank().over(Window.partitionBy(COMPANY, YEAR).orderBy(LOAD)))
-    placed = numbered.withColumns(
+
+
+def _with_neighbouring_loads(cohorts: DataFrame) -> DataFrame:
+    """Add the ``previous_load`` and ``next_load`` of each cohort's company and year."""
+    company_year = Window.partitionBy(COMPANY, YEAR)
+    by_number = company_year.orderBy("load_no")
+    return cohorts.withColumn("load_no", F.dense_rank().over(company_year.orderBy(LOAD))).withColumns(
         {
-            "previous_load": F.max(LOAD).over(loads.rangeBetween(-1, -1)),
-            "next_load": F.max(LOAD).over(loads.rangeBetween(1, 1)),
+            "previous_load": F.max(LOAD).over(by_number.rangeBetween(-1, -1)),
+            "next_load": F.max(LOAD).over(by_number.rangeBetween(1, 1)),
         }
     )
-    is_new = F.expr("key_loaded_before IS DISTINCT FROM previous_load")
-    is_leaving = F.expr("key_loaded_next IS DISTINCT FROM next_load")
 
-    def count_where(condition: Column, counter: str) -> Column:
-        return F.sum(F.when(condition, F.col(counter)).otherwise(0))
 
-    by_load = placed.groupBy(COMPANY, YEAR, LOAD, "previous_load", "load_no").agg(
-        count_where(is_new, "keys").alias("added_keys"),
-        count_where(is_leaving, "keys").alias("leaving_keys"),
-        count_where(~is_new, "revised").alias("revised_keys"),
+def _movements_by_load(cohorts: DataFrame) -> DataFrame:
+    """What each load of a company and year adds and revises, and what its next load will no longer hold."""
+    is_new = F.expr("key_loaded_before IS DISTINCT FROM previous_load")
+    is_leaving = F.expr("key_loaded_next IS DISTINCT FROM next_load")
+    return cohorts.groupBy(COMPANY, YEAR, LOAD, "previous_load").agg(
+        sum_where(is_new, "keys").alias("added_keys"),
+        sum_where(is_leaving, "keys").alias("leaving_keys"),
+        sum_where(~is_new, "revised").alias("revised_keys"),
         total_where(is_new, "amount").alias("added_amount"),
         total_where(is_leaving, "amount").alias("leaving_amount"),
         total_where(~is_new, "revision").alias("revised_amount"),
         total("amount").alias("new_total"),
     )
-    bridge = by_load.select(
-        COMPANY,
-        YEAR,
-        LOAD,
-        "previous_load",
-        "added_keys",
-        F.lag("leaving_keys").over(loads).alias("dropped_keys"),
-        "revised_keys",
-        F.lag("new_total").over(loads).alias("previous_total"),
-        "added_amount",
-        F.lag("leaving_amount").over(loads).alias("dropped_amount"),
-        "revised_amount",
-        "new_total",
-    )
-    return bridge.dropna(subset=["previous_load"])
 
 
 def budget_as_of_loads(staged: DataFrame) -> DataFrame:

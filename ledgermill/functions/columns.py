@@ -14,3 +14,8 @@ def as_column(value: Column | str) -> Column:
 def all_present(names: Iterable[str]) -> Column:
     """True when none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def sum_where(condition: Column, count: Column | str) -> Column:
+    """Aggregate: the sum of a count over the rows that meet the condition, zero when there are none."""
+    return F.sum(F.when(condition, as_column(count)).otherwise(0))

@@ -45,6 +45,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """An instant moved by a fixed duration. An added interval would follow the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def from_micros(micros: int | None) -> datetime | None:
     """The instant for a collected ``unix_micros`` value.
 

@@ -1,8 +1,8 @@
 """Clustering budget lines by how they spread their amount over the year, with k-means.
 
 Spark ML's k-means draws its start from however the rows happen to be partitioned, so its clusters
-change with the size of the cluster. Here the start comes from a fixed-size sample drawn by hash, and
-Lloyd's iterations then run over all profiles as plain aggregations.
+change with the size of the cluster. Here the start comes from a few thousand profiles drawn by hash,
+and Lloyd's iterations then run over all profiles as plain aggregations.
 """
 
 import numpy as np
@@ -31,7 +31,8 @@ def phasing_profiles(ledger: DataFrame) -> DataFrame:
 def cluster_phasing(ledger: DataFrame, clusters: int = 6) -> DataFrame:
     """Each profile's ``cluster_id`` and its ``distance`` to the mean profile of that cluster."""
     profiles = materialize(phasing_profiles(ledger), "profiles")
-    sample = profiles.orderBy(F.xxhash64(*BUDGET_LINE, YEAR)).limit(_SAMPLE_SIZE).select(*_SHARES).collect()
+    one_in = max(profiles.count() // _SAMPLE_SIZE, 1)
+    sample = sorted(profiles.where(F.xxhash64(*BUDGET_LINE, YEAR) % one_in == 0).select(*_SHARES).collect())
     centres = _starting_centres(np.array(sample), clusters) if sample else np.zeros((1, len(_SHARES)))
 
     means, _ = _lloyd_step(profiles, centres, centres)

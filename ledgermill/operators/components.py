@@ -58,6 +58,7 @@ def _contract(links: DataFrame) -> DataFrame:
         ends = pa.chunked_array([batch.column(side) for side in ("node", "root") for batch in batches])
         names = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
+        # Union-find on whole arrays: hang each link's greater root on its lesser, then flatten the trees.
         parent = np.arange(len(names))
         while (parent[left] != parent[right]).any():
             np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))

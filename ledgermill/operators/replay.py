@@ -5,24 +5,28 @@ later run's rows always outrank an earlier one's. So one pass measures the loads
 holds every row against the limit of its own run.
 """
 
+from datetime import datetime
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.outliers import Moments, moments_of
 from ledgermill.operators.silver import usable_rows
+from ledgermill.operators.versions import loaded_after
 from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import AMOUNT, LOAD
 
 
-def with_run_limits(staged: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+def with_run_limits(staged: DataFrame, deviations: float = DEVIATIONS, mark: datetime | None = None) -> DataFrame:
     """The usable rows with ``run_limit``, the outlier limit of the run that would have judged them.
 
     A run with a single usable row has no limit. It keeps nothing and leaves the high-water mark where
-    it was, so that row is judged with the next load. If there is none, its ``run_limit`` is null.
+    it was, so that row is judged with the next load. If there is none, its ``run_limit`` is null. So is
+    that of the loads up to ``mark``, where the first run starts.
     """
     usable = usable_rows(staged)
-    loads = usable.groupBy(F.unix_micros(LOAD)).agg(moments_of(F.abs(AMOUNT))).collect()
+    loads = loaded_after(usable, mark).groupBy(F.unix_micros(LOAD)).agg(moments_of(F.abs(AMOUNT))).collect()
 
     limits, waiting, run = {}, [], Moments()
     for load, moments in sorted(loads):

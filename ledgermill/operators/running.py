@@ -26,20 +26,20 @@ _BELOW_MIDDLE = 0.495
 def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order`` and cuts the rows into similar parts.
 
-    The cuts are a few rows per task, drawn by hash. A row finds its slice by binary search among
+    The cuts are a random few rows per task, fixed once. A row finds its slice by binary search among
     them, so it gets the same slice in every branch of a plan and in every attempt of a task.
     """
-    position = F.struct(*order)
+    position, positions = F.struct(*order), rows.select(*order)
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    drawn = rows.select(*order, F.xxhash64(*order).alias("_draw")).orderBy("_draw").limit(slices - 1)
-    as_json = drawn.agg(F.to_json(F.collect_list(position))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(rows.select(*order).schema)))
+    drawn = positions.sample(fraction=slices / max(rows.count(), slices), seed=0)
+    cuts = drawn.agg(F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut))).first()[0]
 
     sliced = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        passed = F.try_element_at(cuts, further) <= position
-        sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    for bit in reversed(range(len(cuts).bit_length())):
+        # Each step halves every part so far, and so needs only the cuts in their middles.
+        middles = F.lit(f"[{', '.join(cuts[(1 << bit) - 1 :: 2 << bit])}]")
+        is_past_middle = F.get(F.from_json(middles, ArrayType(positions.schema)), SLICE) <= position
+        sliced = sliced.withColumn(SLICE, F.col(SLICE) * 2 + F.when(is_past_middle, 1).otherwise(0))
     return sliced
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.analysis import duplicates, extremes, reconciliation
+from ledgermill.analysis.clipping import clip_outliers
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import ledger_rows, staged_rows, stored
 from ledgermill.sources.inputs import Inputs
@@ -133,7 +134,7 @@ FROM compared WHERE factor IS NOT NULL
 
 def iterative_outlier_clipping(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The outlier rule repeated until it removes nothing. The removed rows are stored as a table."""
-    clipping = extremes.clip_outliers(staged_rows(spark, inputs))
+    clipping = clip_outliers(staged_rows(spark, inputs))
     stored(clipping.removed, "clipped_rows")
     return clipping.report
 

@@ -19,7 +19,7 @@ from ledgermill.sources.inputs import (
     stream_input,
 )
 from ledgermill.sources.scratch import scratch_folder
-from ledgermill.streaming import ledger, loads, uploads
+from ledgermill.streaming import ledger, loads, overdue, uploads
 from ledgermill.streaming.runner import StreamRun
 
 _STANDING_LIMIT = sql.limit_of("budget_ledger")
@@ -172,10 +172,10 @@ FROM numbered GROUP BY bucket_name, session
 
 def stream_overdue_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each announced export was loaded within 24 hours, from two streams."""
-    deliveries = uploads.delivery_table(spark, working_path(spark, "deliveries"))
-    statuses = uploads.overdue_table(spark, working_path(spark, "file_statuses"))
+    deliveries = overdue.delivery_table(spark, working_path(spark, "deliveries"))
+    statuses = overdue.status_table(spark, working_path(spark, "file_statuses"))
     notifications, bronze = stream_input(spark, inputs, NOTIFICATIONS), stream_input(spark, inputs, BRONZE)
-    uploads.track_overdue_files(notifications, bronze, deliveries, statuses, _new_run(spark)).awaitTermination()
+    overdue.track_overdue_files(notifications, bronze, deliveries, statuses, _new_run(spark)).awaitTermination()
     return statuses.read().drop(statuses.partition_by)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.staging import stage
-from ledgermill.streaming import loads, uploads
+from ledgermill.streaming import loads, overdue, uploads
 from ledgermill.streaming.runner import StreamRun
 
 
@@ -36,11 +36,11 @@ def start_monitors(
             run.part("upload_sessions"),
             max_delay=max_delay,
         ),
-        uploads.track_overdue_files(
+        overdue.track_overdue_files(
             notifications,
             bronze,
-            uploads.delivery_table(spark, f"{folder}/deliveries"),
-            uploads.overdue_table(spark, f"{folder}/overdue_files"),
+            overdue.delivery_table(spark, f"{folder}/deliveries"),
+            overdue.status_table(spark, f"{folder}/overdue_files"),
             run.part("overdue_files"),
         ),
     ]

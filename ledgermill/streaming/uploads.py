@@ -1,4 +1,4 @@
-"""Streams over storage notifications: the move queue, arrival counts, upload bursts and overdue files.
+"""Streams over storage notifications: the move queue, arrival counts and upload bursts.
 
 Messages are redelivered and can be days late. By default every late message counts, so the ids seen
 are remembered for good. Where the delivery service bounds the delay, pass it as ``max_delay``, such
@@ -13,14 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.dates import from_micros, utc_month
 from ledgermill.functions.object_names import pending_path
-from ledgermill.operators.arrivals import SESSION_GAP, upload_sessions, with_next_load
+from ledgermill.operators.arrivals import SESSION_GAP, upload_sessions
 from ledgermill.operators.routing import OBJECT, UNUSABLE, resolve
-from ledgermill.operators.versions import high_water_mark
-from ledgermill.schema import FILE, LOAD
 from ledgermill.sources.tables import AppendTable, PartitionedTable
-from ledgermill.streaming.runner import StreamRun, held
-
-LOAD_DEADLINE = timedelta(hours=24)
+from ledgermill.streaming.runner import StreamRun
 
 _MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, bucket_name string, object_name string, decision string"
 _QUEUE_SCHEMA = (
@@ -32,9 +28,6 @@ _SESSION_SCHEMA = (
     "bucket_name string, first_published timestamp, last_published timestamp, nb_messages bigint, nb_files bigint, "
     "month date"
 )
-_OVERDUE_SCHEMA = (
-    "message_id bigint, destination string, publish_time timestamp, loaded_at timestamp, status string, month date"
-)
 
 
 def message_table(spark: SparkSession, path: str) -> AppendTable:
@@ -57,16 +50,6 @@ def session_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _SESSION_SCHEMA, "month", ("first_published", "bucket_name"))
 
 
-def delivery_table(spark: SparkSession, path: str) -> AppendTable:
-    """A log of which file was loaded when."""
-    return AppendTable(spark, path, f"{FILE} string, {LOAD} timestamp")
-
-
-def overdue_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The status of each announced export, by the month of its message."""
-    return PartitionedTable(spark, path, _OVERDUE_SCHEMA, "month", ("publish_time", "message_id"))
-
-
 def _deliveries(notifications: DataFrame, max_delay: str | None) -> DataFrame:
     resolved = resolve(notifications)
     return resolved if max_delay is None else resolved.withWatermark("publish_time", max_delay)
@@ -175,58 +158,3 @@ def track_upload_sessions(
 
     exports = _deliveries(notifications, max_delay).where("decision = 'accepted'")
     return run.start(_first_only(exports), write, stateful=True)
-
-
-def track_overdue_files(
-    notifications: DataFrame,
-    bronze: DataFrame,
-    deliveries: AppendTable,
-    statuses: PartitionedTable,
-    run: StreamRun,
-    *,
-    deadline: timedelta = LOAD_DEADLINE,
-) -> StreamingQuery:
-    """Keep, for each announced export, whether it was loaded ``on_time``, is ``overdue`` or still ``open``.
-
-    The clock is the newest load, not the wall. A stream-stream join could never take an ``overdue``
-    back when the load's rows come late, so both streams are logged, and each batch judges again the
-    months that it can affect.
-    """
-    announced = (
-        resolve(notifications)
-        .where("decision = 'accepted'")
-        .select("message_id", pending_path("object_name").alias("destination"), "publish_time")
-    )
-    allowance = deadline // timedelta(microseconds=1)
-
-    def shifted(instant: str, micros: int) -> Column:
-        return F.timestamp_micros(F.unix_micros(instant) + micros)
-
-    def write(batch: DataFrame, batch_id: str) -> None:
-        if statuses.has_write(batch_id):
-            return
-        with held(batch.distinct()) as events:
-            update(events.dropna(subset=["message_id"]), events.dropna(subset=[LOAD]), batch_id)
-
-    def update(messages: DataFrame, loads: DataFrame, batch_id: str) -> None:
-        deliveries.append(loads.select(FILE, LOAD), batch_id)
-        logged, due = deliveries.read(), shifted("publish_time", allowance)
-        is_past_due = due < F.lit(high_water_mark(logged))
-
-        expiring = statuses.read().where((F.col("status") == "open") & is_past_due).select("month")
-        served = F.sequence(utc_month(shifted(LOAD, -allowance)), utc_month(LOAD), F.expr("INTERVAL 1 MONTH"))
-        affected = expiring.union(messages.select(utc_month("publish_time"))).union(loads.select(F.explode(served)))
-        months = statuses.partitions_of(affected)
-
-        known = statuses.read_partitions(months).select(*announced.columns).union(messages.select(*announced.columns))
-        on_time = F.col("next_load") <= due
-        judged = with_next_load(known.distinct(), logged).withColumns(
-            {
-                "loaded_at": F.when(on_time, F.col("next_load")),
-                "status": F.when(on_time, "on_time").when(is_past_due, "overdue").otherwise("open"),
-                "month": utc_month("publish_time"),
-            }
-        )
-        statuses.replace_partitions(judged, months, batch_id)
-
-    return run.start(announced.unionByName(bronze.select(FILE, LOAD), allowMissingColumns=True), write)

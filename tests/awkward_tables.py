@@ -62,6 +62,7 @@ def _bronze(draw: random.Random) -> list[dict]:
     rows += [bronze_row(10.0**power, account="700", load=120) for power in (5, 7, 9)]
     rows += [bronze_row(9e14, company=None, load=40), bronze_row(3e8, account="alone", load=200)]
     rows += [bronze_row(None, load=210), bronze_row(5.0, month="000101", load=40), bronze_row(month="999912", load=300)]
+    rows += [bronze_row(account=f"loaded in 1943, {number}", load=-30_000) for number in range(2)]
     year = [{"month": f"2025{number:02d}", "file": "pending/year.csv"} for number in range(1, 13)]
     rows += [bronze_row(**fields, load=load) for load in (40, 120, 250) for fields in year]
     rows += [bronze_row(**year[0], load=250), bronze_row(file="elsewhere/x.csv", load=120)]

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgermill.analysis.clipping import clip_outliers
 from ledgermill.functions.dates import parse_month
 from ledgermill.operators.outliers import Moments, measure_limit
 from ledgermill.operators.rejects import rejected_rows
@@ -124,6 +125,13 @@ def test_the_outlier_label_names_the_chosen_width(spark):
     assert values(rejected_rows(staged, rules=Rules(3)), "rejection_reason") == ["valeur aberrante (>3 écarts-types)"]
 
 
+def test_clipping_uncovers_the_outliers_that_larger_ones_hide(spark):
+    hidden = [-1e15, 1e13, 1e11, -1e9, 1e7, 1e5, 1e3]
+    clipping = clip_outliers(staged_frame(spark, [*ordinary_rows(), bronze_row(0.0), *map(bronze_row, hidden)]))
+    assert values(clipping.removed, "round_no", AMOUNT) == list(enumerate(hidden, start=1))
+    assert values(clipping.report, "rows_in", "rows_removed") == [(201, 0)] + [(rows, 1) for rows in range(202, 209)]
+
+
 @pytest.mark.parametrize("choices", [{"deviations": 0}, {"deviations": math.nan}, {"limit_scope": "weekly"}])
 def test_senseless_rules_are_refused(choices):
     with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from ledgermill.plans.silver import merge_new_loads
 from ledgermill.queries.catalog import sql_of
 from ledgermill.schema import AMOUNT, FILE, LEDGER_COLUMNS, LOAD
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, LISTING, NOTIFICATIONS, read_input, stream_input
-from ledgermill.streaming import ledger, loads, uploads
+from ledgermill.streaming import ledger, loads, overdue, uploads
 from ledgermill.streaming.ingestion import ingest_arriving_files
 from ledgermill.streaming.runner import StreamRun
 from tests.awkward_tables import awkward_tables
@@ -93,9 +93,9 @@ class Feed:
         return uploads.track_upload_sessions(self.stream(NOTIFICATIONS), log, sessions, self.run), sessions
 
     def stream_overdue_files(self):
-        log, statuses = self.table(uploads.delivery_table), self.table(uploads.overdue_table)
+        log, statuses = self.table(overdue.delivery_table), self.table(overdue.status_table)
         streams = self.stream(NOTIFICATIONS), self.stream(BRONZE)
-        return uploads.track_overdue_files(*streams, log, statuses, self.run), statuses
+        return overdue.track_overdue_files(*streams, log, statuses, self.run), statuses
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import sum_where
+from ledgermill.functions.columns import computed_once, sum_where
 from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.functions.export_fields import (
     EXPORT_ENCODING,
@@ -43,7 +43,8 @@ def faulty_lines(export_lines: DataFrame) -> DataFrame:
         .when(~is_number(amount) & (amount != ""), "bad_number")
     )
     checked = lines.where(has_content(text)).withColumn("field_count", field_count(text))
-    return checked.select("file_name", "line_no", problem.alias("problem"), fields, text).dropna(subset=["problem"])
+    findings = checked.select("file_name", "line_no", computed_once(problem.alias("problem")), fields, text)
+    return findings.dropna(subset=["problem"])
 
 
 def duplicate_files(export_lines: DataFrame) -> DataFrame:

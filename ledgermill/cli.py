@@ -3,11 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.arguments import ARGUMENTS, RESULT, RULES, STREAM, WAREHOUSE
+from ledgermill.functions.object_names import RAW_ZONE_BUCKET
 from ledgermill.operators import dashboard
 from ledgermill.operators.staging import stage
 from ledgermill.plans.cleanup import drop_repeated_deliveries
@@ -22,10 +22,11 @@ from ledgermill.plans.silver import backfill_months, relayout, replay_loads
 from ledgermill.plans.transform import model_table, run_transform
 from ledgermill.plans.warehouse import TARGETS, Warehouse
 from ledgermill.queries.catalog import QUERIES
-from ledgermill.rules import DEFAULT_RULES, LimitScope, Rules
+from ledgermill.rules import Rules
 from ledgermill.schema import BRONZE_SCHEMA, LISTING_SCHEMA, NOTIFICATION_SCHEMA, SILVER_SCHEMA
 from ledgermill.session import build_session
-from ledgermill.sources.inputs import INPUT_SCHEMAS, input_path, read_parquet, stream_parquet
+from ledgermill.sources.inputs import EXPORT_LINES, INPUT_SCHEMAS, LISTING, input_path, read_parquet, stream_parquet
+from ledgermill.sources.inventory import list_objects, read_lines
 from ledgermill.sources.tables import Table
 from ledgermill.streaming.ingestion import ingest_arriving_files
 from ledgermill.streaming.ledger import clean_batch_by_batch
@@ -36,72 +37,6 @@ from ledgermill.streaming.uploads import message_table, queue_moves, queue_table
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
-
-def instant(text: str) -> datetime:
-    """An ISO 8601 time, in UTC unless it names an offset."""
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
-def month(text: str) -> date:
-    """The first day of a month written as ``2026-03``."""
-    return date.fromisoformat(f"{text}-01")
-
-
-def table_and_path(text: str) -> tuple[str, str]:
-    """An input table and where it lies, written as ``budget_ledger=/warehouse/silver``."""
-    table, path = text.split("=", 1)
-    if table not in INPUT_SCHEMAS:
-        raise argparse.ArgumentTypeError(f"{table} is none of {', '.join(INPUT_SCHEMAS)}")
-    return table, path
-
-
-def _path(meaning: str) -> dict:
-    return {"required": True, "metavar": "PATH", "help": meaning}
-
-
-def _switch(meaning: str) -> dict:
-    return {"action": "store_true", "help": meaning}
-
-
-_ARGUMENTS = {
-    "--notifications": _path("Parquet table of storage notifications"),
-    "--listing": _path("Parquet listing of the buckets"),
-    "--moves": _path("table for the moves to carry out"),
-    "--refusals": _path("table for the rejected and failed messages"),
-    "--input-path": _path("folder of exports, or a pattern such as pending/*.csv"),
-    "--move-files": _switch("the input path is a raw zone: move its files from pending/ to processed/"),
-    "--output-table": _path("bronze table to write to"),
-    "--load-time": {"type": instant, "help": "time of the load, by default now; later than all loads before it"},
-    "--run-time": {"type": instant, "required": True, "help": "time of this run's load; the same time resumes it"},
-    "--bronze": _path("bronze table"),
-    "--warehouse": _path("folder that holds the namespaces of the models"),
-    "--target": {"choices": TARGETS, "default": "prod", "help": "ci keeps all models in a namespace of their own"},
-    "--full-refresh": _switch("rebuild the ledger and the archive from all of bronze"),
-    "--empty": _switch("build on zero rows; needs --target ci"),
-    "--select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "build only these models"},
-    "--deviations": {"type": float, "default": DEFAULT_RULES.deviations, "help": "width of the outlier limit"},
-    "--limit-scope": {"choices": get_args(LimitScope), "default": "batch", "help": "rows that set the outlier limit"},
-    "--reject-missing-amount": _switch("archive rows without an amount instead of dropping them"),
-    "--first": {"type": month, "required": True, "help": "first month, as 2026-01"},
-    "--last": {"type": month, "required": True, "help": "last month, inclusive"},
-    "--checkpoint": _path("shared folder in which the stream keeps its progress"),
-    "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default catch up and end"},
-    "--max-delay": {"metavar": "INTERVAL", "help": "drop messages that come later, as in '7 days', to bound the state"},
-    "--output-dir": _path("folder for the tables of the monitors"),
-    "--ledger": _path("Parquet table with the ledger's columns, in any layout"),
-    "--data-dir": {"metavar": "PATH", "help": "folder that holds the input tables as <table>.parquet"},
-    "--table": {"type": table_and_path, "action": "append", "metavar": "NAME=PATH", "help": "an input table elsewhere"},
-    "--output": {"metavar": "PATH", "help": "store the whole result as a table instead of showing its first rows"},
-    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many rows to show"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
-    "statement": {"help": "Spark SQL in which each stored model is a view"},
-}
-_WAREHOUSE = ("--warehouse", "--target")
-_RULES = ("--deviations", "--limit-scope", "--reject-missing-amount")
-_STREAM = ("--checkpoint", "--every")
-_RESULT = ("--output", "--show")
-
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -113,6 +48,14 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+@_command("inventory", "--raw-zone", "--landing", "--output-dir")
+def _inventory(spark: SparkSession, options: Options) -> None:
+    """Store a listing of the buckets and the lines of the raw zone's files, as input tables for the queries."""
+    buckets = dict(options.landing or ()) | {RAW_ZONE_BUCKET: options.raw_zone}
+    Table(spark, input_path(options.output_dir, LISTING)).replace(list_objects(spark, buckets))
+    Table(spark, input_path(options.output_dir, EXPORT_LINES)).replace(read_lines(spark, options.raw_zone))
+
+
 @_command("route", "--notifications", "--listing", "--moves", "--refusals")
 def _route(spark: SparkSession, options: Options) -> None:
     """Decide which uploads move to the raw zone."""
@@ -136,7 +79,7 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     print(f"{rows} rows loaded")
 
 
-@_command("transform", "--bronze", *_WAREHOUSE, "--full-refresh", "--empty", "--select", *_RULES)
+@_command("transform", "--bronze", *WAREHOUSE, "--full-refresh", "--empty", "--select", *RULES)
 def _transform(spark: SparkSession, options: Options) -> None:
     """Build the ledger, the reject archive and the gold tables from bronze."""
     run_transform(
@@ -149,13 +92,13 @@ def _transform(spark: SparkSession, options: Options) -> None:
     )
 
 
-@_command("test", *_WAREHOUSE)
+@_command("test", *WAREHOUSE)
 def _test(spark: SparkSession, options: Options) -> int:
     """Run the data tests on the stored models."""
     return _exit_status(run_gate(_warehouse(spark, options)))
 
 
-@_command("daily", "--input-path", "--move-files", "--bronze", *_WAREHOUSE, "--run-time", *_RULES)
+@_command("daily", "--input-path", "--move-files", "--bronze", *WAREHOUSE, "--run-time", *RULES)
 def _daily(spark: SparkSession, options: Options) -> int:
     """Ingest, transform and test as one run that can be resumed."""
     outcome = run_daily(
@@ -169,7 +112,7 @@ def _daily(spark: SparkSession, options: Options) -> int:
     return _exit_status(outcome)
 
 
-@_command("replay", "--bronze", *_WAREHOUSE, "--deviations")
+@_command("replay", "--bronze", *WAREHOUSE, "--deviations")
 def _replay(spark: SparkSession, options: Options) -> None:
     """Catch the ledger up on missed loads, each under its own outlier limit."""
     staged, silver = stage(_bronze_rows(spark, options)), model_table(_warehouse(spark, options), SILVER)
@@ -177,7 +120,7 @@ def _replay(spark: SparkSession, options: Options) -> None:
     print(f"{len(months)} months rewritten")
 
 
-@_command("backfill", "--bronze", *_WAREHOUSE, "--first", "--last", "--deviations")
+@_command("backfill", "--bronze", *WAREHOUSE, "--first", "--last", "--deviations")
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Restate a range of the ledger's months from bronze."""
     staged, silver = stage(_bronze_rows(spark, options)), model_table(_warehouse(spark, options), SILVER)
@@ -185,7 +128,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     print(f"{len(months)} months rewritten")
 
 
-@_command("import-ledger", "--ledger", *_WAREHOUSE)
+@_command("import-ledger", "--ledger", *WAREHOUSE)
 def _import_ledger(spark: SparkSession, options: Options) -> None:
     """Make an existing ledger the warehouse's own, partitioned and clustered, and check its row counts."""
     relayout(read_parquet(spark, options.ledger, SILVER_SCHEMA), model_table(_warehouse(spark, options), SILVER))
@@ -211,14 +154,14 @@ def _stream_route(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-@_command("stream-ingest", "--input-path", "--output-table", *_STREAM)
+@_command("stream-ingest", "--input-path", "--output-table", *STREAM)
 def _stream_ingest(spark: SparkSession, options: Options) -> None:
     """Append export files to bronze as they arrive in a folder, each once."""
     run = StreamRun(options.checkpoint, options.every)
     ingest_arriving_files(options.input_path, bronze_table(spark, options.output_table), run).awaitTermination()
 
 
-@_command("stream-clean", "--bronze", *_WAREHOUSE, *_STREAM, "--deviations", "--reject-missing-amount")
+@_command("stream-clean", "--bronze", *WAREHOUSE, *STREAM, "--deviations", "--reject-missing-amount")
 def _stream_clean(spark: SparkSession, options: Options) -> None:
     """Merge new bronze rows into the ledger and the reject archive as they are stored."""
     warehouse = _warehouse(spark, options)
@@ -231,7 +174,7 @@ def _stream_clean(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-@_command("stream-monitor", "--bronze", "--notifications", "--output-dir", *_STREAM, "--max-delay")
+@_command("stream-monitor", "--bronze", "--notifications", "--output-dir", *STREAM, "--max-delay")
 def _stream_monitor(spark: SparkSession, options: Options) -> None:
     """Keep tables of load quality, large revisions, hourly arrivals, upload bursts and overdue files."""
     bronze = stream_parquet(spark, options.bronze, BRONZE_SCHEMA)
@@ -240,13 +183,13 @@ def _stream_monitor(spark: SparkSession, options: Options) -> None:
     await_all(start_monitors(bronze, notifications, options.output_dir, run, options.max_delay))
 
 
-@_command("register", *_WAREHOUSE)
+@_command("register", *WAREHOUSE)
 def _register(spark: SparkSession, options: Options) -> None:
     """Declare the stored models in Spark's catalog, for the tools that read through a metastore."""
     print("\n".join(register_tables(_warehouse(spark, options))))
 
 
-@_command("dashboard", *_WAREHOUSE, "--show")
+@_command("dashboard", *WAREHOUSE, "--show")
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Show the total budget, its monthly trend and the top companies from the stored summary."""
     summary = model_table(_warehouse(spark, options), SUMMARY).read()
@@ -254,14 +197,14 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
         figures(summary).show(options.show, truncate=False)
 
 
-@_command("sql", "statement", *_WAREHOUSE, *_RESULT)
+@_command("sql", "statement", *WAREHOUSE, *RESULT)
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL statement on the stored models."""
     register_views(_warehouse(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
-@_command("query", "name", "--data-dir", "--table", *_RESULT)
+@_command("query", "name", "--data-dir", "--table", *RESULT)
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named report on the input tables, or try a job on copies of them."""
     in_folder = {table: input_path(options.data_dir, table) for table in INPUT_SCHEMAS if options.data_dir}
@@ -305,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            command.add_argument(argument, **ARGUMENTS[argument])
     purposes = [f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
     commands.choices["query"].epilog = "\n".join(["queries:", *purposes])
     return parser

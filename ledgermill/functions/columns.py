@@ -19,3 +19,12 @@ def all_present(names: Iterable[str]) -> Column:
 def sum_where(condition: Column, count: Column | str) -> Column:
     """Aggregate: the sum of a count over the rows that meet the condition, zero when there are none."""
     return F.sum(F.when(condition, as_column(count)).otherwise(0))
+
+
+def computed_once(*columns: Column) -> Column:
+    """Select these named columns so that a later filter on them cannot be pushed below their computation.
+
+    Behind a plain projection such a filter gets its own copy of each expression. A long one then runs
+    twice, and can make the generated method too large for the JVM to compile.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.message_body import body_members, body_text, text_member
 from ledgermill.functions.object_names import is_export, is_placeholder, pending_path
 
@@ -33,7 +34,7 @@ def resolve(notifications: DataFrame) -> DataFrame:
     )
     identified = F.expr("bucket IS NOT NULL AND name IS NOT NULL")
     by_name = F.when(is_placeholder("name"), "ignored").when(is_export("name"), "accepted").otherwise("rejected")
-    verdict = F.struct(
+    verdict = computed_once(
         F.when(identified, F.col("bucket")).alias("bucket_name"),
         F.when(identified, F.col("name")).alias("object_name"),
         F.when(identified, by_name)
@@ -42,8 +43,7 @@ def resolve(notifications: DataFrame) -> DataFrame:
         .otherwise("missing_identity")
         .alias("decision"),
     )
-    # Behind a plain projection, a filter on the decision would get its own copies of the decoding.
-    return named.select("message_id", "publish_time", F.inline(F.array(verdict)))
+    return named.select("message_id", "publish_time", verdict)
 
 
 def messages(notifications: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import posixpath
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,6 +11,7 @@ from ledgermill.functions.export_fields import EXPORT_ENCODING, parse_amount
 from ledgermill.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, FILE, LOAD, RAW_TEXT_COLUMNS
 from ledgermill.sources.filesystem import FileSystem, literal_path
 from ledgermill.sources.inputs import file_stream
+from ledgermill.sources.inventory import path_below
 
 INGESTION_JOB = "bronze_pl_ingestion"
 
@@ -70,16 +71,6 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _export_rows(reader.csv(literal_path(folder)), folder, nested=True)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` below the folder, ``size_bytes`` and ``updated_at`` of its non-empty files, without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-    return files.select(
-        _path_below(FileSystem(spark, folder).encoded(folder)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("updated_at"),
-    )
-
-
 def with_load_metadata(rows: DataFrame, load_time: datetime | None = None, job: str = INGESTION_JOB) -> DataFrame:
     """Bronze rows: export rows with the time of the load (by default, now) and the job's label."""
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time)
@@ -88,7 +79,7 @@ def with_load_metadata(rows: DataFrame, load_time: datetime | None = None, job:
 
 def _export_rows(fields: DataFrame, folder: str, nested: bool) -> DataFrame:
     files = FileSystem(fields.sparkSession, folder)
-    name = _path_below(files.encoded(folder))
+    name = path_below(fields.sparkSession, folder)
     if not nested:
         fields = fields.where(~name.contains("/"))
     return fields.select(
@@ -97,11 +88,3 @@ def _export_rows(fields: DataFrame, folder: str, nested: bool) -> DataFrame:
         parse_amount("raw_value").alias("raw_value"),
         F.concat(F.lit(posixpath.basename(files.qualified(folder)) + "/"), name).alias(FILE),
     )
-
-
-def _path_below(encoded_folder: str) -> Column:
-    uri, prefix = F.col("_metadata.file_path"), encoded_folder + "/"
-    encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
-    # In a path a plus sign stands for itself, while url_decode would read it as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

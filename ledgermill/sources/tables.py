@@ -137,7 +137,7 @@ class LoadTable(AppendTable):
     def _scan(self, folder: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(literal_path(folder))
         if _LOAD_MICROS in rows.columns:
-            rows = rows.withColumn(LOAD, F.timestamp_micros(_LOAD_MICROS))
+            rows = rows.withColumn(LOAD, F.timestamp_micros(F.col(_LOAD_MICROS).cast("bigint")))
         return rows.select(*self.schema.fieldNames())
 
 

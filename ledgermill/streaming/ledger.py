@@ -72,21 +72,27 @@ def clean_batch_by_batch(
 ) -> StreamingQuery:
     """Treat each batch as an incremental run: it sets its own limits for the ledger and the archive.
 
-    Limits then follow the data as it drifts, but depend on where batches are cut. Loads that the
-    ledger already held at the first start are skipped. A stream cannot leave a lone usable row for
-    the next batch, so such a row is judged by the ledger's own limit at that start.
+    Limits then follow the data as it drifts, but depend on where batches are cut. Each table skips
+    the loads up to its own high-water mark at the first start, so the stream can take over from batch
+    runs. It cannot leave a lone usable row for the next batch; such a row gets the ``standing_limit``.
     """
-    mark = run.pinned(silver.spark, "mark", lambda: (high_water_mark(silver.read()) or EPOCH).isoformat())
+    ledger_mark, archive_mark = _first_mark(silver, run, "ledger"), _first_mark(archive, run, "archive")
     fallback = standing_limit(silver, run, rules)
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        accepted, months = accept_batch(batch, batch, rules)
-        if months:
+        unmerged, unarchived = loaded_after(batch, ledger_mark), loaded_after(batch, archive_mark)
+        accepted, months = accept_batch(unmerged, unmerged, rules)
+        if months or usable_rows(unmerged).isEmpty():
             upsert_versions(accepted, silver, batch_id, months)
-            reject_limit = measure_limit(batch, rules.deviations)
+            reject_limit = measure_limit(unarchived, rules.deviations)
         else:
-            upsert_versions(_accepted(batch, fallback), silver, batch_id)
+            upsert_versions(_accepted(unmerged, fallback), silver, batch_id)
             reject_limit = fallback
-        archive.append(archive_rows(batch, F.lit(reject_limit), rules), batch_id)
+        archive.append(archive_rows(unarchived, F.lit(reject_limit), rules), batch_id)
 
-    return run.start(loaded_after(staged, datetime.fromisoformat(mark)), write)
+    return run.start(staged, write)
+
+
+def _first_mark(table: Table, run: StreamRun, name: str) -> datetime:
+    mark = run.pinned(table.spark, f"{name}-mark", lambda: (high_water_mark(table.read()) or EPOCH).isoformat())
+    return datetime.fromisoformat(mark)

@@ -11,7 +11,9 @@ from ledgermill.operators.staging import stage
 from ledgermill.plans.layers import bronze_table, reject_table, silver_table, summary_table
 from ledgermill.plans.rejects import append_new_rejects
 from ledgermill.plans.silver import merge_new_loads
+from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.catalog import sql_of
+from ledgermill.queries.streams import stream_batch_limit_upsert
 from ledgermill.schema import AMOUNT, FILE, LEDGER_COLUMNS, LOAD
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, LISTING, NOTIFICATIONS, read_input, stream_input
 from ledgermill.streaming import ledger, loads, overdue, uploads
@@ -183,6 +185,26 @@ def test_batches_with_their_own_limits_equal_incremental_runs(spark, tmp_path):
     assert archive.read().count() == 6
 
 
+def test_one_batch_with_its_own_limits_is_one_merge_and_a_full_archive(spark, small_dir):
+    expected = f"""
+        SELECT 'silver' AS layer, {sql.COLUMNS}, NULL::VARCHAR AS rejection_reason FROM {sql.MERGED}
+        UNION ALL SELECT 'rejects', {sql.COLUMNS}, rejection_reason FROM {sql.REJECTS}"""
+    assert_same_rows(stream_batch_limit_upsert(spark, small_dir), run_sql(expected, small_dir))
+
+
+def test_a_stream_that_takes_over_from_batch_runs_archives_no_row_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    silver, archive = feed.table(silver_table), feed.table(reject_table)
+    rows = [*ordinary_rows(2, load=1), bronze_row(7.0, company=None, load=2)]
+    merge_new_loads(staged_frame(spark, rows), silver)
+    append_new_rejects(staged_frame(spark, rows), archive)
+
+    feed.deliver(BRONZE, [*rows, bronze_row(8.0, company=None, load=3)])
+    ledger.clean_batch_by_batch(stage(feed.stream(BRONZE)), silver, archive, feed.run).awaitTermination()
+
+    assert (silver.read().count(), values(archive.read(), AMOUNT)) == (2, [7.0, 8.0])
+
+
 def test_a_batch_of_one_row_is_judged_by_the_ledgers_limit(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     silver, archive = feed.table(silver_table), feed.table(reject_table)

@@ -11,7 +11,7 @@ from ledgermill.plans.quality_gate import Outcome, run_gate
 from ledgermill.plans.transform import model_table, run_transform
 from ledgermill.plans.warehouse import Warehouse
 from ledgermill.rules import DEFAULT_RULES, Rules
-from ledgermill.sources.tables import AppendTable
+from ledgermill.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 
 def run_daily(
     input_path: str,
-    bronze: AppendTable,
+    bronze: LoadTable,
     warehouse: Warehouse,
     load_time: datetime,
     *,

@@ -7,7 +7,7 @@ from datetime import datetime
 from itertools import islice
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.object_names import PENDING, PROCESSED, PROCESSING, without_state
@@ -20,7 +20,7 @@ from ledgermill.sources.exports import (
     with_load_metadata,
 )
 from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.tables import AppendTable
+from ledgermill.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 _PARALLEL_MOVES = 16
 
 
-def ingest(input_path: str, bronze: AppendTable, load_time: datetime | None = None, run_id: str | None = None) -> int:
+def ingest(input_path: str, bronze: LoadTable, load_time: datetime | None = None, run_id: str | None = None) -> int:
     """Append the exports at ``input_path`` to bronze as one load, and return its row count.
 
     The path is a folder, whose ``*.csv`` files are taken, or a folder with a pattern of its own. The
@@ -45,15 +45,10 @@ def ingest(input_path: str, bronze: AppendTable, load_time: datetime | None = No
     return _append_load(read_exports(bronze.spark, folder, pattern), bronze, load_time, run_id)
 
 
-def _append_load(rows: DataFrame, bronze: AppendTable, load_time: datetime | None, write_id: str | None) -> int:
-    if rows.isEmpty():
-        log.info("the files hold no rows; bronze is unchanged")
-        return 0
-    # Counted while they are written, so that the files are read once.
-    written = Observation()
-    bronze.append(with_load_metadata(rows, load_time).observe(written, F.count("*").alias("rows")), write_id)
-    log.info("appended %d rows to %s", written.get["rows"], bronze.path)
-    return written.get["rows"]
+def _append_load(rows: DataFrame, bronze: LoadTable, load_time: datetime | None, write_id: str | None) -> int:
+    appended = bronze.append_load(with_load_metadata(rows, load_time), write_id)
+    log.info("appended %d rows to %s", appended, bronze.path)
+    return appended
 
 
 class RawZone:
@@ -65,7 +60,7 @@ class RawZone:
     delivery may reuse the name of an old one.
     """
 
-    def __init__(self, root: str, bronze: AppendTable, files_per_load: int = 50_000) -> None:
+    def __init__(self, root: str, bronze: LoadTable, files_per_load: int = 50_000) -> None:
         self._bronze = bronze
         self._files = FileSystem(bronze.spark, root)
         self._root = self._files.qualified(root)

@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Sequence
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,15 +109,17 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add ``rows``, unless a write with this id has been committed before."""
-        if self.has_write(write_id):
-            return
+        if not self.has_write(write_id):
+            draft = self._new_batch_draft()
+            self._write(rows, f"{draft}/parts")
+            self._publish(draft, write_id)
+
+    def _new_batch_draft(self) -> str:
         # Beside a batch folder, Spark's readers would silently overlook files in any other layout.
         is_first_write = not self._files.exists(f"{self._writes}/done")
         if is_first_write and not all(path.startswith(_BATCH) for path in self._files.walk(self.path)):
             raise ValueError(f"{self.path} is not laid out in batches; copy its rows into a new table first")
-        draft = self._new_draft()
-        self._write(rows, f"{draft}/parts")
-        self._publish(draft, write_id)
+        return self._new_draft()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(f"{folder}/{_BATCH}{uuid4()}")
@@ -130,6 +132,21 @@ class LoadTable(AppendTable):
     older loads while a job is planned, and no task is started for any of their files.
     """
 
+    def append_load(self, rows: DataFrame, write_id: str | None = None) -> int:
+        """``append`` rows that all have the same load time, and return how many were added.
+
+        They go to one folder, so they need not be sorted by load, and are counted as they are written.
+        Without any row nothing is written.
+        """
+        load = None if self.has_write(write_id) else rows.select(F.unix_micros(LOAD)).first()
+        if load is None:
+            return 0
+        draft, written = self._new_batch_draft(), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{draft}/parts/{_BATCH}{uuid4()}/{_LOAD_MICROS}={load[0]}")
+        self._publish(draft, write_id)
+        return written.get["rows"]
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         by_load = rows.withColumn(_LOAD_MICROS, F.unix_micros(LOAD))
         by_load.write.partitionBy(_LOAD_MICROS).parquet(f"{folder}/{_BATCH}{uuid4()}")

@@ -4,15 +4,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.sources.exports import stream_exports, with_load_metadata
 from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.tables import AppendTable
+from ledgermill.sources.tables import LoadTable
 from ledgermill.streaming.runner import StreamRun
 
 
-def ingest_arriving_files(input_path: str, bronze: AppendTable, run: StreamRun) -> StreamingQuery:
+def ingest_arriving_files(input_path: str, bronze: LoadTable, run: StreamRun) -> StreamingQuery:
     """Append each export that appears at any depth under ``input_path`` to bronze, exactly once.
 
     The checkpoint remembers the paths that were read, so files may stay in the folder. Each batch is
     one load, stamped with the batch's start time, which a replay keeps.
     """
     FileSystem(bronze.spark, input_path).make_folder(input_path)
-    return run.start(with_load_metadata(stream_exports(bronze.spark, input_path)), bronze.append)
+    return run.start(with_load_metadata(stream_exports(bronze.spark, input_path)), bronze.append_load)

@@ -13,7 +13,7 @@ from ledgermill.sources.filesystem import FileSystem
 Value = TypeVar("Value")
 
 # Takes a micro-batch and an id that is the same whenever that batch is replayed.
-BatchWriter = Callable[[DataFrame, str], None]
+BatchWriter = Callable[[DataFrame, str], object]
 
 
 @contextmanager

@@ -66,7 +66,7 @@ def test_a_merge_replaces_and_inserts_and_leaves_other_months_alone(spark, tmp_p
 
 def test_a_merge_opens_no_file_of_an_older_load(spark, tmp_path, silver):
     bronze = bronze_table(spark, f"{tmp_path}/bronze")
-    bronze.append(frame(spark, [bronze_row(load=0)], BRONZE_SCHEMA))
+    bronze.append_load(frame(spark, [bronze_row(load=0)], BRONZE_SCHEMA))
     (merged_file,) = (tmp_path / "bronze").rglob("*.parquet")
     # Corrupted for this test, so that any attempt to read it fails.
     merged_file.write_text("no longer Parquet")

@@ -233,3 +233,12 @@ def test_each_arriving_file_is_read_once(spark, tmp_path):
 
     assert values(bronze.read(), FILE) == ["pending/a.csv", "pending/old/copy.CSV"]
     assert len(set(values(bronze.read(), LOAD))) == 2
+
+
+def test_two_streams_into_one_table_do_not_mistake_each_others_batches_for_replays(spark, tmp_path):
+    bronze = bronze_table(spark, f"{tmp_path}/bronze")
+    for folder in ("north", "south"):
+        write_export(tmp_path / folder / "a.csv", export_line())
+        run = StreamRun(f"{tmp_path}/checkpoints").part(folder)
+        ingest_arriving_files(f"{tmp_path}/{folder}", bronze, run).awaitTermination()
+    assert values(bronze.read(), FILE) == ["north/a.csv", "south/a.csv"]

@@ -73,7 +73,7 @@ ARGUMENTS = {
     "--landing": {"type": named_path, "action": "append", "metavar": "BUCKET=PATH", "help": "a landing bucket to list"},
     "--ledger": _path("Parquet table with the ledger's columns, in any layout"),
     "--data-dir": {"metavar": "PATH", "help": "folder that holds the input tables as <table>.parquet"},
-    "--table": {"type": input_table, "action": "append", "metavar": "NAME=PATH", "help": "an input table elsewhere"},
+    "--table": {"type": input_table, "action": "append", "metavar": "NAME=PATH", "help": "path of an input table"},
     "--output": {"metavar": "PATH", "help": "store the whole result as a table instead of showing its first rows"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many rows to show"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},

@@ -197,10 +197,10 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
         figures(summary).show(options.show, truncate=False)
 
 
-@_command("sql", "statement", *WAREHOUSE, *RESULT)
+@_command("sql", "statement", *WAREHOUSE, "--table", *RESULT)
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a SQL statement on the stored models."""
-    register_views(_warehouse(spark, options))
+    """Run a SQL statement on the stored models and any named input tables. Bronze brings the staging view."""
+    register_views(_warehouse(spark, options), dict(options.table or ()))
     _deliver(spark.sql(options.statement), options)
 
 

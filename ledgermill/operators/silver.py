@@ -50,12 +50,12 @@ def accept_batch(batch: DataFrame, history: DataFrame, rules: Rules) -> tuple[Da
     One scan gives both the batch's limit and its months: a month has an accepted row exactly when its
     smallest amount is accepted.
     """
-    size, month = F.abs(AMOUNT), F.col(MONTH).cast("string")
+    size = F.abs(AMOUNT)
     summaries = usable_rows(batch).groupBy(MONTH).agg(F.min(size).alias("smallest"), moments_of(size).alias("sizes"))
-    by_month = summaries.withColumn(MONTH, month).collect()
+    by_month = sorted(summaries.withColumn(MONTH, F.col(MONTH).cast("string")).collect())
     if rules.limit_scope == "batch":
         limit = sum((Moments(*row.sizes) for row in by_month), Moments()).limit(rules.deviations)
     else:
         limit = measure_limit(usable_rows(history), rules.deviations)
-    months = sorted(row[MONTH] for row in by_month if not (limit is None or row.smallest > limit))
+    months = [row[MONTH] for row in by_month if not (limit is None or row.smallest > limit)]
     return plausible_rows(batch, F.lit(limit)), months

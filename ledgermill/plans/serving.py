@@ -1,13 +1,22 @@
 """Offering the stored models to SQL users and dashboards."""
 
-from ledgermill.plans.models import MODELS
+from collections.abc import Mapping
+
+from ledgermill.operators.staging import stage
+from ledgermill.plans.models import MODELS, STAGING
 from ledgermill.plans.transform import model_table
 from ledgermill.plans.warehouse import Warehouse
+from ledgermill.sources.inputs import BRONZE, read_input
 from ledgermill.sources.tables import PartitionedTable
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make each stored model of the warehouse's target a session view of the same name."""
+def register_views(warehouse: Warehouse, inputs: Mapping[str, str]) -> None:
+    """Make each stored model and each of these input tables a session view, and staging too if bronze is one."""
+    spark = warehouse.spark
+    for name in inputs:
+        read_input(spark, inputs, name).createOrReplaceTempView(name)
+    if BRONZE in inputs:
+        stage(spark.table(BRONZE)).createOrReplaceTempView(STAGING.name)
     for model in MODELS.values():
         table = model_table(warehouse, model)
         if table.exists():

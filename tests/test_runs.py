@@ -113,8 +113,9 @@ def test_the_commands_take_exports_to_a_tested_warehouse(spark, tmp_path, pendin
     assert "gold_top_accounts: unique(rang) has 1 failures" in capsys.readouterr().out
     assert values(Table(spark, warehouse.table_path("run_status")).read(), "status") == ["failed"]
 
-    main(["sql", "SELECT sum(total_value) AS total FROM gold_top_accounts", *stored, "--output", f"{tmp_path}/answer"])
-    assert values(Table(spark, f"{tmp_path}/answer").read(), "total") == [1.0]
+    statement = "SELECT sum(total_value) AS total, (SELECT count(*) FROM staging) AS staged FROM gold_top_accounts"
+    main(["sql", statement, *stored, "--table", f"budget_bronze={tmp_path}/bronze", "--output", f"{tmp_path}/answer"])
+    assert values(Table(spark, f"{tmp_path}/answer").read(), "total", "staged") == [(1.0, 5)]
     main(["dashboard", *stored])
     assert "total_spend" in capsys.readouterr().out
 

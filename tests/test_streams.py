@@ -18,7 +18,7 @@ from ledgermill.schema import AMOUNT, FILE, LEDGER_COLUMNS, LOAD
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, LISTING, NOTIFICATIONS, read_input, stream_input
 from ledgermill.streaming import ledger, loads, overdue, uploads
 from ledgermill.streaming.ingestion import ingest_arriving_files
-from ledgermill.streaming.runner import StreamRun
+from ledgermill.streaming.runner import StreamRun, await_all
 from tests.awkward_tables import awkward_tables
 from tests.builders import (
     arrow_table,
@@ -242,3 +242,15 @@ def test_two_streams_into_one_table_do_not_mistake_each_others_batches_for_repla
         run = StreamRun(f"{tmp_path}/checkpoints").part(folder)
         ingest_arriving_files(f"{tmp_path}/{folder}", bronze, run).awaitTermination()
     assert values(bronze.read(), FILE) == ["north/a.csv", "south/a.csv"]
+
+
+def test_one_failing_stream_stops_those_that_run_beside_it(spark, tmp_path):
+    def refuse(batch, batch_id):
+        raise OSError("disk full")
+
+    feed, run = Feed(spark, tmp_path), StreamRun(f"{tmp_path}/checkpoints", every="1 second")
+    feed.deliver(BRONZE, [bronze_row()])
+    healthy = run.part("healthy").start(feed.stream(BRONZE), lambda batch, batch_id: None)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all([healthy, run.part("failing").start(feed.stream(BRONZE), refuse)])
+    assert not healthy.isActive

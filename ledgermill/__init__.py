@@ -1,3 +1,10 @@
 """Monthly budget figures on Spark: from uploaded export files to a tested ledger and its reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,8 @@ a number of passes logarithmic in the length of the longest chain, never adds ed
 minimum aggregates and lookups, so a node with very many neighbours is never gathered in one task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,23 +51,31 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _contract(links: DataFrame) -> DataFrame:
     """Replace the links of each partition by stars, as a combiner, and cut the lineage."""
+    distinct = links.where("node <> root").distinct()
+    return materialize(distinct.mapInArrow(_stars, distinct.schema.toNullable()), "links")
 
-    # Nested, so that it travels with the task and executors need not have this package installed.
-    def stars(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = [batch for batch in batches if batch.num_rows]
+    if batches:
         ends = pa.chunked_array([batch.column(side) for side in ("node", "root") for batch in batches])
         names = pc.unique(ends).sort()
-        left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
-        # Union-find on whole arrays: hang each link's greater root on its lesser, then flatten the trees.
-        parent = np.arange(len(names))
-        while (parent[left] != parent[right]).any():
-            np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        hanging = np.flatnonzero(parent != np.arange(len(names)))
-        yield pa.record_batch({"node": names.take(hanging), "root": names.take(parent[hanging])})
+        nodes, roots = star_links(*np.split(pc.index_in(ends, names).to_numpy(), 2), len(names))
+        yield pa.record_batch({"node": names.take(nodes), "root": names.take(roots)})
 
-    distinct = links.where("node <> root").distinct()
-    return materialize(distinct.mapInArrow(stars, distinct.schema.toNullable()), "links")
+
+def star_links(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inside one task: fewer than ``nodes`` links that connect the same numbered nodes as the given ones.
+
+    This is union-find on whole arrays. Each link's greater root is hung on its lesser, and the trees
+    are flattened, until every node hangs on the least node of its component.
+    """
+    parent = np.arange(nodes)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    hanging = np.flatnonzero(parent != np.arange(nodes))
+    return hanging, parent[hanging]

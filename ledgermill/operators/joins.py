@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.session import shuffle_partitions
-from ledgermill.sources.scratch import materialize
+from ledgermill.sources.scratch import materialize_measured
 
 # Session setting: the largest lookup table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES_SETTING = "spark.ledgermill.broadcastBytes"
@@ -22,18 +22,17 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: Sequence[str]) -> None:
         self.key = list(key)
-        size = Observation()
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
+        self.table, size = materialize_measured(table, "lookup", bytes=F.sum(row_bytes))
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-        self.bytes = size.get["bytes"] or 0
+        self.bytes = size["bytes"] or 0
         self.is_small = self.bytes <= limit
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join of ``rows`` with the table: broadcast if small, else salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return _salted_join(rows, self.table, self.key, how)
+        return salted_join(rows, self.table, self.key, how)
 
 
 def narrow_to(rows: DataFrame, suspects: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,25 +47,33 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, key: Sequence[str]) -> DataF
     return wanted.join_to(rows.select("*", digest), "left_semi").drop("_suspect") if wanted.is_small else rows
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a large table that has one row per key, spreading each hot key over several tasks.
+
+    ``rows`` is read once more to find the hot keys, so it should be stored or cheap to compute.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
     fair_share = F.greatest(rows.agg(F.count("*")).scalar() / tasks, F.lit(1))
     # Fewer than ``tasks`` keys can hold more than a task's fair share, which bounds this broadcast.
-    hot_keys = materialize(
+    hot_keys, found = materialize_measured(
         rows.groupBy(F.xxhash64(*key).alias("_hot_key"))
         .count()
         .select("_hot_key", F.ceil(F.col("count") / fair_share).cast("int").alias("_ways"))
         .where("_ways > 1"),
         "hot-keys",
     )
+    if not found["rows"]:
+        return rows.join(table, list(key), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
     ways = F.coalesce("_ways", F.lit(1))
-    # A task that is run again has the same partition id, so its rows keep their salt.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
+    # The content spreads a key that lies in one partition, and the partition id spreads equal rows.
+    # Neither changes when a task is run again.
+    content = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *content), ways))
     copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 

@@ -3,7 +3,8 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.sources.filesystem import literal_path
 
@@ -33,3 +34,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def materialize_measured(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, together with the number of ``rows`` and the named aggregates, all in one pass."""
+    figures = Observation()
+    named = [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
+    return materialize(rows.observe(figures, *named), purpose), figures.get

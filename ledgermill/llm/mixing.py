@@ -97,13 +97,16 @@ def allocate(leaves: DataFrame, levels: Sequence[Level], budget: int | None, max
     for depth, level in enumerate(levels, 1):
         open_leaves = open_leaves.where(level.weight_of(F.slice("path", 1, depth)) > 0)
 
-    wanted = F.coalesce(F.lit(budget).cast("long"), F.sum("supply"))
-    budgets = leaves.agg(F.array().cast("array<string>").alias("path"), wanted.alias("budget"))
-    for depth, level in enumerate(levels, 1):
+    def budgets_at(depth: int) -> DataFrame:
         nodes = open_leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum("capacity").alias("capacity"))
-        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": level.weight_of(F.col("path"))})
-        budgets = _share_among_siblings(nodes.join(budgets.toDF("parent", "available"), "parent"))
-    return budgets
+        weight = levels[depth - 1].weight_of(F.col("path"))
+        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
+        if depth > 1:
+            return _share_among_siblings(nodes.join(budgets_at(depth - 1).toDF("parent", "available"), "parent"))
+        whole = leaves.agg(F.sum("supply")).scalar() if budget is None else F.lit(budget)
+        return _share_among_siblings(nodes.withColumn("available", whole))
+
+    return budgets_at(len(levels))
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:

@@ -48,12 +48,14 @@ def assign_shards(
     groups = packed.groupBy("key").agg(F.sum("size").alias("size"))
     groups, found = materialize_measured(groups, "groups", total=F.sum("size"))
     oversized = _oversized_keys(groups, found["total"], shards)
-    alone = groups.sparkSession.range(1).select(F.posexplode(F.lit(np.array(oversized, np.int64))).alias("shard", "key"))
+    alone = groups.sparkSession.tvf.posexplode(F.lit(np.array(oversized, np.int64))).toDF("shard", "key")
     others = _contiguous_shards(groups.where(~F.col("key").isin(oversized)), shards - len(oversized))
     shard_of = others.withColumn("shard", F.col("shard") + len(oversized)).unionByName(alone)
 
-    placed = materialize(salted_join(packed, shard_of, ["key"]), "placed-rows")
-    numbered = running_totals(with_range_slices(placed, ["key", "id"]), ["shard"], ["key", "id"], {"rows": F.lit(1)})
+    # Once stored, the serial number is fixed. It lets even rows that agree in group and id be sliced.
+    placed = salted_join(packed, shard_of, ["key"]).withColumn("serial", F.monotonically_increasing_id())
+    placed, order = materialize(placed, "placed-rows"), ["key", "id", "serial"]
+    numbered = running_totals(with_range_slices(placed, order), ["shard"], order, {"rows": F.lit(1)})
     return unpack(numbered, {"shard": "shard", "slot": F.col("rows_through") - 1})
 
 

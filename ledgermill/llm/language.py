@@ -62,6 +62,7 @@ def fit_language_model(
     text_column: str = "text",
     label_column: str = "lang",
     sample_passages: int = 6000,
+    max_languages: int = 256,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn the languages of ``label_column`` from a bounded sample of the texts.
@@ -70,8 +71,11 @@ def fit_language_model(
     languages, but at least one for each. It is drawn by hash from anywhere in the distinct texts, so it
     depends neither on the order of the rows nor on how often they repeat. Rows without a label, with
     the label ``und`` or without a letter teach nothing. If no row is left, the model has no languages.
+
+    The model goes to every task and takes a megabyte per language, so more than ``max_languages`` are refused.
     """
-    sample = _sample(labelled, text_column, label_column, sample_passages, seed)
+    texts = labelled.select(F.col(label_column).cast("string").alias("label"), plain_text(text_column).alias("text"))
+    sample = _sample(texts, sample_passages, max_languages, seed)
     words, passage_of = _words(sample["passage"].combine_chunks())
     if not len(words):
         return LanguageModel([], None)
@@ -121,15 +125,16 @@ def keep_languages(
     return identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
 
 
-def _sample(labelled: DataFrame, text_column: str, label_column: str, passages: int, seed: int) -> pa.Table:
+def _sample(texts: DataFrame, passages: int, max_languages: int, seed: int) -> pa.Table:
     """``label, passage``, sorted. Texts are thinned out by hash first, so only a few are cut and shuffled."""
-    texts = labelled.select(F.col(label_column).cast("string").alias("label"), plain_text(text_column).alias("text"))
     texts = texts.where((F.col("label") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2.0**53
     census = Lookup(
         texts.groupBy("label").agg(F.approx_count_distinct(draw).alias("texts"), F.min(draw).alias("least")), ["label"]
     )
-    quota = max(passages // max(census.table.count(), 1), 1)
+    if (languages := census.table.count()) > max_languages:
+        raise ValueError(f"the labels name {languages} languages, more than max_languages")
+    quota = max(passages // max(languages, 1), 1)
     drawn = census.join_to(texts).where(draw <= F.col("least") + quota / F.greatest("texts", F.lit(1)))
     cut = drawn.select("label", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "passage"), "passage")

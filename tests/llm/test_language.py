@@ -105,3 +105,8 @@ def test_without_labels_nothing_is_predicted_and_only_letterless_texts_are_dropp
 def test_one_labelled_letter_is_enough_for_a_model(spark):
     lone = fit_language_model(table(spark, [(1, "a", "aa")], LABELLED))
     assert values(identify_languages(table(spark, [(1, "other words")]), lone), "lang_pred", "score") == [("aa", 1.0)]
+
+
+def test_more_labels_than_the_model_may_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="3 languages"):
+        fit_language_model(table(spark, labelled_rows(5, 2), LABELLED), max_languages=2)

@@ -36,7 +36,7 @@ def encode(
     *,
     keep: Sequence[str] = ("doc_id",),
     text_column: str = "text",
-    leaf_chars: int = 1 << 16,
+    leaf_chars: int = 1 << 15,
 ) -> DataFrame:
     """The ``keep`` columns and ``token_ids`` of every row: the ids that the tokenizer gives for its whole text.
 

@@ -39,7 +39,7 @@ def count_tokens(
     *,
     keep: Sequence[str] = ("doc_id",),
     text_column: str = "text",
-    chunk_chars: int = 1 << 16,
+    chunk_chars: int = 1 << 15,
     overlap_chars: int = 128,
 ) -> DataFrame:
     """The ``keep`` columns and ``n_tokens`` of every row: how many ids the tokenizer gives for its whole text.

@@ -15,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def paths(spark, rows, branches):
     """The texts along each chosen path, by conversation and branch. Each text is its message's id."""
-    messages = table(spark, [(conv, own, parent, "user", str(own), score) for conv, own, parent, score in rows], MESSAGES)
+    messages = table(spark, [(*ids, "user", str(ids[1]), score) for *ids, score in rows], MESSAGES)
     found = {}
     for conv, branch, _, text in values(best_branches(messages, branches), "conv_id", "branch", "position", "text"):
         found.setdefault((conv, branch), []).append(text)
@@ -63,7 +63,8 @@ def test_the_template_marks_turns_and_masks_the_assistant_texts(spark):
 
 def test_any_role_and_text_is_read_back_unchanged(spark):
     chance = random.Random(1)
-    fragments = ["#", "###", "### ", "\\", "</turn>", "</turn>\n", "<", "/turn>", ":", ": ", " ", "\n", "\ufeff", "😀", "$1"]
+    markers = ["###", "### ", ": ", "</turn>", "</turn>\n"]
+    fragments = [*markers, "#", "\\", "<", "/turn>", ":", " ", "\n", "﻿", "😀", "$1"]
 
     def scramble():
         return "".join(chance.choices(fragments, k=chance.randint(0, 6)))

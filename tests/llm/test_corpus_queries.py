@@ -63,8 +63,8 @@ def test_encoded_documents_have_the_checksums_of_the_library(spark, small_dir, d
 
 
 def test_token_counts_are_those_of_the_library(spark, small_dir, documents):
-    encoded = library(recipe.COUNTING_TOKENIZER).encode_batch([doc["text"] for doc in documents])
-    expected = [(doc["doc_id"], len(doc["text"].encode()), len(ids), len(ids) > 1024) for doc, ids in zip(documents, encoded)]
+    counts = map(len, library(recipe.COUNTING_TOKENIZER).encode_batch([doc["text"] for doc in documents]))
+    expected = [(doc["doc_id"], len(doc["text"].encode()), n, n > 1024) for doc, n in zip(documents, counts)]
     found = queries.document_token_counts(spark, small_dir)
     assert values(found, "doc_id", "n_bytes", "n_tokens", "over_limit") == expected
 

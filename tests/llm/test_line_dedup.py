@@ -28,7 +28,8 @@ def cleaned(docs, **options):
 @pytest.mark.parametrize("size", [1, 3])
 def test_later_occurrences_go_whatever_the_order_of_the_rows(spark, size):
     chance = random.Random(size)
-    rows = [(n, "\n".join(chance.choices("abcdefghi", k=chance.randint(1, 15)))) for n in chance.sample(range(999), 200)]
+    ids = chance.sample(range(999), 200)
+    rows = [(doc_id, "\n".join(chance.choices("abcdefghi", k=chance.randint(1, 15)))) for doc_id in ids]
     assert cleaned(table(spark, rows).repartition(5), window_lines=size) == read_in_order(rows, size)
 
 

@@ -16,7 +16,7 @@ EVEN = [Level("lang"), Level("source")]
 
 
 def budgets(spark, supplies, levels, budget, max_epochs=1.0):
-    leaves = table(spark, [(list(path), supply) for path, supply in supplies.items()], "path array<string>, supply long")
+    leaves = table(spark, zip(map(list, supplies), supplies.values()), "path array<string>, supply long")
     return {"".join(path): tokens for path, tokens in allocate(leaves, levels, budget, max_epochs).collect()}
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from ledgermill.sources.scratch import materialize
@@ -50,7 +51,7 @@ def test_each_filter_drops_what_it_should_and_nothing_else(after):
 
 def test_stages_pass_on_the_columns_of_documents_with_their_decisions(after):
     *passed_on, _ = after.values()
-    assert {docs.schema.toDDL() for docs in passed_on} == {"doc_id BIGINT,text STRING,lang STRING,source STRING,n_chars BIGINT"}
+    assert all(docs.schema == StructType.fromDDL(DOCUMENTS) for docs in passed_on)
     docs = {doc["doc_id"]: doc for doc in records(after["simhash_near_dedup"])}
     assert (docs[111]["text"], docs[111]["n_chars"], docs[130]["lang"]) == ("mika tulo", 9, "bb")
     assert docs[110]["text"].endswith(PASSAGE)

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from ledgermill.llm.search import top_k
 from tests.comparison import values
 from tests.llm.corpus import physical_plan, table

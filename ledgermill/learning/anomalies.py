@@ -31,9 +31,8 @@ from ledgermill.sources.scratch import materialize
 
 RESPECTS = ("codes", "amount", "season", "revision")
 
-# Deviations are natural logarithms. They are counted in steps of a twentieth, up to a factor of e^40.
+# Deviations are natural logarithms. They are counted in steps of a twentieth; doubles allow some 60,000.
 _STEPS_PER_UNIT = 20
-_STEPS = 800
 
 _BOUNDS = {"lowest": F.min, "highest": F.max}
 
@@ -50,7 +49,7 @@ def anomaly_scores(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     """
     measured = materialize(_deviations(ledger, staged), "deviations")
     steps = measured.unpivot([], list(RESPECTS), "respect", "step")
-    histograms = {respect: np.zeros(_STEPS + 1) for respect in RESPECTS}
+    histograms = {respect: {0: 0} for respect in RESPECTS}
     for respect, step, rows in steps.groupBy("respect", "step").count().collect():
         histograms[respect][step] = rows
 
@@ -65,8 +64,9 @@ def anomaly_scores(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _rarities(histogram: np.ndarray) -> Column:
-    at_least = np.maximum(histogram[::-1].cumsum()[::-1], 1)
+def _rarities(histogram: dict[int, int]) -> Column:
+    counts = np.bincount(list(histogram), list(histogram.values()))
+    at_least = np.maximum(counts[::-1].cumsum()[::-1], 1)
     return F.from_json(F.lit(str(np.log10(at_least[0] / at_least).tolist())), "array<double>")
 
 
@@ -104,7 +104,7 @@ def _deviations(ledger: DataFrame, staged: DataFrame) -> DataFrame:
         "revision": F.greatest(*revisions),
     }
     steps = [
-        F.least(F.floor(F.coalesce(deviation, F.lit(0.0)) * _STEPS_PER_UNIT), F.lit(_STEPS)).cast("int").alias(name)
+        F.floor(F.coalesce(deviation, F.lit(0.0)) * _STEPS_PER_UNIT).cast("int").alias(name)
         for name, deviation in deviations.items()
     ]
     return joined.select(*LEDGER_KEY, AMOUNT, *steps)

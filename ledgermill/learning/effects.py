@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import Lookup
+from ledgermill.operators.running import exact_medians
 
 # Aggregate: a group's effect, given the sum of the effects fitted before it.
 Estimator = Callable[[Column], Column]
@@ -56,6 +57,17 @@ class EffectModel:
             model = cls((*model.effects, Lookup(groups, term)))
         return model
 
+    @classmethod
+    def fit_medians(cls, rows: DataFrame, terms: Sequence[Sequence[str]], target: str, shrinkage: int) -> "EffectModel":
+        """Robust: an effect is its group's median residual, as if it had ``shrinkage`` more rows without any."""
+        model = cls()
+        for term in terms:
+            residuals = model.predict(rows, "_so_far").selectExpr(*term, f"{target} - _so_far AS _residual")
+            neutral = rows.select(*term).distinct().select("*", F.explode(F.array_repeat(F.lit(0.0), shrinkage)))
+            medians = exact_medians(residuals.union(neutral), term, "_residual", "_effect")
+            model = cls((*model.effects, Lookup(medians, term)))
+        return model
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column ``output``: the sum of each row's effects."""
         scored = rows.withColumn(output, F.lit(0.0))

@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.amounts import is_finite
 from ledgermill.learning.effects import EffectModel, mean_residual
 from ledgermill.operators.keys import group_by_key
 from ledgermill.schema import ACCOUNT, AMOUNT, BUDGET_LINE, LEDGER_KEY, MONTH, PROFIT_CENTER, YEAR
 from ledgermill.sources.scratch import materialize
 
-# A change of more than this in the logarithm, from one year to the next, is a slip and not growth.
-_MAX_LOG_GROWTH = 0.4
-
-# A rate is not compounded further than this for a line that returns after a long absence.
-_MAX_YEARS_OF_GROWTH = 5
+# The logarithm of a number just short of the largest double. Compounding must not overflow.
+_LARGEST_LOG = 709.0
 
 
 def expected_amounts(ledger: DataFrame) -> DataFrame:
     """The rows of the ledger's newest year with ``expected_value``, learned from earlier years only.
 
     A figure with a past is expected to repeat its line's latest amount for that calendar month, grown
-    at the rate of its account and profit centre. A new figure gets its account's typical amount for
-    the month, and zero if the account is new too.
+    at the rate of its account and profit centre. Rates are medians over the steps of all years, so
+    steady growth is learned however fast it is, and slips are outvoted. A new figure gets its account's
+    typical amount for the month, and zero if the account is new too.
     """
     newest_year = ledger.agg(F.year(F.max(MONTH))).first()[0]
     figures = materialize(_figure_histories(ledger, newest_year), "histories")
 
-    log_ratio = F.expr(f"ln(try_divide(latest.amount, before.amount)) / (latest.{YEAR} - before.{YEAR})")
-    steps = figures.withColumn("step", log_ratio).where(F.abs("step") <= _MAX_LOG_GROWTH)
-    growth = EffectModel.fit(steps, [(ACCOUNT,), (PROFIT_CENTER,)], mean_residual(F.col("step"), shrinkage=12))
+    log_ratio = f"ln(try_divide(later.amount, earlier.amount)) / (later.{YEAR} - earlier.{YEAR})"
+    log_ratios = f"zip_with(past, slice(past, 2, size(past)), (later, earlier) -> {log_ratio})"
+    steps = figures.selectExpr(ACCOUNT, PROFIT_CENTER, f"explode({log_ratios}) AS step").where(is_finite("step"))
+    growth = EffectModel.fit_medians(materialize(steps, "steps"), [(ACCOUNT,), (PROFIT_CENTER,)], "step", shrinkage=2)
     # The inverse hyperbolic sine acts like a logarithm that keeps signs and zeros.
     scaled = F.asinh("latest.amount")
     typical = EffectModel.fit(figures, [(ACCOUNT, "month_no")], mean_residual(scaled, shrinkage=0.1))
 
     targets = typical.predict(growth.predict(figures.dropna(subset=[AMOUNT]), "growth"), "typical")
-    years_on = F.least(F.lit(newest_year) - F.col(f"latest.{YEAR}"), F.lit(_MAX_YEARS_OF_GROWTH))
-    grown = F.col("latest.amount") * F.exp(F.col("growth") * years_on)
+    compounded = F.col("growth") * (F.lit(newest_year) - F.col(f"latest.{YEAR}"))
+    grown = F.col("latest.amount") * F.exp(F.least(compounded, _LARGEST_LOG - F.log1p(F.abs("latest.amount"))))
     expected = F.coalesce(grown, F.sinh("typical"))
     dated = targets.withColumn(MONTH, F.make_date(F.lit(newest_year), "month_no", F.lit(1)))
     return dated.select(*LEDGER_KEY, AMOUNT, expected.alias("expected_value"))
 
 
 def _figure_histories(ledger: DataFrame, newest_year: int | None) -> DataFrame:
-    """Per budget line and calendar month: its amount in the newest year, and its two latest before that."""
+    """Per budget line and calendar month: its amount in the newest year, and those before, latest first."""
     dated = ledger.withColumns({YEAR: F.year(MONTH), "month_no": F.month(MONTH)})
     is_past = F.col(YEAR) < F.lit(newest_year)
     # The ledger holds a key once, so the list has one entry per year.
@@ -49,4 +49,4 @@ def _figure_histories(ledger: DataFrame, newest_year: int | None) -> DataFrame:
     histories = group_by_key(dated, (*BUDGET_LINE, "month_no")).agg(
         F.max(F.when(~is_past, F.col(AMOUNT))).alias(AMOUNT), past.alias("past")
     )
-    return histories.selectExpr(*BUDGET_LINE, "month_no", AMOUNT, "get(past, 0) AS latest", "get(past, 1) AS before")
+    return histories.selectExpr(*BUDGET_LINE, "month_no", AMOUNT, "past", "get(past, 0) AS latest")

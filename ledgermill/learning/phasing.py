@@ -1,21 +1,26 @@
 """Clustering budget lines by how they spread their amount over the year, with k-means.
 
 Spark ML's k-means draws its start from however the rows happen to be partitioned, so its clusters
-change with the size of the cluster. Here the start comes from a few thousand profiles drawn by hash,
-and Lloyd's iterations then run over all profiles as plain aggregations.
+change with the size of the cluster. Here each starting centre is drawn by hash from all profiles, as in
+k-means++, and Lloyd's iterations then run over all profiles as plain aggregations.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import MONTH_COLUMNS, by_calendar_month
 from ledgermill.schema import AMOUNT, BUDGET_LINE, MONTH, YEAR
 from ledgermill.sources.scratch import materialize
 
 _SHARES = tuple(MONTH_COLUMNS.values())
-_SAMPLE_SIZE = 4096
-_STARTS = 10
+
+# A profile this close to a centre, in squared distance, differs from it only by rounding.
+_SAME_PROFILE = 1e-18
 
 # The iterations end once no more than this share of the profiles would change cluster.
 _SETTLED = 0.002
@@ -31,25 +36,25 @@ def phasing_profiles(ledger: DataFrame) -> DataFrame:
 def cluster_phasing(ledger: DataFrame, clusters: int = 6) -> DataFrame:
     """Each profile's ``cluster_id`` and its ``distance`` to the mean profile of that cluster."""
     profiles = materialize(phasing_profiles(ledger), "profiles")
-    one_in = max(profiles.count() // _SAMPLE_SIZE, 1)
-    sample = sorted(profiles.where(F.xxhash64(*BUDGET_LINE, YEAR) % one_in == 0).select(*_SHARES).collect())
-    centres = _starting_centres(np.array(sample), clusters) if sample else np.zeros((1, len(_SHARES)))
-
-    means, _ = _lloyd_step(profiles, centres, centres)
+    draws = count()
+    previous = centres = _with_drawn_centres(profiles, np.empty((0, len(_SHARES))), clusters, draws)
     while True:
-        next_means, moved = _lloyd_step(profiles, means, centres)
-        if moved <= _SETTLED:
+        means, moved = _lloyd_step(profiles, centres, previous)
+        if len(means) < len(centres):
+            previous = centres = _with_drawn_centres(profiles, means, clusters, draws)
+        elif previous is centres or moved > _SETTLED:
+            previous, centres = centres, means
+        else:
             break
-        centres, means = means, next_means
 
-    assigned = profiles.withColumn("cluster_id", _nearest(centres))
-    distance = F.sqrt(F.get(_squared_distances(means), "cluster_id"))
+    assigned = profiles.withColumn("cluster_id", _nearest(previous))
+    distance = F.sqrt(F.get(_squared_distances(centres), "cluster_id"))
     return assigned.select(*BUDGET_LINE, YEAR, "cluster_id", distance.alias("distance"))
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
     sums = [" + ".join(f"pow({name} - {share!r}d, 2)" for name, share in zip(_SHARES, c)) for c in centres.tolist()]
-    return F.expr(f"array({', '.join(sums)})")
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -58,35 +63,31 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _lloyd_step(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres``, and the share of profiles that ``previous`` put elsewhere."""
+    """The means of the non-empty clusters, and the share of profiles that the ``previous`` centres put elsewhere."""
     assigned = profiles.withColumns({"cluster_id": _nearest(centres), "was": _nearest(previous)})
     summary = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("rows"),
         F.count_if(F.expr("cluster_id <> was")).alias("moved"),
         F.array(*map(F.avg, _SHARES)).alias("mean"),
     )
-    means, rows, moved = centres.copy(), 0, 0
-    for cluster in summary.collect():
-        # Rounding drops the last digits, which depend on the order in which tasks finish.
-        means[cluster.cluster_id] = np.round(cluster.mean, 12)
-        rows, moved = rows + cluster.rows, moved + cluster.moved
-    return means, moved / max(rows, 1)
-
-
-def _starting_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample; fewer centres if it has fewer distinct profiles."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).max() > 1e-18:
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-        for _ in range(10):
-            labels = distances(centres).argmin(axis=1)
-            centres = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
-        return centres
-
-    return min((one_run() for _ in range(_STARTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    found = sorted(summary.collect())
+    # Rounding drops the last digits, which depend on the order in which tasks finish.
+    means = np.round([cluster.mean for cluster in found], 12)
+    return means, sum(cluster.moved for cluster in found) / max(sum(cluster.rows for cluster in found), 1)
+
+
+def _with_drawn_centres(profiles: DataFrame, centres: np.ndarray, clusters: int, draws: Iterator[int]) -> np.ndarray:
+    """Add profiles to ``centres``, each drawn in proportion to its squared distance from the nearest one so far.
+
+    A draw is a race. Every profile gets an exponential waiting time from a hash, divided by its weight, and
+    the first wins. There are fewer than ``clusters`` centres in the end only if no other profile is left.
+    """
+    while len(centres) < clusters:
+        weight = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(next(draws)), *BUDGET_LINE, YEAR), 12) + 0.5) / 2.0**52
+        racers = profiles.select("*", computed_once(weight.alias("weight"))).where(F.col("weight") > _SAME_PROFILE)
+        winner = racers.orderBy(-F.log(uniform) / F.col("weight")).select(*_SHARES).first()
+        if winner is None:
+            break
+        centres = np.vstack([centres, winner])
+    return centres

@@ -2,6 +2,7 @@
 
 import hmac
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +42,10 @@ def mask_amounts(ledger: DataFrame, secret: str, spread: float = 0.05) -> DataFr
     """
     if not secret:
         raise ValueError("masking needs a secret")
-    # Query plans are logged, so they get a key derived for this one purpose instead of the secret.
     masking_key = hmac.new(secret.encode(), b"ledger amounts", "sha256").hexdigest()[:32]
-    keyed = F.concat(F.lit(masking_key), F.xxhash64(*LEDGER_KEY).cast("string"))
+    # Query plans are logged with their literals, so the key comes as the one row of a table instead.
+    key_table = ledger.sparkSession.createDataFrame(pa.table({"masking_key": [masking_key]}))
+    keyed = F.concat(key_table.scalar(), F.xxhash64(*LEDGER_KEY).cast("string"))
     uniform = F.conv(F.substring(F.sha2(keyed, 256), 1, 12), 16, 10).cast("bigint") / 16**12
     factor = (uniform * 2 - 1) * spread + 1
     return ledger.select(*LEDGER_KEY, PERIOD_TYPE, (F.col(AMOUNT) * factor).alias("masked_value"))

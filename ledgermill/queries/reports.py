@@ -1,6 +1,6 @@
 """Reports and extracts of the ledger for controllers and auditors."""
 
-import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,9 @@ from ledgermill.analysis import extracts, reports
 from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.common import ledger_rows, stored
+from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.inputs import Inputs
 
-log = logging.getLogger(__name__)
-
 # Spark hides the value of a setting with "secret" in its name from logs.
 MASKING_SECRET_SETTING = "spark.ledgermill.masking.secret"
 
@@ -209,9 +208,17 @@ SELECT * FROM drawn WHERE hits > 0
 def masked_ledger_copy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store and return a shareable copy of the ledger, each amount moved by up to five percent.
 
-    The secret comes from the session setting ``spark.ledgermill.masking.secret``.
+    The secret comes from the session setting ``spark.ledgermill.masking.secret``. Without that, a random
+    one is made once and kept, for its owner's eyes only, in ``_ledgermill`` under ``spark.sql.warehouse.dir``.
     """
-    secret = spark.conf.get(MASKING_SECRET_SETTING, None)
-    if not secret:
-        log.warning("%s is not set: this copy is a trial that anyone can unmask", MASKING_SECRET_SETTING)
-    return stored(extracts.mask_amounts(ledger_rows(spark, inputs), secret or "trial"), "masked_ledger")
+    secret = spark.conf.get(MASKING_SECRET_SETTING, None) or _kept_secret(spark)
+    return stored(extracts.mask_amounts(ledger_rows(spark, inputs), secret), "masked_ledger")
+
+
+def _kept_secret(spark: SparkSession) -> str:
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_ledgermill"
+    files, path = FileSystem(spark, folder), f"{folder}/masking_secret.json"
+    if not files.exists(path):
+        files.make_private_folder(folder)
+        files.write_json(path, secrets.token_hex(32))
+    return files.read_json(path)

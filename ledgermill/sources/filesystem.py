@@ -22,7 +22,8 @@ class FileSystem:
     """The file system that holds ``anchor``; all paths given to it must lie on the same one."""
 
     def __init__(self, spark: SparkSession, anchor: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(anchor).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -43,6 +44,12 @@ class FileSystem:
         if not self.exists(path) and not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
 
+    def make_private_folder(self, path: str) -> None:
+        """Create a folder that only its owner can enter, on stores that have permissions."""
+        owner_only = getattr(self._jvm, "org.apache.hadoop.fs.permission.FsPermission")("700")
+        self.make_folder(path)
+        self._fs.setPermission(self._path(path), owner_only)
+
     def _entries(self, folder: str) -> list[tuple[str, bool]]:
         if not self.exists(folder):
             return []
@@ -53,6 +60,11 @@ class FileSystem:
         """Sorted names of the folders directly in ``folder``; none if it is missing."""
         return [name for name, is_folder in self._entries(folder) if is_folder]
 
+    def partition_columns(self, folder: str) -> list[str]:
+        """The columns that the ``name=value`` folders below ``folder`` stand for, outermost first."""
+        first = next((name for name in self.subfolders(folder) if "=" in name), None)
+        return [] if first is None else [first.partition("=")[0], *self.partition_columns(f"{folder}/{first}")]
+
     def walk(self, folder: str) -> Iterator[str]:
         """Paths, relative to ``folder``, of the files at any depth below it, one listing at a time."""
         for name, is_folder in self._entries(folder):

@@ -1,8 +1,11 @@
 """Sketches against exact counts, models against held-out rows, and the masked copy against the truth."""
 
 import itertools
+import json
 import math
+import re
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -134,6 +137,17 @@ def test_expected_amounts_beat_the_account_median_without_seeing_their_year(spar
     assert_same_rows(blind.drop(AMOUNT), expected.drop(AMOUNT))
 
 
+def test_an_account_that_doubles_each_year_is_learned_despite_a_slip_and_a_long_absence(spark):
+    rows = [
+        ledger_row(2.0 ** (year - 2015), month=date(year, number, 1))
+        for year in range(2018, 2027)
+        for number in range(1, 13)
+        if number > 1 or year in (2018, 2026)
+    ]
+    rows[20][AMOUNT] *= 1000
+    assert values(expected_amounts(ledger_frame(spark, rows)), "expected_value") == pytest.approx([2048.0] * 12)
+
+
 def test_revision_risk_beats_the_training_share_without_seeing_its_load(spark, medium_dir):
     staged, cutoff = staged_rows(spark, medium_dir), datetime(2026, 9, 1, tzinfo=UTC)
     statement = f"""
@@ -182,6 +196,17 @@ def test_clusters_are_settled_tight_and_repeatable(spark, medium_dir):
     assert_same_rows(cluster_phasing(ledger.repartition(5)), clustered)
 
 
+def test_four_lines_of_a_rare_shape_among_41_000_get_a_cluster_of_their_own(spark):
+    line, month = F.expr("id div 12"), F.expr("int(id % 12 + 1)")
+    ledger = spark.range(41_004 * 12).select(
+        F.make_date(F.lit(2026), month, F.lit(1)).alias(MONTH),
+        *[line.cast("string").alias(name) for name in BUDGET_LINE],
+        F.when((line < 4) & (month < 12), 0.0).otherwise(line + 0.1).alias(AMOUNT),
+    )
+    clusters = cluster_phasing(ledger).groupBy("cluster_id").agg(F.count("*").alias("rows"), F.max("distance"))
+    assert values(clusters.where("`max(distance)` < 1e-9"), "rows") == [4, 41_000]
+
+
 def test_each_planted_oddity_scores_highest_in_its_own_respect(spark):
     def year_of(cost_center, factor=1.0, june=1.0, **codes):
         amounts = {number: factor * number * (june if number == 6 else 1.0) for number in range(1, 13)}
@@ -217,6 +242,20 @@ def test_masking_factors_are_even_and_depend_only_on_key_and_secret(spark, mediu
     assert mask_amounts(ledger, "other").where("masked_value <> 0").intersect(masked).count() == 0
 
 
+def test_without_a_secret_a_random_one_is_kept_and_no_plan_shows_the_key(spark, awkward_dir, capsys):
+    first, second = (reports.masked_ledger_copy(spark, awkward_dir) for _ in range(2))
+    assert_same_rows(first, second)
+    folder = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"), "_ledgermill")
+    secret = json.loads((folder / "masking_secret.json").read_text())
+    assert len(secret) == 64 and folder.stat().st_mode & 0o077 == 0
+
+    masked = mask_amounts(ledger_rows(spark, awkward_dir), secret)
+    assert_same_rows(masked, first)
+    for mode in ("extended", "formatted", "codegen"):
+        masked.explain(mode)
+    assert not re.search("[0-9a-f]{32}", capsys.readouterr().out)
+
+
 def test_the_audit_sample_stays_exact_beyond_the_range_of_bigints(spark):
     rows = [ledger_row(amount, account=name) for name, amount in (("a", 1e20), ("b", 0.5), ("c", -1e20), ("d", 0.0))]
     assert values(monetary_unit_sample(ledger_frame(spark, rows)), ACCOUNT, "hits") == [("a", 12), ("b", 1), ("c", 12)]

@@ -1,10 +1,12 @@
 """Why a ledger key occurs more than once in bronze, and when the newest load cannot settle it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite
-from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, group_by_key, reduce_hot_keys, same_key
+from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, group_by_key, reduce_hot_keys, same_key, split_hot_keys
 from ledgermill.operators.silver import plausible_rows
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD
@@ -13,24 +15,25 @@ from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD
 def duplicate_keys(staged: DataFrame) -> DataFrame:
     """The complete keys with several rows, their finite ``amounts``, and whether those are ``revised``.
 
-    The copies of a hot key are counted before its rows meet, and spelt out only in the output list.
+    Of a hot key only the amounts meet in one task, for its output row. Many tasks count its files and loads.
     """
     # Adding zero turns a negative zero into the ordinary one, which arrays would tell apart.
     amount = F.when(is_finite(AMOUNT), F.col(AMOUNT) + 0.0).alias("amount")
-    versions = reduce_hot_keys(
-        staged.where(has_complete_key()).select(*LEDGER_KEY, amount, LOAD, FILE, F.lit(1).cast("bigint").alias("n")),
-        lambda hot: hot.groupBy(*HASHED_KEY, "amount", LOAD, FILE).agg(F.sum("n").alias("n")),
-    )
-    keys = group_by_key(versions).agg(
-        F.sum("n").alias("nb_lignes"), F.collect_list(F.struct("amount", "n", LOAD, FILE)).alias("seen")
-    )
-    described = keys.where("nb_lignes > 1").selectExpr(
-        *LEDGER_KEY,
-        "nb_lignes",
-        f"bigint(size(array_distinct(seen.{FILE}))) AS nb_files",
-        f"bigint(size(array_distinct(seen.{LOAD}))) AS nb_loads",
-        "sort_array(flatten(transform(seen, v -> array_repeat(v.amount, nvl2(v.amount, int(v.n), 0))))) AS amounts",
-    )
+    ordinary, hot = split_hot_keys(staged.where(has_complete_key()).select(*LEDGER_KEY, amount, LOAD, FILE))
+
+    def describe(versions: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return group_by_key(versions).agg(
+            F.count("*").alias("nb_lignes"),
+            count_distinct(FILE).alias("nb_files"),
+            count_distinct(LOAD).alias("nb_loads"),
+            F.sort_array(F.collect_list("amount")).alias("amounts"),
+        )
+
+    # Distinct counts triple the rows and add a shuffle, which the few versions of an ordinary key do not need.
+    keys = describe(ordinary, lambda column: F.size(F.collect_set(column)).cast("bigint"))
+    if hot is not None:
+        keys = keys.union(describe(hot, F.count_distinct))
+    described = keys.where("nb_lignes > 1").drop(KEY_HASH)
     return described.withColumn("distinct_amounts", F.expr("bigint(size(array_distinct(amounts)))")).withColumn(
         "kind", F.expr("if(distinct_amounts > 1, 'revised', 'identical')")
     )

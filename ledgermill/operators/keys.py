@@ -55,12 +55,18 @@ def reduce_hot_keys(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -
     would cost a second shuffle of nearly all rows, because ordinary keys have next to no repeats.
     ``reduce`` keeps the columns, and must not change what the caller goes on to compute.
     """
+    ordinary, hot = split_hot_keys(rows)
+    return ordinary if hot is None else ordinary.unionByName(reduce(hot))
+
+
+def split_hot_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows, with ``KEY_HASH``, of the ordinary ledger keys, and those of the hot ones if there are any."""
     hashed = with_key_hash(rows)
     sampled = hashed.select(KEY_HASH).sample(fraction=_SAMPLE_FRACTION, seed=0).groupBy(KEY_HASH).count()
     # A key beyond one per task cannot hold more than a task's fair share.
     hottest = sampled.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count"))
     hot = [row[KEY_HASH] for row in hottest.take(shuffle_partitions(rows.sparkSession))]
     if not hot:
-        return hashed
+        return hashed, None
     is_hot = F.col(KEY_HASH).isin(hot)
-    return hashed.where(~is_hot).unionByName(reduce(hashed.where(is_hot)))
+    return hashed.where(~is_hot), hashed.where(is_hot)

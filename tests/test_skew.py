@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgermill.analysis.duplicates import duplicate_keys
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.joins import BROADCAST_BYTES_SETTING, Lookup, tiled_join
 from ledgermill.operators.keys import reduce_hot_keys
@@ -46,6 +47,21 @@ def test_a_large_lookup_is_salted_and_still_joins_exactly(spark, nothing_is_smal
     assert _largest_share(joined, F.spark_partition_id()) < 0.45
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_over_tasks(spark, nothing_is_small):
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr("0L AS key", "id")
+    joined = Lookup(spark.range(1).toDF("key"), ["key"]).join_to(rows)
+    assert joined.count() == 3000 and _largest_share(joined, F.spark_partition_id()) < 0.45
+
+
+def test_the_files_and_loads_of_a_hot_key_are_counted_apart_from_its_amounts(spark):
+    hot = [bronze_row(float(number), load=number % 3, file=str(number % 5000)) for number in range(30_000)]
+    found = duplicate_keys(staged_frame(spark, hot + ordinary_rows(1) * 2))
+    assert values(found, "nb_lignes", "nb_files", "nb_loads", "amounts") == [
+        (2, 1, 1, [100.0, 100.0]),
+        (30_000, 5000, 3, list(range(30_000))),
+    ]
+
+
 @pytest.mark.parametrize(
     "name", ["variance_drivers", "duplicate_export_files", "withdrawn_budget_keys", "stale_silver_rows"]
 )

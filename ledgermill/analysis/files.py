@@ -7,11 +7,11 @@ from ledgermill.functions.columns import computed_once, sum_where
 from ledgermill.functions.dates import MONTH_COLUMNS
 from ledgermill.functions.export_fields import (
     EXPORT_ENCODING,
-    field_count,
+    field_value,
     has_content,
-    has_open_quote,
     is_number,
-    last_field,
+    is_unclosed,
+    split_fields,
 )
 from ledgermill.functions.object_names import (
     PENDING,
@@ -34,15 +34,17 @@ from ledgermill.sources.scratch import materialize
 
 def faulty_lines(export_lines: DataFrame) -> DataFrame:
     """The export lines that a load would silently pad, cut or strip of their amount, with the ``problem``."""
-    text, fields, amount = F.col("line_text"), F.col("field_count"), last_field(F.col("line_text"))
+    text, written, fields = F.col("line_text"), F.col("written"), F.col("field_count")
     lines = export_lines.where(is_export("file_name")).withColumn("line_text", F.decode("line_bytes", EXPORT_ENCODING))
+    last = F.element_at(written, -1)
     problem = (
-        F.when(has_open_quote(text), "open_quote")
+        F.when(is_unclosed(last), "open_quote")
         .when(fields < len(EXPORT_SCHEMA), "too_few_fields")
         .when(fields > len(EXPORT_SCHEMA), "too_many_fields")
-        .when(~is_number(amount) & (amount != ""), "bad_number")
+        .when(~is_number(field_value(last)), "bad_number")
     )
-    checked = lines.where(has_content(text)).withColumn("field_count", field_count(text))
+    split = lines.where(has_content(text)).withColumn("written", split_fields(text))
+    checked = split.withColumn("field_count", F.size(written))
     findings = checked.select("file_name", "line_no", computed_once(problem.alias("problem")), fields, text)
     return findings.dropna(subset=["problem"])
 

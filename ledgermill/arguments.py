@@ -55,6 +55,8 @@ ARGUMENTS = {
     "--load-time": {"type": instant, "help": "time of the load, by default now; later than all loads before it"},
     "--run-time": {"type": instant, "required": True, "help": "time of this run's load; the same time resumes it"},
     "--bronze": _path("bronze table"),
+    "--by-name": _switch("bronze is given by its name in the catalog, and any tool may have written it"),
+    "--landing-folder": _path("folder that holds the uploads of all buckets, on the raw zone's store"),
     "--warehouse": _path("folder that holds the namespaces of the models"),
     "--target": {"choices": TARGETS, "default": "prod", "help": "ci keeps all models in a namespace of their own"},
     "--full-refresh": _switch("rebuild the ledger and the archive from all of bronze"),
@@ -67,7 +69,6 @@ ARGUMENTS = {
     "--last": {"type": month, "required": True, "help": "last month, inclusive"},
     "--checkpoint": _path("shared folder in which the stream keeps its progress"),
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default catch up and end"},
-    "--max-delay": {"metavar": "INTERVAL", "help": "drop messages that come later, as in '7 days', to bound the state"},
     "--output-dir": _path("folder for the resulting tables"),
     "--raw-zone": _path("folder that holds pending/, processing/ and processed/"),
     "--landing": {"type": named_path, "action": "append", "metavar": "BUCKET=PATH", "help": "a landing bucket to list"},
@@ -84,4 +85,5 @@ ARGUMENTS = {
 WAREHOUSE = ("--warehouse", "--target")
 RULES = ("--deviations", "--limit-scope", "--reject-missing-amount")
 STREAM = ("--checkpoint", "--every")
+UPLOADS = ("--landing-folder", "--raw-zone")
 RESULT = ("--output", "--show")

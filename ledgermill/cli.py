@@ -6,20 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.arguments import ARGUMENTS, RESULT, RULES, STREAM, WAREHOUSE
+from ledgermill.arguments import ARGUMENTS, RESULT, RULES, STREAM, UPLOADS, WAREHOUSE
 from ledgermill.functions.object_names import RAW_ZONE_BUCKET
 from ledgermill.operators import dashboard
 from ledgermill.operators.staging import stage
 from ledgermill.plans.cleanup import drop_repeated_deliveries
 from ledgermill.plans.daily import run_daily
-from ledgermill.plans.ingestion import RawZone, ingest
+from ledgermill.plans.ingestion import RawZone, ingest, ingest_by_name
 from ledgermill.plans.layers import bronze_table
 from ledgermill.plans.models import MODELS, REJECTS, SILVER, SUMMARY
 from ledgermill.plans.quality_gate import Outcome, run_gate
 from ledgermill.plans.routing import plan_moves
 from ledgermill.plans.serving import register_tables, register_views
 from ledgermill.plans.silver import backfill_months, relayout, replay_loads
-from ledgermill.plans.transform import model_table, run_transform
+from ledgermill.plans.transform import declare_staging, model_table, run_transform
+from ledgermill.plans.uploads import run_from_uploads
 from ledgermill.plans.warehouse import TARGETS, Warehouse
 from ledgermill.queries.catalog import QUERIES
 from ledgermill.rules import Rules
@@ -68,23 +69,26 @@ def _route(spark: SparkSession, options: Options) -> None:
     decisions.groupBy("decision").count().orderBy("decision").show()
 
 
-@_command("ingest", "--input-path", "--output-table", "--move-files", "--load-time")
+@_command("ingest", "--input-path", "--output-table", "--by-name", "--move-files", "--load-time")
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Append export files to bronze."""
-    bronze = bronze_table(spark, options.output_table)
-    if options.move_files:
-        rows = RawZone(options.input_path, bronze).ingest(options.load_time)
+    if options.by_name and options.move_files:
+        raise SystemExit("--move-files needs a table that records its loads; take this one over with import-bronze")
+    if options.by_name:
+        rows = ingest_by_name(spark, options.input_path, options.output_table, options.load_time)
+    elif options.move_files:
+        rows = RawZone(options.input_path, bronze_table(spark, options.output_table)).ingest(options.load_time)
     else:
-        rows = ingest(options.input_path, bronze, options.load_time)
+        rows = ingest(options.input_path, bronze_table(spark, options.output_table), options.load_time)
     print(f"{rows} rows loaded")
 
 
-@_command("transform", "--bronze", *WAREHOUSE, "--full-refresh", "--empty", "--select", *RULES)
+@_command("transform", "--bronze", "--by-name", *WAREHOUSE, "--full-refresh", "--empty", "--select", *RULES)
 def _transform(spark: SparkSession, options: Options) -> None:
     """Build the ledger, the reject archive and the gold tables from bronze."""
     run_transform(
         _warehouse(spark, options),
-        _bronze_rows(spark, options),
+        options.bronze if options.by_name else _stored_bronze(spark, options),
         full_refresh=options.full_refresh,
         empty=options.empty,
         only=options.select and [MODELS[name] for name in options.select],
@@ -112,10 +116,26 @@ def _daily(spark: SparkSession, options: Options) -> int:
     return _exit_status(outcome)
 
 
+@_command("from-uploads", "--notifications", *UPLOADS, "--bronze", *WAREHOUSE, "--run-time", *RULES, *RESULT)
+def _from_uploads(spark: SparkSession, options: Options) -> int:
+    """Move announced uploads to the raw zone, do the daily run, and give the dashboard's figures."""
+    figures, outcome = run_from_uploads(
+        read_parquet(spark, options.notifications, NOTIFICATION_SCHEMA),
+        options.landing_folder,
+        options.raw_zone,
+        bronze_table(spark, options.bronze),
+        _warehouse(spark, options),
+        options.run_time,
+        _rules(options),
+    )
+    _deliver(figures, options)
+    return _exit_status(outcome)
+
+
 @_command("replay", "--bronze", *WAREHOUSE, "--deviations")
 def _replay(spark: SparkSession, options: Options) -> None:
     """Catch the ledger up on missed loads, each under its own outlier limit."""
-    staged, silver = stage(_bronze_rows(spark, options)), model_table(_warehouse(spark, options), SILVER)
+    staged, silver = stage(_stored_bronze(spark, options).read()), model_table(_warehouse(spark, options), SILVER)
     months = replay_loads(staged, silver, Rules(options.deviations))
     print(f"{len(months)} months rewritten")
 
@@ -123,7 +143,7 @@ def _replay(spark: SparkSession, options: Options) -> None:
 @_command("backfill", "--bronze", *WAREHOUSE, "--first", "--last", "--deviations")
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Restate a range of the ledger's months from bronze."""
-    staged, silver = stage(_bronze_rows(spark, options)), model_table(_warehouse(spark, options), SILVER)
+    staged, silver = stage(_stored_bronze(spark, options).read()), model_table(_warehouse(spark, options), SILVER)
     months = backfill_months(staged, silver, options.first, options.last, Rules(options.deviations))
     print(f"{len(months)} months rewritten")
 
@@ -134,14 +154,26 @@ def _import_ledger(spark: SparkSession, options: Options) -> None:
     relayout(read_parquet(spark, options.ledger, SILVER_SCHEMA), model_table(_warehouse(spark, options), SILVER))
 
 
+@_command("import-bronze", "--bronze", "--by-name", "--output-table")
+def _import_bronze(spark: SparkSession, options: Options) -> None:
+    """Copy a bronze table that another tool wrote, rows unchanged, into a new one that records its loads."""
+    imported = bronze_table(spark, options.output_table)
+    if imported.exists():
+        raise SystemExit(f"there already is a table at {imported.path}")
+    rows = spark.table(options.bronze) if options.by_name else read_parquet(spark, options.bronze, BRONZE_SCHEMA)
+    imported.append(rows.select(*BRONZE_SCHEMA.names))
+    print(f"{imported.read().count()} rows imported")
+
+
 @_command("drop-repeats", "--bronze", "--output-table")
 def _drop_repeats(spark: SparkSession, options: Options) -> None:
     """Write a new bronze table without the files that were loaded again unchanged."""
-    deliveries = drop_repeated_deliveries(_bronze_rows(spark, options), bronze_table(spark, options.output_table))
+    bronze, cleaned = _stored_bronze(spark, options).read(), bronze_table(spark, options.output_table)
+    deliveries = drop_repeated_deliveries(bronze, cleaned)
     print(f"{deliveries.where('is_repeat').count()} repeated deliveries left out")
 
 
-@_command("stream-route", "--notifications", "--listing", "--moves", "--refusals", "--checkpoint", "--max-delay")
+@_command("stream-route", "--notifications", "--listing", "--moves", "--refusals", "--checkpoint")
 def _stream_route(spark: SparkSession, options: Options) -> None:
     """Add the notifications that came since the last run to a queue with one move per upload."""
     queue_moves(
@@ -150,7 +182,6 @@ def _stream_route(spark: SparkSession, options: Options) -> None:
         queue_table(spark, options.moves),
         message_table(spark, options.refusals),
         StreamRun(options.checkpoint),
-        max_delay=options.max_delay,
     ).awaitTermination()
 
 
@@ -165,6 +196,7 @@ def _stream_ingest(spark: SparkSession, options: Options) -> None:
 def _stream_clean(spark: SparkSession, options: Options) -> None:
     """Merge new bronze rows into the ledger and the reject archive as they are stored."""
     warehouse = _warehouse(spark, options)
+    declare_staging(warehouse, _stored_bronze(spark, options))
     clean_batch_by_batch(
         stage(stream_parquet(spark, options.bronze, BRONZE_SCHEMA)),
         model_table(warehouse, SILVER),
@@ -174,18 +206,18 @@ def _stream_clean(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-@_command("stream-monitor", "--bronze", "--notifications", "--output-dir", *STREAM, "--max-delay")
+@_command("stream-monitor", "--bronze", "--notifications", "--output-dir", *STREAM)
 def _stream_monitor(spark: SparkSession, options: Options) -> None:
     """Keep tables of load quality, large revisions, hourly arrivals, upload bursts and overdue files."""
     bronze = stream_parquet(spark, options.bronze, BRONZE_SCHEMA)
     notifications = stream_parquet(spark, options.notifications, NOTIFICATION_SCHEMA)
     run = StreamRun(options.checkpoint, options.every)
-    await_all(start_monitors(bronze, notifications, options.output_dir, run, options.max_delay))
+    await_all(start_monitors(bronze, notifications, options.output_dir, run))
 
 
 @_command("register", *WAREHOUSE)
 def _register(spark: SparkSession, options: Options) -> None:
-    """Declare the stored models in Spark's catalog, for the tools that read through a metastore."""
+    """Declare the stored models in a catalog that has not seen their runs."""
     print("\n".join(register_tables(_warehouse(spark, options))))
 
 
@@ -219,12 +251,12 @@ def _rules(options: Options) -> Rules:
     return Rules(options.deviations, options.limit_scope, options.reject_missing_amount)
 
 
-def _bronze_rows(spark: SparkSession, options: Options) -> DataFrame:
+def _stored_bronze(spark: SparkSession, options: Options) -> Table:
     bronze = bronze_table(spark, options.bronze)
     # A mistyped path would read as an empty table, and a full refresh would then empty the ledger.
     if not bronze.exists():
         raise SystemExit(f"there is no bronze table at {bronze.path}")
-    return bronze.read()
+    return bronze
 
 
 def _exit_status(outcome: Outcome) -> int:

@@ -14,15 +14,14 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MONTH_COLUMNS = {number: f"m{number:02d}" for number in range(1, 13)}
 
 
-def parse_month(column: str) -> Column:
-    """First day of a month written as exactly six digits, ``yyyyMM``, from year 1; else null.
+def parse_month_sql(column: str) -> str:
+    """SQL for the first day of a month written as exactly six digits, ``yyyyMM``, from year 1; else null.
 
     Every scan of bronze pays for this, and a cast of ``yyyy-MM`` is cheaper than a pattern or a date
     parser. The guard refuses what the cast would let pass: other lengths, year 0 and trailing blanks.
     """
-    text = F.col(column)
-    guard = (F.octet_length(text) == 6) & (text >= "0001") & F.substring(text, 6, 1).between("0", "9")
-    return F.when(guard, F.overlay(text, F.lit("-"), 5, 0).try_cast("date"))
+    guard = f"octet_length({column}) = 6 AND {column} >= '0001' AND substring({column}, 6, 1) BETWEEN '0' AND '9'"
+    return f"CASE WHEN {guard} THEN try_cast(overlay({column} PLACING '-' FROM 5 FOR 0) AS date) END"
 
 
 def by_calendar_month(aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
@@ -56,3 +55,8 @@ def from_micros(micros: int | None) -> datetime | None:
     Collected timestamps arrive as naive local times, which are ambiguous when the clocks go back.
     """
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
+def utc_months_between(first: Column | str, last: Column | str) -> Column:
+    """The array of the UTC calendar months that the time from ``first`` to ``last`` touches."""
+    return F.sequence(utc_month(first), utc_month(last), F.expr("INTERVAL 1 MONTH"))

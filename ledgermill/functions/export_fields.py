@@ -8,9 +8,8 @@ EXPORT_ENCODING = "ISO-8859-1"
 # A decimal-point number with an optional exponent, or a non-finite value, between optional spaces.
 _NUMBER = r"^ *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity) *+\z"
 
-# A quote that opens a field, up to the quote that closes it. Two quotes in a row do not close it.
-_CLOSED_QUOTE = r'(?<![^\t])"(?:[^"]++|"")*+"'
-_OPEN_QUOTE = r'(?s)(?<![^\t])".*'
+# A quote that opens a field and what follows, short of the quote that closes it. Two in a row do not close it.
+_OPENED = r'"(?:[^"]++|"")*+'
 
 
 def is_number(text: Column | str) -> Column:
@@ -31,23 +30,18 @@ def has_content(line: Column | str) -> Column:
     return F.rlike(line, F.lit(r"[^ \t]"))
 
 
-def _without_closed_quotes(line: Column | str) -> Column:
-    return F.regexp_replace(line, _CLOSED_QUOTE, "_")
+def split_fields(line: Column) -> Column:
+    """The fields of a line as they are written. Tabs inside quotes separate nothing."""
+    quoted = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(rf"\t((?:{_OPENED})?+[^\t]*+)"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t"))
 
 
-def has_open_quote(line: Column) -> Column:
-    """True when a field opens with a quote that is never closed."""
-    return line.contains('"') & _without_closed_quotes(line).rlike(_OPEN_QUOTE)
+def field_value(field: Column) -> Column:
+    """A written field without its quotes; null when that leaves nothing."""
+    unquoted = F.regexp_replace(field, r'^"|"(")|"', "$1")
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields in a line. Tabs inside quotes separate nothing."""
-    unquoted = F.regexp_replace(_without_closed_quotes(line), _OPEN_QUOTE, "")
-    return F.size(F.split(F.when(line.contains('"'), unquoted).otherwise(line), "\t"))
-
-
-def last_field(line: Column) -> Column:
-    """The last field of a line whose quotes are all closed, without its own quotes."""
-    quoted = F.regexp_extract(line, rf"(?s)^(?:(?:{_CLOSED_QUOTE})?+[^\t]*+\t)*+(.*)", 1)
-    unquoted = F.regexp_replace(quoted, r'(?s)^"(.*)"\z', "$1")
-    return F.when(line.contains('"'), unquoted).otherwise(F.substring_index(line, "\t", -1))
+def is_unclosed(field: Column) -> Column:
+    """True for a written field that opens with a quote and never closes it."""
+    return field.rlike(rf"^{_OPENED}\z")

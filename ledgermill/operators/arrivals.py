@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import Lookup
@@ -23,6 +23,11 @@ def with_next_load(announcements: DataFrame, deliveries: DataFrame) -> DataFrame
     return joined.select(*announcements.columns, next_load.alias("next_load"))
 
 
+def time_slot(instant: Column | str, gap: timedelta) -> Column:
+    """The number of the stretch of time, as long as ``gap``, that an instant falls in."""
+    return F.floor(F.unix_micros(instant) / (gap // timedelta(microseconds=1)))
+
+
 def upload_sessions(uploads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Bursts of uploads per bucket, split wherever more than ``gap`` passes between two messages.
 
@@ -30,7 +35,7 @@ def upload_sessions(uploads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     as long as the gap; a slot cannot hold two sessions, so only the slots are put in order.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    slotted = uploads.withColumn("slot", F.floor(F.unix_micros("publish_time") / gap_micros))
+    slotted = uploads.withColumn("slot", time_slot("publish_time", gap))
     slots = slotted.groupBy("bucket_name", "slot").agg(
         F.min("publish_time").alias("opens"), F.max("publish_time").alias("closes")
     )

@@ -30,3 +30,11 @@ def top_companies(summary: DataFrame, top: int = 15) -> DataFrame:
     spend = summary.groupBy(COMPANY).agg(total("total_indicator_value").alias("total_spend"))
     leaders = spend.orderBy(*order).limit(top)
     return leaders.withColumn("rang", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def panels(summary: DataFrame) -> DataFrame:
+    """All three figures as one table of ``panel, label, total_value, rang``."""
+    whole = total_budget(summary).selectExpr("'total'", "'all'", "total_budget", "NULL")
+    months = monthly_trend(summary).selectExpr("'month'", f"left(string({MONTH}), 7)", "total_budget", "NULL")
+    companies = top_companies(summary).selectExpr("'company'", COMPANY, "total_spend", "rang")
+    return whole.union(months).union(companies).toDF("panel", "label", "total_value", "rang")

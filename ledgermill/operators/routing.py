@@ -55,14 +55,15 @@ def route(notifications: DataFrame, listing: DataFrame) -> DataFrame:
     """The final decision for each message, and the ``destination`` of those that are ``routed``.
 
     An object can be moved only once. Its earliest accepted message routes it, provided that the
-    listing holds it; every other accepted message ends as ``source_missing``.
+    listing holds it; every other accepted message ends as ``source_missing``. A listing without
+    ``bucket_name`` is that of one folder which stands for every bucket.
     """
-    resolved = messages(notifications)
+    resolved, identity = messages(notifications), [name for name in OBJECT if name in listing.columns]
     moves = (
         resolved.where("decision = 'accepted'")
-        .groupBy(*OBJECT)
+        .groupBy(*identity)
         .agg(F.min(F.struct("publish_time", "message_id")).alias("earliest"))
-        .join(listing, OBJECT, "left_semi")
+        .join(listing, identity, "left_semi")
         .select("earliest.message_id", pending_path("object_name").alias("destination"))
     )
     decision = (

@@ -1,11 +1,10 @@
 """The staging view: bronze rows under their business names. It filters nothing."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite
 from ledgermill.functions.columns import all_present
-from ledgermill.functions.dates import parse_month
+from ledgermill.functions.dates import parse_month_sql
 from ledgermill.schema import (
     ACCOUNT,
     AMOUNT,
@@ -22,18 +21,21 @@ from ledgermill.schema import (
     STAGED_SCHEMA,
 )
 
-# The bronze columns that only change their name.
-BUSINESS_NAMES = {
-    "raw_month": "_raw_month",
-    "raw_profit_center": PROFIT_CENTER,
-    "raw_business_area": BUSINESS_AREA,
-    "raw_company": COMPANY,
-    "raw_account": ACCOUNT,
-    "raw_period_type": PERIOD_TYPE,
-    "raw_phase": PHASE,
-    "raw_audit_tracking": AUDIT,
-    "raw_value": AMOUNT,
+# How staged columns follow from bronze. This is SQL so that a view in the catalog can hold it too.
+_DERIVED = {
+    MONTH: parse_month_sql("raw_month"),
+    "_raw_month": "raw_month",
+    COST_CENTER: f"if(raw_entity_org = raw_profit_center, '{NO_COST_CENTER}', raw_entity_org)",
+    PROFIT_CENTER: "raw_profit_center",
+    BUSINESS_AREA: "raw_business_area",
+    COMPANY: "raw_company",
+    ACCOUNT: "raw_account",
+    PERIOD_TYPE: "raw_period_type",
+    PHASE: "raw_phase",
+    AUDIT: "raw_audit_tracking",
+    AMOUNT: "raw_value",
 }
+_STAGED_COLUMNS = [f"{_DERIVED.get(name, name)} AS {name}" for name in STAGED_SCHEMA.names]
 
 
 def stage(bronze: DataFrame) -> DataFrame:
@@ -42,12 +44,12 @@ def stage(bronze: DataFrame) -> DataFrame:
     The month becomes a date, or null if it is malformed. An export repeats the profit centre where
     there is no cost centre, which the ledger writes as ``NCC``; two nulls are not such a repeat.
     """
-    entity = F.col("raw_entity_org")
-    derived = {
-        MONTH: parse_month("raw_month"),
-        COST_CENTER: F.when(entity == F.col("raw_profit_center"), NO_COST_CENTER).otherwise(entity),
-    }
-    return bronze.withColumns(derived).withColumnsRenamed(BUSINESS_NAMES).select(*STAGED_SCHEMA.fieldNames())
+    return bronze.selectExpr(*_STAGED_COLUMNS)
+
+
+def staging_statement(bronze_name: str) -> str:
+    """``stage`` as a statement over a bronze table of the catalog."""
+    return f"SELECT {', '.join(_STAGED_COLUMNS)} FROM {bronze_name}"
 
 
 def has_complete_key() -> Column:

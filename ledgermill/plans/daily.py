@@ -56,7 +56,7 @@ def run_daily(
             ingest(input_path, bronze, load_time, run_id)
 
     def transform(*only: Model) -> None:
-        models.update(run_transform(warehouse, bronze.read(), only=only, rules=rules, run_id=run_id))
+        models.update(run_transform(warehouse, bronze, only=only, rules=rules, run_id=run_id))
 
     steps = {
         "ingest": load,

@@ -1,35 +1,31 @@
 """Loading export files into bronze, either in place or through the raw zone's three folders."""
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
-from itertools import islice
+from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.object_names import PENDING, PROCESSED, PROCESSING, without_state
-from ledgermill.schema import FILE
-from ledgermill.sources.exports import (
-    folder_and_pattern,
-    is_readable_export,
-    read_export_tree,
-    read_exports,
-    with_load_metadata,
-)
-from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.tables import LoadTable
+from ledgermill.functions.object_names import PENDING, PROCESSED, PROCESSING, is_export
+from ledgermill.operators.joins import Lookup
+from ledgermill.sources.catalog import create_namespace_of
+from ledgermill.sources.exports import export_rows, folder_and_pattern, read_exports, with_load_metadata
+from ledgermill.sources.filesystem import FileSystem, literal_path
+from ledgermill.sources.stored_files import list_files, move_files, read_file_lines
+from ledgermill.sources.tables import LoadTable, Table
 
 log = logging.getLogger(__name__)
 
-# A rename mostly waits for the store, so this many are kept under way.
-_PARALLEL_MOVES = 16
+# Where a load found a file, where it held the file while reading it, and where it left the file.
+_RECORD_SCHEMA = "file_name string, held_name string, final_name string, size_bytes bigint"
+
+# A pending file whose name is still in use in ``processing/`` is held in a sub-folder that starts like this.
+_SECOND_DELIVERY = "_delivered-again-"
 
 
 def ingest(input_path: str, bronze: LoadTable, load_time: datetime | None = None, run_id: str | None = None) -> int:
-    """Append the exports at ``input_path`` to bronze as one load, and return its row count.
+    """Append the exports at ``input_path`` to bronze as one load, by default of now; return its row count.
 
     The path is a folder, whose ``*.csv`` files are taken, or a folder with a pattern of its own. The
     files stay where they are, so another run loads them again unless it has the same ``run_id``.
@@ -38,15 +34,28 @@ def ingest(input_path: str, bronze: LoadTable, load_time: datetime | None = None
     if bronze.has_write(run_id):
         log.info("run %s has already loaded its files", run_id)
         return 0
-    folder, pattern = folder_and_pattern(input_path)
-    if not FileSystem(bronze.spark, folder).exists(folder):
-        log.warning("%s does not exist; nothing to load", folder)
-        return 0
-    return _append_load(read_exports(bronze.spark, folder, pattern), bronze, load_time, run_id)
+    return _append_load(read_exports(bronze.spark, *folder_and_pattern(input_path)), bronze, load_time, run_id)
+
+
+def ingest_by_name(spark: SparkSession, input_path: str, table_name: str, load_time: datetime | None = None) -> int:
+    """As ``ingest``, into a bronze table of the catalog that any tool may have written; created if missing.
+
+    The table is extended in place, in its own format and partitioning, and its earlier rows stay as they are.
+    """
+    rows = with_load_metadata(read_exports(spark, *folder_and_pattern(input_path)), load_time or datetime.now(UTC))
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    if spark.catalog.tableExists(table_name):
+        counted.select(*spark.table(table_name).columns).write.insertInto(table_name)
+    else:
+        create_namespace_of(spark, table_name)
+        counted.write.saveAsTable(table_name)
+    log.info("appended %d rows to %s", written.get["rows"], table_name)
+    return written.get["rows"]
 
 
 def _append_load(rows: DataFrame, bronze: LoadTable, load_time: datetime | None, write_id: str | None) -> int:
-    appended = bronze.append_load(with_load_metadata(rows, load_time), write_id)
+    appended = bronze.append_load(with_load_metadata(rows, load_time or datetime.now(UTC)), write_id)
     log.info("appended %d rows to %s", appended, bronze.path)
     return appended
 
@@ -54,67 +63,68 @@ def _append_load(rows: DataFrame, bronze: LoadTable, load_time: datetime | None,
 class RawZone:
     """A folder whose exports pass from ``pending/`` through ``processing/`` to ``processed/``, once each.
 
-    A file in ``processing/`` may or may not be in bronze when a run stops. So a load first notes its
-    id and its files in ``_loads/open.json``. The next run asks bronze whether that id was committed,
-    and either archives the files or reads them again. Names play no part in that decision, so a new
-    delivery may reuse the name of an old one.
+    A file in ``processing/`` may or may not be in bronze when a run stops. So a load first stores a record
+    of its files in ``_loads/open/<id>``. The next run asks bronze whether that id was committed, and
+    either archives the files or reads them again. Names play no part in that decision, so a new delivery
+    may reuse the name of an old one. The executors list, read and rename the files.
     """
 
-    def __init__(self, root: str, bronze: LoadTable, files_per_load: int = 50_000) -> None:
-        self._bronze = bronze
+    def __init__(self, root: str, bronze: LoadTable) -> None:
+        self._spark, self._bronze = bronze.spark, bronze
         self._files = FileSystem(bronze.spark, root)
         self._root = self._files.qualified(root)
-        self._open_note = f"{self._root}/_loads/open.json"
-        self._files_per_load = files_per_load
+        self._loads = f"{self._root}/_loads"
 
     def ingest(self, load_time: datetime | None = None) -> int:
-        """Load what a stopped run left behind and then all pending exports; return the rows appended.
+        """Append what a stopped run left behind and all pending exports as one load; return its row count.
 
-        ``_source_file`` is the path at which this run found the file. A backlog of more than
-        ``files_per_load`` files is committed in several steps.
+        ``_source_file`` is the path at which this run found the file.
         """
-        self._close_load()
-        rows = self._load(self._exports(PROCESSING), PROCESSING, load_time)
-        while names := self._exports(PENDING, self._files_per_load):
-            _for_each_file(self._claim, names)
-            rows += self._load(names, PENDING, load_time)
-        return rows
-
-    def _exports(self, state: str, at_most: int | None = None) -> list[str]:
-        return list(islice(filter(is_readable_export, self._files.walk(f"{self._root}/{state}")), at_most))
-
-    def _claim(self, name: str) -> None:
-        self._files.move(f"{self._root}/{PENDING}/{name}", f"{self._root}/{PROCESSING}/{name}")
-
-    def _load(self, names: list[str], found_in: str, load_time: datetime | None) -> int:
-        if not names:
+        for load_id in self._files.subfolders(f"{self._loads}/open"):
+            self._close(load_id)
+        load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex}"
+        record = Lookup(self._waiting_files(load_id), ["held_name"])
+        if not record.bytes:
             return 0
-        load_id = uuid4().hex
-        self._files.write_json(self._open_note, {"load_id": load_id, "files": names})
-        rows = read_export_tree(self._bronze.spark, f"{self._root}/{PROCESSING}")
-        rows = rows.withColumn(FILE, F.concat(F.lit(f"{found_in}/"), without_state(FILE)))
+        record.table.write.parquet(f"{self._loads}/open/{load_id}")
+        claims = record.table.selectExpr("file_name AS source", "held_name AS target").where("source <> target")
+        move_files(claims, self._root, self._root)
+        lines = read_file_lines(record.table.withColumnRenamed("held_name", "name"), self._root)
+        rows = export_rows(record.join_to(lines.withColumnRenamed("name", "held_name")), F.col("file_name"))
         appended = _append_load(rows, self._bronze, load_time, load_id)
-        self._archive(names, load_id)
-        self._files.move(self._open_note, f"{self._root}/_loads/{load_id}/files.json")
+        self._close(load_id)
         return appended
 
-    def _close_load(self) -> None:
-        if self._files.exists(self._open_note):
-            note = self._files.read_json(self._open_note)
-            if self._bronze.has_write(note["load_id"]):
-                self._archive(note["files"], note["load_id"])
-            self._files.move(self._open_note, f"{self._root}/_loads/{note['load_id']}/files.json")
-
-    def _archive(self, names: list[str], load_id: str) -> None:
-        def archive(name: str) -> None:
-            held, archived = f"{self._root}/{PROCESSING}/{name}", f"{self._root}/{PROCESSED}/{name}"
-            if self._files.exists(held):
+    def loaded_files(self) -> DataFrame:
+        """``file_name, final_name`` of every file that a finished load took: where it was found and left."""
+        return Table(self._spark, f"{self._loads}/done", _RECORD_SCHEMA).read().select("file_name", "final_name")
+
+    def _waiting_files(self, load_id: str) -> DataFrame:
+        left_behind, pending = (
+            list_files(self._spark, f"{self._root}/{state}").where(is_export("name")) for state in (PROCESSING, PENDING)
+        )
+        detours = left_behind.select("name", F.lit(f"{_SECOND_DELIVERY}{load_id}").alias("detour"))
+        found = left_behind.withColumn("state", F.lit(PROCESSING)).unionByName(
+            pending.join(detours, "name", "left").withColumn("state", F.lit(PENDING)), allowMissingColumns=True
+        )
+        own_name = F.regexp_replace("name", f"^{_SECOND_DELIVERY}[0-9T]+-[0-9a-f]+/", "")
+        return found.select(
+            F.concat_ws("/", "state", "name").alias("file_name"),
+            F.concat_ws("/", F.lit(PROCESSING), "detour", "name").alias("held_name"),
+            F.concat_ws("/", F.lit(PROCESSED), own_name).alias("final_name"),
+            "size_bytes",
+        )
+
+    def _close(self, load_id: str) -> None:
+        record, is_committed = f"{self._loads}/open/{load_id}", self._bronze.has_write(load_id)
+        if is_committed:
+            held = F.col("held_name")
+            moves = self._spark.read.schema(_RECORD_SCHEMA).parquet(literal_path(record)).select(
+                held.alias("source"),
+                F.col("final_name").alias("target"),
                 # An earlier delivery of this name is the evidence for its bronze rows, so it is kept.
-                self._files.swap(held, archived, keep_at=f"{self._root}/_loads/{load_id}/replaced/{name}")
-
-        _for_each_file(archive, names)
-
-
-def _for_each_file(move: Callable[[str], None], names: list[str]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, names))
+                F.concat(F.lit(f"_loads/replaced/{load_id}/"), held).alias("set_aside_as"),
+                F.when(held.startswith(f"{PROCESSING}/{_SECOND_DELIVERY}"), held).alias("turn"),
+            )
+            move_files(moves, self._root, self._root)
+        self._files.move(record, f"{self._loads}/{'done' if is_committed else 'abandoned'}/{load_id}")

@@ -18,12 +18,12 @@ def bronze_table(spark: SparkSession, path: str) -> LoadTable:
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The ledger, partitioned by month and clustered by company and profit centre."""
-    return PartitionedTable(spark, path, SILVER_SCHEMA, MONTH, LEDGER_CLUSTERING)
+    return PartitionedTable(spark, path, SILVER_SCHEMA, MONTH, LEDGER_CLUSTERING, keeps_mark=True)
 
 
 def reject_table(spark: SparkSession, path: str) -> AppendTable:
     """The archive of refused rows, one folder per run."""
-    return AppendTable(spark, path, REJECT_SCHEMA)
+    return AppendTable(spark, path, REJECT_SCHEMA, keeps_mark=True)
 
 
 def summary_table(spark: SparkSession, path: str) -> PartitionedTable:

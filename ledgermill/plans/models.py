@@ -33,9 +33,10 @@ class Model:
 
 @dataclass(frozen=True, kw_only=True)
 class Mart(Model):
-    """A gold model: a pure function of the models it reads, replaced on every run."""
+    """A gold model: a pure function of the models it reads and of the named ``rules``, replaced on every run."""
 
     compute: Callable[..., DataFrame]
+    rules: tuple[str, ...] = ()
     reads: tuple[str, ...] = ("silver",)
     namespace: str | None = GOLD_NAMESPACE
 
@@ -65,7 +66,7 @@ BREAKDOWN = Mart(
 QUALITY_KPI = Mart(
     "gold_quality_kpi", compute=gold.quality_kpi, reads=("bronze", "silver", "rejects"), amount_column=None
 )
-ANOMALIES = Mart("gold_anomalies", compute=gold.anomalies, order_by=(f"-abs({AMOUNT})",))
+ANOMALIES = Mart("gold_anomalies", compute=gold.anomalies, rules=("deviations",), order_by=(f"-abs({AMOUNT})",))
 
 MARTS = (SUMMARY, VARIANCE, TOP_ACCOUNTS, BREAKDOWN, QUALITY_KPI, ANOMALIES)
 

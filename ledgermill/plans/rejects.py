@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.outliers import outlier_limit
 from ledgermill.operators.rejects import rejected_rows
-from ledgermill.operators.versions import high_water_mark, loaded_after
+from ledgermill.operators.versions import loaded_after
 from ledgermill.rules import DEFAULT_RULES, Rules
 from ledgermill.sources.tables import AppendTable
 
@@ -29,6 +29,6 @@ def append_new_rejects(
     load again and counts it in its limit. No row is appended twice.
     """
     if not archive.has_write(run_id):
-        batch = loaded_after(staged, high_water_mark(archive.read()))
+        batch = loaded_after(staged, archive.newest_load())
         limit = outlier_limit(batch if rules.limit_scope == "batch" else staged, rules.deviations)
         archive.append(archive_rows(batch, limit, rules), run_id)

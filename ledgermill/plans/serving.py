@@ -1,13 +1,17 @@
 """Offering the stored models to SQL users and dashboards."""
 
 from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.operators.staging import stage
-from ledgermill.plans.models import MODELS, STAGING
-from ledgermill.plans.transform import model_table
-from ledgermill.plans.warehouse import Warehouse
+from ledgermill.plans.models import MODELS, STAGING, Model
+from ledgermill.plans.transform import control_figures, model_table
+from ledgermill.plans.warehouse import Target, Warehouse
+from ledgermill.schema import MONTH
 from ledgermill.sources.inputs import BRONZE, read_input
-from ledgermill.sources.tables import PartitionedTable
 
 
 def register_views(warehouse: Warehouse, inputs: Mapping[str, str]) -> None:
@@ -24,25 +28,26 @@ def register_views(warehouse: Warehouse, inputs: Mapping[str, str]) -> None:
 
 
 def register_tables(warehouse: Warehouse) -> list[str]:
-    """Declare each stored model in Spark's catalog as ``<namespace>.<model>``, and return those names.
+    """Declare the stored models in a catalog that has not seen their runs, and return their names."""
+    tables = [table for model in MODELS.values() if (table := model_table(warehouse, model)).exists()]
+    for table in tables:
+        table.declare(table.catalog_name)
+    return [table.catalog_name for table in tables]
 
-    The tables are external, so they follow the files without a copy. The catalog keeps its own list of
-    the ledger's months: run this again once a merge has added one.
-    """
-    spark, names = warehouse.spark, []
-    for model in MODELS.values():
-        table, namespace = model_table(warehouse, model), warehouse.target.namespace_for(model.namespace)
-        if not table.exists():
-            continue
-        name, is_partitioned = f"{namespace}.{model.name}", isinstance(table, PartitionedTable)
-        layout = f"PARTITIONED BY ({table.partition_by})" if is_partitioned else "OPTIONS (recursiveFileLookup true)"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.read().schema.toDDL()}) USING parquet {layout} LOCATION :path",
-            {"path": table.path},
+
+def catalog_manifest(spark: SparkSession, target: Target) -> DataFrame:
+    """The control figures and months of every model, as a session reads it by its catalog name alone."""
+
+    def describe(model: Model) -> DataFrame:
+        namespace = target.namespace_for(model.namespace)
+        rows = spark.table(f"{namespace}.{model.name}")
+        month = F.col(MONTH) if MONTH in rows.columns else F.lit(None).cast("date")
+        return rows.agg(
+            F.lit(model.name).alias("model"),
+            F.lit(namespace).alias("namespace"),
+            *control_figures(model.amount_column),
+            F.count_distinct(month).alias("nb_months"),
+            F.max(month).alias("last_month"),
         )
-        if is_partitioned:
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        spark.catalog.refreshTable(name)
-        names.append(name)
-    return names
+
+    return reduce(DataFrame.union, map(describe, MODELS.values()))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import EPOCH
 from ledgermill.operators.outliers import is_within
 from ledgermill.operators.replay import with_run_limits
-from ledgermill.operators.silver import accept_batch, clean, silver_limit, unmerged_rows
-from ledgermill.operators.versions import newest_versions
+from ledgermill.operators.silver import clean, plausible_rows, silver_limit
+from ledgermill.operators.versions import PRECEDENCE, loaded_after, newest_versions
 from ledgermill.rules import DEFAULT_RULES, Rules
-from ledgermill.schema import LEDGER_COLUMNS, MONTH
+from ledgermill.schema import LEDGER_COLUMNS, LEDGER_KEY, MONTH
 from ledgermill.sources.tables import PartitionedTable
 
 
@@ -18,21 +19,17 @@ def _stamped(rows: DataFrame) -> DataFrame:
     return rows.select(*LEDGER_COLUMNS, F.current_timestamp().alias("_silver_processed_at"))
 
 
-def upsert_versions(
-    versions: DataFrame, silver: PartitionedTable, write_id: str | None = None, months: list[str] | None = None
-) -> list[str]:
+def _unmerged(staged: DataFrame, silver: PartitionedTable) -> DataFrame:
+    return loaded_after(staged, silver.newest_load() or EPOCH)
+
+
+def upsert_versions(versions: DataFrame, silver: PartitionedTable, write_id: str | None = None) -> list[str]:
     """Merge accepted rows into the ledger, keeping the newest version of each key; return the months.
 
-    Only the months of ``versions`` are read and rewritten; a caller that knows them saves a scan. One
-    ranking removes the batch's own duplicates and matches it with the stored rows, so there is no
-    join. A version older than the stored one changes nothing.
+    The batch is deduplicated on its own. Then only the files that hold one of its months, companies and
+    profit centres are rewritten. A version older than the stored one changes nothing.
     """
-    if silver.has_write(write_id):
-        return silver.partitions_replaced_by(write_id)
-    months = silver.partitions_of(versions) if months is None else months
-    merged = newest_versions(silver.read_partitions(months).unionByName(_stamped(versions)))
-    silver.replace_partitions(merged, months, write_id)
-    return months
+    return silver.upsert(_stamped(newest_versions(versions)), LEDGER_KEY, write_id, precedence=PRECEDENCE)
 
 
 def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> None:
@@ -51,8 +48,9 @@ def merge_new_loads(
     """
     if silver.has_write(run_id):
         return silver.partitions_replaced_by(run_id)
-    accepted, months = accept_batch(unmerged_rows(staged, silver.read()), staged, rules)
-    return upsert_versions(accepted, silver, run_id, months)
+    batch = _unmerged(staged, silver)
+    limit = silver_limit(batch if rules.limit_scope == "batch" else staged, rules.deviations)
+    return upsert_versions(plausible_rows(batch, limit), silver, run_id)
 
 
 def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -62,7 +60,7 @@ def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEF
     """
     if rules.limit_scope != "batch":
         raise ValueError("a replay judges each load by its own limit, so it needs the limit scope 'batch'")
-    judged = with_run_limits(unmerged_rows(staged, silver.recover().read()), rules.deviations)
+    judged = with_run_limits(_unmerged(staged, silver), rules.deviations)
     return upsert_versions(judged.where(is_within(F.col("run_limit"))), silver)
 
 

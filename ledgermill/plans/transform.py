@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.concurrency import side_by_side
 from ledgermill.functions.amounts import is_finite, total
-from ledgermill.operators.staging import stage
+from ledgermill.operators.staging import stage, staging_statement
 from ledgermill.plans.layers import reject_table, silver_table
 from ledgermill.plans.models import MODELS, REJECTS, SILVER, STAGING, TIERS, Mart, Model
 from ledgermill.plans.rejects import append_new_rejects, rebuild_archive
 from ledgermill.plans.silver import merge_new_loads, rebuild
 from ledgermill.plans.warehouse import Warehouse
 from ledgermill.rules import DEFAULT_RULES, Rules
+from ledgermill.sources.catalog import declare_view
 from ledgermill.sources.tables import Table, store
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,19 @@ class TransformError(RuntimeError):
 
 def model_table(warehouse: Warehouse, model: Model) -> Table:
     """The table of a stored model under the warehouse's target."""
-    return _open_table(warehouse, model.name, warehouse.table_path(model.name, model.namespace))
+    table = _open_table(warehouse, model.name, warehouse.table_path(model.name, model.namespace))
+    table.catalog_name = warehouse.catalog_name(model.name, model.namespace)
+    return table
+
+
+def declare_staging(warehouse: Warehouse, bronze: Table | str, empty: bool = False) -> None:
+    """Put staging into the catalog as a view over bronze, a table or the catalog name of one."""
+    if warehouse.in_catalog:
+        source = bronze if isinstance(bronze, str) else warehouse.catalog_name("bronze")
+        if isinstance(bronze, Table):
+            bronze.declare(source)
+        statement = staging_statement(source) + (" LIMIT 0" if empty else "")
+        declare_view(warehouse.spark, warehouse.catalog_name(STAGING.name, STAGING.namespace), statement)
 
 
 def _open_table(warehouse: Warehouse, name: str, path: str) -> Table:
@@ -43,7 +56,7 @@ def _open_table(warehouse: Warehouse, name: str, path: str) -> Table:
 
 def run_transform(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: Table | str | DataFrame,
     *,
     full_refresh: bool = False,
     empty: bool = False,
@@ -54,6 +67,8 @@ def run_transform(
     """Build the models under the warehouse's target, and return them by name as they are stored.
 
     Args:
+        bronze: a stored table, the catalog name of one, or just its rows. Rows alone have no name that
+            outlives the session, so staging is then only a session view.
         full_refresh: rebuild the ledger and the archive from all of bronze, instead of adding new loads.
         empty: use the schema of bronze and none of its rows, to check that every model can be built.
             This would wipe the gold tables, so only an isolated target allows it.
@@ -62,6 +77,9 @@ def run_transform(
     """
     if empty and not warehouse.target.isolated:
         raise ValueError("an empty run needs an isolated target")
+    if not isinstance(bronze, DataFrame):
+        declare_staging(warehouse, bronze, empty)
+        bronze = warehouse.spark.table(bronze) if isinstance(bronze, str) else bronze.read()
     built = {"bronze": bronze.limit(0) if empty else bronze}
     failed, skipped = {}, []
     wanted = set(MODELS) if only is None else {STAGING.name, *(model.name for model in only)}
@@ -95,9 +113,10 @@ def _build(
         view = warehouse.view_name(model.name, model.namespace)
         stage(*inputs).createOrReplaceTempView(view)
         return warehouse.spark.table(view)
-    if isinstance(model, Mart):
-        return store(model.compute(*inputs), warehouse.table_path(model.name, model.namespace))
     table = model_table(warehouse, model)
+    if isinstance(model, Mart):
+        rows = model.compute(*inputs, **{name: getattr(rules, name) for name in model.rules})
+        return store(rows, table.path, table.catalog_name)
     refresh, extend = (rebuild, merge_new_loads) if model is SILVER else (rebuild_archive, append_new_rejects)
     if full_refresh:
         refresh(*inputs, table, rules)

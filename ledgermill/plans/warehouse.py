@@ -1,8 +1,7 @@
 """Where the models live: one folder per namespace, chosen by the target of a run."""
 
-import posixpath
-import re
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -34,18 +33,26 @@ TARGETS = {"prod": PRODUCTION, "ci": VALIDATION}
 
 
 class Warehouse:
-    """Tables at ``<root>/<namespace>/<name>``, and session views named after the same three parts."""
+    """Tables at ``<root>/<namespace>/<name>``, and session views named after the same three parts.
 
-    def __init__(self, spark: SparkSession, root: str, target: Target = PRODUCTION) -> None:
+    Every job leaves the models that it writes readable as ``<namespace>.<name>`` in Spark's catalog. A
+    warehouse that is only tried out beside the real one must not take those names: ``in_catalog=False``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: Target = PRODUCTION, *, in_catalog: bool = True) -> None:
         self.spark = spark
         self.target = target
+        self.in_catalog = in_catalog
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self._view_prefix = re.sub(r"[^a-z0-9]", "_", posixpath.basename(self.root).lower()) + "__"
+        self._view_prefix = f"warehouse_{sha256(self.root.encode()).hexdigest()[:16]}__"
 
     def table_path(self, name: str, own_namespace: str | None = None) -> str:
         return f"{self.root}/{self.target.namespace_for(own_namespace)}/{name}"
 
+    def catalog_name(self, name: str, own_namespace: str | None = None) -> str | None:
+        return f"{self.target.namespace_for(own_namespace)}.{name}" if self.in_catalog else None
+
     def view_name(self, name: str, own_namespace: str | None = None) -> str:
         return f"{self._view_prefix}{self.target.namespace_for(own_namespace)}__{name}"
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.staging import stage
 from ledgermill.plans.layers import silver_table
+from ledgermill.plans.warehouse import Warehouse
 from ledgermill.sources.inputs import BRONZE, LEDGER, Inputs, read_input
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.tables import PartitionedTable, store
@@ -26,6 +27,11 @@ def working_path(spark: SparkSession, table: str) -> str:
     return f"{scratch_folder(spark, table)}/{table}"
 
 
+def working_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse to try a job in. It leaves the catalog's names to the real one."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), in_catalog=False)
+
+
 def ledger_copy(spark: SparkSession, inputs: Inputs) -> PartitionedTable:
     """A stored silver table that starts with the rows of the input ledger."""
     silver = silver_table(spark, working_path(spark, "silver"))

@@ -13,15 +13,14 @@ from ledgermill.plans.transform import manifest, model_table, run_transform
 from ledgermill.plans.warehouse import VALIDATION, Warehouse
 from ledgermill.queries import gold
 from ledgermill.queries import sql_parts as sql
-from ledgermill.queries.common import bronze_rows, ledger_rows, staged_rows
+from ledgermill.queries.common import bronze_rows, ledger_rows, staged_rows, working_warehouse
 from ledgermill.schema import LEDGER_KEY
 from ledgermill.sources.inputs import Inputs
-from ledgermill.sources.scratch import scratch_folder
 
 
 def transform_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build all nine models from bronze with a full refresh, and return the manifest of what is stored."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = working_warehouse(spark)
     run_transform(warehouse, bronze_rows(spark, inputs), full_refresh=True)
     return manifest(warehouse)
 
@@ -54,13 +53,13 @@ def ci_empty_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     The counts show that the validation target wrote to its own namespace only.
     """
-    production, ledger = Warehouse(spark, scratch_folder(spark, "warehouse")), ledger_rows(spark, inputs)
+    production, ledger = working_warehouse(spark), ledger_rows(spark, inputs)
     side_by_side(
         spark,
         lambda: model_table(production, SILVER).replace(ledger),
         lambda: model_table(production, SUMMARY).replace(SUMMARY.compute(ledger)),
     )
-    validation = Warehouse(spark, production.root, VALIDATION)
+    validation = Warehouse(spark, production.root, VALIDATION, in_catalog=False)
     run_gate(validation, run_transform(validation, bronze_rows(spark, inputs), full_refresh=True, empty=True))
     return manifest(production).select("namespace", "model", "row_count")
 
@@ -82,7 +81,7 @@ def quality_test_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
     models = {mart.name: mart.compute(ledger) for mart in MARTS if mart is not QUALITY_KPI}
     models[QUALITY_KPI.name] = QUALITY_KPI.compute(bronze, clean_keys(staged), rejected_rows(staged))
     models[SILVER.name] = ledger
-    return run_gate(Warehouse(spark, scratch_folder(spark, "warehouse")), models).report.drop("failing_rows")
+    return run_gate(working_warehouse(spark), models).report.drop("failing_rows")
 
 
 def _not_null(model: str, rows: str, *columns: str) -> str:

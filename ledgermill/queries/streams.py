@@ -115,13 +115,18 @@ QUALIFY lead(_ingested_at) OVER loads IS NULL AND 5 * abs(new_value - old_value)
 """
 
 
-def stream_route_notifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The move queue built from streamed notifications. Refused messages go to a table of their own."""
+def _routed(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The move queue and the log of all other messages, once the routing stream has caught up."""
     queue = uploads.queue_table(spark, working_path(spark, "move_queue"))
-    refusals = uploads.message_table(spark, working_path(spark, "refusals"))
+    unrouted = uploads.message_table(spark, working_path(spark, "unrouted"))
     notifications, listing = stream_input(spark, inputs, NOTIFICATIONS), read_input(spark, inputs, LISTING)
-    uploads.queue_moves(notifications, listing, queue, refusals, _new_run(spark)).awaitTermination()
-    return queue.read().drop(queue.partition_by)
+    uploads.queue_moves(notifications, listing, queue, unrouted, _new_run(spark)).awaitTermination()
+    return queue.read().drop(queue.partition_by), unrouted.read()
+
+
+def stream_route_notifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The move queue built from streamed notifications. Refused messages go to a table of their own."""
+    return _routed(spark, inputs)[0]
 
 
 STREAM_ROUTE_NOTIFICATIONS_SQL = f"""
@@ -131,6 +136,19 @@ FROM {sql.MESSAGES} JOIN storage_objects USING (bucket_name, object_name) WHERE
 """
 
 
+def stream_unrouted_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every streamed message that queues no move, with the reason, even if only its object has vanished."""
+    return _routed(spark, inputs)[1]
+
+
+STREAM_UNROUTED_LOG_SQL = f"""
+SELECT message_id, publish_time, bucket_name, object_name,
+       if(decision = 'accepted', 'source_missing', decision) AS decision
+FROM {sql.MESSAGES} AS message LEFT JOIN storage_objects USING (bucket_name, object_name)
+WHERE message.decision <> 'accepted' OR size_bytes IS NULL
+"""
+
+
 def stream_hourly_arrivals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Messages and deliveries per UTC hour and outcome, counted as they stream in."""
     counts = uploads.hourly_table(spark, working_path(spark, "hourly_arrivals"))
@@ -149,7 +167,7 @@ FROM {sql.DELIVERIES} GROUP BY ALL
 
 def stream_upload_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each bucket's uploads in bursts, split by pauses of more than thirty minutes."""
-    log = uploads.message_table(spark, working_path(spark, "uploads"))
+    log = uploads.upload_table(spark, working_path(spark, "uploads"))
     sessions = uploads.session_table(spark, working_path(spark, "upload_sessions"))
     notifications = stream_input(spark, inputs, NOTIFICATIONS)
     uploads.track_upload_sessions(notifications, log, sessions, _new_run(spark)).awaitTermination()

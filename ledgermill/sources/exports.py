@@ -1,47 +1,21 @@
 """Reading tab-separated export files into bronze rows, as a batch or as a stream."""
 
+import fnmatch
 import posixpath
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgermill.functions.export_fields import EXPORT_ENCODING, parse_amount
-from ledgermill.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, FILE, LOAD, RAW_TEXT_COLUMNS
-from ledgermill.sources.filesystem import FileSystem, literal_path
-from ledgermill.sources.inputs import file_stream
-from ledgermill.sources.inventory import path_below
+from ledgermill.functions.columns import computed_once
+from ledgermill.functions.export_fields import EXPORT_ENCODING, field_value, has_content, parse_amount, split_fields
+from ledgermill.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, FILE, LOAD
+from ledgermill.sources.arriving_files import stream_file_lines
+from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.stored_files import list_files, read_file_lines
 
 INGESTION_JOB = "bronze_pl_ingestion"
 
-# The declared columns with the amount still as text; ``parse_amount`` decides what is a number.
-_FILE_SCHEMA = StructType([StructField(name, StringType()) for name in EXPORT_SCHEMA.fieldNames()])
-
-_FILE_FORMAT = {
-    "sep": "\t",
-    "encoding": EXPORT_ENCODING,
-    "header": False,
-    "mode": "PERMISSIVE",
-    # A backslash is an ordinary character in a code.
-    "escape": '"',
-    # The parser raises beyond this many fields, as in a file that has lost its line breaks.
-    "maxColumns": 1 << 18,
-    # Also keeps a sub-folder named like ``a=b`` from being taken for a partition.
-    "recursiveFileLookup": True,
-}
-_ANY_CASE = "*.[cC][sS][vV]"
-
-
-def is_readable_export(relative_path: str) -> bool:
-    """True for the files that a nested read takes.
-
-    Spark skips files and folders whose names start with a dot or an underscore, the usual marks of
-    an upload in progress.
-    """
-    hidden = any(part.startswith((".", "_")) for part in relative_path.split("/"))
-    return relative_path.lower().endswith(".csv") and not hidden
-
 
 def folder_and_pattern(input_path: str) -> tuple[str, str]:
     """Split ``pending/plan_*.csv`` or ``pending/plan.csv`` in two. A bare folder stands for its ``*.csv``."""
@@ -50,41 +24,39 @@ def folder_and_pattern(input_path: str) -> tuple[str, str]:
 
 
 def read_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The ten raw columns and ``_source_file`` of every non-blank line of the exports directly in ``folder``.
+    """The ``export_rows`` of the files directly in ``folder`` that match the pattern or have it as their name.
 
-    Short lines are padded with nulls, extra fields are dropped and an unreadable amount becomes null,
-    so no line stops a load. ``_source_file`` starts with the folder's own name, as in ``pending/plan.csv``.
+    ``_source_file`` starts with the folder's own name, as in ``pending/plan.csv``.
     """
-    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=pattern)
-    return _export_rows(reader.csv(literal_path(folder)), folder, nested=False)
+    name = F.col("name")
+    # Python's ``\Z`` is the very end of the text, which Java writes as ``\z``.
+    matches = name.rlike("^" + fnmatch.translate(pattern).removesuffix(r"\Z") + r"\z") | (name == pattern)
+    lines = read_file_lines(list_files(spark, folder, recursive=False).where(matches), folder)
+    return export_rows(lines, _in_named_folder(spark, folder))
 
 
-def read_export_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``read_exports``, for the exports at any depth and with any case of the extension."""
-    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=_ANY_CASE)
-    return _export_rows(reader.csv(literal_path(folder)), folder, nested=True)
+def stream_exports(spark: SparkSession, folder: str, log_folder: str) -> DataFrame:
+    """As ``read_exports``, as a stream of the exports at any depth and with any case of the extension."""
+    return export_rows(stream_file_lines(spark, folder, log_folder), _in_named_folder(spark, folder))
 
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``read_export_tree``, as a stream that takes each new file once."""
-    reader = file_stream(spark, _FILE_SCHEMA).options(**_FILE_FORMAT, pathGlobFilter=_ANY_CASE)
-    return _export_rows(reader.csv(literal_path(folder)), folder, nested=True)
+def export_rows(lines: DataFrame, source_file: Column) -> DataFrame:
+    """The ten declared columns and ``_source_file`` of each ``line_bytes`` with more than spaces and tabs.
+
+    Short lines are padded with nulls, extra fields are dropped and an unreadable amount becomes null,
+    so no line stops a load.
+    """
+    text = F.decode("line_bytes", EXPORT_ENCODING).alias("line")
+    filled = lines.select(source_file.alias(FILE), computed_once(text)).where(has_content("line"))
+    split = filled.select(FILE, split_fields(F.col("line")).alias("fields"))
+    columns = [field_value(F.get("fields", place)).alias(name) for place, name in enumerate(EXPORT_SCHEMA.names)]
+    return split.select(*columns, FILE).withColumn("raw_value", parse_amount("raw_value"))
 
 
-def with_load_metadata(rows: DataFrame, load_time: datetime | None = None, job: str = INGESTION_JOB) -> DataFrame:
-    """Bronze rows: export rows with the time of the load (by default, now) and the job's label."""
-    stamp = F.current_timestamp() if load_time is None else F.lit(load_time)
-    return rows.withColumns({LOAD: stamp, "_ingestion_job": F.lit(job)}).select(*BRONZE_SCHEMA.fieldNames())
+def with_load_metadata(rows: DataFrame, load_time: datetime | Column, job: str = INGESTION_JOB) -> DataFrame:
+    """Bronze rows: export rows with the time of their load and the job's label."""
+    return rows.withColumns({LOAD: F.lit(load_time), "_ingestion_job": F.lit(job)}).select(*BRONZE_SCHEMA.names)
 
 
-def _export_rows(fields: DataFrame, folder: str, nested: bool) -> DataFrame:
-    files = FileSystem(fields.sparkSession, folder)
-    name = path_below(fields.sparkSession, folder)
-    if not nested:
-        fields = fields.where(~name.contains("/"))
-    return fields.select(
-        # The parser keeps a quote that opens an empty field at the very end of a line.
-        *[F.nullif(column, F.lit('"')).alias(column) for column in RAW_TEXT_COLUMNS],
-        parse_amount("raw_value").alias("raw_value"),
-        F.concat(F.lit(posixpath.basename(files.qualified(folder)) + "/"), name).alias(FILE),
-    )
+def _in_named_folder(spark: SparkSession, folder: str) -> Column:
+    return F.concat(F.lit(posixpath.basename(FileSystem(spark, folder).qualified(folder)) + "/"), "name")

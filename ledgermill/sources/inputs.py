@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgermill.schema import BRONZE_SCHEMA, EXPORT_LINE_SCHEMA, LISTING_SCHEMA, NOTIFICATION_SCHEMA, SILVER_SCHEMA
@@ -27,9 +26,6 @@ INPUT_SCHEMAS = {
 # A folder that holds each table as ``<table>.parquet``, or the paths of the tables by name.
 Inputs = str | Mapping[str, str]
 
-# A micro-batch takes about this many bytes of new files for every core of the cluster.
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-
 
 def input_path(inputs: Inputs, table: str) -> str:
     """Where an input table lies."""
@@ -56,20 +52,20 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that appear at any depth under ``path``, or the one file it names."""
-    source = literal_path(path)
-    if not FileSystem(spark, path).is_folder(path):
+    """Stream the Parquet files that appear at any depth under ``path``, or the one file it names.
+
+    A batch takes all files that have arrived, so it never cuts a load that was published whole. A table that
+    is partitioned by declared columns needs its first partition before the stream starts.
+    """
+    source, files = literal_path(path), FileSystem(spark, path)
+    if not files.is_folder(path):
         # The file source takes folders and patterns, so a single file is named by a pattern.
         folder, name = posixpath.split(source)
         source = posixpath.join(folder, f"{{{name}}}")
-    return file_stream(spark, schema).parquet(source)
-
-
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that takes every file once, and works a backlog off in restartable steps."""
-    return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+    reader = spark.readStream.schema(schema).options(
+        # Reading recursively turns partition discovery off, and with it the columns that only folders hold.
+        recursiveFileLookup=set(files.partition_columns(path)).isdisjoint(schema.fieldNames()),
         # A moved file keeps its modification time. By default one older than a week would be skipped.
         maxFileAge="36500d",
     )
+    return reader.parquet(source).select(*schema.fieldNames())

@@ -1,39 +1,20 @@
-"""Turning folders of files into the tables that the file checks read: a listing, and numbered lines.
-
-Like all of Spark's readers, these skip empty files and names that start with a dot or an underscore.
-"""
+"""Turning folders of files into the tables that the file checks read: a listing, and numbered lines."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.sources.filesystem import FileSystem, literal_path
-
-
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """For rows that are read from ``folder``: the path of their file, relative to it."""
-    uri, prefix = F.col("_metadata.file_path"), FileSystem(spark, folder).encoded(folder) + "/"
-    encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
-    # In a path a plus sign stands for itself, while url_decode would read it as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+from ledgermill.sources.stored_files import list_files, read_file_lines
 
 
 def list_objects(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
     """``bucket_name, object_name, size_bytes, updated_at`` of the files in each named folder, unread."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listings = [
-        reader.load(literal_path(folder)).select(
-            F.lit(bucket).alias("bucket_name"),
-            path_below(spark, folder).alias("object_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("updated_at"),
-        )
-        for bucket, folder in buckets.items()
+        list_files(spark, folder).select(F.lit(bucket).alias("bucket_name"), "*") for bucket, folder in buckets.items()
     ]
-    return reduce(DataFrame.union, listings)
+    return reduce(DataFrame.union, listings).withColumnRenamed("name", "object_name")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +23,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in blocks by many tasks. Lines are numbered within their block, and each block
     starts from the line count of the blocks before it, so no file passes through one task.
     """
-    block = ["file_name", "block"]
-    lines = spark.read.text(literal_path(folder), recursiveFileLookup=True).select(
-        path_below(spark, folder).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("reading_order"),
-        # The text reader does not decode, so the cast gives back the bytes of the file.
-        F.col("value").cast("binary").alias("line_bytes"),
-    )
-    lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
-    offsets = lines.groupBy(*block).count().select(*block, lines_before.alias("lines_before"))
-    line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*block).orderBy("reading_order"))
-    return lines.join(offsets, block).select("file_name", line_no.alias("line_no"), "line_bytes")
+    lines = read_file_lines(list_files(spark, folder), folder)
+    lines_before = F.sum("count").over(Window.partitionBy("name").orderBy("block")) - F.col("count")
+    offsets = lines.groupBy("name", "block").count().withColumn("lines_before", lines_before)
+    numbered = lines.join(offsets, ["name", "block"])
+    return numbered.selectExpr("name AS file_name", "lines_before + place AS line_no", "line_bytes")

@@ -1,6 +1,8 @@
-"""Working folders in the cluster's shared checkpoint directory."""
+"""Intermediate results: cached for a moment, or stored in the cluster's shared checkpoint directory."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,3 +43,12 @@ def materialize_measured(rows: DataFrame, purpose: str, **aggregates: Column) ->
     figures = Observation()
     named = [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
     return materialize(rows.observe(figures, *named), purpose), figures.get
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a batch reads more than once. They keep their lineage, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

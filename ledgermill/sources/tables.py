@@ -14,22 +14,32 @@ can read the table's folder.
 """
 
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import datetime
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermill.operators.versions import high_water_mark
 from ledgermill.schema import LOAD
+from ledgermill.sources.catalog import declare_table
 from ledgermill.sources.filesystem import FileSystem, literal_path
+from ledgermill.sources.scratch import held
 
 # Looks at the rows of a finished draft and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
 
 _BATCH = "batch="
 _LOAD_MICROS = "load_micros"
+_MARK_FOLDER, _MARK = "_mark", "_mark/newest_load.json"
+
+# Up to so many values of the cluster columns are handed to Parquet as a filter.
+_PUSHED_VALUES = 200
+# An upsert also gathers the small files of a partition once there are more than so many.
+_SMALL_FILE_BYTES, _MOST_SMALL_FILES = 4 << 20, 16
 
 
 class UnfinishedWrite(RuntimeError):
@@ -37,11 +47,19 @@ class UnfinishedWrite(RuntimeError):
 
 
 class Table:
-    """A table that is replaced as a whole. Without a declared schema, its files tell the schema."""
+    """A table that is replaced as a whole. Without a declared schema, its files tell the schema.
+
+    With ``keeps_mark``, each write also stores the table's newest load. With a ``catalog_name``, each write
+    leaves the table current under that name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, keeps_mark: bool = False
+    ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.catalog_name: str | None = None
+        self._keeps_mark = keeps_mark
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
         parent, name = posixpath.split(self.path)
@@ -57,14 +75,27 @@ class Table:
             raise UnfinishedWrite(self.path)
         return self._scan(self.path) if self.schema is None or self.exists() else self._no_rows()
 
+    def newest_load(self) -> datetime | None:
+        """For the table's writer: its high-water mark. Only a table without a stored mark is scanned for it."""
+        self.recover()
+        if self._files.exists(f"{self.path}/{_MARK}"):
+            return datetime.fromisoformat(self._files.read_json(f"{self.path}/{_MARK}"))
+        return high_water_mark(self.read()) if self.exists() else None
+
+    def declare(self, catalog_name: str) -> None:
+        """Make the table readable under this name by every session on the catalog."""
+        schema = self.schema or self._scan(self.path).schema
+        declare_table(self.spark, catalog_name, self.path, schema, self._partition_columns(schema))
+
     def recover(self) -> Self:
         """For the table's writer: finish publishing what has been committed. Every write does so too."""
         for write_id in self._unpublished():
             ready = f"{self._writes}/ready/{write_id}"
             if self._files.exists(f"{ready}/table"):
                 self._files.swap(f"{ready}/table", self.path, keep_at=f"{ready}/replaced")
-            for part in self._files.subfolders(f"{ready}/parts"):
-                self._files.swap(f"{ready}/parts/{part}", f"{self.path}/{part}", keep_at=f"{ready}/replaced/{part}")
+            self._publish_parts(ready)
+            if self.catalog_name:
+                self.declare(self.catalog_name)
             self._files.move(ready, f"{self._writes}/done/{write_id}")
         return self
 
@@ -73,13 +104,39 @@ class Table:
         self.recover()
         return write_id is not None and self._files.exists(f"{self._writes}/done/{write_id}")
 
-    def replace(self, rows: DataFrame, *, audit: Audit | None = None) -> None:
+    def replace(self, rows: DataFrame, write_id: str | None = None, *, audit: Audit | None = None) -> None:
         """Make ``rows`` the table's whole content, provided that they pass the audit as written."""
+        if self.has_write(write_id):
+            return
         draft = self._new_draft()
         self._write(rows, f"{draft}/table")
         if audit is not None:
             audit(self._scan(f"{draft}/table"))
-        self._publish(draft)
+        self._store_mark(f"{draft}/table", is_addition=False)
+        self._publish(draft, write_id)
+
+    def _store_mark(self, written: str, is_addition: bool) -> None:
+        if self._keeps_mark:
+            marks = [high_water_mark(self._scan(written)), self.newest_load() if is_addition else None]
+            if any(marks):
+                self._files.write_json(f"{written}/{_MARK}", max(filter(None, marks)).isoformat())
+
+    def _publish_parts(self, ready: str) -> None:
+        """Swap each folder of a write into the table, but only exchange files in those that ``retired`` lists."""
+        retired = self._files.read_json(f"{ready}/retired.json") if self._files.exists(f"{ready}/retired.json") else {}
+        for part in self._files.subfolders(f"{ready}/parts"):
+            new, stored, replaced = f"{ready}/parts/{part}", f"{self.path}/{part}", f"{ready}/replaced/{part}"
+            if part not in retired:
+                self._files.swap(new, stored, keep_at=replaced)
+                continue
+            for name in retired[part]:
+                if self._files.exists(f"{stored}/{name}"):
+                    self._files.move(f"{stored}/{name}", f"{replaced}/{name}")
+            for name in self._files.walk(new):
+                self._files.move(f"{new}/{name}", f"{stored}/{name}")
+
+    def _partition_columns(self, schema: StructType) -> list[str]:
+        return [name for name in self._files.partition_columns(self.path) if name in schema.names]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -112,6 +169,7 @@ class AppendTable(Table):
         if not self.has_write(write_id):
             draft = self._new_batch_draft()
             self._write(rows, f"{draft}/parts")
+            self._store_mark(f"{draft}/parts", is_addition=True)
             self._publish(draft, write_id)
 
     def _new_batch_draft(self) -> str:
@@ -135,16 +193,17 @@ class LoadTable(AppendTable):
     def append_load(self, rows: DataFrame, write_id: str | None = None) -> int:
         """``append`` rows that all have the same load time, and return how many were added.
 
-        They go to one folder, so they need not be sorted by load, and are counted as they are written.
-        Without any row nothing is written.
+        They go to one folder, so they need not be sorted by load. The count and the folder's time are those
+        of the rows as they are written. Without any row the table stays as it is.
         """
-        load = None if self.has_write(write_id) else rows.select(F.unix_micros(LOAD)).first()
-        if load is None:
+        if self.has_write(write_id):
             return 0
         draft, written = self._new_batch_draft(), Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{draft}/parts/{_BATCH}{uuid4()}/{_LOAD_MICROS}={load[0]}")
-        self._publish(draft, write_id)
+        figures = F.count("*").alias("rows"), F.unix_micros(F.max(LOAD)).alias("load")
+        rows.observe(written, *figures).write.parquet(f"{draft}/rows")
+        if written.get["rows"]:
+            self._files.move(f"{draft}/rows", f"{draft}/parts/{_BATCH}{uuid4()}/{_LOAD_MICROS}={written.get['load']}")
+            self._publish(draft, write_id)
         return written.get["rows"]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -162,16 +221,29 @@ class PartitionedTable(Table):
     """A table with one folder per value of a date or integer column, sorted within each folder.
 
     Rows are spread over tasks by ranges of the partition column and ``cluster_by``, so each file covers
-    a narrow range that readers can skip. A hash of the whole row subdivides the ranges, so that even a
-    single value with a large share of the rows is written by many tasks.
+    a narrow range that readers can skip. A hash subdivides the ranges, so that even a single value with
+    a large share of the rows is written by many tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str, cluster_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str,
+        cluster_by: Sequence[str],
+        *,
+        keeps_mark: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keeps_mark=keeps_mark)
         self.partition_by = partition_by
-        self._layout = (partition_by, *cluster_by)
+        self._layout = [partition_by, *cluster_by]
+
+    def partitions(self) -> list[str]:
+        """For the table's writer: the partitions that have a folder."""
+        prefix = f"{self.partition_by}="
+        folders = self._files.subfolders(self.recover().path)
+        return [folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. There is one per folder, so the list is short."""
@@ -180,54 +252,145 @@ class PartitionedTable(Table):
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """For the table's writer: the stored rows of these partitions. Other folders are not even listed."""
-        self.recover()
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in partitions]
-        stored = [literal_path(folder) for folder in folders if self._files.exists(folder)]
-        if not stored:
-            return self._no_rows()
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
-        return rows.select(*self.schema.fieldNames())
+        return self._read_below(self._stored_folders(partitions)).drop("_file")
+
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """For the table's writer: the stored rows that share a key, as in ``upsert``, with ``rows``."""
+        near = self._read_near(rows, self._stored_folders(self.partitions_of(rows)))
+        return near.join(rows.select(*key).distinct(), list(key), "left_semi").select(*self.schema.names)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None) -> None:
         """Make ``rows`` the content of these partitions; one that gets no rows ends empty."""
+        if not self.has_write(write_id):
+            draft = self._new_draft()
+            self._write(rows, f"{draft}/parts")
+            if self._keeps_mark:
+                # The newest load may be among the rows that go, so the stored mark goes too.
+                self._files.make_folder(f"{draft}/parts/{_MARK_FOLDER}")
+            self._publish_partitions(draft, partitions, {}, write_id)
+
+    def partitions_replaced_by(self, write_id: str) -> list[str]:
+        """The partitions of a committed ``replace_partitions`` or ``upsert``."""
+        return self._files.read_json(f"{self._writes}/done/{write_id}/partitions.json")
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        write_id: str | None = None,
+        *,
+        precedence: Sequence[str] = (),
+        keep: Column | None = None,
+    ) -> list[str]:
+        """Insert ``rows``, which hold each key once, in place of the stored rows of their keys.
+
+        The key must determine the partition and cluster columns. Only the files that hold a combination of
+        those which ``rows`` have are rewritten, with one shuffle. A stored row stays if it is the greater in
+        ``precedence``, and a key goes altogether if its row fails ``keep``. Returns the touched partitions.
+        """
         if self.has_write(write_id):
-            return
+            return self.partitions_replaced_by(write_id)
         draft = self._new_draft()
-        self._write(rows, f"{draft}/parts")
+        with held(rows.select(*self.schema.names)) as batch:
+            partitions = self.partitions_of(batch)
+            whole_folders, retired = self._files_to_rewrite(batch, self._stored_folders(partitions))
+            single_files = [f"{folder}/{name}" for folder in retired for name in retired[folder]]
+            merged = self._merged(self._read_below(whole_folders + single_files).drop("_file"), batch, key, precedence)
+            self._write_in_order(merged if keep is None else merged.where(keep), f"{draft}/parts")
+        self._store_mark(f"{draft}/parts", is_addition=True)
+        self._publish_partitions(draft, partitions, retired, write_id)
+        return partitions
+
+    def _merged(self, stored: DataFrame, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+        """One row per key. Ranges of the layout keep a key together, so the ranking needs no shuffle of its own."""
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+        in_ranges = both.withColumn("_spread", F.xxhash64(*key)).repartitionByRange(*self._layout, "_spread")
+        versions = Window.partitionBy(*dict.fromkeys([*self._layout, "_spread", *key]))
+        rank = F.row_number().over(versions.orderBy(*map(F.desc, [*precedence, "_is_new"])))
+        return in_ranges.withColumn("_rank", rank).where("_rank = 1").select(*self.schema.names)
+
+    def _files_to_rewrite(self, batch: DataFrame, folders: list[str]) -> tuple[list[str], dict[str, list[str]]]:
+        """The folders in which an upsert rewrites every file, and for the others the files that it rewrites."""
+        if not folders:
+            return [], {}
+        stored = self._read_near(batch, folders).select(*self._layout, "_file").distinct()
+        hit = stored.join(batch.select(*self._layout).distinct(), self._layout, "left_semi").select("_file")
+        listing = self.spark.read.format("binaryFile").load([literal_path(f"{self.path}/{name}") for name in folders])
+        files = listing.select(_file_in_table(), "length").unionByName(hit, allowMissingColumns=True)
+        described = files.groupBy("_file").agg(F.max("length").alias("length"), (F.count("*") > 1).alias("is_hit"))
+
+        by_folder = {folder: [] for folder in folders}
+        for path, length, is_hit in described.collect():
+            folder, name = path.split("/")
+            by_folder[folder].append((name, is_hit, length < _SMALL_FILE_BYTES))
+        whole_folders, retired = [], {}
+        for folder, found in by_folder.items():
+            is_cluttered = sum(is_small for *_, is_small in found) > _MOST_SMALL_FILES
+            names = [name for name, is_hit, is_small in found if is_hit or (is_small and is_cluttered)]
+            if len(names) == len(found):
+                whole_folders.append(folder)
+            else:
+                retired[folder] = names
+        return whole_folders, retired
+
+    def _read_near(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """At least the stored rows with the cluster values of ``rows``. If those are few, Parquet skips the rest."""
+        stored = self._read_below(folders)
+        if folders:
+            wanted = rows.select(*self._layout[1:]).distinct().limit(_PUSHED_VALUES + 1).toArrow()
+            for name in wanted.column_names if wanted.num_rows <= _PUSHED_VALUES else ():
+                stored = stored.where(F.col(name).isin(wanted[name].unique().to_pylist()))
+        return stored
+
+    def _stored_folders(self, partitions: Collection[str]) -> list[str]:
+        self.recover()
+        folders = [f"{self.partition_by}={value}" for value in partitions]
+        return [folder for folder in folders if self._files.exists(f"{self.path}/{folder}")]
+
+    def _read_below(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of these folders and files of the table, each with its ``_file``."""
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*[literal_path(f"{self.path}/{path}") for path in paths])
+        return rows.select(*self.schema.names, _file_in_table())
+
+    def _publish_partitions(
+        self, draft: str, partitions: Collection[str], retired: Mapping[str, list[str]], write_id: str | None
+    ) -> None:
         folders = {f"{self.partition_by}={value}" for value in partitions}
-        written = set(self._files.subfolders(f"{draft}/parts"))
+        written = set(self._files.subfolders(f"{draft}/parts")) - {_MARK_FOLDER}
         if not written <= folders:
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(written - folders)}")
         for emptied in folders - written:
             self._files.make_folder(f"{draft}/parts/{emptied}")
         self._files.write_json(f"{draft}/partitions.json", sorted(partitions))
+        if retired:
+            self._files.write_json(f"{draft}/retired.json", retired)
         self._files.make_folder(self.path)
         self._publish(draft, write_id)
 
-    def partitions_replaced_by(self, write_id: str) -> list[str]:
-        """The partitions of a committed ``replace_partitions``."""
-        return self._files.read_json(f"{self._writes}/done/{write_id}/partitions.json")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], write_id: str | None = None) -> None:
-        """Replace the stored rows that share a key with ``rows``, and insert the others.
-
-        The key must determine the partition, so that only the partitions of ``rows`` are rewritten.
-        """
-        partitions = self.partitions_of(rows)
-        unmatched = self.read_partitions(partitions).join(rows, list(key), "left_anti")
-        self.replace_partitions(unmatched.unionByName(rows), partitions, write_id)
+    def _partition_columns(self, schema: StructType) -> list[str]:
+        return [self.partition_by]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        columns = self.schema.fieldNames()
-        in_ranges = rows.select(*columns).repartitionByRange(*self._layout, F.xxhash64(*columns))
+        columns = self.schema.names
+        self._write_in_order(rows.select(*columns).repartitionByRange(*self._layout, F.xxhash64(*columns)), folder)
+
+    def _write_in_order(self, in_ranges: DataFrame, folder: str) -> None:
         in_ranges.sortWithinPartitions(*self._layout).write.partitionBy(self.partition_by).parquet(folder)
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def _file_in_table() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+
+
+def store(rows: DataFrame, path: str, catalog_name: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows``, and return them as stored."""
     table = Table(rows.sparkSession, path, rows.schema)
+    table.catalog_name = catalog_name
     table.replace(rows)
     return table.read()

@@ -1,9 +1,9 @@
 """Loading export files as they arrive."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.sources.exports import stream_exports, with_load_metadata
-from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.tables import LoadTable
 from ledgermill.streaming.runner import StreamRun
 
@@ -14,5 +14,7 @@ def ingest_arriving_files(input_path: str, bronze: LoadTable, run: StreamRun) ->
     The checkpoint remembers the paths that were read, so files may stay in the folder. Each batch is
     one load, stamped with the batch's start time, which a replay keeps.
     """
-    FileSystem(bronze.spark, input_path).make_folder(input_path)
-    return run.start(with_load_metadata(stream_exports(bronze.spark, input_path)), bronze.append_load)
+    # Without this, a catch-up run on a Python source would end after replaying an interrupted batch.
+    bronze.spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    rows = stream_exports(bronze.spark, input_path, f"{run.checkpoint}/arrivals")
+    return run.start(with_load_metadata(rows, F.current_timestamp()), bronze.append_load)

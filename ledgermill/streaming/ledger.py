@@ -1,7 +1,7 @@
 """Streams that keep the ledger, its rejects and its summary current from staged bronze rows.
 
 Any month can be revised at any time, so no watermark could ever release the state of a key. The state
-is therefore the stored table itself, and a batch reads and rewrites only the months that it touches.
+is therefore the stored table itself, and a batch rewrites only the files that it touches.
 """
 
 from dataclasses import replace
@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.dates import EPOCH
 from ledgermill.operators.gold import budget_summary
-from ledgermill.operators.outliers import exceeds, measure_limit
-from ledgermill.operators.silver import accept_batch, usable_rows
-from ledgermill.operators.versions import high_water_mark, loaded_after
+from ledgermill.operators.outliers import exceeds, measure_limit, outlier_limit
+from ledgermill.operators.silver import plausible_rows, silver_limit, usable_rows
+from ledgermill.operators.versions import loaded_after
 from ledgermill.plans.rejects import archive_rows
 from ledgermill.plans.silver import upsert_versions
 from ledgermill.plans.summary import refresh_months
 from ledgermill.rules import DEFAULT_RULES, Rules
+from ledgermill.schema import STAGED_SCHEMA
 from ledgermill.sources.tables import AppendTable, PartitionedTable, Table
 from ledgermill.streaming.runner import StreamRun
 
@@ -72,27 +73,30 @@ def clean_batch_by_batch(
 ) -> StreamingQuery:
     """Treat each batch as an incremental run: it sets its own limits for the ledger and the archive.
 
-    Limits then follow the data as it drifts, but depend on where batches are cut. Each table skips
+    Limits then follow the data as it drifts, but depend on which loads arrive together. Each table skips
     the loads up to its own high-water mark at the first start, so the stream can take over from batch
-    runs. It cannot leave a lone usable row for the next batch; such a row gets the ``standing_limit``.
+    runs. As in those, a load that does not move a table's mark, such as a lone usable row, is judged again
+    with the next batch. Until then its rows wait in a table beside the checkpoint.
     """
+    if rules.limit_scope != "batch":
+        raise ValueError("a stream sees only its new rows, so it needs the limit scope 'batch'")
     ledger_mark, archive_mark = _first_mark(silver, run, "ledger"), _first_mark(archive, run, "archive")
-    fallback = standing_limit(silver, run, rules)
+    for_ledger, for_archive = (
+        Table(silver.spark, f"{run.checkpoint}/waiting/{name}", STAGED_SCHEMA) for name in ("ledger", "archive")
+    )
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        unmerged, unarchived = loaded_after(batch, ledger_mark), loaded_after(batch, archive_mark)
-        accepted, months = accept_batch(unmerged, unmerged, rules)
-        if months or usable_rows(unmerged).isEmpty():
-            upsert_versions(accepted, silver, batch_id, months)
-            reject_limit = measure_limit(unarchived, rules.deviations)
-        else:
-            upsert_versions(_accepted(unmerged, fallback), silver, batch_id)
-            reject_limit = fallback
-        archive.append(archive_rows(unarchived, F.lit(reject_limit), rules), batch_id)
+        unmerged = for_ledger.recover().read().unionByName(loaded_after(batch, ledger_mark))
+        upsert_versions(plausible_rows(unmerged, silver_limit(unmerged, rules.deviations)), silver, batch_id)
+        for_ledger.replace(loaded_after(unmerged, silver.newest_load()), batch_id)
+
+        unarchived = for_archive.recover().read().unionByName(loaded_after(batch, archive_mark))
+        archive.append(archive_rows(unarchived, outlier_limit(unarchived, rules.deviations), rules), batch_id)
+        for_archive.replace(loaded_after(unarchived, archive.newest_load()), batch_id)
 
     return run.start(staged, write)
 
 
 def _first_mark(table: Table, run: StreamRun, name: str) -> datetime:
-    mark = run.pinned(table.spark, f"{name}-mark", lambda: (high_water_mark(table.read()) or EPOCH).isoformat())
+    mark = run.pinned(table.spark, f"{name}-mark", lambda: (table.newest_load() or EPOCH).isoformat())
     return datetime.fromisoformat(mark)

@@ -12,8 +12,9 @@ from ledgermill.operators.silver import usable_rows
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.operators.versions import amounts_by_load
 from ledgermill.schema import AMOUNT, FILE, LEDGER_CLUSTERING, LEDGER_KEY, LOAD, MONTH, SILVER_SCHEMA
+from ledgermill.sources.scratch import held
 from ledgermill.sources.tables import PartitionedTable
-from ledgermill.streaming.runner import StreamRun, held
+from ledgermill.streaming.runner import StreamRun
 
 _LOAD_QUALITY_SCHEMA = (
     "_ingested_at timestamp, _source_file string, nb_lignes bigint, incomplete_rows bigint, "
@@ -69,17 +70,15 @@ def watch_revisions(
     """
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        months = last_two.partitions_of(batch)
-        known = last_two.read_partitions(months).selectExpr(
+        known = last_two.matching(batch, LEDGER_KEY).selectExpr(
             *LEDGER_KEY,
             f"stack(2, old_load, old_file, old_value, new_load, new_file, new_value) AS ({LOAD}, {FILE}, {AMOUNT})",
         )
-        versions = known.where(F.isnotnull(LOAD)).unionByName(batch)
-        # Laying the table out reads its rows twice, first to choose the ranges.
-        with held(_last_two_loads(versions)) as latest:
-            last_two.replace_partitions(latest, months, batch_id)
         is_large = F.expr("abs(new_value - old_value)") * one_in > F.abs("old_value")
-        alerts.replace_partitions(last_two.read_partitions(months).where(is_large), months, batch_id)
+        # The alerts go first, so that a replay still finds the loads that they were derived from.
+        with held(_last_two_loads(known.where(F.isnotnull(LOAD)).unionByName(batch))) as latest:
+            alerts.upsert(latest, LEDGER_KEY, batch_id, keep=is_large)
+            last_two.upsert(latest, LEDGER_KEY, batch_id)
 
     return run.start(usable_rows(staged).select(*LEDGER_KEY, LOAD, FILE, AMOUNT), write)
 

@@ -8,9 +8,7 @@ from ledgermill.streaming import loads, overdue, uploads
 from ledgermill.streaming.runner import StreamRun
 
 
-def start_monitors(
-    bronze: DataFrame, notifications: DataFrame, folder: str, run: StreamRun, max_delay: str | None = None
-) -> list[StreamingQuery]:
+def start_monitors(bronze: DataFrame, notifications: DataFrame, folder: str, run: StreamRun) -> list[StreamingQuery]:
     """Start the monitors on two streams. Each keeps a table of its name in ``folder``, and its own checkpoint."""
     spark = bronze.sparkSession
     return [
@@ -27,14 +25,12 @@ def start_monitors(
             notifications,
             uploads.hourly_table(spark, f"{folder}/hourly_arrivals"),
             run.part("hourly_arrivals"),
-            max_delay=max_delay,
         ),
         uploads.track_upload_sessions(
             notifications,
-            uploads.message_table(spark, f"{folder}/uploads"),
+            uploads.upload_table(spark, f"{folder}/uploads"),
             uploads.session_table(spark, f"{folder}/upload_sessions"),
             run.part("upload_sessions"),
-            max_delay=max_delay,
         ),
         overdue.track_overdue_files(
             notifications,

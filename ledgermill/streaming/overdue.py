@@ -1,7 +1,7 @@
 """Matching announced exports with their loads as both stream in, to flag those that missed the daily run.
 
 The clock is the newest load, not the wall. A stream-stream join could never take an ``overdue`` back
-when a load's rows come late. So both streams are logged, and each batch updates the months that it
+when a load's rows come late. So both streams are logged, and each batch updates the messages that it
 can affect.
 """
 
@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions.dates import shifted, utc_month
+from ledgermill.functions.dates import shifted, utc_month, utc_months_between
 from ledgermill.functions.object_names import pending_path
 from ledgermill.operators.arrivals import with_next_load
 from ledgermill.operators.routing import resolve
 from ledgermill.operators.versions import high_water_mark
 from ledgermill.schema import FILE, LOAD
-from ledgermill.sources.tables import AppendTable, PartitionedTable
-from ledgermill.streaming.runner import StreamRun, held
+from ledgermill.sources.scratch import held
+from ledgermill.sources.tables import PartitionedTable
+from ledgermill.streaming.runner import StreamRun
 
 LOAD_DEADLINE = timedelta(hours=24)
 
@@ -28,9 +29,10 @@ _STATUS_SCHEMA = (
 )
 
 
-def delivery_table(spark: SparkSession, path: str) -> AppendTable:
-    """A log of which file was loaded when."""
-    return AppendTable(spark, path, f"{FILE} string, {LOAD} timestamp")
+def delivery_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A log of which file was loaded when, by the month of the load."""
+    schema = f"{FILE} string, {LOAD} timestamp, month date"
+    return PartitionedTable(spark, path, schema, "month", (LOAD, FILE), keeps_mark=True)
 
 
 def status_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -41,7 +43,7 @@ def status_table(spark: SparkSession, path: str) -> PartitionedTable:
 def track_overdue_files(
     notifications: DataFrame,
     bronze: DataFrame,
-    deliveries: AppendTable,
+    deliveries: PartitionedTable,
     statuses: PartitionedTable,
     run: StreamRun,
     *,
@@ -50,28 +52,40 @@ def track_overdue_files(
     """Keep, for each announced export, whether it was loaded ``on_time``, is ``overdue`` or still ``open``."""
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        if statuses.has_write(batch_id):
-            return
         with held(batch.distinct()) as events:
             messages, loads = events.select(*_ANNOUNCEMENT).dropna(), events.select(FILE, LOAD).dropna()
-            deliveries.append(loads, batch_id)
-            logged = deliveries.read()
-            is_past_due = shifted("publish_time", deadline) < F.lit(high_water_mark(logged))
-
-            expiring = statuses.read().where((F.col("status") == "open") & is_past_due).select(*_ANNOUNCEMENT)
-            months = statuses.partitions_of(_affected_months(expiring.union(messages), loads, deadline))
-            known = statuses.read_partitions(months).select(*_ANNOUNCEMENT).union(messages).distinct()
-            statuses.replace_partitions(_with_status(known, logged, deadline, is_past_due), months, batch_id)
+            # The log goes last, so that a replay still finds the clock as it was before the batch.
+            if not statuses.has_write(batch_id):
+                changed = _changed_statuses(messages, loads, deliveries, statuses, deadline)
+                statuses.upsert(changed, ("publish_time", "message_id"), batch_id)
+            deliveries.upsert(loads.withColumn("month", utc_month(LOAD)), (LOAD, FILE), batch_id)
 
     accepted = resolve(notifications).where("decision = 'accepted'")
     announced = accepted.withColumn("destination", pending_path("object_name")).select(*_ANNOUNCEMENT)
     return run.start(announced.unionByName(bronze.select(FILE, LOAD), allowMissingColumns=True), write)
 
 
-def _affected_months(announcements: DataFrame, loads: DataFrame, deadline: timedelta) -> DataFrame:
-    """The months of these announcements, and of any that these loads could be on time for."""
-    served = F.sequence(utc_month(shifted(LOAD, -deadline)), utc_month(LOAD), F.expr("INTERVAL 1 MONTH"))
-    return announcements.select(utc_month("publish_time").alias("month")).union(loads.select(F.explode(served)))
+def _changed_statuses(
+    messages: DataFrame, loads: DataFrame, deliveries: PartitionedTable, statuses: PartitionedTable, deadline: timedelta
+) -> DataFrame:
+    """The new messages, those that the new loads may serve, and those whose deadline the clock has just passed."""
+
+    def months(rows: DataFrame, first: Column | str, last: Column | str) -> list[str]:
+        return statuses.partitions_of(rows.select(F.explode(utc_months_between(first, last)).alias("month")))
+
+    clock_before = deliveries.newest_load()
+    clock = max(filter(None, [clock_before, high_water_mark(loads)]), default=None)
+    is_past_due = shifted("publish_time", deadline) < F.lit(clock)
+    # No message before this month was still open.
+    first_open = (clock_before - deadline).date().replace(day=1).isoformat() if clock_before else ""
+    recent = [month for month in statuses.partitions() if month >= first_open and clock != clock_before]
+    expiring = statuses.read_partitions(recent).where((F.col("status") == "open") & is_past_due)
+    served = statuses.read_partitions(months(loads, shifted(LOAD, -deadline), LOAD)).join(
+        loads.select(F.col(FILE).alias("destination")), "destination", "left_semi"
+    )
+    affected = messages.union(expiring.select(*_ANNOUNCEMENT)).union(served.select(*_ANNOUNCEMENT)).distinct()
+    logged = deliveries.read_partitions(months(affected, "publish_time", shifted("publish_time", deadline)))
+    return _with_status(affected, logged.select(FILE, LOAD).union(loads), deadline, is_past_due)
 
 
 def _with_status(announcements: DataFrame, loads: DataFrame, deadline: timedelta, is_past_due: Column) -> DataFrame:

@@ -1,7 +1,6 @@
 """Running a stream whose batches are written to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.scratch import held
 
 Value = TypeVar("Value")
 
@@ -16,15 +16,6 @@ Value = TypeVar("Value")
 BatchWriter = Callable[[DataFrame, str], object]
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a batch reads more than once. They keep their lineage, so a lost part is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
     try:

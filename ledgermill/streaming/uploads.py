@@ -1,23 +1,28 @@
 """Streams over storage notifications: the move queue, arrival counts and upload bursts.
 
-Messages are redelivered and can be days late. By default every late message counts, so the ids seen
-are remembered for good. Where the delivery service bounds the delay, pass it as ``max_delay``, such
-as ``"7 days"``: a watermark then releases older state, and drops messages that come later still.
+Messages are redelivered and can be days late. Every late message counts, so the ids seen are
+remembered for good.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions.dates import from_micros, utc_month
+from ledgermill.functions.dates import from_micros, shifted, utc_month, utc_months_between
 from ledgermill.functions.object_names import pending_path
-from ledgermill.operators.arrivals import SESSION_GAP, upload_sessions
+from ledgermill.operators.arrivals import SESSION_GAP, time_slot, upload_sessions
+from ledgermill.operators.joins import Lookup
 from ledgermill.operators.routing import OBJECT, UNUSABLE, resolve
+from ledgermill.sources.scratch import held
 from ledgermill.sources.tables import AppendTable, PartitionedTable
 from ledgermill.streaming.runner import StreamRun
 
+_MESSAGE_KEY = ("publish_time", "message_id")
+_SESSION_KEY = ("first_published", "bucket_name")
 _MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, bucket_name string, object_name string, decision string"
 _QUEUE_SCHEMA = (
     "bucket_name string, object_name string, destination string, first_published timestamp, nb_messages bigint, "
@@ -35,8 +40,13 @@ def message_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, _MESSAGE_SCHEMA)
 
 
+def upload_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A log of the messages that announce an export, by month and in order of time."""
+    return PartitionedTable(spark, path, f"{_MESSAGE_SCHEMA}, month date", "month", _MESSAGE_KEY)
+
+
 def queue_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The moves to carry out, in hash shards, so that a small batch rewrites a small part."""
+    """The moves to carry out, in hash shards, so that a small batch searches a small part."""
     return PartitionedTable(spark, path, _QUEUE_SCHEMA, "shard", OBJECT)
 
 
@@ -47,16 +57,10 @@ def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def session_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Upload bursts, by the month in which they began."""
-    return PartitionedTable(spark, path, _SESSION_SCHEMA, "month", ("first_published", "bucket_name"))
-
-
-def _deliveries(notifications: DataFrame, max_delay: str | None) -> DataFrame:
-    resolved = resolve(notifications)
-    return resolved if max_delay is None else resolved.withWatermark("publish_time", max_delay)
+    return PartitionedTable(spark, path, _SESSION_SCHEMA, "month", _SESSION_KEY)
 
 
 def _first_only(deliveries: DataFrame) -> DataFrame:
-    # A redelivery keeps its publish time, and having it in the key lets a watermark release the id.
     return deliveries.dropDuplicates(["message_id", "publish_time"])
 
 
@@ -64,47 +68,46 @@ def queue_moves(
     notifications: DataFrame,
     listing: DataFrame,
     queue: PartitionedTable,
-    refusals: AppendTable,
+    unrouted: AppendTable,
     run: StreamRun,
     *,
     shards: int = 16,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
-    """Queue one move for each listed export, however often it is announced; log the refused messages.
+    """Queue one move for each listed export, however often it is announced, and log every other message.
 
-    The number of shards is fixed by the stream's first start.
+    A message for an export that the listing lacks is logged as ``source_missing``. New moves go into new
+    files, and only a file with a move that is announced again is rewritten. The number of shards is fixed
+    by the stream's first start.
     """
-    shards = run.pinned(queue.spark, "shards", lambda: shards)
+    shard = F.pmod(F.hash(*OBJECT), F.lit(run.pinned(queue.spark, "shards", lambda: shards)))
+    is_accepted = F.col("decision") == "accepted"
 
     def write(messages: DataFrame, batch_id: str) -> None:
-        refusals.append(messages.where(F.col("decision").isin("rejected", *UNUSABLE)), batch_id)
-        moves = (
-            messages.where("decision = 'accepted'")
-            .groupBy(*OBJECT)
-            .agg(F.min("publish_time").alias("first_published"), F.count("*").alias("nb_messages"))
-            .join(listing, OBJECT, "left_semi")
-            .withColumns({"destination": pending_path("object_name"), "shard": F.pmod(F.hash(*OBJECT), F.lit(shards))})
-        )
-        touched = queue.partitions_of(moves)
-        merged = (
-            queue.read_partitions(touched)
+        announced = messages.where(is_accepted).groupBy(*OBJECT)
+        announced = announced.agg(F.min("publish_time").alias("first_published"), F.count("*").alias("nb_messages"))
+        listed = Lookup(announced.join(listing, OBJECT, "left_semi"), OBJECT)
+        decision = F.when(is_accepted, "source_missing").otherwise(F.col("decision"))
+        others = listed.join_to(messages, "left_anti").withColumn("decision", decision)
+        unrouted.append(others.select(*messages.columns), batch_id)
+
+        moves = listed.table.withColumns({"destination": pending_path("object_name"), "shard": shard})
+        totals = (
+            queue.matching(moves, OBJECT)
             .unionByName(moves)
             .groupBy(*OBJECT, "destination", "shard")
             .agg(F.min("first_published").alias("first_published"), F.sum("nb_messages").alias("nb_messages"))
         )
-        queue.replace_partitions(merged, touched, batch_id)
+        queue.upsert(totals, OBJECT, batch_id)
 
-    return run.start(_first_only(_deliveries(notifications, max_delay)), write, stateful=True)
+    return run.start(_first_only(resolve(notifications)), write, stateful=True)
 
 
-def count_hourly_arrivals(
-    notifications: DataFrame, counts: PartitionedTable, run: StreamRun, *, max_delay: str | None = None
-) -> StreamingQuery:
+def count_hourly_arrivals(notifications: DataFrame, counts: PartitionedTable, run: StreamRun) -> StreamingQuery:
     """Keep the number of messages and of deliveries for each UTC hour and outcome.
 
     Distinct messages are counted by summing first deliveries, so no hour has to hold a set of ids.
     """
-    deliveries = _deliveries(notifications, max_delay)
+    deliveries = resolve(notifications)
     tagged = deliveries.withColumn("is_message", F.lit(False)).unionByName(
         _first_only(deliveries).withColumn("is_message", F.lit(True))
     )
@@ -120,41 +123,63 @@ def count_hourly_arrivals(
     )
 
 
-def _time_span(rows: DataFrame, start: Column, end: Column) -> tuple:
-    return tuple(map(from_micros, rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()))
-
-
 def track_upload_sessions(
     notifications: DataFrame,
-    uploads: AppendTable,
+    uploads: PartitionedTable,
     sessions: PartitionedTable,
     run: StreamRun,
     *,
     gap: timedelta = SESSION_GAP,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep each bucket's bursts of export uploads, the open one included.
 
     Spark's session window holds a whole bucket in one task and emits a session only once it can no
-    longer change. Here a batch reopens the stored sessions within ``gap`` of its own time span and
-    forms them anew from the logged uploads, so a late message can also join two sessions.
+    longer change. Here a message reopens the stored sessions of its own bucket that reach a neighbouring
+    time slot. Those are formed anew from their logged uploads, so a late message can also join two.
     """
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        published = F.col("publish_time")
-        begin, end = _time_span(batch, published, published)
-        if begin is None or sessions.has_write(batch_id):
-            return
-        uploads.append(batch, batch_id)
-        first, last = F.col("first_published"), F.col("last_published")
-        is_reopened = (last >= F.lit(begin - gap)) & (first <= F.lit(end + gap))
-        reopened = sessions.read().where(is_reopened).select(first, last).union(batch.select(published, published))
-        nearby = uploads.read().where(published.between(*map(F.lit, _time_span(reopened, first, last))))
-        # The wider span also cuts into other buckets' sessions; those pieces are not reopened ones.
-        formed = upload_sessions(nearby, gap).where(is_reopened).withColumn("month", utc_month(first))
-        months = sessions.partitions_of(reopened.select(utc_month(first).alias("month")))
-        kept = sessions.read_partitions(months).where(~is_reopened)
-        sessions.replace_partitions(kept.unionByName(formed), months, batch_id)
-
-    exports = _deliveries(notifications, max_delay).where("decision = 'accepted'")
-    return run.start(_first_only(exports), write, stateful=True)
+        # The log goes last, so that a replay does not find the batch in it.
+        if not sessions.has_write(batch_id):
+            with held(_reopened_sessions(sessions.read(), batch, gap)) as reopened:
+                formed = upload_sessions(_uploads_of(reopened, uploads, gap).select(*batch.columns).union(batch), gap)
+                # A session that now starts earlier leaves a key without figures behind, which goes.
+                changed = formed.join(reopened.select(*_SESSION_KEY), list(_SESSION_KEY), "full")
+                changed = changed.withColumn("month", utc_month("first_published"))
+                sessions.upsert(changed, _SESSION_KEY, batch_id, keep=F.isnotnull("nb_messages"))
+        uploads.upsert(batch.withColumn("month", utc_month("publish_time")), _MESSAGE_KEY, batch_id)
+
+    return run.start(_first_only(resolve(notifications).where("decision = 'accepted'")), write, stateful=True)
+
+
+def _reopened_sessions(sessions: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
+    spans = _monthly_spans(batch, shifted("publish_time", -gap), shifted("publish_time", gap))
+    near = _with_slots(sessions.where(_meets(spans, "first_published", "last_published")), gap, margin=1)
+    arrivals = batch.select("bucket_name", time_slot("publish_time", gap).alias("slot")).distinct()
+    return near.join(arrivals, ["bucket_name", "slot"], "left_semi").drop("slot").distinct()
+
+
+def _uploads_of(sessions: DataFrame, uploads: PartitionedTable, gap: timedelta) -> DataFrame:
+    """The logged messages of these sessions. A bucket's time slot holds those of one session at most."""
+    first, last = F.col("first_published"), F.col("last_published")
+    months = uploads.partitions_of(sessions.select(F.explode(utc_months_between(first, last)).alias("month")))
+    in_time = _meets(_monthly_spans(sessions, first, last), "publish_time", "publish_time")
+    logged = uploads.read_partitions(months).where(in_time).withColumn("slot", time_slot("publish_time", gap))
+    slots = _with_slots(sessions, gap, margin=0).select("bucket_name", "slot")
+    return Lookup(slots, slots.columns).join_to(logged, "left_semi")
+
+
+def _with_slots(sessions: DataFrame, gap: timedelta, margin: int) -> DataFrame:
+    slots = F.sequence(time_slot("first_published", gap) - margin, time_slot("last_published", gap) + margin)
+    return sessions.withColumn("slot", F.explode(slots))
+
+
+def _monthly_spans(rows: DataFrame, start: Column, end: Column) -> list[tuple]:
+    """The time that the rows cover, as one span for each month in which some start."""
+    spans = rows.groupBy(utc_month(start)).agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end)))
+    return [(from_micros(first), from_micros(last)) for _, first, last in spans.collect()]
+
+
+def _meets(spans: list[tuple], start: str, end: str) -> Column:
+    """True for a row whose time overlaps one of the spans. As literals, they let Parquet skip the rest."""
+    return reduce(or_, [(F.col(end) >= first) & (F.col(start) <= last) for first, last in spans], F.lit(False))

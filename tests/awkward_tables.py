@@ -106,6 +106,9 @@ def _export_lines() -> list[dict]:
         "pending/b.CSV": plan + plan[:1],
         "pending/é+%20.csv": plan + plan[1:2],
         "pending/sub/year=2026/c.csv": plan,
+        "pending/_b.csv": ["\xef\xbb\xbf" + plan[1], "\x1a", "\x0c", "\x00\t\x00"],
+        "pending/.c.csv": plan[:2],
+        "pending/_sub/plan 10:30.csv": plan[:4],
         "pending/blank.csv": [" "],
         "pending/notes.txt": ["not an export"],
         "processing/left.csv": plan[:3],

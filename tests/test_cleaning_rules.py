@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgermill.analysis.clipping import clip_outliers
-from ledgermill.functions.dates import parse_month
+from ledgermill.functions.dates import parse_month_sql
 from ledgermill.operators.outliers import Moments, measure_limit
 from ledgermill.operators.rejects import rejected_rows
 from ledgermill.operators.silver import clean
@@ -36,7 +36,7 @@ def test_no_mix_of_signs_blanks_and_digits_fools_the_month_parser(spark):
     text = F.translate(F.format_string("%06d", "id"), "3456789", " +-T.\t\x7f")
     texts = spark.range(10**6).select(text.alias("text"))
     well_formed = F.col("text").rlike(r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z")
-    assert texts.where(parse_month("text").isNotNull() != well_formed).take(3) == []
+    assert texts.where(F.expr(parse_month_sql("text")).isNotNull() != well_formed).take(3) == []
 
 
 def test_a_repeated_profit_centre_means_no_cost_centre(spark):

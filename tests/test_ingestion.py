@@ -2,17 +2,27 @@
 
 import itertools
 import math
+from unittest import mock
 
 import pytest
 
 from ledgermill.cli import main
+from ledgermill.operators.staging import stage
 from ledgermill.plans.ingestion import RawZone, ingest
-from ledgermill.plans.layers import bronze_table
-from ledgermill.schema import FILE, LOAD
+from ledgermill.plans.layers import bronze_table, reject_table, silver_table
+from ledgermill.plans.rejects import append_new_rejects
+from ledgermill.plans.silver import merge_new_loads
+from ledgermill.queries.revisions import unmerged_load_backlog
+from ledgermill.schema import BRONZE_SCHEMA, FILE, LOAD
 from ledgermill.sources.exports import read_exports
-from tests.builders import bronze_row, day, export_line, write_export, write_tables
-from tests.comparison import data_files, values
-from tests.stops import is_stopped_after
+from ledgermill.sources.inputs import stream_parquet
+from ledgermill.sources.stored_files import move_files
+from ledgermill.streaming.ingestion import ingest_arriving_files
+from ledgermill.streaming.ledger import clean_batch_by_batch
+from ledgermill.streaming.runner import StreamRun
+from tests.builders import bronze_row, day, export_line, frame, write_export, write_tables
+from tests.comparison import assert_same_rows, data_files, values
+from tests.stops import Stopped, is_stopped_after
 
 
 @pytest.fixture
@@ -63,6 +73,65 @@ def test_a_load_takes_the_matching_files_and_keeps_earlier_loads(tmp_path, bronz
     ]
 
 
+@pytest.mark.parametrize("way", ["in place", "raw zone", "stream"])
+def test_no_name_and_no_line_is_lost(tmp_path, bronze, way):
+    pending, marked_month = tmp_path / "zone" / "pending", "\xef\xbb\xbf202601"
+    names = [".c.csv", "_b.csv", "_sub/d.csv", "plan 10:30.csv"]
+    for name in names:
+        write_export(pending / name, export_line())
+    odd_lines = [export_line(month=marked_month), "\x1a", "\x0c", "\x00\t\x00", export_line() + "\tx" * 270_000]
+    write_export(pending / "odd.csv", *odd_lines, export_line("7", month="windows") + "\r")
+
+    if way == "in place":
+        ingest(str(pending), bronze)
+        names.remove("_sub/d.csv")
+    elif way == "stream":
+        ingest_arriving_files(str(pending), bronze, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
+    else:
+        write_export(pending / "_notes.txt", "no export")
+        zone = RawZone(str(pending.parent), bronze)
+        zone.ingest()
+        assert values(zone.loaded_files(), "file_name") == sorted(f"pending/{name}" for name in [*names, "odd.csv"])
+        assert all((pending.parent / name).is_file() for name in values(zone.loaded_files(), "final_name"))
+
+    is_odd = f"{FILE} = 'pending/odd.csv'"
+    assert values(bronze.read().where(f"NOT {is_odd}"), FILE) == [f"pending/{name}" for name in names]
+    assert values(bronze.read().where(is_odd), "raw_month", "raw_value") == [
+        *[(control, None) for control in "\x00\x0c\x1a"],
+        *[("202601", 10.0), ("windows", 7.0), (marked_month, 10.0)],
+    ]
+
+
+def test_a_load_of_now_has_one_time_so_that_a_merge_leaves_no_backlog(spark, tmp_path, bronze):
+    write_export(tmp_path / "pending" / "a.csv", export_line(), export_line(account="700"), export_line(company=""))
+    silver, archive = silver_table(spark, f"{tmp_path}/silver"), reject_table(spark, f"{tmp_path}/rejects")
+    ingest(f"{tmp_path}/pending", bronze)
+    merge_new_loads(stage(bronze.read()), silver)
+    append_new_rejects(stage(bronze.read()), archive)
+
+    assert unmerged_load_backlog(spark, {"budget_bronze": bronze.path, "budget_ledger": silver.path}).count() == 0
+    staged, run = stage(stream_parquet(spark, bronze.path, BRONZE_SCHEMA)), StreamRun(f"{tmp_path}/checkpoint")
+    clean_batch_by_batch(staged, silver, archive, run).awaitTermination()
+    assert (silver.read().count(), archive.read().count()) == (2, 1)
+
+
+def test_another_tools_bronze_can_be_appended_to_by_name_or_imported_unchanged(spark, tmp_path, bronze):
+    earlier = frame(spark, [bronze_row(math.nan, phase=None), *[bronze_row(load=2)] * 2], BRONZE_SCHEMA)
+    earlier.write.partitionBy("raw_phase").saveAsTable("foreign_bronze", path=f"{tmp_path}/foreign")
+    write_export(tmp_path / "pending" / "plan.csv", export_line("5", phase="RF1"))
+    loading = ["ingest", "--input-path", f"{tmp_path}/pending", "--load-time", "2026-01-04", "--output-table"]
+
+    main([*loading, "foreign_bronze", "--by-name"])
+    extended = spark.newSession().table("foreign_bronze").select(*earlier.columns)
+    assert_same_rows(extended.where("NOT raw_phase <=> 'RF1'"), earlier)
+    assert values(extended.where("raw_phase = 'RF1'"), "raw_value", LOAD) == [(5.0, day(3))]
+
+    main(["import-bronze", "--bronze", f"{tmp_path}/foreign", "--output-table", bronze.path])
+    assert_same_rows(bronze.read(), extended)
+    main([*loading, bronze.path])
+    assert bronze.read().count() == 5
+
+
 def test_without_rows_nothing_is_written(tmp_path, bronze):
     assert ingest(f"{tmp_path}/pending", bronze) == 0
     write_export(tmp_path / "pending" / "notes.txt", "no export")
@@ -89,11 +158,35 @@ def test_the_raw_zone_loads_each_file_once_wherever_a_run_is_stopped(spark, tmp_
             break
 
 
-def test_a_backlog_is_loaded_in_steps_and_a_name_can_be_delivered_again(tmp_path, bronze):
-    zone = RawZone(f"{tmp_path}/zone", bronze, files_per_load=2)
-    for name in "abc":
-        write_export(tmp_path / "zone" / "pending" / f"{name}.csv", export_line())
+@pytest.mark.parametrize("finished_calls", [0, 1], ids=["while claiming", "while archiving"])
+def test_the_raw_zone_recovers_when_only_some_tasks_have_moved_their_files(tmp_path, bronze, finished_calls):
+    zone, calls = tmp_path / "zone", itertools.count()
+    for amount, name in enumerate(["processing/a.csv", "pending/a.csv", "pending/b.csv"]):
+        write_export(zone / name, export_line(str(amount)))
+
+    def move_some(moves, *folders):
+        if next(calls) < finished_calls:
+            return move_files(moves, *folders)
+        move_files(moves.where("endswith(target, 'a.csv')"), *folders)
+        raise Stopped
+
+    with mock.patch("ledgermill.plans.ingestion.move_files", move_some), pytest.raises(Stopped):
+        RawZone(str(zone), bronze).ingest()
+    RawZone(str(zone), bronze).ingest()
+
+    assert values(bronze.read(), "raw_value") == [0.0, 1.0, 2.0]
+    assert {name: content[-2:] for name, content in data_files(zone).items()} == {
+        "processed/a.csv": b"1\n",
+        "processed/b.csv": b"2\n",
+    }
+
+
+def test_a_backlog_is_one_load_and_a_name_can_be_delivered_again(tmp_path, bronze):
+    zone = RawZone(f"{tmp_path}/zone", bronze)
+    for name in ("pending/a.csv", "pending/b.csv", "processing/c.csv"):
+        write_export(tmp_path / "zone" / name, export_line())
     assert (zone.ingest(day(1)), zone.ingest(day(2))) == (3, 0)
+    assert len(list((tmp_path / "bronze").iterdir())) == 1
 
     write_export(tmp_path / "zone" / "pending" / "a.csv", export_line())
     assert zone.ingest(day(3)) == 1

@@ -1,14 +1,17 @@
 """From folders to the listing and the table of lines. The files, broken bytes included, are made up."""
 
+from itertools import pairwise
+
 from ledgermill.cli import main
 from ledgermill.queries import files
+from ledgermill.sources import stored_files
 from ledgermill.sources.inventory import read_lines
 from tests.builders import export_line, write_export
 from tests.comparison import values
 
 
-def test_lines_come_back_byte_for_byte_and_in_order_from_files_read_in_blocks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "700")
+def test_lines_come_back_byte_for_byte_and_in_order_from_files_read_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_files, "BLOCK_BYTES", 700)
     contents = {
         "pending/long [1] é+%.csv": [f"{number}\t\xe9\xff" * (number % 5) for number in range(400)],
         "processed/year=2026/short.txt": ["", "x" * 2000, ' "open'],
@@ -23,6 +26,17 @@ def test_lines_come_back_byte_for_byte_and_in_order_from_files_read_in_blocks(sp
     ]
 
 
+def test_each_line_is_in_one_block_wherever_a_block_ends(tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_files, "_PEEK_BYTES", 3)
+    content = b"one\r\n\r\ntwo\rthree and more\n\n\rfour\r\nno end"
+    (tmp_path / "a").write_bytes(content)
+    folder = stored_files.Folder(f"file:{tmp_path}")
+    for size in range(1, len(content)):
+        blocks = pairwise([*range(0, len(content), size), None])
+        found = [line for block in blocks for line in folder.lines("a", *block)["line_bytes"].to_pylist()]
+        assert found == content.splitlines()
+
+
 def test_the_file_checks_run_on_an_inventory(spark, tmp_path, empty_dir):
     write_export(tmp_path / "zone" / "pending" / "a.csv", export_line(), "", export_line("12,5"))
     for name in ("a.csv", "notes.txt"):

@@ -1,7 +1,10 @@
 """The jobs that maintain the stored ledger, reject archive and summary."""
 
+import itertools
 import random
 from datetime import date
+from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +32,7 @@ from tests.builders import (
     staged_frame,
 )
 from tests.comparison import assert_same_rows, data_files, values
-from tests.stops import Stopped, stop_when
+from tests.stops import Stopped, is_stopped_after, stop_when
 
 
 @pytest.fixture
@@ -64,6 +67,50 @@ def test_a_merge_replaces_and_inserts_and_leaves_other_months_alone(spark, tmp_p
     assert merge_new_loads(staged_frame(spark, rows), silver) == []
 
 
+@pytest.fixture
+def ranged(spark, tmp_path, configure):
+    """A ledger of one month in several files, with the amount 1 for each of 400 profit centres."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = silver_table(spark, f"{tmp_path}/silver")
+    table.replace(ledger_frame(spark, [ledger_row(1.0, profit_center=f"P{number:03d}") for number in range(400)]))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    return table
+
+
+def _small_batch(spark):
+    return staged_frame(spark, [bronze_row(2.0, profit_center="P200", account=str(600 + n)) for n in range(12)])
+
+
+def test_a_small_batch_rewrites_one_file_and_shuffles_its_rows_once(spark, tmp_path, ranged):
+    before = data_files(tmp_path / "silver")
+    with mock.patch.object(ranged, "_write_in_order", wraps=ranged._write_in_order) as write:
+        merge_new_loads(_small_batch(spark), ranged)
+
+    assert len(before) > 4 and len(before.items() - data_files(tmp_path / "silver").items()) == 1
+    assert values(ranged.read(), AMOUNT) == [1.0] * 399 + [2.0] * 12
+    plan = write.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
+def test_files_are_exchanged_together_wherever_the_merge_was_stopped(spark, ranged):
+    for moves in itertools.count(1):
+        rows = [bronze_row(moves + 1.0, profit_center=center, load=moves) for center in ("P000", "P399")]
+        merge = partial(merge_new_loads, staged_frame(spark, rows), ranged)
+        stopped = is_stopped_after(moves, merge)
+        merge()
+        assert values(ranged.read(), AMOUNT) == [1.0] * 398 + [moves + 1.0] * 2
+        if not stopped:
+            break
+
+
+def test_the_mark_is_stored_with_each_write_and_measured_again_after_a_backfill(spark, silver):
+    merge_new_loads(staged_frame(spark, ordinary_rows(2, load=7)), silver)
+    with mock.patch("ledgermill.sources.tables.high_water_mark", side_effect=AssertionError("the table was scanned")):
+        assert silver_table(spark, silver.path).newest_load() == day(7)
+    backfill_months(staged_frame(spark, ordinary_rows(2, load=-3)), silver, JANUARY, JANUARY)
+    assert silver.newest_load() == day(0)
+
+
 def test_a_merge_opens_no_file_of_an_older_load(spark, tmp_path, silver):
     bronze = bronze_table(spark, f"{tmp_path}/bronze")
     bronze.append_load(frame(spark, [bronze_row(load=0)], BRONZE_SCHEMA))

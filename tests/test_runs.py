@@ -7,9 +7,11 @@ import pytest
 from ledgermill.cli import main
 from ledgermill.plans.daily import run_daily
 from ledgermill.plans.layers import bronze_table
-from ledgermill.plans.models import MARTS, QUALITY_KPI, REJECTS, SILVER
-from ledgermill.plans.transform import TransformError, model_table, run_transform
+from ledgermill.plans.models import ANOMALIES, MARTS, QUALITY_KPI, REJECTS, SILVER
+from ledgermill.plans.serving import catalog_manifest
+from ledgermill.plans.transform import TransformError, manifest, model_table, run_transform
 from ledgermill.plans.warehouse import PRODUCTION, VALIDATION, Warehouse
+from ledgermill.rules import Rules
 from ledgermill.schema import AMOUNT, BRONZE_SCHEMA
 from ledgermill.sources.tables import Table
 from tests.builders import (
@@ -18,6 +20,7 @@ from tests.builders import (
     day,
     export_line,
     frame,
+    ledger_frame,
     ledger_row,
     listed,
     notification,
@@ -94,6 +97,82 @@ def test_a_restart_does_not_judge_a_load_of_outliers_by_a_limit_of_its_own(spark
     assert values(model_table(warehouse, QUALITY_KPI).read(), *_VOLUMES) == [(902, 900, 2)]
 
 
+def test_a_daily_run_that_is_stopped_twice_ends_as_if_it_never_was(spark, pending, bronze, warehouse):
+    for stop_after in ("ingest", "silver", "tests"):
+        reopened = bronze_table(spark, bronze.path), Warehouse(spark, warehouse.root)
+        outcome = run_daily(str(pending), *reopened, day(1), stop_after=stop_after)
+        assert (outcome is None) == (stop_after != "tests")
+    assert outcome.status == "passed"
+    assert values(model_table(warehouse, QUALITY_KPI).read(), *_VOLUMES) == [(3, 2, 1)]
+
+
+def test_every_run_leaves_all_models_current_by_name_for_new_sessions(spark, bronze, warehouse):
+    for load, months in ((1, ["202601"]), (2, ["202601", "202603"])):
+        rows = [row for month in months for row in ordinary_rows(2, month=month, load=load)]
+        bronze.append(frame(spark, rows, BRONZE_SCHEMA))
+        run_transform(warehouse, bronze, full_refresh=load == 1)
+    seen = catalog_manifest(spark.newSession(), PRODUCTION)
+    assert dict(values(seen.where(f"last_month = '{MARCH}' AND nb_months = 2"), "model", "row_count")) == {
+        "staging": 6,
+        "silver": 4,
+        "gold_budget_summary": 2,
+        "gold_month_over_month_variance": 2,
+        "gold_profit_center_breakdown": 2,
+    }
+    assert seen.count() == 9
+
+    spark.sql("DROP TABLE finances_objective_r.silver")
+    main(["register", "--warehouse", warehouse.root])
+    assert spark.table("finances_objective_r.silver").count() == 4
+
+
+def test_a_run_never_takes_a_name_from_a_table_that_the_catalog_owns(spark, tmp_path):
+    spark.range(3).write.saveAsTable("owned")
+    with pytest.raises(ValueError, match="managed"):
+        Table(spark, f"{tmp_path}/other", "id bigint").declare("default.owned")
+    assert spark.table("owned").count() == 3
+
+
+def test_warehouses_of_one_folder_name_have_their_own_staging_views(spark, tmp_path):
+    north, south = (Warehouse(spark, f"{tmp_path}/{region}/warehouse") for region in ("north", "south"))
+    for count, warehouse in enumerate((north, south), start=1):
+        run_transform(warehouse, frame(spark, ordinary_rows(count), BRONZE_SCHEMA), only=[])
+    assert [values(manifest(warehouse), "row_count") for warehouse in (north, south)] == [[1], [2]]
+
+
+def test_the_width_of_the_limit_reaches_the_anomalies(spark, warehouse):
+    amounts = [*[1.0] * 20, 50.0]
+    ledger = ledger_frame(spark, [ledger_row(amount, account=str(number)) for number, amount in enumerate(amounts)])
+    model_table(warehouse, SILVER).replace(ledger)
+    for deviations, expected in ((10, []), (3, [50.0])):
+        built = run_transform(warehouse, frame(spark, [], BRONZE_SCHEMA), only=[ANOMALIES], rules=Rules(deviations))
+        assert values(built[ANOMALIES.name], AMOUNT) == expected
+
+
+def test_announced_uploads_reach_the_dashboard_once_and_others_stay(spark, tmp_path, bronze, warehouse):
+    for name in ("sub/_a.CSV", "unannounced.csv", "notes.txt", "../outside.csv"):
+        write_export(tmp_path / "landing" / name, export_line("5"), export_line("-7", account="700"))
+    names = ["sub/_a.CSV", "notes.txt", "gone.csv", "../outside.csv"]
+    messages = [*map(notification, range(4), names), notification(9, "sub/_a.CSV", bucket="other")]
+    folder = write_tables(tmp_path / "inputs", storage_notifications=messages)
+    command = [
+        *["from-uploads", "--notifications", f"{folder}/storage_notifications.parquet"],
+        *["--landing-folder", f"{tmp_path}/landing", "--raw-zone", f"{tmp_path}/zone", "--bronze", bronze.path],
+        *["--warehouse", warehouse.root, "--run-time", "2026-01-02", "--output", f"{tmp_path}/panels"],
+    ]
+    for refused in ([1, 2, 3, 9], [0, 1, 2, 3, 9]):
+        assert main(command) == 0
+        assert values(Table(spark, warehouse.table_path("refused_messages")).read(), "message_id") == refused
+        assert values(Table(spark, f"{tmp_path}/panels").read(), "panel", "label", "total_value", "rang") == [
+            ("company", "0001", -2.0, 1),
+            ("month", "2026-01", -2.0, None),
+            ("total", "all", -2.0, None),
+        ]
+    assert values(bronze.read(), "_source_file") == ["pending/sub/_a.CSV"] * 2
+    assert sorted(data_files(tmp_path / "landing")) == ["notes.txt", "unannounced.csv"]
+    assert (tmp_path / "zone" / "processed" / "sub" / "_a.CSV").exists() and (tmp_path / "outside.csv").exists()
+
+
 def test_the_commands_take_exports_to_a_tested_warehouse(spark, tmp_path, pending, warehouse, capsys):
     stored = ["--warehouse", warehouse.root]
     layers = ["--bronze", f"{tmp_path}/bronze", *stored]
@@ -135,7 +214,7 @@ def test_the_stream_commands_for_uploads_fill_their_tables(spark, tmp_path, bron
     folder = write_tables(tmp_path / "inputs", **tables)
     messages = ["--notifications", f"{folder}/storage_notifications.parquet"]
     queue = ["--moves", f"{tmp_path}/out/moves", "--refusals", f"{tmp_path}/refusals", "--checkpoint", f"{tmp_path}/a"]
-    monitors = ["--output-dir", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/b", "--max-delay", "7 days"]
+    monitors = ["--output-dir", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/b"]
 
     main(["stream-route", *messages, "--listing", f"{folder}/storage_objects.parquet", *queue])
     main(["stream-monitor", *messages, "--bronze", bronze.path, *monitors])
@@ -149,7 +228,6 @@ def test_an_imported_ledger_can_be_maintained_reported_on_and_read_by_name(spark
     bronze.append(frame(spark, [bronze_row(2.0), bronze_row(3.0, month="202602")], BRONZE_SCHEMA))
     stored, silver = ["--warehouse", warehouse.root], model_table(warehouse, SILVER)
     main(["import-ledger", "--ledger", f"{folder}/budget_ledger.parquet", *stored])
-    main(["register", *stored])
 
     tables = ["--table", f"budget_bronze={bronze.path}", "--table", f"budget_ledger={silver.path}"]
     main(["query", "merge_change_feed", *tables, "--output", f"{tmp_path}/feed"])
@@ -158,7 +236,6 @@ def test_an_imported_ledger_can_be_maintained_reported_on_and_read_by_name(spark
     main(["replay", "--bronze", bronze.path, *stored])
     main(["backfill", "--bronze", bronze.path, *stored, "--first", "2026-03", "--last", "2026-03"])
     main(["transform", "--bronze", bronze.path, *stored, "--select", "gold_top_accounts", "rejects"])
-    main(["register", *stored])
     assert values(spark.table("finances_objective_r.silver"), AMOUNT) == [2.0, 3.0]
     assert values(spark.table("mart_gold.gold_top_accounts"), "total_value") == [5.0]
     assert spark.table("finances_objective_r.rejects").count() == 0

@@ -13,26 +13,31 @@ from ledgermill.plans.rejects import append_new_rejects
 from ledgermill.plans.silver import merge_new_loads
 from ledgermill.queries import sql_parts as sql
 from ledgermill.queries.catalog import sql_of
-from ledgermill.queries.streams import stream_batch_limit_upsert
-from ledgermill.schema import AMOUNT, FILE, LEDGER_COLUMNS, LOAD
+from ledgermill.queries.streams import stream_batch_limit_upsert, stream_load_quality
+from ledgermill.rules import Rules
+from ledgermill.schema import ACCOUNT, AMOUNT, FILE, LEDGER_COLUMNS, LOAD
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, LISTING, NOTIFICATIONS, read_input, stream_input
 from ledgermill.streaming import ledger, loads, overdue, uploads
 from ledgermill.streaming.ingestion import ingest_arriving_files
 from ledgermill.streaming.runner import StreamRun, await_all
 from tests.awkward_tables import awkward_tables
 from tests.builders import (
+    APRIL,
+    FEBRUARY,
+    JANUARY,
+    MARCH,
     arrow_table,
     bronze_row,
     day,
     export_line,
-    ledger_frame,
-    ledger_row,
+    listed,
     notification,
     ordinary_rows,
     staged_frame,
     write_export,
+    write_tables,
 )
-from tests.comparison import assert_same_rows, run_sql, values
+from tests.comparison import assert_same_rows, data_files, run_sql, values
 from tests.stops import tripwires
 from tests.together import start_selected
 
@@ -86,12 +91,15 @@ class Feed:
         listing = read_input(self.spark, self.standing_dir, LISTING)
         return uploads.queue_moves(self.stream(NOTIFICATIONS), listing, queue, refusals, self.run), queue
 
-    def stream_hourly_arrivals(self, **options):
+    def stream_unrouted_log(self):
+        return self.stream_route_notifications()[0], self.table(uploads.message_table)
+
+    def stream_hourly_arrivals(self):
         counts = self.table(uploads.hourly_table)
-        return uploads.count_hourly_arrivals(self.stream(NOTIFICATIONS), counts, self.run, **options), counts
+        return uploads.count_hourly_arrivals(self.stream(NOTIFICATIONS), counts, self.run), counts
 
     def stream_upload_sessions(self):
-        log, sessions = self.table(uploads.message_table), self.table(uploads.session_table)
+        log, sessions = self.table(uploads.upload_table), self.table(uploads.session_table)
         return uploads.track_upload_sessions(self.stream(NOTIFICATIONS), log, sessions, self.run), sessions
 
     def stream_overdue_files(self):
@@ -154,18 +162,64 @@ def test_a_file_turns_overdue_and_late_bronze_rows_take_that_back(spark, tmp_pat
         assert values(_after(feed, feed.stream_overdue_files, budget_bronze=[row]), "status") == [status]
 
 
-def test_a_bound_on_the_delay_drops_only_messages_beyond_it(spark, tmp_path):
+def _spoil(folder, *months):
+    """Corrupt the files of these months for the test, so that any attempt to read them fails."""
+    paths = [path for month in months for path in folder.glob(f"month={month}/*.parquet")]
+    assert paths
+    for path in paths:
+        path.write_text("no longer Parquet")
+
+
+def test_a_late_message_reopens_only_its_own_session(spark, tmp_path):
+    feed, step = Feed(spark, tmp_path), timedelta(minutes=20)
+    history = [notification(number, "a.csv", at=day(number)) for number in range(120)]
+    _after(feed, feed.stream_upload_sessions, storage_notifications=history)
+    between = {name: data for name, data in data_files(tmp_path / "session_table").items() if str(MARCH) in name}
+    _spoil(tmp_path / "upload_table", FEBRUARY, MARCH)
+
+    batch = [notification(200, "b.csv", at=day(5) - step), notification(201, "b.csv", at=day(119) + step)]
+    sessions = _after(feed, feed.stream_upload_sessions, storage_notifications=batch)
+
+    assert values(sessions.where("nb_files = 2"), "first_published") == [day(5) - step, day(119)]
+    assert sessions.count() == 120 and between and between.items() <= data_files(tmp_path / "session_table").items()
+
+
+def test_a_new_load_opens_only_the_recent_months_of_statuses_and_deliveries(spark, tmp_path):
     feed = Feed(spark, tmp_path)
-    for days in ([20], [21], [1, 18, 20]):
-        messages = [notification(number, "a.csv", at=day(number)) for number in days]
-        counts = _after(feed, lambda: feed.stream_hourly_arrivals(max_delay="7 days"), storage_notifications=messages)
-    assert values(counts, "hour_start", "nb_messages", "nb_deliveries") == [
-        (day(18), 1, 1),
-        (day(20), 1, 2),
-        (day(21), 1, 1),
+    feed.deliver(NOTIFICATIONS, [notification(number, "plan.csv", at=day(number + 0.5)) for number in range(111)])
+    _after(feed, feed.stream_overdue_files, budget_bronze=[bronze_row(load=number) for number in range(111)])
+    for table in ("status_table", "delivery_table"):
+        _spoil(tmp_path / table, JANUARY, FEBRUARY, MARCH)
+
+    statuses = _after(feed, feed.stream_overdue_files, budget_bronze=[bronze_row(load=115)])
+    assert values(statuses.where(f"month = '{APRIL}' AND status <> 'on_time'"), "message_id", "status") == [
+        (110, "overdue")
     ]
 
 
+def test_new_moves_leave_the_queues_files_as_they_are(spark, tmp_path):
+    names = [f"{number}.csv" for number in range(300)]
+    feed = Feed(spark, tmp_path, write_tables(tmp_path / "inputs", storage_objects=map(listed, names)))
+    _after(feed, feed.stream_route_notifications, storage_notifications=list(map(notification, range(250), names)))
+    before = data_files(tmp_path / "queue_table")
+
+    batch = list(map(notification, range(1000, 1051), names[249:]))
+    queue = _after(feed, feed.stream_route_notifications, storage_notifications=batch)
+
+    assert queue.count() == 300 and values(queue.where("nb_messages = 2"), "object_name") == ["249.csv"]
+    assert len(before.items() - data_files(tmp_path / "queue_table").items()) == 1
+
+
+@pytest.mark.parametrize("partition_by", ["raw_phase", LOAD])
+def test_a_stream_of_partitioned_bronze_has_the_rows_of_one_file(spark, tmp_path, small_dir, partition_by):
+    bronze, copy = read_input(spark, small_dir, BRONZE), bronze_table(spark, f"{tmp_path}/copy")
+    bronze.write.partitionBy(partition_by).parquet(f"{tmp_path}/{BRONZE}.parquet")
+    feed = Feed(spark, tmp_path)
+    feed.run.start(feed.stream(BRONZE), copy.append).awaitTermination()
+    assert_same_rows(copy.read(), bronze)
+    assert_same_rows(stream_load_quality(spark, str(tmp_path)), run_sql(sql_of("stream_load_quality"), small_dir))
+
+
 def test_batches_with_their_own_limits_equal_incremental_runs(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     streamed = feed.table(silver_table), feed.table(reject_table)
@@ -205,14 +259,24 @@ def test_a_stream_that_takes_over_from_batch_runs_archives_no_row_again(spark, t
     assert (silver.read().count(), values(archive.read(), AMOUNT)) == (2, [7.0, 8.0])
 
 
-def test_a_batch_of_one_row_is_judged_by_the_ledgers_limit(spark, tmp_path):
+def test_a_lone_row_waits_for_the_next_batch_even_across_a_stop(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     silver, archive = feed.table(silver_table), feed.table(reject_table)
-    silver.replace(ledger_frame(spark, [ledger_row(1.0), ledger_row(2.0, account="700")]))
-    for load, amount in ((1, 3.0), (2, 1e9)):
-        feed.deliver(BRONZE, [bronze_row(amount, load=load)])
-        ledger.clean_batch_by_batch(stage(feed.stream(BRONZE)), silver, archive, feed.run).awaitTermination()
-    assert (values(silver.read(), AMOUNT), values(archive.read(), AMOUNT)) == ([2.0, 3.0], [1e9])
+
+    def catch_up(*rows, rules=Rules()):
+        feed.deliver(BRONZE, rows)
+        ledger.clean_batch_by_batch(stage(feed.stream(BRONZE)), silver, archive, feed.run, rules).awaitTermination()
+        return values(silver.read().where(f"{ACCOUNT} IN ('600', '700')"), AMOUNT), values(archive.read(), AMOUNT)
+
+    assert catch_up(bronze_row(3.0, load=1)) == ([], [])
+    assert catch_up(bronze_row(4.0, load=2, account="700")) == ([3.0, 4.0], [])
+    assert catch_up(bronze_row(1e9, load=3)) == ([3.0, 4.0], [])
+    with tripwires() as armed, pytest.raises(StreamingQueryException):
+        armed.add("waiting/_writes/ledger")
+        catch_up(*ordinary_rows(load=4))
+    assert catch_up() == ([3.0, 4.0], [1e9])
+    with pytest.raises(ValueError, match="limit scope"):
+        catch_up(rules=Rules(limit_scope="history"))
 
 
 def test_each_arriving_file_is_read_once(spark, tmp_path):
@@ -228,10 +292,9 @@ def test_each_arriving_file_is_read_once(spark, tmp_path):
         catch_up()
     write_export(tmp_path / "pending" / "old" / "copy.CSV", export_line())
     os.utime(tmp_path / "pending" / "old" / "copy.CSV", (1e9, 1e9))
-    catch_up()
-    catch_up()
-
-    assert values(bronze.read(), FILE) == ["pending/a.csv", "pending/old/copy.CSV"]
+    for _ in range(2):
+        catch_up()
+        assert values(bronze.read(), FILE) == ["pending/a.csv", "pending/old/copy.CSV"]
     assert len(set(values(bronze.read(), LOAD))) == 2
 
 

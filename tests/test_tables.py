@@ -97,6 +97,15 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(s
         table.replace_partitions(columns_frame(spark, part=[3], code="y"), ["1"])
 
 
+def test_upserts_add_files_for_new_keys_and_gather_small_ones_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgermill.sources.tables._MOST_SMALL_FILES", 2)
+    table, file_counts = _parts(spark, tmp_path), []
+    for code in "abcda":
+        table.upsert(columns_frame(spark, part=[1], code=code), ["part", "code"])
+        file_counts.append(len(data_files(tmp_path / "parts [a]")))
+    assert file_counts == [1, 2, 3, 1, 1] and values(table.read(), "code") == list("abcd")
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -1,10 +1,8 @@
 """The corpus queries on the sample tables, against SQL, the tokenizers library and held-out labels."""
 
-import os
 import zlib
 from collections import Counter
 from hashlib import sha256
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -22,8 +20,9 @@ def documents(small_dir):
     return sorted(stored_rows(small_dir, "documents"), key=lambda doc: doc["doc_id"])
 
 
-def library(name):
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+@pytest.fixture
+def library(tokenizer_dir):
+    return lambda name: Tokenizer.from_file(str(tokenizer_dir / name))
 
 
 def checksum(text):
@@ -52,7 +51,7 @@ def test_the_mix_follows_the_domain_weights(spark, medium_dir):
     assert shares == pytest.approx(recipe.DOMAIN_WEIGHTS, abs=2)
 
 
-def test_encoded_documents_have_the_checksums_of_the_library(spark, small_dir, documents):
+def test_encoded_documents_have_the_checksums_of_the_library(spark, small_dir, documents, library):
     tokenizer, expected = library(recipe.ENCODING_TOKENIZER), []
     for doc in documents:
         ids = tokenizer.encode(doc["text"], add_special_tokens=False).ids
@@ -62,7 +61,7 @@ def test_encoded_documents_have_the_checksums_of_the_library(spark, small_dir, d
     assert values(found, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
-def test_token_counts_are_those_of_the_library(spark, small_dir, documents):
+def test_token_counts_are_those_of_the_library(spark, small_dir, documents, library):
     counts = map(len, library(recipe.COUNTING_TOKENIZER).encode_batch([doc["text"] for doc in documents]))
     expected = [(doc["doc_id"], len(doc["text"].encode()), n, n > 1024) for doc, n in zip(documents, counts)]
     found = queries.document_token_counts(spark, small_dir)

@@ -10,6 +10,8 @@ from ledgermill.sources.scratch import materialize
 from tests.comparison import records, values
 from tests.llm.corpus import DOCUMENTS, prose, table, write_table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 PASSAGE = "kalo mitu\nsopi loka\ntumi kaso"
 
 

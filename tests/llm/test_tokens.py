@@ -1,9 +1,7 @@
 """Encoding, decoding and counting in pieces, against the tokenizers library on whole texts."""
 
 import json
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -17,6 +15,8 @@ from ledgermill.llm.vocabulary import Vocabulary
 from tests.comparison import values
 from tests.llm.corpus import prose, table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 # Made-up fragments at which word splitting, normalisation or special tokens could go wrong.
 FRAGMENTS = [
     *["a", "the", "Ünd", "İ", "ΣΑΣ", "漢字", "😀", "7", "2024", ".", "!?", "'", "'s", "'ll", "\x00", "\x1c"],
@@ -48,8 +48,8 @@ def vocabulary(name):
 
 
 @pytest.fixture(scope="module")
-def library(name):
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+def library(name, tokenizer_dir):
+    return Tokenizer.from_file(str(tokenizer_dir / name))
 
 
 def ids_of(library, text):
@@ -123,8 +123,8 @@ def test_no_documents_give_no_rows(spark):
     assert bpe.encode(docs, vocabulary).count() == count_tokens(docs, vocabulary).count() == 0
 
 
-def test_a_tokenizer_that_cannot_be_spliced_encodes_texts_whole(spark, tmp_path):
-    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8"))
+def test_a_tokenizer_that_cannot_be_spliced_encodes_texts_whole(spark, tmp_path, tokenizer_dir):
+    definition = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "prefixed.json").write_text(json.dumps(definition))
     vocabulary, text = Vocabulary("prefixed.json", str(tmp_path)), "one\ntwo three\nfour " * 40

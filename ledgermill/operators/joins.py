@@ -47,14 +47,9 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, key: Sequence[str]) -> DataF
     return wanted.join_to(rows.select("*", digest), "left_semi").drop("_suspect") if wanted.is_small else rows
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a large table that has one row per key, spreading each hot key over several tasks.
-
-    ``rows`` is read once more to find the hot keys, so it should be stored or cheap to compute.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    fair_share = F.greatest(rows.agg(F.count("*")).scalar() / tasks, F.lit(1))
-    # Fewer than ``tasks`` keys can hold more than a task's fair share, which bounds this broadcast.
+def _hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame | None:
+    """The hashes of the keys with more than a task's fair share of the rows. There are fewer of them than tasks."""
+    fair_share = F.greatest(rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession), F.lit(1))
     hot_keys, found = materialize_measured(
         rows.groupBy(F.xxhash64(*key).alias("_hot_key"))
         .count()
@@ -62,7 +57,20 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         .where("_ways > 1"),
         "hot-keys",
     )
-    if not found["rows"]:
+    return hot_keys if found["rows"] else None
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", *, telltale: Column | None = None
+) -> DataFrame:
+    """Join ``rows`` with a large table that has one row per key, spreading each hot key over several tasks.
+
+    ``rows`` is read once more to find the hot keys. Where the key is costly to compute, give a cheap
+    ``telltale`` that it determines: if no value of that is hot, no key can be.
+    """
+    may_be_hot = telltale is None or _hot_keys(rows, [telltale]) is not None
+    hot_keys = _hot_keys(rows, key) if may_be_hot else None
+    if hot_keys is None:
         return rows.join(table, list(key), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

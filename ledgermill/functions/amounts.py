@@ -39,6 +39,14 @@ def total_where(condition: Column, amount: Column | str) -> Column:
     return total(F.when(condition, as_column(amount)).otherwise(0.0))
 
 
+def signed_log(amount: Column | str) -> Column:
+    """The inverse hyperbolic sine: like a logarithm, but it keeps signs and zeros.
+
+    Spark's own ``asinh`` loses all digits on large negative amounts, and gives minus infinity.
+    """
+    return F.signum(amount) * F.asinh(F.abs(amount))
+
+
 def relative_change(current: Column | str, previous: Column | str) -> Column:
     """Change as a ratio of the previous size; null when the previous value is null or zero."""
     return F.try_divide(as_column(current) - as_column(previous), F.abs(previous))

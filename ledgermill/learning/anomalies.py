@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.amounts import signed_log
 from ledgermill.functions.dates import by_calendar_month
 from ledgermill.learning.effects import EffectModel, mean_residual
 from ledgermill.operators.joins import Lookup
@@ -96,7 +97,7 @@ def _deviations(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     joined = _by_line_year(described).join(delivered, line_year, "left")
 
     residual = F.expr("log_size - usual_log_size")
-    revisions = [F.abs(F.asinh(F.element_at(name, F.col("month_no"))) - F.asinh(AMOUNT)) for name in _BOUNDS]
+    revisions = [F.abs(signed_log(F.element_at(name, F.col("month_no"))) - signed_log(AMOUNT)) for name in _BOUNDS]
     deviations = {
         "codes": F.expr("ln(center_rows / count)"),
         "amount": F.abs(residual),

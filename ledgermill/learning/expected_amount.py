@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.amounts import is_finite
+from ledgermill.functions.amounts import is_finite, signed_log
 from ledgermill.learning.effects import EffectModel, mean_residual
 from ledgermill.operators.keys import group_by_key
 from ledgermill.schema import ACCOUNT, AMOUNT, BUDGET_LINE, LEDGER_KEY, MONTH, PROFIT_CENTER, YEAR
@@ -28,8 +28,7 @@ def expected_amounts(ledger: DataFrame) -> DataFrame:
     log_ratios = f"zip_with(past, slice(past, 2, size(past)), (later, earlier) -> {log_ratio})"
     steps = figures.selectExpr(ACCOUNT, PROFIT_CENTER, f"explode({log_ratios}) AS step").where(is_finite("step"))
     growth = EffectModel.fit_medians(materialize(steps, "steps"), [(ACCOUNT,), (PROFIT_CENTER,)], "step", shrinkage=2)
-    # The inverse hyperbolic sine acts like a logarithm that keeps signs and zeros.
-    scaled = F.asinh("latest.amount")
+    scaled = signed_log("latest.amount")
     typical = EffectModel.fit(figures, [(ACCOUNT, "month_no")], mean_residual(scaled, shrinkage=0.1))
 
     targets = typical.predict(growth.predict(figures.dropna(subset=[AMOUNT]), "growth"), "typical")

@@ -148,6 +148,12 @@ def test_an_account_that_doubles_each_year_is_learned_despite_a_slip_and_a_long_
     assert values(expected_amounts(ledger_frame(spark, rows)), "expected_value") == pytest.approx([2048.0] * 12)
 
 
+def test_a_huge_negative_amount_leaves_the_estimate_of_a_new_line_finite(spark):
+    rows = [ledger_row(-1e12, month=date(2025, 1, 1)), ledger_row(cost_center="new")]
+    (estimate,) = values(expected_amounts(ledger_frame(spark, rows)), "expected_value")
+    assert -1e12 <= estimate < 0
+
+
 def test_revision_risk_beats_the_training_share_without_seeing_its_load(spark, medium_dir):
     staged, cutoff = staged_rows(spark, medium_dir), datetime(2026, 9, 1, tzinfo=UTC)
     statement = f"""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.object_names import PENDING, PROCESSED, PROCESSING, is_export
-from ledgermill.operators.joins import Lookup
 from ledgermill.sources.catalog import create_namespace_of
 from ledgermill.sources.exports import export_rows, folder_and_pattern, read_exports, with_load_metadata
 from ledgermill.sources.filesystem import FileSystem, literal_path
+from ledgermill.sources.scratch import materialize_measured
 from ledgermill.sources.stored_files import list_files, move_files, read_file_lines
 from ledgermill.sources.tables import LoadTable, Table
 
@@ -83,14 +83,13 @@ class RawZone:
         for load_id in self._files.subfolders(f"{self._loads}/open"):
             self._close(load_id)
         load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex}"
-        record = Lookup(self._waiting_files(load_id), ["held_name"])
-        if not record.bytes:
+        waiting, found = materialize_measured(self._waiting_files(load_id), "waiting-files")
+        if not found["rows"]:
             return 0
-        record.table.write.parquet(f"{self._loads}/open/{load_id}")
-        claims = record.table.selectExpr("file_name AS source", "held_name AS target").where("source <> target")
+        waiting.write.parquet(f"{self._loads}/open/{load_id}")
+        claims = waiting.selectExpr("file_name AS source", "held_name AS target").where("source <> target")
         move_files(claims, self._root, self._root)
-        lines = read_file_lines(record.table.withColumnRenamed("held_name", "name"), self._root)
-        rows = export_rows(record.join_to(lines.withColumnRenamed("name", "held_name")), F.col("file_name"))
+        rows = export_rows(read_file_lines(waiting.withColumnRenamed("file_name", "name"), self._root), F.col("name"))
         appended = _append_load(rows, self._bronze, load_time, load_id)
         self._close(load_id)
         return appended

@@ -40,9 +40,9 @@ class Folder:
         for info in self._store.get_file_info(selector):
             yield info.path.removeprefix(self._root).lstrip("/"), info
 
-    def lines(self, name: str, start: int, end: int | None) -> pa.RecordBatch:
+    def lines(self, name: str, start: int, end: int | None, held_name: str | None = None) -> pa.RecordBatch:
         """The lines of a file that begin from byte ``start`` up to ``end``, in ``LINE_SCHEMA``."""
-        with self._store.open_input_file(self._path(name)) as file:
+        with self._store.open_input_file(self._path(held_name or name)) as file:
             first = _line_start(file, start)
             last = file.size() if end is None else _line_start(file, end) if first < end else first
             lines = file.read_at(last - first, first).splitlines()
@@ -95,7 +95,10 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
 
 
 def read_file_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Every line, byte for byte, of the ``files`` of a listing of ``folder``. Many tasks share a large file."""
+    """Every line, byte for byte, of the ``files`` of a listing of ``folder``. Many tasks share a large file.
+
+    If the files have moved since they were listed, a column ``held_name`` says where each is now.
+    """
     spark = files.sparkSession
     uri = FileSystem(spark, folder).qualified(folder)
 
@@ -108,7 +111,8 @@ def read_file_lines(files: DataFrame, folder: str) -> DataFrame:
     blocks = files.withColumn("start", F.explode(starts)).withColumn("end", F.when(end < F.col("size_bytes"), end))
     count, size = files.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
     tasks = max(size // BLOCK_BYTES + 1, min(count, _cores(spark)))
-    return blocks.select("name", "start", "end").repartition(tasks).mapInArrow(read, LINE_SCHEMA)
+    arguments = [name for name in ("name", "start", "end", "held_name") if name in blocks.columns]
+    return blocks.select(arguments).repartition(tasks).mapInArrow(read, LINE_SCHEMA)
 
 
 def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> None:

@@ -122,11 +122,12 @@ def near_duplicate_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def document_shards(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every document's shard and slot, in shards of nearly equal bytes that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
     sized = read_table(spark, inputs, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + recipe.RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        (F.octet_length(text).cast("long") + recipe.RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
     )
     return assign_shards(sized, recipe.SHARDS, size="size", group="text_hash").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"

@@ -62,7 +62,7 @@ def assign_shards(
 def minimax_cuts(groups: DataFrame, shards: int, probes: int = 256) -> list[int]:
     """Where each shard ends under the least feasible capacity, for groups that cover ``[start, end)`` in turn from 0.
 
-    A round of the search fetches at most ``2 * probes + 1`` groups per shard.
+    Each lookup fetches at most ``2 * probes + 1`` groups per shard.
     """
     count, total, largest = groups.agg(F.count("*"), F.max("end"), F.max(F.col("end") - F.col("start"))).first()
     if not total:

@@ -95,16 +95,16 @@ def test_unknown_and_null_ids_are_passed_over(spark, name, library):
 
 
 def test_counts_are_exact_and_only_unaligned_documents_get_wider_overlaps(spark, name, library, monkeypatch):
-    texts, rounds, splice = [None, "", "short", *awkward_texts(60, 2)], [], token_counts._splice
+    texts, attempts, splice = [None, "", "short", *awkward_texts(60, 2)], [], token_counts._splice
 
     def watched(long, *settings):
-        rounds.append(long.count())
+        attempts.append(long.count())
         return splice(long, *settings)
 
     monkeypatch.setattr(token_counts, "_splice", watched)
     counted = count_tokens(table(spark, enumerate(texts)), Vocabulary(name), chunk_chars=301, overlap_chars=45)
     assert values(counted, "doc_id", "n_tokens") == [(n, len(ids_of(library, text))) for n, text in enumerate(texts)]
-    assert rounds[0] > rounds[1] > 0
+    assert attempts[0] > attempts[1] > 0
 
 
 def test_very_long_repeated_and_unnamed_rows_each_get_a_result_and_clashing_columns_are_replaced(spark, name, library):

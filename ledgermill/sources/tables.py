@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from ledgermill.operators.versions import high_water_mark
 from ledgermill.schema import LOAD
+from ledgermill.session import shuffle_partitions
 from ledgermill.sources.catalog import declare_table
 from ledgermill.sources.filesystem import FileSystem, literal_path
 from ledgermill.sources.scratch import held
@@ -39,7 +40,10 @@ _MARK_FOLDER, _MARK = "_mark", "_mark/newest_load.json"
 # Up to so many values of the cluster columns are handed to Parquet as a filter.
 _PUSHED_VALUES = 200
 # An upsert also gathers the small files of a partition once there are more than so many.
-_SMALL_FILE_BYTES, _MOST_SMALL_FILES = 4 << 20, 16
+_MOST_SMALL_FILES = 16
+# Smaller files make an upsert cheaper, and larger ones keep a large table's listing short. So a file's rows
+# follow the scale that the session is set up for, its number of shuffle partitions, between these bounds.
+_FILE_ROWS_PER_TASK, _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 1 << 12, 1 << 15, 1 << 22
 
 
 class UnfinishedWrite(RuntimeError):
@@ -319,10 +323,11 @@ class PartitionedTable(Table):
         files = listing.select(_file_in_table(), "length").unionByName(hit, allowMissingColumns=True)
         described = files.groupBy("_file").agg(F.max("length").alias("length"), (F.count("*") > 1).alias("is_hit"))
 
-        by_folder = {folder: [] for folder in folders}
+        # A file is small when it has fewer bytes than a full one has rows.
+        by_folder, small_bytes = {folder: [] for folder in folders}, self._rows_per_file()
         for path, length, is_hit in described.collect():
             folder, name = path.split("/")
-            by_folder[folder].append((name, is_hit, length < _SMALL_FILE_BYTES))
+            by_folder[folder].append((name, is_hit, length < small_bytes))
         whole_folders, retired = [], {}
         for folder, found in by_folder.items():
             is_cluttered = sum(is_small for *_, is_small in found) > _MOST_SMALL_FILES
@@ -378,7 +383,12 @@ class PartitionedTable(Table):
         self._write_in_order(rows.select(*columns).repartitionByRange(*self._layout, F.xxhash64(*columns)), folder)
 
     def _write_in_order(self, in_ranges: DataFrame, folder: str) -> None:
-        in_ranges.sortWithinPartitions(*self._layout).write.partitionBy(self.partition_by).parquet(folder)
+        writer = in_ranges.sortWithinPartitions(*self._layout).write.option("maxRecordsPerFile", self._rows_per_file())
+        writer.partitionBy(self.partition_by).parquet(folder)
+
+    def _rows_per_file(self) -> int:
+        by_scale = min(max(_FILE_ROWS_PER_TASK * shuffle_partitions(self.spark), _LEAST_FILE_ROWS), _MOST_FILE_ROWS)
+        return max(int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")), 0) or by_scale
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())

@@ -70,10 +70,9 @@ def test_a_merge_replaces_and_inserts_and_leaves_other_months_alone(spark, tmp_p
 @pytest.fixture
 def ranged(spark, tmp_path, configure):
     """A ledger of one month in several files, with the amount 1 for each of 400 profit centres."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.maxRecordsPerFile", "50")
     table = silver_table(spark, f"{tmp_path}/silver")
     table.replace(ledger_frame(spark, [ledger_row(1.0, profit_center=f"P{number:03d}") for number in range(400)]))
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     return table
 
 

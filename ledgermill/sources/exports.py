@@ -2,6 +2,7 @@
 
 import fnmatch
 import posixpath
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,7 @@ def read_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
 
     ``_source_file`` starts with the folder's own name, as in ``pending/plan.csv``.
     """
-    name = F.col("name")
-    # Python's ``\Z`` is the very end of the text, which Java writes as ``\z``.
-    matches = name.rlike("^" + fnmatch.translate(pattern).removesuffix(r"\Z") + r"\z") | (name == pattern)
+    matches = F.col("name").rlike(_glob_as_regex(pattern)) | (F.col("name") == pattern)
     lines = read_file_lines(list_files(spark, folder, recursive=False).where(matches), folder)
     return export_rows(lines, _in_named_folder(spark, folder))
 
@@ -58,5 +57,13 @@ def with_load_metadata(rows: DataFrame, load_time: datetime | Column, job: str =
     return rows.withColumns({LOAD: F.lit(load_time), "_ingestion_job": F.lit(job)}).select(*BRONZE_SCHEMA.names)
 
 
+def _glob_as_regex(pattern: str) -> str:
+    if choice := re.search(r"\{([^{}]*)\}", pattern):
+        before, after = pattern[: choice.start()], pattern[choice.end() :]
+        return "|".join(_glob_as_regex(before + option + after) for option in choice[1].split(","))
+    # Python's ``\Z`` is the very end of the text, which Java writes as ``\z``.
+    return "^" + fnmatch.translate(pattern).removesuffix(r"\Z") + r"\z"
+
+
 def _in_named_folder(spark: SparkSession, folder: str) -> Column:
     return F.concat(F.lit(posixpath.basename(FileSystem(spark, folder).qualified(folder)) + "/"), "name")

@@ -132,6 +132,13 @@ def test_another_tools_bronze_can_be_appended_to_by_name_or_imported_unchanged(s
     assert bronze.read().count() == 5
 
 
+def test_a_pattern_may_offer_alternatives_and_ranges(spark, tmp_path):
+    for name in ("a1.csv", "b2.CSV", "c3.txt", "d.csv", "e4.csv.bak"):
+        write_export(tmp_path / "pending" / name, export_line())
+    found = read_exports(spark, f"{tmp_path}/pending", "*[0-9].{csv,CSV}")
+    assert values(found, FILE) == ["pending/a1.csv", "pending/b2.CSV"]
+
+
 def test_without_rows_nothing_is_written(tmp_path, bronze):
     assert ingest(f"{tmp_path}/pending", bronze) == 0
     write_export(tmp_path / "pending" / "notes.txt", "no export")

@@ -1,6 +1,7 @@
 """Reports and extracts of the ledger for controllers and auditors."""
 
 import secrets
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -220,5 +221,7 @@ def _kept_secret(spark: SparkSession) -> str:
     files, path = FileSystem(spark, folder), f"{folder}/masking_secret.json"
     if not files.exists(path):
         files.make_private_folder(folder)
-        files.write_json(path, secrets.token_hex(32))
+        # If another job has just made one, that one holds.
+        with suppress(FileExistsError):
+            files.write_json(path, secrets.token_hex(32))
     return files.read_json(path)

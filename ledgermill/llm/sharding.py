@@ -59,6 +59,15 @@ def assign_shards(
     return unpack(numbered, {"shard": "shard", "slot": F.col("rows_through") - 1})
 
 
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Store the rows of ``assign_shards`` as Parquet in a new folder, with one sub-folder per shard.
+
+    Several tasks may write one shard. Its files, in the order of their names, hold its slots in order.
+    """
+    in_ranges = assigned.repartitionByRange("shard", "slot")
+    in_ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def minimax_cuts(groups: DataFrame, shards: int, probes: int = 256) -> list[int]:
     """Where each shard ends under the least feasible capacity, for groups that cover ``[start, end)`` in turn from 0.
 

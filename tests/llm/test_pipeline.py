@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from ledgermill.sources.scratch import materialize
-from tests.comparison import records, values
+from tests.comparison import assert_same_rows, records, values
 from tests.llm.corpus import DOCUMENTS, prose, table, write_table
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
@@ -68,3 +69,14 @@ def test_every_row_of_the_mix_is_encoded(after):
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_table(tmp_path, "documents", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_deduplication_survives_the_loss_of_every_first_attempt_to_read(spark, after):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    docs = after["line_dedup"]
+    kept = corpus_pipeline.deduplicate_documents(spark, docs.mapInArrow(fail_at_first, docs.schema), "unused")
+    assert_same_rows(kept, after["simhash_near_dedup"])

@@ -4,9 +4,10 @@ import random
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from ledgermill.llm.sharding import assign_shards, minimax_cuts
+from ledgermill.llm.sharding import assign_shards, minimax_cuts, write_shards
 from tests.comparison import values
 from tests.llm.corpus import table
 
@@ -69,3 +70,12 @@ def test_nulls_and_repeats_get_slots_and_clashing_columns_are_replaced(spark):
     huge, *others = shards_of(clashing, 3)
     assert huge == [rows[-1]] and sorted(map(repr, sum(others, []))) == sorted(map(repr, rows[:-1]))
     assert all((rows[0] in shard) == (rows[1] in shard) != (rows[2] in shard) for shard in others)
+
+
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_shards(spark.range(400).selectExpr("id % 2 AS shard", "199 - id div 2 AS slot"), f"{tmp_path}/shards")
+    for shard in (0, 1):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(200))

@@ -6,7 +6,7 @@ k-means++, and Lloyd's iterations then run over all profiles as plain aggregatio
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import MONTH_COLUMNS, by_calendar_month
+from ledgermill.learning.effects import steady_sum
 from ledgermill.schema import AMOUNT, BUDGET_LINE, MONTH, YEAR
 from ledgermill.sources.scratch import materialize
 
 _SHARES = tuple(MONTH_COLUMNS.values())
 
-# A profile this close to a centre, in squared distance, differs from it only by rounding.
-_SAME_PROFILE = 1e-18
+# Squared distances: within the first a profile differs from a centre only by rounding, and none exceeds the second.
+_SAME_PROFILE, _FARTHEST = 1e-18, 2.0
+_DRAWS_PER_CENTRE = 5
+# Squared distances are small, so they are scaled up before a steady sum snaps them to its grid.
+_FINER_GRID = 256
 
 # The iterations end once no more than this share of the profiles would change cluster.
 _SETTLED = 0.002
@@ -80,14 +84,21 @@ def _with_drawn_centres(profiles: DataFrame, centres: np.ndarray, clusters: int,
     """Add profiles to ``centres``, each drawn in proportion to its squared distance from the nearest one so far.
 
     A draw is a race. Every profile gets an exponential waiting time from a hash, divided by its weight, and
-    the first wins. There are fewer than ``clusters`` centres in the end only if no other profile is left.
+    the first wins. Of a few such winners, the one that leaves the least squared distance is taken. There are
+    fewer than ``clusters`` centres in the end only if no other profile is left.
     """
+
+    def winner(draw: int) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), *BUDGET_LINE, YEAR), 12) + 0.5) / 2.0**52
+        return F.min_by(F.array(*_SHARES), -F.log(uniform) / F.col("weight"))
+
     while len(centres) < clusters:
-        weight = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(next(draws)), *BUDGET_LINE, YEAR), 12) + 0.5) / 2.0**52
+        weight = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(_FARTHEST)
         racers = profiles.select("*", computed_once(weight.alias("weight"))).where(F.col("weight") > _SAME_PROFILE)
-        winner = racers.orderBy(-F.log(uniform) / F.col("weight")).select(*_SHARES).first()
-        if winner is None:
+        winners = racers.agg(*map(winner, islice(draws, _DRAWS_PER_CENTRE))).first()
+        if winners[0] is None:
             break
-        centres = np.vstack([centres, winner])
+        left = [F.least("weight", F.get("to_winners", place)) * _FINER_GRID for place in range(len(winners))]
+        costs = racers.withColumn("to_winners", _squared_distances(np.array(winners))).agg(*map(steady_sum, left))
+        centres = np.vstack([centres, winners[int(np.argmin(costs.first()))]])
     return centres

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import plain_text
@@ -14,9 +14,18 @@ from ledgermill.llm.columns import plain_text
 # Working arrays take some fifty times the memory of the text they describe.
 _SLICE_BYTES = 2 << 20
 
+# A task holds several copies of an Arrow batch outside the executor's heap, and by default one has 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def map_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """One result per text, from calls of ``work`` on about two megabytes of whole texts. Null counts as empty."""
+    """One result per text, from calls of ``work`` on about two megabytes of whole texts. Null counts as empty.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this gives it a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -24,6 +33,8 @@ def map_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, result_t
             sizes = pc.binary_length(texts).to_numpy()
             for start, end in run_bounds((np.cumsum(sizes) - sizes) // _SLICE_BYTES):
                 yield work(texts[start:end])
+        # The worker process outlives the task.
+        pa.default_memory_pool().release_unused()
 
     return in_slices(plain_text(text))
 

@@ -49,7 +49,7 @@ def remove_repeated_lines(
         .agg(F.collect_list("first.start").alias("first_starts"))
     )
 
-    joined = salted_join(rows, firsts.hint("shuffle_hash"), ["doc"], "left")
+    joined = salted_join(rows, firsts.hint("shuffle_hash"), ["doc"], "left", telltale=F.col(ROW)[id_column])
     first_starts = F.coalesce("first_starts", F.array().cast("array<int>"))
     spans = let(_filled_lines(F.split(text, "\n")), lambda lines: _repeated_spans(lines, first_starts, window_lines))
     marked = joined.select(ROW, computed_once(F.coalesce(spans, F.array()).alias("spans")))

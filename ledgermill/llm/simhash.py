@@ -100,7 +100,8 @@ def drop_near_duplicates(
         repeated = Lookup(kept.where("count > 1").select("doc"), ["doc"])
         one_each = repeated.join_to(rows, "left_semi").groupBy("doc").agg(F.min_by(ROW, F.to_json(ROW)).alias(ROW))
         rows = repeated.join_to(rows, "left_anti").unionByName(one_each)
-    return unpack(salted_join(rows, kept.select("doc").hint("shuffle_hash"), ["doc"], "left_semi"), {})
+    wanted = kept.select("doc").hint("shuffle_hash")
+    return unpack(salted_join(rows, wanted, ["doc"], "left_semi", telltale=F.col(ROW)[id_column]), {})
 
 
 def close_links(fingerprints: DataFrame, count: int, radius: int, tile_rows: int) -> DataFrame:

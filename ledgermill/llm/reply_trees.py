@@ -84,18 +84,20 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 def _paths_from(leaves: DataFrame, replies: DataFrame, most_messages: int) -> DataFrame:
     """``origin, node, distance`` for each leaf, as origin, and each message from there up to its root.
 
-    Before a round, the steps cover the distances below ``stride``, and the jumps lead from every message to
-    the one ``stride`` above it. Following one jump from both doubles both. Only a cycle still has jumps when
-    the stride has outgrown the largest conversation.
+    Before a join, the steps cover the distances below ``stride``, and the jumps lead from every message to
+    the one ``stride`` above it. Following one jump from both doubles both. A step that finds no jump is too
+    near its root ever to find a longer one, and takes no further part. Only a cycle still has jumps when the
+    stride has outgrown the largest conversation.
     """
-    steps = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"), "paths")
+    steps = growing = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"), "paths")
     jumps, stride, has_jumps = replies, 1, True
     while has_jumps and stride < most_messages:
         # A jump is carried along as a step without a distance.
-        both = steps.unionByName(jumps, allowMissingColumns=True)
-        moved = salted_join(both, jumps.selectExpr("origin AS node", "node AS above"), ["node"])
-        moved = moved.select("origin", F.col("above").alias("node"), (F.col("distance") + stride).alias("distance"))
-        moved, found = materialize_measured(moved, "paths", steps=F.count("distance"))
-        steps = steps.unionByName(moved.where("distance IS NOT NULL"))
-        jumps, stride, has_jumps = moved.where("distance IS NULL"), 2 * stride, found["rows"] > found["steps"]
+        both = growing.unionByName(jumps, allowMissingColumns=True)
+        matched = salted_join(both, jumps.selectExpr("origin AS node", "node AS above"), ["node"])
+        matched, found = materialize_measured(matched, "paths", steps=F.count("distance"))
+        further = matched.selectExpr("origin", "above AS node", f"distance + {stride} AS distance")
+        steps = steps.unionByName(further.where("distance IS NOT NULL"))
+        growing = matched.drop("above").unionByName(further).where("distance IS NOT NULL")
+        jumps, stride, has_jumps = further.where("distance IS NULL"), 2 * stride, found["rows"] > found["steps"]
     return steps

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import let, plain_text
-from ledgermill.llm.reply_trees import best_branches
+from ledgermill.llm.reply_trees import MESSAGE, as_reply_chains, best_branches, best_versions, message_key
+from ledgermill.operators.joins import salted_join
 
 _OPENING, _AFTER_ROLE, _CLOSING = "### ", ": ", "</turn>\n"
 _ESCAPED_IN_TEXTS = r"\\|(?<=#)#(?=#)|(?<=<)/(?=turn>)"
@@ -26,25 +27,18 @@ def format_conversations(
     ``loss_spans`` is the loss mask: the ``start`` (from 0) and ``length``, in code points of ``formatted``, of
     the escaped text of each turn in one of the ``loss_roles``. Null roles and texts count as empty, and an
     empty text has a span of length 0. Nothing is cut, so a path must fit into one row. Columns other than
-    those of a message are ignored, and no messages give no rows.
+    those of a message, its ``role`` and its ``text`` are ignored, and no messages give no rows.
     """
-    path = ["conv_id", "branch", "leaf_id", "score"]
-    turns = best_branches(messages, branches).select(
-        *path,
-        "position",
-        F.concat(F.lit(_OPENING), _escape("role", _ESCAPED_IN_ROLES), F.lit(_AFTER_ROLE)).alias("header"),
-        _escape("text", _ESCAPED_IN_TEXTS).alias("body"),
-        F.col("role").isin(list(loss_roles)).alias("is_learned"),
-    )
-    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    length = F.length("body").cast("long")
-    end = F.sum(F.length("header") + length + len(_CLOSING)).over(so_far) - len(_CLOSING)
-    placed = turns.withColumn("span", F.struct((end - length).alias("start"), length.alias("length")))
-    written = F.struct("position", F.concat("header", "body", F.lit(_CLOSING)).alias("turn"))
-    return placed.groupBy(*path).agg(
-        F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("is_learned"), F.col("span")))).alias("loss_spans"),
-    )
+    return _format_paths(best_branches(messages, branches), best_versions(messages, "role", "text"), loss_roles)
+
+
+def format_turns(turns: DataFrame, *, loss_roles: Collection[str] = ("assistant",)) -> DataFrame:
+    """As ``format_conversations``, for rows of ``conv_id, turn, role, text``: trees with one branch each.
+
+    Null turns come last, and equal turns go by role and then text. Every row is written, repeated ones too.
+    """
+    said = turns.select(message_key("turn"), "role", "text")
+    return _format_paths(best_branches(as_reply_chains(turns)), said, loss_roles)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -69,8 +63,29 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: read(wide, span)))
 
 
-def _escape(column: str, pattern: str) -> Column:
-    return F.regexp_replace(plain_text(column), pattern, r"\\$0")
+def _format_paths(members: DataFrame, said: DataFrame, loss_roles: Collection[str]) -> DataFrame:
+    """Write out what was ``said`` along each path. A text is shuffled to its message, and if chosen to its path."""
+    path = ["conv_id", "branch", "leaf_id", "score"]
+    places = members.select(message_key(), *path, "position")
+    turns = salted_join(places, said.select(MESSAGE, "role", "text"), [MESSAGE])
+    header = F.concat(F.lit(_OPENING), _escape(plain_text("role"), _ESCAPED_IN_ROLES), F.lit(_AFTER_ROLE))
+    text = plain_text("text")
+    has_marker = text.contains("\\") | text.contains(_OPENING.strip()) | text.contains(_CLOSING.strip())
+    body = F.when(has_marker, _escape(text, _ESCAPED_IN_TEXTS)).otherwise(text)
+
+    so_far = Window.partitionBy(*path).orderBy("position", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length(header) + F.col("length") + len(_CLOSING)).over(so_far) - len(_CLOSING)
+    placed = turns.withColumn("length", F.length(body).cast("long")).withColumn("start", end - F.col("length"))
+    written = F.struct("start", F.concat(header, body, F.lit(_CLOSING)).alias("turn"))
+    learned = F.when(F.col("role").isin(list(loss_roles)), F.struct("start", "length"))
+    return placed.groupBy(*path).agg(
+        F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("formatted"),
+        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
+    )
+
+
+def _escape(text: Column, pattern: str) -> Column:
+    return F.regexp_replace(text, pattern, r"\\$0")
 
 
 def _unescape(text: Column) -> Column:

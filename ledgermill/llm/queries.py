@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm import bpe, recipe
-from ledgermill.llm.chat import format_conversations, read_loss_texts, read_turns
+from ledgermill.llm.chat import format_turns, read_loss_texts, read_turns
 from ledgermill.llm.columns import is_finite_vector
 from ledgermill.llm.embedding_dedup import embedding_groups
 from ledgermill.llm.language import fit_language_model, identify_languages
 from ledgermill.llm.line_dedup import remove_repeated_lines
-from ledgermill.llm.reply_trees import as_reply_chains
 from ledgermill.llm.search import top_k
 from ledgermill.llm.sharding import assign_shards
 from ledgermill.llm.simhash import simhash_groups
@@ -150,7 +149,7 @@ def near_duplicate_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def conversation_checksums(turns: DataFrame) -> DataFrame:
     """Format each conversation, and describe the turns and the learned text that can be read back from it."""
-    read_back = format_conversations(as_reply_chains(turns)).select(
+    read_back = format_turns(turns).select(
         "conv_id",
         read_turns(F.col("formatted")).alias("turns"),
         F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learned"),

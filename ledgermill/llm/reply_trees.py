@@ -1,31 +1,48 @@
 """The branches of reply trees, with DataFrame operations only.
 
 A message has a ``conv_id``, a ``message_id`` within that conversation, the ``parent_id`` that it replies
-to, a ``role``, a ``text`` and a ``score``. Self-joins follow every leaf back to its root. Each join doubles
-the distance covered, so a thread of a thousand replies takes ten. A path is kept as one narrow row per
-message, and texts join only the paths that are chosen.
+to and a ``score``. Self-joins follow every leaf back to its root. Each join doubles the distance covered,
+so a thread of a thousand replies takes ten. A path is kept as three numbers per message, and no text is
+read to find it.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.llm.columns import digest
 from ledgermill.operators.joins import salted_join
 from ledgermill.sources.scratch import materialize, materialize_measured
 
+MESSAGE = "message"
+
+# A message that no more paths than this can share is not a hot key of any join.
+_FEW_PATHS = 1000
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id, turn, role, text`` as messages, each of which replies to the turn before it.
+    """One message per ``conv_id`` and ``turn``, which is its id. It replies to the turn before, and null comes last."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id"))
+    messages = turns.select("conv_id", F.col("turn").alias("message_id")).distinct()
+    return messages.withColumns({"parent_id": F.lag("message_id").over(in_order), "score": F.lit(0.0)})
 
-    Null turns come last, and equal turns go by role and then text. Every row is a message, repeated ones too.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
-    return numbered.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)})
+
+def message_key(id_column: str = "message_id") -> Column:
+    """``MESSAGE``, which names a message across conversations. Unlike its parts, it also joins where they are null."""
+    return F.struct(F.col("conv_id").alias("conv_id"), F.col(id_column).alias("message_id")).alias(MESSAGE)
+
+
+def best_versions(messages: DataFrame, *content: str) -> DataFrame:
+    """``MESSAGE, score, parent_id`` and the ``content`` columns, from each message's greatest row in that order."""
+    score = F.col("score").cast("double")
+    finite_score = F.when(F.abs(score) < float("inf"), score).alias("score")
+    parent_id = F.col("parent_id").try_cast(messages.schema["message_id"].dataType).alias("parent_id")
+    best = F.max(F.struct(finite_score, parent_id, *content)).alias("best")
+    return messages.groupBy(message_key()).agg(best).select(MESSAGE, "best.*")
 
 
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """``conv_id, branch, leaf_id, score, position, role, text`` for each message on the best root-to-leaf paths.
+    """``conv_id, branch, leaf_id, score, position, message_id`` for each message on the best root-to-leaf paths.
 
     A path's score is the mean score of its messages, so that length alone wins nothing. Null and non-finite
     scores are left out of it, and a path with no score ranks last. Ties go to the longer path and then to the
@@ -37,51 +54,55 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     if branches is not None and branches < 1:
         raise ValueError("at least one branch must be kept")
-    nodes = materialize(_distinct_messages(messages), "messages")
-    named_parents = nodes.select(F.col("node").alias("origin"), F.col("parent").alias("node")).where("origin <> node")
-    replies = materialize(salted_join(named_parents, nodes.select("node"), ["node"], "left_semi"), "replies")
-    leaves = nodes.join(replies.select("node").distinct(), "node", "left_anti")
-    most_messages = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    steps = _paths_from(leaves.select("node"), replies, most_messages)
-
-    has_parent = replies.select(F.col("origin").alias("node"), F.lit(True).alias("is_reply"))
-    facts = nodes.select("node", "conv_id", "message_id", "score").join(has_parent, "node", "left")
+    nodes = _numbered_messages(messages)
+    replies = nodes.selectExpr("node AS origin", "parent AS node").dropna()
+    leaves = nodes.select("node", "conv_id").join(replies.select("node").distinct(), "node", "left_anti")
+    leaves = materialize(leaves, "leaves")
+    may_be_hot = _most_in_a_conversation(leaves) > _FEW_PATHS
+
+    def join(rows: DataFrame, by_node: DataFrame) -> DataFrame:
+        return salted_join(rows, by_node, ["node"]) if may_be_hot else rows.join(by_node, "node")
+
+    steps = _paths_from(leaves, replies, _most_in_a_conversation(nodes), join)
     paths = (
-        salted_join(steps, facts, ["node"])
+        join(steps, nodes)
         .groupBy("origin", "conv_id")
         .agg(
             F.max(F.when(F.col("distance") == 0, F.col("message_id"))).alias("leaf_id"),
             # Decimals add up to the same sum in any order, which keeps ties the same from run to run.
             F.try_avg(F.col("score").try_cast("decimal(32, 12)")).cast("double").alias("score"),
             F.count("*").alias("length"),
-            F.count("is_reply").alias("replies"),
+            F.count("parent").alias("replies"),
         )
         .where("replies < length")
     )
     by_merit = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     ranked = paths.withColumn("branch", F.row_number().over(by_merit))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-    members = steps.join(chosen, "origin").selectExpr(
-        "node", "conv_id", "branch", "leaf_id", "score", "length - 1 - distance AS position"
-    )
-    return salted_join(materialize(members, "branches"), nodes.select("node", "role", "text"), ["node"]).drop("node")
+    members = join(steps, nodes.select("node", "message_id")).join(chosen, "origin")
+    position = (F.col("length") - 1 - F.col("distance")).alias("position")
+    return materialize(members.select("conv_id", "branch", "leaf_id", "score", position, "message_id"), "branches")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, with ``node`` and ``parent`` as keys that are unique across conversations."""
-    score = F.col("score").cast("double")
-    finite_score = F.when(F.abs(score) < float("inf"), score).alias("score")
-    parent_id = F.col("parent_id").try_cast(messages.schema["message_id"].dataType).alias("parent_id")
-    version = F.struct(finite_score, parent_id, "role", "text")
-    distinct = messages.groupBy("conv_id", "message_id").agg(F.max(version).alias("best"))
-    return distinct.select(
-        digest("conv_id", "message_id").alias("node"),
-        F.when(F.col("best.parent_id").isNotNull(), digest("conv_id", "best.parent_id")).alias("parent"),
-        *["conv_id", "message_id", "best.score", "best.role", "best.text"],
-    )
+def _numbered_messages(messages: DataFrame) -> DataFrame:
+    """One row per message, with a number of its own as ``node`` and, unless it is a root, that of its ``parent``."""
+    distinct = best_versions(messages).select(f"{MESSAGE}.*", "parent_id", "score")
+    # Once stored, the numbers are fixed. No result depends on which message gets which.
+    numbered = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "messages")
+    parents = numbered.dropna(subset="message_id").select(message_key(), F.col("node").alias("parent"))
+    children = numbered.select(message_key("parent_id"), "message_id", "score", "node")
+    linked = salted_join(children, parents, [MESSAGE], "left")
+    nodes = linked.selectExpr("node", "nullif(parent, node) AS parent", f"{MESSAGE}.conv_id", "message_id", "score")
+    return materialize(nodes, "messages")
+
+
+def _most_in_a_conversation(rows: DataFrame) -> int:
+    return rows.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
 
 
-def _paths_from(leaves: DataFrame, replies: DataFrame, most_messages: int) -> DataFrame:
+def _paths_from(
+    leaves: DataFrame, replies: DataFrame, most_messages: int, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     """``origin, node, distance`` for each leaf, as origin, and each message from there up to its root.
 
     Before a join, the steps cover the distances below ``stride``, and the jumps lead from every message to
@@ -89,12 +110,12 @@ def _paths_from(leaves: DataFrame, replies: DataFrame, most_messages: int) -> Da
     near its root ever to find a longer one, and takes no further part. Only a cycle still has jumps when the
     stride has outgrown the largest conversation.
     """
-    steps = growing = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"), "paths")
+    steps = growing = leaves.selectExpr("node AS origin", "node", "0L AS distance")
     jumps, stride, has_jumps = replies, 1, True
     while has_jumps and stride < most_messages:
         # A jump is carried along as a step without a distance.
         both = growing.unionByName(jumps, allowMissingColumns=True)
-        matched = salted_join(both, jumps.selectExpr("origin AS node", "node AS above"), ["node"])
+        matched = join(both, jumps.selectExpr("origin AS node", "node AS above"))
         matched, found = materialize_measured(matched, "paths", steps=F.count("distance"))
         further = matched.selectExpr("origin", "above AS node", f"distance + {stride} AS distance")
         steps = steps.unionByName(further.where("distance IS NOT NULL"))

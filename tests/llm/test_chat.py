@@ -4,8 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgermill.llm.chat import format_conversations, read_loss_texts, read_turns
-from ledgermill.llm.reply_trees import as_reply_chains, best_branches
+from ledgermill.llm.chat import format_conversations, format_turns, read_loss_texts, read_turns
+from ledgermill.llm.reply_trees import best_branches
 from tests.comparison import records, values
 from tests.llm.corpus import table
 
@@ -16,10 +16,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 def paths(spark, rows, branches):
     """The texts along each chosen path, by conversation and branch. Each text is its message's id."""
     messages = table(spark, [(*ids, "user", str(ids[1]), score) for *ids, score in rows], MESSAGES)
-    found = {}
-    for conv, branch, _, text in values(best_branches(messages, branches), "conv_id", "branch", "position", "text"):
-        found.setdefault((conv, branch), []).append(text)
-    return {path: " ".join(texts) for path, texts in found.items()}
+    formatted = format_conversations(messages, branches=branches)
+    found = formatted.withColumn("texts", F.array_join(read_turns(F.col("formatted"))["text"], " "))
+    return {(conv, branch): texts for conv, branch, texts in values(found, "conv_id", "branch", "texts")}
 
 
 def read_back(formatted):
@@ -54,9 +53,21 @@ def test_a_message_with_thousands_of_replies_gives_its_best_one(spark):
     assert paths(spark, rows, 1) == {(1, 1): "0 999"}
 
 
+def test_branches_are_found_without_any_text(spark):
+    rows = [(1, 0, None, 0.0), (1, 1, 0, 1.0), (1, 2, 0, 2.0)]
+    links = table(spark, rows, "conv_id long, message_id long, parent_id long, score double")
+    assert values(best_branches(links), "position", "message_id") == [(0, 0), (1, 2)]
+
+
+def test_a_repeated_message_is_written_once_in_its_best_scored_version(spark):
+    rows = [*[(1, 0, None, "user", "q", None)] * 2, (1, 1, 0, "assistant", "z", 1.0), (1, 1, 0, "assistant", "a", 2.0)]
+    messages = table(spark, rows, MESSAGES).selectExpr("*", "1 AS message", "2 AS node", "3 AS best", "4 AS position")
+    assert read_back(format_conversations(messages)) == {1: ([("user", "q"), ("assistant", "a")], ["a"])}
+
+
 def test_the_template_marks_turns_and_masks_the_assistant_texts(spark):
     turns = table(spark, [(1, 1, "assistant", r"\### a: </turn>"), (1, 0, "user", "😀?")], TURNS)
-    (found,) = records(format_conversations(as_reply_chains(turns)))
+    (found,) = records(format_turns(turns))
     assert found["formatted"] == "### user: 😀?</turn>\n" + r"### assistant: \\#\## a: <\/turn></turn>" + "\n"
     assert found["loss_spans"] == [{"start": 35, "length": 18}]
 
@@ -75,7 +86,7 @@ def test_any_role_and_text_is_read_back_unchanged(spark):
     }
     said[99] = [("assistant", "#" * 500_000)]
     turns = table(spark, [(conv, at, *turn) for conv in said for at, turn in enumerate(said[conv])], TURNS)
-    formatted = format_conversations(as_reply_chains(turns))
+    formatted = format_turns(turns)
     expected = {conv: (said[conv], [text for role, text in said[conv] if role == "assistant"]) for conv in said}
     assert read_back(formatted) == expected
     for conv, text in values(formatted, "conv_id", "formatted"):
@@ -85,7 +96,7 @@ def test_any_role_and_text_is_read_back_unchanged(spark):
 def test_nulls_ties_and_repeats_have_a_fixed_order_and_other_columns_are_ignored(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)]
     turns = table(spark, [*rows, *[(1, 0, "assistant", None)] * 2], TURNS).selectExpr("*", "'x' AS score", "1 AS node")
-    assert read_back(format_conversations(as_reply_chains(turns).selectExpr("*", "1 AS origin", "2 AS position"))) == {
+    assert read_back(format_turns(turns.selectExpr("*", "1 AS origin", "2 AS position", "3 AS message"))) == {
         None: ([("", ""), ("user", "a"), ("user", "b"), ("user", "last")], []),
         1: ([("assistant", "")] * 2, ["", ""]),
     }

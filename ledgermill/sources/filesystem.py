@@ -40,6 +40,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
 
+    def bytes_below(self, folder: str) -> int:
+        """The size of the files at any depth below ``folder``."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         if not self.exists(path) and not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")

@@ -39,6 +39,8 @@ _MARK_FOLDER, _MARK = "_mark", "_mark/newest_load.json"
 
 # Up to so many values of the cluster columns are handed to Parquet as a filter.
 _PUSHED_VALUES = 200
+# Up to so many stored bytes per new row, rewriting whole partitions is cheaper than searching for the files hit.
+_REWRITTEN_BYTES_PER_ROW = 32
 # An upsert also gathers the small files of a partition once there are more than so many.
 _MOST_SMALL_FILES = 16
 # Smaller files make an upsert cheaper, and larger ones keep a large table's listing short. So a file's rows
@@ -251,8 +253,7 @@ class PartitionedTable(Table):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. There is one per folder, so the list is short."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return sorted(value for (value,) in values.collect())
+        return sorted(self._rows_by_partition(rows))
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """For the table's writer: the stored rows of these partitions. Other folders are not even listed."""
@@ -289,15 +290,20 @@ class PartitionedTable(Table):
         """Insert ``rows``, which hold each key once, in place of the stored rows of their keys.
 
         The key must determine the partition and cluster columns. Only the files that hold a combination of
-        those which ``rows`` have are rewritten, with one shuffle. A stored row stays if it is the greater in
-        ``precedence``, and a key goes altogether if its row fails ``keep``. Returns the touched partitions.
+        those which ``rows`` have are rewritten, with one shuffle; a batch about as large as its partitions
+        rewrites them whole. A stored row stays if it is the greater in ``precedence``, and a key goes
+        altogether if its row fails ``keep``. Returns the touched partitions.
         """
         if self.has_write(write_id):
             return self.partitions_replaced_by(write_id)
         draft = self._new_draft()
         with held(rows.select(*self.schema.names)) as batch:
-            partitions = self.partitions_of(batch)
-            whole_folders, retired = self._files_to_rewrite(batch, self._stored_folders(partitions))
+            new_rows = self._rows_by_partition(batch)
+            partitions = sorted(new_rows)
+            folders = self._stored_folders(partitions)
+            stored_bytes = sum(self._files.bytes_below(f"{self.path}/{folder}") for folder in folders)
+            is_sparse = stored_bytes > _REWRITTEN_BYTES_PER_ROW * sum(new_rows.values())
+            whole_folders, retired = self._files_to_rewrite(batch, folders) if is_sparse else (folders, {})
             single_files = [f"{folder}/{name}" for folder in retired for name in retired[folder]]
             merged = self._merged(self._read_below(whole_folders + single_files).drop("_file"), batch, key, precedence)
             self._write_in_order(merged if keep is None else merged.where(keep), f"{draft}/parts")
@@ -313,10 +319,12 @@ class PartitionedTable(Table):
         rank = F.row_number().over(versions.orderBy(*map(F.desc, [*precedence, "_is_new"])))
         return in_ranges.withColumn("_rank", rank).where("_rank = 1").select(*self.schema.names)
 
+    def _rows_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.groupBy(self.partition_by).count()
+        return dict(counts.select(F.col(self.partition_by).cast("string"), "count").collect())
+
     def _files_to_rewrite(self, batch: DataFrame, folders: list[str]) -> tuple[list[str], dict[str, list[str]]]:
         """The folders in which an upsert rewrites every file, and for the others the files that it rewrites."""
-        if not folders:
-            return [], {}
         stored = self._read_near(batch, folders).select(*self._layout, "_file").distinct()
         hit = stored.join(batch.select(*self._layout).distinct(), self._layout, "left_semi").select("_file")
         listing = self.spark.read.format("binaryFile").load([literal_path(f"{self.path}/{name}") for name in folders])

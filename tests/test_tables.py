@@ -116,3 +116,16 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
+
+
+@pytest.mark.parametrize(("new_rows", "keeps_files"), [(2, True), (2000, False)])
+def test_only_a_large_upsert_rewrites_files_that_it_does_not_hit(spark, tmp_path, new_rows, keeps_files):
+    def numbered(first, end):
+        return spark.range(first, end).selectExpr("1L AS part", "string(id) AS code")
+
+    table = _parts(spark, tmp_path)
+    table.replace(numbered(0, 100))
+    before = data_files(tmp_path / "parts [a]")
+    assert table.upsert(numbered(100, 100 + new_rows), ["part", "code"]) == ["1"]
+    assert values(table.read(), "code") == sorted(map(str, range(100 + new_rows)))
+    assert (before.items() <= data_files(tmp_path / "parts [a]").items()) == keeps_files

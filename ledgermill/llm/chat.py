@@ -73,7 +73,9 @@ def _format_paths(members: DataFrame, said: DataFrame, loss_roles: Collection[st
     has_marker = text.contains("\\") | text.contains(_OPENING.strip()) | text.contains(_CLOSING.strip())
     body = F.when(has_marker, _escape(text, _ESCAPED_IN_TEXTS)).otherwise(text)
 
-    so_far = Window.partitionBy(*path).orderBy("position", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    # With the floating-point score among its keys, the grouping below could not reuse the window's shuffle.
+    along_path = Window.partitionBy("conv_id", "branch").orderBy("position", "role", "text")
+    so_far = along_path.rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length(header) + F.col("length") + len(_CLOSING)).over(so_far) - len(_CLOSING)
     placed = turns.withColumn("length", F.length(body).cast("long")).withColumn("start", end - F.col("length"))
     written = F.struct("start", F.concat(header, body, F.lit(_CLOSING)).alias("turn"))

@@ -102,5 +102,11 @@ def test_nulls_ties_and_repeats_have_a_fixed_order_and_other_columns_are_ignored
     }
 
 
+def test_turns_are_not_shuffled_again_once_they_have_their_offsets(spark, capsys):
+    format_turns(table(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS)).explain()
+    above_window, window, _ = capsys.readouterr().out.partition("Window")
+    assert window and "Exchange" not in above_window
+
+
 def test_no_messages_give_no_rows(spark):
     assert format_conversations(table(spark, [], MESSAGES)).count() == 0

@@ -17,6 +17,7 @@ from ledgermill.operators.joins import salted_join
 _OPENING, _AFTER_ROLE, _CLOSING = "### ", ": ", "</turn>\n"
 _ESCAPED_IN_TEXTS = r"\\|(?<=#)#(?=#)|(?<=<)/(?=turn>)"
 _ESCAPED_IN_ROLES = rf"{_ESCAPED_IN_TEXTS}|(?<=:) "
+_BRANCH = ("branch", "leaf_id", "score")
 
 
 def format_conversations(
@@ -29,7 +30,9 @@ def format_conversations(
     empty text has a span of length 0. Nothing is cut, so a path must fit into one row. Columns other than
     those of a message, its ``role`` and its ``text`` are ignored, and no messages give no rows.
     """
-    return _format_paths(best_branches(messages, branches), best_versions(messages, "role", "text"), loss_roles)
+    places = best_branches(messages, branches).select(message_key(), "conv_id", *_BRANCH, "position")
+    said = best_versions(messages, "role", "text").select(MESSAGE, "role", "text")
+    return _format_paths(salted_join(places, said, [MESSAGE]), loss_roles)
 
 
 def format_turns(turns: DataFrame, *, loss_roles: Collection[str] = ("assistant",)) -> DataFrame:
@@ -37,8 +40,14 @@ def format_turns(turns: DataFrame, *, loss_roles: Collection[str] = ("assistant"
 
     Null turns come last, and equal turns go by role and then text. Every row is written, repeated ones too.
     """
-    said = turns.select(message_key("turn"), "role", "text")
-    return _format_paths(best_branches(as_reply_chains(turns)), said, loss_roles)
+    place = F.struct(*_BRANCH, "position").alias("place")
+    places = best_branches(as_reply_chains(turns)).select("conv_id", F.col("message_id").alias("turn"), place)
+    # All turns of a conversation are on its one path, so they can meet their places in the task that writes it.
+    # A join would shuffle the texts a second time.
+    both = turns.select("conv_id", "turn", "role", "text").unionByName(places, allowMissingColumns=True)
+    found = F.first("place", ignorenulls=True).over(Window.partitionBy("conv_id", "turn"))
+    placed = both.repartition("conv_id").withColumn("found", found).where("place IS NULL")
+    return _format_paths(placed.select("conv_id", "found.*", "role", "text"), loss_roles)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -63,11 +72,8 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: read(wide, span)))
 
 
-def _format_paths(members: DataFrame, said: DataFrame, loss_roles: Collection[str]) -> DataFrame:
-    """Write out what was ``said`` along each path. A text is shuffled to its message, and if chosen to its path."""
-    path = ["conv_id", "branch", "leaf_id", "score"]
-    places = members.select(message_key(), *path, "position")
-    turns = salted_join(places, said.select(MESSAGE, "role", "text"), [MESSAGE])
+def _format_paths(turns: DataFrame, loss_roles: Collection[str]) -> DataFrame:
+    """Write out each path from its turns, which have a ``position``, a ``role`` and a ``text``."""
     header = F.concat(F.lit(_OPENING), _escape(plain_text("role"), _ESCAPED_IN_ROLES), F.lit(_AFTER_ROLE))
     text = plain_text("text")
     has_marker = text.contains("\\") | text.contains(_OPENING.strip()) | text.contains(_CLOSING.strip())
@@ -80,7 +86,7 @@ def _format_paths(members: DataFrame, said: DataFrame, loss_roles: Collection[st
     placed = turns.withColumn("length", F.length(body).cast("long")).withColumn("start", end - F.col("length"))
     written = F.struct("start", F.concat(header, body, F.lit(_CLOSING)).alias("turn"))
     learned = F.when(F.col("role").isin(list(loss_roles)), F.struct("start", "length"))
-    return placed.groupBy(*path).agg(
+    return placed.groupBy("conv_id", *_BRANCH).agg(
         F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )

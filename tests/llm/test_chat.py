@@ -1,6 +1,7 @@
 """Reply trees and the chat template. All conversations here are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -108,5 +109,12 @@ def test_turns_are_not_shuffled_again_once_they_have_their_offsets(spark, capsys
     assert window and "Exchange" not in above_window
 
 
+def test_the_texts_of_numbered_turns_are_shuffled_once(spark, capsys):
+    format_turns(table(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS)).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffles) == 1 and "text#" in shuffles[0]
+
+
 def test_no_messages_give_no_rows(spark):
     assert format_conversations(table(spark, [], MESSAGES)).count() == 0
+    assert format_turns(table(spark, [], TURNS)).count() == 0

@@ -9,8 +9,12 @@ from ledgermill.operators.joins import Lookup
 from ledgermill.operators.keys import group_by_key, join_on_key, same_key, with_key_hash
 from ledgermill.operators.silver import plausible_rows, unmerged_rows
 from ledgermill.operators.staging import has_complete_key
-from ledgermill.operators.versions import amounts_by_load, newest_versions
+from ledgermill.operators.versions import amounts_by_load, newest_versions, with_load_numbers
 from ledgermill.schema import AMOUNT, COMPANY, FILE, LEDGER_KEY, LOAD, MONTH, PROFIT_CENTER, YEAR
+from ledgermill.sources.scratch import materialize_measured
+
+# A long period is unrolled in stretches of so many loads, so that no row lists them all.
+_LOADS_AT_ONCE = 1024
 
 
 def _successive_amounts(staged: DataFrame) -> DataFrame:
@@ -117,18 +121,24 @@ def budget_as_of_loads(staged: DataFrame) -> DataFrame:
     No ledger is rebuilt per load. An amount holds from its load until its key's next one; amounts are
     summed once per such period, and only those sums are repeated for the loads that a period covers.
     """
+    loads, found = materialize_measured(staged.select(LOAD).distinct(), "loads")
+    numbers = Lookup(with_load_numbers(loads), [LOAD])
     periods = (
         _successive_amounts(staged)
         .groupBy(COMPANY, F.year(MONTH).alias(YEAR), LOAD, F.col("key_loaded_next").alias("until"))
         .agg(F.count("*").alias("keys"), total(AMOUNT).alias("amount"))
-        .withColumn("all_loads", staged.select(LOAD).distinct().agg(F.collect_list(LOAD)).scalar())
     )
-    as_of = F.expr(f"explode(filter(all_loads, t -> t >= {LOAD} AND (until IS NULL OR t < until)))")
-    return (
-        periods.withColumn("as_of", as_of)
-        .groupBy("as_of", COMPANY, YEAR)
+    ends = Lookup(numbers.table.toDF("until", "until_no"), ["until"])
+    last = F.coalesce(F.col("until_no") - 1, F.lit(found["rows"]))
+    known = (
+        ends.join_to(numbers.join_to(periods), "left")
+        .withColumn("first", F.explode(F.sequence("load_no", last, F.lit(_LOADS_AT_ONCE))))
+        .withColumn("load_no", F.explode(F.sequence("first", F.least(F.col("first") + _LOADS_AT_ONCE - 1, last))))
+        .groupBy("load_no", COMPANY, YEAR)
         .agg(F.sum("keys").alias("nb_keys"), total("amount").alias("total_value"))
     )
+    dated = known.join(numbers.table.toDF("as_of", "load_no"), "load_no")
+    return dated.select("as_of", COMPANY, YEAR, "nb_keys", "total_value")
 
 
 def pending_changes(staged: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.analysis.codes import code_counts
 from ledgermill.functions.amounts import is_finite
+from ledgermill.operators.running import running_merge, with_day_slices
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.operators.versions import high_water_mark, loaded_after
 from ledgermill.schema import LEDGER_KEY, LOAD
@@ -50,12 +51,11 @@ def sketch_new_loads(staged: DataFrame, sketches: AppendTable) -> DataFrame:
 
 def key_growth(sketches: DataFrame) -> DataFrame:
     """Estimated distinct keys of each load and of all loads up to it. The input is one row per load."""
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy(LOAD))
-    return sketches.select(
+    return running_merge(with_day_slices(sketches, LOAD), LOAD, "sketch", F.hll_union_agg, "so_far").select(
         LOAD,
         "nb_lignes",
         F.hll_sketch_estimate("sketch").alias("load_keys"),
-        F.hll_sketch_estimate(so_far).alias("cumulative_keys"),
+        F.hll_sketch_estimate("so_far").alias("cumulative_keys"),
     )
 
 

@@ -60,3 +60,8 @@ def from_micros(micros: int | None) -> datetime | None:
 def utc_months_between(first: Column | str, last: Column | str) -> Column:
     """The array of the UTC calendar months that the time from ``first`` to ``last`` touches."""
     return F.sequence(utc_month(first), utc_month(last), F.expr("INTERVAL 1 MONTH"))
+
+
+def time_slot(instant: Column | str, length: timedelta) -> Column:
+    """The number of the stretch of time, of that ``length``, that an instant falls in."""
+    return F.floor(F.unix_micros(instant) / (length // timedelta(microseconds=1)))

@@ -2,32 +2,35 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import time_slot
 from ledgermill.operators.joins import Lookup
 from ledgermill.schema import FILE, LOAD
 
 SESSION_GAP = timedelta(minutes=30)
+_HOUR = timedelta(hours=1)
 
 
 def with_next_load(announcements: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``next_load``: the first load of ``destination`` at or after ``publish_time``, else null.
 
-    This is an as-of join. An announcement meets one row with its file's load times, at most one per
-    run of the ingestion, so a much-announced file never multiplies into pairs.
+    This is an as-of join. An announcement meets one row, with its file's loads of the same hour and the first
+    one after it. So a file that is announced and loaded very often neither multiplies into pairs nor fills a row.
     """
-    load_times = deliveries.groupBy(F.col(FILE).alias("destination")).agg(F.collect_set(LOAD).alias("_loads"))
-    joined = Lookup(load_times, ["destination"]).join_to(announcements, "left")
+    file_hour = ["destination", "_hour"]
+    asked = announcements.withColumn("_hour", time_slot("publish_time", _HOUR))
+    loaded = deliveries.select(F.col(FILE).alias("destination"), time_slot(LOAD, _HOUR).alias("_hour"), LOAD)
+    events = loaded.unionByName(asked.select(*file_hour), allowMissingColumns=True)
+    hours = events.groupBy(*file_hour).agg(F.collect_set(LOAD).alias("_loads"))
+    later = Window.partitionBy("destination").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_loads", F.array_append("_loads", F.min(F.array_min("_loads")).over(later)))
+    joined = Lookup(hours.where(F.isnotnull(F.array_min("_loads"))), file_hour).join_to(asked, "left")
     next_load = F.array_min(F.filter("_loads", lambda load: load >= F.col("publish_time")))
     return joined.select(*announcements.columns, next_load.alias("next_load"))
 
 
-def time_slot(instant: Column | str, gap: timedelta) -> Column:
-    """The number of the stretch of time, as long as ``gap``, that an instant falls in."""
-    return F.floor(F.unix_micros(instant) / (gap // timedelta(microseconds=1)))
-
-
 def upload_sessions(uploads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Bursts of uploads per bucket, split wherever more than ``gap`` passes between two messages.
 

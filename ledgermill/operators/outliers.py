@@ -72,4 +72,5 @@ class Moments:
 def moments_of(size: Column) -> Column:
     """Aggregate: a struct with the fields of ``Moments`` for the non-null values of ``size``."""
     rows, zero = F.count(size), F.lit(0.0)
-    return F.struct(rows, F.coalesce(_mean(size), zero), F.coalesce(F.var_pop(size) * rows, zero))
+    mean, squares = F.coalesce(_mean(size), zero), F.coalesce(F.var_pop(size) * rows, zero)
+    return F.struct(rows.alias("rows"), mean.alias("mean"), squares.alias("squares"))

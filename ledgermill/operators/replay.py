@@ -7,15 +7,17 @@ holds every row against the limit of its own run.
 
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.outliers import Moments, moments_of
+from ledgermill.operators.joins import Lookup
+from ledgermill.operators.outliers import moments_of
+from ledgermill.operators.running import running_merge, with_day_slices
 from ledgermill.operators.silver import usable_rows
-from ledgermill.operators.versions import loaded_after
+from ledgermill.operators.versions import loaded_after, with_load_numbers
 from ledgermill.rules import DEVIATIONS
 from ledgermill.schema import AMOUNT, LOAD
+from ledgermill.sources.scratch import materialize
 
 
 def with_run_limits(staged: DataFrame, deviations: float = DEVIATIONS, mark: datetime | None = None) -> DataFrame:
@@ -26,21 +28,27 @@ def with_run_limits(staged: DataFrame, deviations: float = DEVIATIONS, mark: dat
     that of the loads up to ``mark``, where the first run starts.
     """
     usable = usable_rows(staged)
-    loads = loaded_after(usable, mark).groupBy(F.unix_micros(LOAD)).agg(moments_of(F.abs(AMOUNT))).collect()
-
-    limits, waiting, run = {}, [], Moments()
-    for load, moments in sorted(loads):
-        waiting.append(load)
-        run += Moments(*moments)
-        if run.rows > 1:
-            limits.update(dict.fromkeys(waiting, run.limit(deviations)))
-            waiting, run = [], Moments()
-
-    by_load = pa.table(
-        {
-            LOAD: pa.array(limits.keys(), pa.timestamp("us", tz="UTC")),
-            "run_limit": pa.array(limits.values(), pa.float64()),
-        }
-    )
-    # Sixteen bytes per load, and of known size, so the planner broadcasts it.
-    return usable.join(staged.sparkSession.createDataFrame(by_load), LOAD, "left").select(*usable.columns, "run_limit")
+    loads = loaded_after(usable, mark).groupBy(LOAD).agg(moments_of(F.abs(AMOUNT)).alias("sizes"))
+    loads = materialize(loads.select(LOAD, "sizes.*"), "loads")
+    limits = Lookup(_pooled_limits(_with_runs(loads), deviations), [LOAD])
+    return limits.join_to(usable, "left").select(*usable.columns, "run_limit")
+
+
+def _with_runs(loads: DataFrame) -> DataFrame:
+    """Add ``run``, the number of the load that ends it. In a series of one-row loads, every other one waits."""
+    numbered = with_load_numbers(loads).withColumn("full_no", F.when(F.col("rows") > 1, F.col("load_no")))
+    placed = running_merge(with_day_slices(numbered, LOAD), LOAD, "full_no", F.max, "last_full_no")
+    return placed.withColumn("run", F.expr("load_no + (load_no - coalesce(last_full_no, 0)) % 2"))
+
+
+def _pooled_limits(loads: DataFrame, deviations: float) -> DataFrame:
+    """Each load's ``run_limit``, from the moments of the one or two loads of its run."""
+    run = Window.partitionBy("run")
+    rows, mean = F.col("rows"), F.col("mean")
+    pooled = loads.withColumns({"run_rows": F.sum(rows).over(run), "least": F.min(mean).over(run)})
+    # Counted up from the lesser mean, that of equal amounts cannot fall a bit short of them.
+    excess = F.sum((mean - F.col("least")) * rows / F.col("run_rows")).over(run)
+    pooled = pooled.where("run_rows > 1").withColumn("run_mean", F.col("least") + excess)
+    squares = F.sum(F.col("squares") + rows * (mean - F.col("run_mean")) ** 2).over(run)
+    limit = F.col("run_mean") + deviations * F.sqrt(squares / (F.col("run_rows") - 1))
+    return pooled.select(LOAD, limit.alias("run_limit"))

@@ -4,12 +4,14 @@ A window puts a whole group into one task. Here the ordered rows are cut into sl
 up its own rows, and starts from the sum of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgermill.functions.dates import time_slot
 from ledgermill.operators.joins import Lookup
 from ledgermill.session import shuffle_partitions
 
@@ -43,6 +45,11 @@ def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return sliced
 
 
+def with_day_slices(rows: DataFrame, instant: str) -> DataFrame:
+    """Add ``SLICE``, the day of an instant. It costs no job, and suits rows that time spreads out, such as loads."""
+    return rows.withColumn(SLICE, time_slot(instant, timedelta(days=1)))
+
+
 def running_totals(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], weights: Mapping[str, Column]
 ) -> DataFrame:
@@ -68,6 +75,21 @@ def running_totals(
     return sliced.join(offsets, piece).withColumns(totals).drop(SLICE)
 
 
+def running_merge(sliced: DataFrame, order: str, value: str, merge: Callable[[str], Column], result: str) -> DataFrame:
+    """Add ``result``, the ``merge`` of ``value`` over all rows up to and including this one.
+
+    ``merge`` is an aggregate that also takes its own results, such as a maximum or a union of sketches.
+    ``order`` must be unique, and the ``SLICE`` column must never fall along it.
+    """
+    by_slice = Window.orderBy(SLICE)
+    subtotals = sliced.groupBy(SLICE).agg(merge(value).alias(value))
+    # Each slice gets one more row at its top, which stands for all slices before it.
+    carried = subtotals.select(F.lead(SLICE).over(by_slice).alias(SLICE), merge(value).over(by_slice).alias(value))
+    both = sliced.withColumn("_is_own", F.lit(True)).unionByName(carried.dropna(), allowMissingColumns=True)
+    so_far = Window.partitionBy(SLICE).orderBy(F.asc_nulls_first("_is_own"), order)
+    return both.withColumn(result, merge(value).over(so_far)).where("_is_own").drop(SLICE, "_is_own")
+
+
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, result: str) -> DataFrame:
     """The exact median of a finite, non-null ``value`` per group; the mean of the middle two if even.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import from_micros
 from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, reduce_hot_keys, same_key, with_key_hash
+from ledgermill.operators.running import running_totals, with_day_slices
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, PERIOD_TYPE
 
 # The newest load wins. The other columns settle ties, so that the order of rows never matters.
@@ -36,6 +37,12 @@ def amounts_by_load(rows: DataFrame) -> DataFrame:
     return winners(reduce_hot_keys(rows.select(*LEDGER_KEY, LOAD, FILE, AMOUNT), winners).repartition(KEY_HASH))
 
 
+def with_load_numbers(loads: DataFrame) -> DataFrame:
+    """Add ``load_no``, from 1 in the order of time, to a table with one row per load."""
+    counted = running_totals(with_day_slices(loads, LOAD), [], [LOAD], {"loads": F.lit(1)})
+    return counted.select(*loads.columns, F.col("loads_through").alias("load_no"))
+
+
 def high_water_mark(rows: DataFrame) -> datetime | None:
     """The newest load among ``rows``; ``None`` when there are no rows."""
     return from_micros(rows.agg(F.unix_micros(F.max(LOAD))).first()[0])

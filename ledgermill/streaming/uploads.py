@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions.dates import from_micros, shifted, utc_month, utc_months_between
+from ledgermill.functions.dates import from_micros, shifted, time_slot, utc_month, utc_months_between
 from ledgermill.functions.object_names import pending_path
-from ledgermill.operators.arrivals import SESSION_GAP, time_slot, upload_sessions
+from ledgermill.operators.arrivals import SESSION_GAP, upload_sessions
 from ledgermill.operators.joins import Lookup
 from ledgermill.operators.routing import OBJECT, UNUSABLE, resolve
 from ledgermill.sources.scratch import held

@@ -5,6 +5,7 @@ transition weights between neighbouring labels (Lafferty, McCallum and Pereira,
 features are its prefixes, suffixes and letter n-grams, all hashed, and the lexicons that list it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _LEXICON_WORDS = 1000
 _LANE_WORDS = 64
+# Forward-backward holds about ten arrays with a score per label and word.
+_SCORES_AT_ONCE = 1 << 20
 _STEP_WORDS, _LEAST_STEPS, _EPOCHS = 8192, 40, 2
 _LEARNING_RATE, _TRANSITION_RATE, _WEIGHT_DECAY = 0.15, 0.5, 0.05
 
@@ -56,7 +59,7 @@ class WordTagger:
         parts = [slice(first, first + _STEP_WORDS) for first in range(0, len(words), _STEP_WORDS)]
         for step in range(max(_EPOCHS * len(parts), _LEAST_STEPS)):
             part = parts[step % len(parts)]
-            features = tagger._features(words[part].dictionary_decode().dictionary_encode())
+            features = tagger._features(words[part])
             slopes = tagger._gradients(features, labels[part], np.append(True, starts[part][1:]))
             for weight, total, rate, (columns, slope) in zip(weights, squares, rates, slopes, strict=True):
                 slope = slope - _WEIGHT_DECAY * weight[:, columns]
@@ -64,13 +67,39 @@ class WordTagger:
                 weight[:, columns] += rate * slope / np.sqrt(total[:, columns])
         return tagger
 
-    def marginals(self, words: pa.DictionaryArray, starts: np.ndarray) -> np.ndarray:
-        """The probability of each label (rows) for each word (columns), given the word's whole chain."""
-        return forward_backward(self._scores(self._features(words)), self.transitions, starts)[0]
+    def marginals(
+        self, words: pa.DictionaryArray, starts: np.ndarray, scores_at_once: int = _SCORES_AT_ONCE
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Block by block, the probability of each label (rows) for each word (columns), given its whole chain.
+
+        A chain that crosses blocks hands its two messages over at each border, so the size of the blocks
+        bounds the memory and leaves the result as it is.
+        """
+        size = max(scores_at_once // len(self.transitions), 1)
+        blocks = [slice(first, min(first + size, len(words))) for first in range(0, len(words), size)]
+        moves = np.exp(self.transitions - self.transitions.max())
+        from_left, from_right = {}, {}
+
+        def solve(block: slice) -> np.ndarray:
+            scores = self._scores(self._features(words[block]))
+            scores[:, 0] += np.log(from_left.get(block.start, 1))
+            scores[:, -1] += np.log(from_right.get(block.stop, 1))
+            return forward_backward(scores, self.transitions, np.append(True, starts[block][1:]))[0]
+
+        for block in reversed(blocks):
+            if continued := int(np.append(starts[block], True).argmax()):
+                from_right[block.start] = moves @ solve(slice(block.start, block.start + continued))[:, 0]
+        for block in blocks:
+            found = solve(block)
+            if block.stop in from_right:
+                from_left[block.stop] = moves.T @ (found[:, -1] / from_right[block.stop])
+            yield block, found
 
     def _features(self, words: pa.DictionaryArray) -> _Features:
-        entries = pc.index_in(words.dictionary, self.lexicon).fill_null(len(self.lexicon)).to_numpy()
-        return _Features(words.indices.to_numpy(), *_hashed_features(words.dictionary), self.listed[entries])
+        numbered = words.indices.dictionary_encode()
+        distinct = words.dictionary.take(numbered.dictionary)
+        entries = pc.index_in(distinct, self.lexicon).fill_null(len(self.lexicon)).to_numpy()
+        return _Features(numbered.indices.to_numpy(), *_hashed_features(distinct), self.listed[entries])
 
     def _scores(self, features: _Features) -> np.ndarray:
         scores = self.lexicon_weights @ features.listed.T

@@ -40,14 +40,14 @@ class LanguageModel:
         """The columns that ``identify_languages`` adds, for one batch of texts."""
         words, text_of = _words(texts)
         names = pa.array([*self.languages, UNDETERMINED])
-        marginals = np.zeros((max(len(self.languages), 1), len(words)), np.float32)
-        if self.tagger and len(words):
-            marginals = self.tagger.marginals(words, run_starts(text_of))
+        shares, labels = np.zeros((max(len(self.languages), 1), len(texts))), np.zeros(len(words), np.int32)
+        for block, marginals in self.tagger.marginals(words, run_starts(text_of)) if self.tagger else ():
+            shares += [np.bincount(text_of[block], row, len(texts)) for row in marginals]
+            labels[block] = marginals.argmax(0)
         n_words = np.bincount(text_of, minlength=len(texts))
-        shares = np.array([np.bincount(text_of, row, len(texts)) for row in marginals]) / np.maximum(n_words, 1)
+        shares /= np.maximum(n_words, 1)
         winners = np.where(n_words > 0, shares.argmax(0), len(self.languages))
 
-        labels = marginals.argmax(0)
         firsts = np.flatnonzero(run_starts(text_of, labels))
         in_text = firsts - (np.cumsum(n_words) - n_words)[text_of[firsts]]
         runs = [names.take(labels[firsts]), in_text, np.diff(firsts, append=len(words))]

@@ -1,9 +1,11 @@
 """Language identification: the field's arithmetic by enumeration, and the model on texts that it has not seen."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgermill.llm.crf import forward_backward
@@ -47,6 +49,20 @@ def test_evidence_travels_along_a_whole_long_chain():
     assert np.allclose(marginals[1], (1 + np.tanh(6) ** abs(np.arange(1000) - 500)) / 2, atol=1e-4)
 
 
+@pytest.mark.parametrize("block_words", [1, 7, 100])
+def test_chains_that_cross_blocks_have_the_marginals_of_a_single_block(model, block_words):
+    # Weak evidence and sticky labels make every word depend on words many blocks away.
+    weak = {name: getattr(model.tagger, name) / 50 for name in ("slot_weights", "lexicon_weights")}
+    tagger = replace(model.tagger, transitions=model.tagger.transitions + 3 * np.eye(3), **weak)
+    chance = random.Random(6)
+    words = pa.array([prose(chance, 1, chance.choice(model.languages)) for _ in range(400)]).dictionary_encode()
+    starts = np.isin(np.arange(400), [0, 1, 14, 100, 330])
+    ((_, whole),) = tagger.marginals(words, starts)
+    blocks = [found for _, found in tagger.marginals(words, starts, scores_at_once=3 * block_words)]
+    assert max(found.shape[1] for found in blocks) == block_words
+    assert np.allclose(np.hstack(blocks), whole, atol=1e-4)
+
+
 def test_unseen_short_texts_get_their_language(spark, model):
     found = identify_languages(table(spark, labelled_rows(2, 5), LABELLED), model)
     assert model.languages == sorted(SYLLABLES)

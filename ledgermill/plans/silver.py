@@ -34,7 +34,7 @@ def upsert_versions(versions: DataFrame, silver: PartitionedTable, write_id: str
 
 def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the ledger by the newest plausible version of every complete key among the staged rows."""
-    silver.replace(_stamped(clean(staged, silver_limit(staged, rules.deviations))))
+    silver.replace(_stamped(clean(staged, silver_limit(staged, rules.deviations))), most_rows=staged.count())
 
 
 def merge_new_loads(
@@ -76,7 +76,8 @@ def backfill_months(
     if not months:
         raise ValueError(f"{first} lies after {last}")
     in_range = staged.where(F.col(MONTH).between(months[0], months[-1]))
-    silver.replace_partitions(_stamped(clean(in_range, silver_limit(staged, rules.deviations))), months)
+    restated = _stamped(clean(in_range, silver_limit(staged, rules.deviations)))
+    silver.replace_partitions(restated, months, most_rows=in_range.count())
     return months
 
 

@@ -16,6 +16,7 @@ can read the table's folder.
 import posixpath
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgermill.operators.versions import high_water_mark
 from ledgermill.schema import LOAD
-from ledgermill.session import shuffle_partitions
+from ledgermill.session import shuffle_partitions, tasks_for, with_defaults
 from ledgermill.sources.catalog import declare_table
 from ledgermill.sources.filesystem import FileSystem, literal_path
 from ledgermill.sources.scratch import held
@@ -37,6 +38,8 @@ _BATCH = "batch="
 _LOAD_MICROS = "load_micros"
 _MARK_FOLDER, _MARK = "_mark", "_mark/newest_load.json"
 
+# A task writes up to so many loads at once, each to an open file.
+_OPEN_LOADS = 32
 # Up to so many values of the cluster columns are handed to Parquet as a filter.
 _PUSHED_VALUES = 200
 # Up to so many stored bytes per new row, rewriting whole partitions is cheaper than searching for the files hit.
@@ -112,10 +115,13 @@ class Table:
 
     def replace(self, rows: DataFrame, write_id: str | None = None, *, audit: Audit | None = None) -> None:
         """Make ``rows`` the table's whole content, provided that they pass the audit as written."""
+        self._replace(partial(self._write, rows), write_id, audit)
+
+    def _replace(self, write: Callable[[str], None], write_id: str | None, audit: Audit | None) -> None:
         if self.has_write(write_id):
             return
         draft = self._new_draft()
-        self._write(rows, f"{draft}/table")
+        write(f"{draft}/table")
         if audit is not None:
             audit(self._scan(f"{draft}/table"))
         self._store_mark(f"{draft}/table", is_addition=False)
@@ -213,8 +219,13 @@ class LoadTable(AppendTable):
         return written.get["rows"]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        """No task sorts all that it has scanned: a few loads need no sort, and many are cut into ranges first."""
+        count, loads = rows.agg(F.count("*"), F.count_distinct(F.struct(LOAD))).first()
+        if loads >= _OPEN_LOADS:
+            rows = _in_ranges(rows, count, LOAD, F.xxhash64(*rows.columns))
         by_load = rows.withColumn(_LOAD_MICROS, F.unix_micros(LOAD))
-        by_load.write.partitionBy(_LOAD_MICROS).parquet(f"{folder}/{_BATCH}{uuid4()}")
+        with with_defaults(by_load, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_LOADS)}) as unsorted:
+            unsorted.write.partitionBy(_LOAD_MICROS).parquet(f"{folder}/{_BATCH}{uuid4()}")
 
     def _scan(self, folder: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(literal_path(folder))
@@ -229,6 +240,9 @@ class PartitionedTable(Table):
     Rows are spread over tasks by ranges of the partition column and ``cluster_by``, so each file covers
     a narrow range that readers can skip. A hash subdivides the ranges, so that even a single value with
     a large share of the rows is written by many tasks.
+
+    There are as many ranges as it takes to bound the rows of a task, so a write first counts its rows. Where
+    they are costly to compute, give it ``most_rows``, an upper bound, instead.
     """
 
     def __init__(
@@ -264,11 +278,18 @@ class PartitionedTable(Table):
         near = self._read_near(rows, self._stored_folders(self.partitions_of(rows)))
         return near.join(rows.select(*key).distinct(), list(key), "left_semi").select(*self.schema.names)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, write_id: str | None = None, *, audit: Audit | None = None, most_rows: int | None = None
+    ) -> None:
+        self._replace(partial(self._write, rows, most_rows=most_rows), write_id, audit)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], write_id: str | None = None, *, most_rows: int | None = None
+    ) -> None:
         """Make ``rows`` the content of these partitions; one that gets no rows ends empty."""
         if not self.has_write(write_id):
             draft = self._new_draft()
-            self._write(rows, f"{draft}/parts")
+            self._write(rows, f"{draft}/parts", most_rows)
             if self._keeps_mark:
                 # The newest load may be among the rows that go, so the stored mark goes too.
                 self._files.make_folder(f"{draft}/parts/{_MARK_FOLDER}")
@@ -305,16 +326,19 @@ class PartitionedTable(Table):
             is_sparse = stored_bytes > _REWRITTEN_BYTES_PER_ROW * sum(new_rows.values())
             whole_folders, retired = self._files_to_rewrite(batch, folders) if is_sparse else (folders, {})
             single_files = [f"{folder}/{name}" for folder in retired for name in retired[folder]]
-            merged = self._merged(self._read_below(whole_folders + single_files).drop("_file"), batch, key, precedence)
+            stored = self._read_below(whole_folders + single_files).drop("_file")
+            merged = self._merged(stored, batch, key, precedence, stored.count() + sum(new_rows.values()))
             self._write_in_order(merged if keep is None else merged.where(keep), f"{draft}/parts")
         self._store_mark(f"{draft}/parts", is_addition=True)
         self._publish_partitions(draft, partitions, retired, write_id)
         return partitions
 
-    def _merged(self, stored: DataFrame, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    def _merged(
+        self, stored: DataFrame, batch: DataFrame, key: Sequence[str], precedence: Sequence[str], count: int
+    ) -> DataFrame:
         """One row per key. Ranges of the layout keep a key together, so the ranking needs no shuffle of its own."""
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-        in_ranges = both.withColumn("_spread", F.xxhash64(*key)).repartitionByRange(*self._layout, "_spread")
+        in_ranges = _in_ranges(both.withColumn("_spread", F.xxhash64(*key)), count, *self._layout, "_spread")
         versions = Window.partitionBy(*dict.fromkeys([*self._layout, "_spread", *key]))
         rank = F.row_number().over(versions.orderBy(*map(F.desc, [*precedence, "_is_new"])))
         return in_ranges.withColumn("_rank", rank).where("_rank = 1").select(*self.schema.names)
@@ -386,9 +410,9 @@ class PartitionedTable(Table):
     def _partition_columns(self, schema: StructType) -> list[str]:
         return [self.partition_by]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        columns = self.schema.names
-        self._write_in_order(rows.select(*columns).repartitionByRange(*self._layout, F.xxhash64(*columns)), folder)
+    def _write(self, rows: DataFrame, folder: str, most_rows: int | None = None) -> None:
+        columns, count = self.schema.names, rows.count() if most_rows is None else most_rows
+        self._write_in_order(_in_ranges(rows.select(*columns), count, *self._layout, F.xxhash64(*columns)), folder)
 
     def _write_in_order(self, in_ranges: DataFrame, folder: str) -> None:
         writer = in_ranges.sortWithinPartitions(*self._layout).write.option("maxRecordsPerFile", self._rows_per_file())
@@ -402,6 +426,12 @@ class PartitionedTable(Table):
         return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())
 
 
+def _in_ranges(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """Cut up to ``count`` rows into ranges that a task can sort in memory."""
+    tasks = tasks_for(rows.sparkSession, count)
+    return rows.repartitionByRange(*order) if tasks is None else rows.repartitionByRange(tasks, *order)
+
+
 def _file_in_table() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.keys import PART, gather_keys
+from ledgermill.schema import PROFIT_CENTER
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -66,7 +69,12 @@ def _null_counts(rows: DataFrame, model: str, columns: list[str]) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, check: Unique) -> DataFrame:
-    repeated = rows.groupBy(*check.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    def counted(keys: DataFrame, *shuffled_by: str) -> DataFrame:
+        return keys.groupBy(*check.columns, *shuffled_by).agg(F.sum("_copies").alias("_copies"))
+
+    family = PROFIT_CENTER if PROFIT_CENTER in check.columns else check.columns[0]
+    ones = rows.select(*check.columns, F.lit(1).cast("bigint").alias("_copies"))
+    repeated = counted(gather_keys(ones, counted, check.columns, family), PART).where("_copies > 1")
     return repeated.agg(
         F.lit(check.model).alias("model"),
         F.lit("unique").alias("test_name"),

@@ -5,6 +5,7 @@ from collections import Counter
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -12,15 +13,20 @@ from ledgermill.operators.keys import PART, gather_keys
 from ledgermill.operators.silver import clean, usable_rows
 from ledgermill.plans.layers import bronze_table, silver_table
 from ledgermill.plans.silver import merge_new_loads, rebuild
+from ledgermill.queries.catalog import QUERIES, sql_of
 from ledgermill.schema import BRONZE_SCHEMA, LEDGER_KEY
 from ledgermill.session import ROWS_PER_TASK_SETTING
 from tests.builders import bronze_row, frame, ledger_frame, ledger_row, ordinary_rows, staged_frame
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, run_sql, values
 from tests.together import start_selected
 
 TASK_ROWS = 100
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+BY_KEY = [
+    "staged_quality_tests",
+]
+
 
 def with_small_tasks(spark):
     """A session in which Spark by itself would give a whole shuffle to one task."""
@@ -116,3 +122,15 @@ def test_many_loads_are_written_by_bounded_tasks(spark, tmp_path):
     bronze.append(rows.coalesce(1))
     assert _most_rows_written_by_a_task(tmp_path / "bronze") < 2 * TASK_ROWS
     assert_same_rows(bronze.read(), rows)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    yield from start_in_small_tasks(request, spark, QUERIES, awkward_dir)
+
+
+@pytest.mark.parametrize("name", BY_KEY)
+def test_a_query_takes_more_tasks_for_more_rows_and_returns_the_same(spark, awkward_dir, results, name):
+    rows, tasks = results[(name,)].result()
+    assert_same_rows(rows, run_sql(sql_of(name), awkward_dir) if sql_of(name) else QUERIES[name](spark, awkward_dir))
+    assert tasks > 1

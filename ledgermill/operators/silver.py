@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import EPOCH
-from ledgermill.operators.outliers import is_within, measure_limit, outlier_limit
+from ledgermill.operators.keys import PART, gather_keys
+from ledgermill.operators.outliers import is_within, measure_limit
 from ledgermill.operators.staging import is_usable
 from ledgermill.operators.versions import high_water_mark, loaded_after, newest_versions
 from ledgermill.rules import DEVIATIONS
@@ -36,7 +37,7 @@ def clean(staged: DataFrame, limit: Column | None = None) -> DataFrame:
 
 def clean_keys(staged: DataFrame) -> DataFrame:
     """The keys that ``clean`` returns, for counting them without choosing their versions."""
-    return plausible_rows(staged, outlier_limit(usable_rows(staged))).select(*LEDGER_KEY).distinct()
+    return gather_keys(plausible_rows(staged).select(*LEDGER_KEY), lambda hot: hot.distinct()).distinct().drop(PART)
 
 
 def unmerged_rows(staged: DataFrame, ledger: DataFrame) -> DataFrame:

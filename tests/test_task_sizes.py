@@ -25,6 +25,7 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 BY_KEY = [
     "staged_quality_tests",
+    "gold_quality_kpi",
 ]
 
 

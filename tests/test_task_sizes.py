@@ -26,6 +26,7 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 BY_KEY = [
     "staged_quality_tests",
     "gold_quality_kpi",
+    "silver_month_backfill",
 ]
 
 

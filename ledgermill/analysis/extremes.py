@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite, total
 from ledgermill.functions.dates import by_calendar_month
-from ledgermill.operators.joins import Lookup, tiled_join
+from ledgermill.operators.joins import Lookup, narrow_to, tiled_join
+from ledgermill.operators.keys import PART, gather_keys
 from ledgermill.operators.outliers import exceeds, limit_of
 from ledgermill.operators.running import exact_medians
 from ledgermill.operators.silver import silver_limit, usable_rows
@@ -31,12 +32,21 @@ def extreme_totals(staged: DataFrame) -> DataFrame:
 
     A ``largest_share`` near 1 means that one faulty line, not a pattern, makes the total.
     """
+    usable, limit, key = usable_rows(staged), silver_limit(staged), (ACCOUNT, COMPANY, FILE)
+    # Plain sums need no sort and rule out most pairs. Half the limit leaves ample room for their rounding.
+    sums = usable.groupBy(ACCOUNT, COMPANY).agg(F.sum(F.abs(AMOUNT)).alias("size"))
+    suspects = sums.where(F.col("size") >= limit / 2)
+
+    def added_up(parts: DataFrame, *shuffled_by: str) -> DataFrame:
+        return parts.groupBy(*key, *shuffled_by).agg(
+            total("size").alias("size"), F.sum("rows").alias("rows"), F.min("largest").alias("largest")
+        )
+
     largest_first = F.struct(-F.abs(AMOUNT), (-F.col(AMOUNT)).alias("negated"), FILE, MONTH, COST_CENTER)
-    by_file = (
-        usable_rows(staged)
-        .groupBy(ACCOUNT, COMPANY, FILE)
-        .agg(total(F.abs(AMOUNT)).alias("size"), F.count("*").alias("rows"), F.min(largest_first).alias("largest"))
+    single_rows = narrow_to(usable, suspects, (ACCOUNT, COMPANY)).select(
+        *key, F.abs(AMOUNT).alias("size"), F.lit(1).cast("bigint").alias("rows"), largest_first.alias("largest")
     )
+    by_file = added_up(gather_keys(single_rows, added_up, key, COMPANY), PART)
     pairs = by_file.groupBy(ACCOUNT, COMPANY).agg(
         total("size").alias("total_absolute_value"),
         F.sum("rows").alias("nb_lignes"),
@@ -44,7 +54,7 @@ def extreme_totals(staged: DataFrame) -> DataFrame:
         F.min("largest").alias("largest"),
     )
     return (
-        pairs.where(F.col("total_absolute_value") > silver_limit(staged))
+        pairs.where(F.col("total_absolute_value") > limit)
         .selectExpr(
             "*",
             "-largest.negated AS largest_value",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import total, total_where
 from ledgermill.functions.columns import sum_where
 from ledgermill.operators.joins import Lookup
-from ledgermill.operators.keys import group_by_key, join_on_key, same_key, with_key_hash
+from ledgermill.operators.keys import PART, gather_keys, join_on_key, same_key, with_key_hash
 from ledgermill.operators.silver import plausible_rows, unmerged_rows
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.operators.versions import amounts_by_load, newest_versions, with_load_numbers
@@ -156,21 +156,25 @@ def pending_changes(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def merge_backlog(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """By month, the rows and keys beyond the ledger's high-water mark, and the rows a merge would rewrite."""
-    waiting = group_by_key(unmerged_rows(staged, ledger).where(has_complete_key())).agg(
-        F.count("*").alias("rows"), F.min(LOAD).alias("first_load")
-    )
-    months = (
-        join_on_key(waiting, ledger.select(*LEDGER_KEY, F.lit(True).alias("known")), "left")
-        .groupBy(MONTH)
-        .agg(
-            F.sum("rows").alias("waiting_rows"),
-            F.count("*").alias("waiting_keys"),
-            F.count_if(F.isnull("known")).alias("new_keys"),
-            F.min("first_load").alias("oldest_load"),
+
+    def by_key(rows: DataFrame, *shuffled_by: str) -> DataFrame:
+        return rows.groupBy(*LEDGER_KEY, *shuffled_by).agg(
+            F.sum("waiting").alias("waiting"), F.sum("stored").alias("stored"), F.min(LOAD).alias(LOAD)
         )
+
+    unmerged = unmerged_rows(staged, ledger).where(has_complete_key())
+    both = unmerged.selectExpr(*LEDGER_KEY, "1L AS waiting", "0L AS stored", LOAD).unionByName(
+        ledger.selectExpr(*LEDGER_KEY, "0L AS waiting", "1L AS stored"), allowMissingColumns=True
+    )
+    keys = by_key(gather_keys(both, by_key), PART)
+    months = keys.groupBy(MONTH).agg(
+        F.sum("waiting").alias("waiting_rows"),
+        F.count_if(F.expr("waiting > 0")).alias("waiting_keys"),
+        F.count_if(F.expr("stored = 0")).alias("new_keys"),
+        F.min(LOAD).alias("oldest_load"),
+        F.sum("stored").alias("ledger_rows"),
     )
-    stored = ledger.groupBy(MONTH).agg(F.count("*").alias("ledger_rows"))
-    return months.join(stored, MONTH, "left").fillna({"ledger_rows": 0})
+    return months.where("waiting_rows > 0")
 
 
 def withdrawn_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:

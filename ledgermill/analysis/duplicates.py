@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import is_finite
-from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, group_by_key, reduce_hot_keys, same_key, split_hot_keys
+from ledgermill.operators.keys import (
+    HASHED_KEY,
+    KEY_HASH,
+    PART,
+    gather_keys,
+    group_by_key,
+    reduce_hot_keys,
+    same_key,
+    split_hot_keys,
+)
 from ledgermill.operators.silver import plausible_rows
 from ledgermill.operators.staging import has_complete_key
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD
@@ -21,16 +30,17 @@ def duplicate_keys(staged: DataFrame) -> DataFrame:
     amount = F.when(is_finite(AMOUNT), F.col(AMOUNT) + 0.0).alias("amount")
     ordinary, hot = split_hot_keys(staged.where(has_complete_key()).select(*LEDGER_KEY, amount, LOAD, FILE))
 
-    def describe(versions: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
-        return group_by_key(versions).agg(
+    def describe(versions: DataFrame, count_distinct: Callable[[str], Column], *shuffled_by: str) -> DataFrame:
+        return group_by_key(versions, (*LEDGER_KEY, *shuffled_by)).agg(
             F.count("*").alias("nb_lignes"),
             count_distinct(FILE).alias("nb_files"),
             count_distinct(LOAD).alias("nb_loads"),
             F.sort_array(F.collect_list("amount")).alias("amounts"),
         )
 
+    gathered = gather_keys(ordinary.drop(KEY_HASH), reduce=None)
     # Distinct counts triple the rows and add a shuffle, which the few versions of an ordinary key do not need.
-    keys = describe(ordinary, lambda column: F.size(F.collect_set(column)).cast("bigint"))
+    keys = describe(gathered, lambda column: F.size(F.collect_set(column)).cast("bigint"), PART).drop(PART)
     if hot is not None:
         keys = keys.union(describe(hot, F.count_distinct))
     described = keys.where("nb_lignes > 1").drop(KEY_HASH)

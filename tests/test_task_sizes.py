@@ -120,6 +120,15 @@ def test_a_few_loads_are_written_to_open_files_without_changing_the_session(spar
     assert_same_rows(bronze.read(), rows)
 
 
+def test_loads_are_appended_in_a_session_that_holds_settings_of_the_application(spark, tmp_path):
+    session = with_small_tasks(spark)
+    # What a builder does with its options when the session is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", f"{tmp_path}/checkpoints")
+    bronze = bronze_table(session, f"{tmp_path}/bronze")
+    bronze.append(frame(session, ordinary_rows(3), BRONZE_SCHEMA))
+    assert bronze.read().count() == 3
+
+
 def test_many_loads_are_written_by_bounded_tasks(spark, tmp_path):
     session = with_small_tasks(spark)
     rows = frame(session, [bronze_row(float(number), load=min(number, 40)) for number in range(600)], BRONZE_SCHEMA)

@@ -30,6 +30,7 @@ BY_KEY = [
     "extreme_total_isolation",
     "unmerged_load_backlog",
     "duplicate_key_diagnosis",
+    "gold_summary_incremental_refresh",
 ]
 
 

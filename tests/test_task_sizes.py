@@ -32,6 +32,7 @@ BY_KEY = [
     "duplicate_key_diagnosis",
     "gold_summary_incremental_refresh",
     "silver_full_refresh",
+    "silver_history_limit_merge",
 ]
 
 

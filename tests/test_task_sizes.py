@@ -34,6 +34,7 @@ BY_KEY = [
     "silver_full_refresh",
     "silver_history_limit_merge",
     "silver_incremental_merge",
+    "stream_batch_limit_upsert",
 ]
 
 

@@ -35,6 +35,7 @@ BY_KEY = [
     "silver_history_limit_merge",
     "silver_incremental_merge",
     "stream_batch_limit_upsert",
+    "stream_gold_summary",
 ]
 
 

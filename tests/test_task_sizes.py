@@ -36,6 +36,7 @@ BY_KEY = [
     "silver_incremental_merge",
     "stream_batch_limit_upsert",
     "stream_gold_summary",
+    "stream_silver_upsert",
 ]
 
 

@@ -37,6 +37,7 @@ BY_KEY = [
     "stream_batch_limit_upsert",
     "stream_gold_summary",
     "stream_silver_upsert",
+    "transform_run",
 ]
 
 

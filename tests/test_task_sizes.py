@@ -39,6 +39,7 @@ BY_KEY = [
     "stream_silver_upsert",
     "transform_run",
     "layer_reconciliation",
+    "silver_load_replay",
 ]
 
 

@@ -29,6 +29,7 @@ from ledgermill.schema import LOAD
 from ledgermill.session import shuffle_partitions, tasks_for, with_defaults
 from ledgermill.sources.catalog import declare_table
 from ledgermill.sources.filesystem import FileSystem, literal_path
+from ledgermill.sources.scans import scan_parquet
 from ledgermill.sources.scratch import held
 
 # Looks at the rows of a finished draft and raises to keep them from being published.
@@ -154,8 +155,7 @@ class Table:
         rows.write.parquet(folder)
 
     def _scan(self, folder: str) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(literal_path(folder))
+        return scan_parquet(self.spark, [folder], self.schema, recursiveFileLookup=True)
 
     def _no_rows(self) -> DataFrame:
         columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
@@ -228,7 +228,7 @@ class LoadTable(AppendTable):
             unsorted.write.partitionBy(_LOAD_MICROS).parquet(f"{folder}/{_BATCH}{uuid4()}")
 
     def _scan(self, folder: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(literal_path(folder))
+        rows = scan_parquet(self.spark, [folder], self.schema)
         if _LOAD_MICROS in rows.columns:
             rows = rows.withColumn(LOAD, F.timestamp_micros(F.col(_LOAD_MICROS).cast("bigint")))
         return rows.select(*self.schema.fieldNames())
@@ -338,7 +338,9 @@ class PartitionedTable(Table):
     ) -> DataFrame:
         """One row per key. Ranges of the layout keep a key together, so the ranking needs no shuffle of its own."""
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-        in_ranges = _in_ranges(both.withColumn("_spread", F.xxhash64(*key)), count, *self._layout, "_spread")
+        # A hash does not compress, so it becomes a column only after the shuffle.
+        spread = F.xxhash64(*key)
+        in_ranges = _in_ranges(both, count, *self._layout, spread).withColumn("_spread", spread)
         versions = Window.partitionBy(*dict.fromkeys([*self._layout, "_spread", *key]))
         rank = F.row_number().over(versions.orderBy(*map(F.desc, [*precedence, "_is_new"])))
         return in_ranges.withColumn("_rank", rank).where("_rank = 1").select(*self.schema.names)
@@ -388,9 +390,9 @@ class PartitionedTable(Table):
         """The rows of these folders and files of the table, each with its ``_file``."""
         if not paths:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*[literal_path(f"{self.path}/{path}") for path in paths])
-        return rows.select(*self.schema.names, _file_in_table())
+        below = [f"{self.path}/{path}" for path in paths]
+        rows = scan_parquet(self.spark, below, self.schema, _file_in_table(), basePath=self.path)
+        return rows.select(*self.schema.names, "_file")
 
     def _publish_partitions(
         self, draft: str, partitions: Collection[str], retired: Mapping[str, list[str]], write_id: str | None
@@ -423,7 +425,7 @@ class PartitionedTable(Table):
         return max(int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")), 0) or by_scale
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(literal_path(folder)).select(*self.schema.fieldNames())
+        return scan_parquet(self.spark, [folder], self.schema).select(*self.schema.fieldNames())
 
 
 def _in_ranges(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

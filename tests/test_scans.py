@@ -9,11 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgermill.plans.layers import bronze_table, silver_table
+from ledgermill.queries.catalog import QUERIES, sql_of
 from ledgermill.schema import BRONZE_SCHEMA, LEDGER_KEY
 from ledgermill.session import ROWS_PER_TASK_SETTING
 from ledgermill.sources.inputs import BRONZE, INPUT_SCHEMAS, LEDGER, input_path, read_input
 from tests.builders import bronze_row, frame, ledger_frame, ledger_row
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.together import start_selected
 
 TABLE_ROWS, FILES, TASK_ROWS = 16_000, 16, 2_000
@@ -105,3 +106,20 @@ def test_a_merge_shuffles_once_and_without_the_hash_of_its_keys(spark, large_dir
     (shuffled_columns,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert set(re.findall(r"(\w+)#", shuffled_columns)) == {*silver.schema.names, "_is_new"}
     assert_same_rows(silver.read(), ledger)
+
+
+SHUFFLING_SCANS = [
+    "silver_month_backfill",
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, large_dir):
+    yield from start_with_large_splits(request, spark, QUERIES, large_dir)
+
+
+@pytest.mark.parametrize("name", SHUFFLING_SCANS)
+def test_no_task_of_a_query_sends_a_whole_table_to_a_shuffle(spark, large_dir, results, name):
+    rows, sent = results[(name,)].result()
+    assert max(filter(None, sent)) <= 2 * TASK_ROWS
+    assert_same_rows(rows, run_sql(sql_of(name), large_dir) if sql_of(name) else QUERIES[name](spark, large_dir))

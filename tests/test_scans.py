@@ -117,6 +117,7 @@ SHUFFLING_SCANS = [
     "stream_batch_limit_upsert",
     "stream_gold_summary",
     "stream_silver_upsert",
+    "transform_run",
 ]
 
 

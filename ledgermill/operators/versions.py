@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import from_micros
-from ledgermill.operators.keys import HASHED_KEY, KEY_HASH, PART, gather_keys, reduce_hot_keys, same_key, with_key_hash
+from ledgermill.operators.keys import (
+    HASHED_KEY,
+    KEY_HASH,
+    PART,
+    Sampler,
+    gather_keys,
+    reduce_hot_keys,
+    same_key,
+    with_key_hash,
+)
 from ledgermill.operators.running import running_totals, with_day_slices
 from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, PERIOD_TYPE
 
@@ -14,18 +23,19 @@ from ledgermill.schema import AMOUNT, FILE, LEDGER_KEY, LOAD, PERIOD_TYPE
 PRECEDENCE = (LOAD, FILE, AMOUNT, PERIOD_TYPE)
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame, sample: Sampler | None = None) -> DataFrame:
     """One whole row per ledger key: the greatest in ``PRECEDENCE``, with nulls least.
 
     Versions are ranked in tasks of bounded size. To those of a hot key, Spark applies the filter on the
     row number within each task before the shuffle, so a task sends one row, however hot the key.
+    ``sample`` is as in ``gather_keys``.
     """
 
     def newest(versions: DataFrame, *shuffled_by: str) -> DataFrame:
         recency = F.row_number().over(same_key(*shuffled_by).orderBy(*map(F.desc, PRECEDENCE)))
         return with_key_hash(versions).withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
 
-    return newest(gather_keys(rows, newest), PART)
+    return newest(gather_keys(rows, newest, sample=sample), PART)
 
 
 def amounts_by_load(rows: DataFrame) -> DataFrame:

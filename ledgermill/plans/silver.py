@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import EPOCH
+from ledgermill.operators.keys import Sampler
 from ledgermill.operators.outliers import is_within
 from ledgermill.operators.replay import with_run_limits
 from ledgermill.operators.silver import clean, plausible_rows, silver_limit
@@ -23,13 +24,15 @@ def _unmerged(staged: DataFrame, silver: PartitionedTable) -> DataFrame:
     return loaded_after(staged, silver.newest_load() or EPOCH)
 
 
-def upsert_versions(versions: DataFrame, silver: PartitionedTable, write_id: str | None = None) -> list[str]:
+def upsert_versions(
+    versions: DataFrame, silver: PartitionedTable, write_id: str | None = None, *, sample: Sampler | None = None
+) -> list[str]:
     """Merge accepted rows into the ledger, keeping the newest version of each key; return the months.
 
     The batch is deduplicated on its own. Then only the files that hold one of its months, companies and
     profit centres are rewritten. A version older than the stored one changes nothing.
     """
-    return silver.upsert(_stamped(newest_versions(versions)), LEDGER_KEY, write_id, precedence=PRECEDENCE)
+    return silver.upsert(_stamped(newest_versions(versions, sample)), LEDGER_KEY, write_id, precedence=PRECEDENCE)
 
 
 def rebuild(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> None:
@@ -50,7 +53,12 @@ def merge_new_loads(
         return silver.partitions_replaced_by(run_id)
     batch = _unmerged(staged, silver)
     limit = silver_limit(batch if rules.limit_scope == "batch" else staged, rules.deviations)
-    return upsert_versions(plausible_rows(batch, limit), silver, run_id)
+
+    def sample(fraction: float) -> DataFrame:
+        # Drawn before the filter, so that only the months of the sampled rows are parsed.
+        return plausible_rows(batch.sample(fraction=fraction, seed=0), limit)
+
+    return upsert_versions(plausible_rows(batch, limit), silver, run_id, sample=sample)
 
 
 def replay_loads(staged: DataFrame, silver: PartitionedTable, rules: Rules = DEFAULT_RULES) -> list[str]:

@@ -128,9 +128,11 @@ class Table:
         self._store_mark(f"{draft}/table", is_addition=False)
         self._publish(draft, write_id)
 
-    def _store_mark(self, written: str, is_addition: bool) -> None:
+    def _store_mark(self, written: str, is_addition: bool, at_hand: DataFrame | None = None) -> None:
+        """The ``written`` folder is read back, unless rows that lead to the same mark are ``at_hand``."""
         if self._keeps_mark:
-            marks = [high_water_mark(self._scan(written)), self.newest_load() if is_addition else None]
+            rows = self._scan(written) if at_hand is None else at_hand
+            marks = [high_water_mark(rows), self.newest_load() if is_addition else None]
             if any(marks):
                 self._files.write_json(f"{written}/{_MARK}", max(filter(None, marks)).isoformat())
 
@@ -329,7 +331,9 @@ class PartitionedTable(Table):
             stored = self._read_below(whole_folders + single_files).drop("_file")
             merged = self._merged(stored, batch, key, precedence, stored.count() + sum(new_rows.values()))
             self._write_in_order(merged if keep is None else merged.where(keep), f"{draft}/parts")
-        self._store_mark(f"{draft}/parts", is_addition=True)
+            # Where a new row can only lose to a load at least as new, the batch tells how far the mark moves.
+            tells_mark = keep is None and (not precedence or precedence[0] == LOAD)
+            self._store_mark(f"{draft}/parts", is_addition=True, at_hand=batch if tells_mark else None)
         self._publish_partitions(draft, partitions, retired, write_id)
         return partitions
 

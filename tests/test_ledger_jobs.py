@@ -8,6 +8,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.operators.gold import budget_summary
 from ledgermill.operators.silver import clean
@@ -17,7 +18,8 @@ from ledgermill.plans.rejects import append_new_rejects
 from ledgermill.plans.silver import backfill_months, merge_new_loads, rebuild, relayout, replay_loads
 from ledgermill.plans.summary import merge_and_refresh
 from ledgermill.rules import Rules
-from ledgermill.schema import ACCOUNT, AMOUNT, BRONZE_SCHEMA, LEDGER_CLUSTERING, LEDGER_COLUMNS, LOAD, MONTH
+from ledgermill.schema import ACCOUNT, AMOUNT, BRONZE_SCHEMA, LEDGER_CLUSTERING, LEDGER_COLUMNS, LEDGER_KEY, LOAD, MONTH
+from ledgermill.session import ROWS_PER_TASK_SETTING
 from tests.builders import (
     APRIL,
     FEBRUARY,
@@ -110,6 +112,38 @@ def test_the_mark_is_stored_with_each_write_and_measured_again_after_a_backfill(
     assert silver.newest_load() == day(0)
 
 
+def test_a_merge_moves_the_mark_without_reading_back_what_it_wrote(spark, silver):
+    refused = [bronze_row(company=None, load=8), bronze_row(None, load=8), bronze_row(1e15, load=9)]
+    with mock.patch.object(silver, "_scan", side_effect=AssertionError("the new files were read back")):
+        for rows in (ordinary_rows(load=7) * 2 + refused, []):
+            merge_new_loads(staged_frame(spark, rows), silver)
+            assert silver.newest_load() == day(7)
+
+
+def test_rows_that_an_upsert_does_not_store_do_not_move_the_mark(spark, silver):
+    older, newer = (ledger_frame(spark, [ledger_row(0.5, load=load)]) for load in (-1, 5))
+    silver.upsert(older, LEDGER_KEY, precedence=[LOAD])
+    silver.upsert(newer, LEDGER_KEY, precedence=[AMOUNT])
+    silver.upsert(newer, LEDGER_KEY, keep=F.col(AMOUNT) > 1)
+    assert silver.newest_load() == day(0)
+
+
+def test_a_merge_samples_before_it_filters_and_still_finds_a_hot_key(spark, silver, configure):
+    configure(ROWS_PER_TASK_SETTING, "100")
+    hot = [bronze_row(float(number % 97)) for number in range(300)]
+    staged = staged_frame(spark, [*hot, *ordinary_rows() * 2, bronze_row(month="2026"), bronze_row(float("nan"))])
+    with (
+        mock.patch.object(type(staged), "sample", autospec=True, side_effect=type(staged).sample) as sample,
+        mock.patch.object(silver, "upsert", wraps=silver.upsert) as upsert,
+    ):
+        merge_new_loads(staged, silver)
+
+    drawn_from, merged = (step.call_args.args[0] for step in (sample, upsert))
+    assert drawn_from.count() == staged.count()
+    assert "Union" in merged._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(silver.read_partitions([str(JANUARY)]).select(*LEDGER_COLUMNS), clean(staged))
+
+
 def test_a_merge_opens_no_file_of_an_older_load(spark, tmp_path, silver):
     bronze = bronze_table(spark, f"{tmp_path}/bronze")
     bronze.append_load(frame(spark, [bronze_row(load=0)], BRONZE_SCHEMA))

Skip unused table work in stream_revision_alerts

Symptom: stream_revision_alerts scanned bronze three times, cached each key's latest loads three times, and shuffled every key to store a few alerts.
Evidence: On 6.3 million bronze rows one scan only listed months for a table that did not exist yet, both upserts copied their caller's cache, and 2,183,053 rows were shuffled to keep 35,557.
Fix: A partitioned table skips the month lookup before its first write, reuses rows that the caller has cached, and drops rows that fail keep before the shuffle where nothing stored could be removed by them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1839 -> 1341 s, shuffle 6.35 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 15.51 -> 13.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 11121 -> 5816 s, shuffle 37.62 -> 30.48 GB, spill 7.52 -> 7.55 GB, read 94.73 -> 83.09 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1536 -> 1346 s, shuffle 7.05 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 16.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 218 MB.

@@ -15,6 +15,7 @@ can read the table's folder.
 
 import posixpath
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 from typing import Self
@@ -277,7 +278,9 @@ class PartitionedTable(Table):
 
     def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """For the table's writer: the stored rows that share a key, as in ``upsert``, with ``rows``."""
-        near = self._read_near(rows, self._stored_folders(self.partitions_of(rows)))
+        # Finding the partitions takes a pass over ``rows``, which is of no use before the table's first write.
+        folders = self._stored_folders(self.partitions_of(rows)) if self.exists() else []
+        near = self._read_near(rows, folders)
         return near.join(rows.select(*key).distinct(), list(key), "left_semi").select(*self.schema.names)
 
     def replace(
@@ -316,11 +319,13 @@ class PartitionedTable(Table):
         those which ``rows`` have are rewritten, with one shuffle; a batch about as large as its partitions
         rewrites them whole. A stored row stays if it is the greater in ``precedence``, and a key goes
         altogether if its row fails ``keep``. Returns the touched partitions.
+
+        ``rows`` are read several times, so they are cached meanwhile unless the caller has cached them.
         """
         if self.has_write(write_id):
             return self.partitions_replaced_by(write_id)
-        draft = self._new_draft()
-        with held(rows.select(*self.schema.names)) as batch:
+        draft, batch = self._new_draft(), rows.select(*self.schema.names)
+        with nullcontext() if rows.is_cached else held(batch):
             new_rows = self._rows_by_partition(batch)
             partitions = sorted(new_rows)
             folders = self._stored_folders(partitions)
@@ -329,7 +334,8 @@ class PartitionedTable(Table):
             whole_folders, retired = self._files_to_rewrite(batch, folders) if is_sparse else (folders, {})
             single_files = [f"{folder}/{name}" for folder in retired for name in retired[folder]]
             stored = self._read_below(whole_folders + single_files).drop("_file")
-            merged = self._merged(stored, batch, key, precedence, stored.count() + sum(new_rows.values()))
+            changes = batch if keep is None or precedence else self._kept_or_removing(batch, keep, folders)
+            merged = self._merged(stored, changes, key, precedence, stored.count() + sum(new_rows.values()))
             self._write_in_order(merged if keep is None else merged.where(keep), f"{draft}/parts")
             # Where a new row can only lose to a load at least as new, the batch tells how far the mark moves.
             tells_mark = keep is None and (not precedence or precedence[0] == LOAD)
@@ -337,6 +343,12 @@ class PartitionedTable(Table):
         self._publish_partitions(draft, partitions, retired, write_id)
         return partitions
 
+    def _kept_or_removing(self, batch: DataFrame, keep: Column, folders: list[str]) -> DataFrame:
+        """A row that fails ``keep`` only removes a stored one, so outside the stored ``folders`` it does nothing."""
+        kind = self.schema[self.partition_by].dataType
+        stored = [F.lit(folder.partition("=")[2]).cast(kind) for folder in folders]
+        return batch.where(keep | F.col(self.partition_by).isin(stored))
+
     def _merged(
         self, stored: DataFrame, batch: DataFrame, key: Sequence[str], precedence: Sequence[str], count: int
     ) -> DataFrame:

@@ -3,10 +3,12 @@
 import itertools
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgermill.sources.scratch import materialize, scratch_folder
+from ledgermill.sources.scratch import held, materialize, scratch_folder
 from ledgermill.sources.tables import AppendTable, PartitionedTable, Table, UnfinishedWrite
 from tests.builders import columns_frame
 from tests.comparison import data_files, values
@@ -106,6 +108,31 @@ def test_upserts_add_files_for_new_keys_and_gather_small_ones_now_and_then(spark
     assert file_counts == [1, 2, 3, 1, 1] and values(table.read(), "code") == list("abcd")
 
 
+def test_rows_are_not_read_to_match_them_with_a_table_that_was_never_written(spark, tmp_path):
+    unreadable = spark.range(1).selectExpr("bigint(raise_error('the rows were read')) AS part", "'a' AS code")
+    assert _parts(spark, tmp_path).matching(unreadable, ["part", "code"]).count() == 0
+
+
+def test_an_upsert_neither_copies_nor_releases_the_cache_of_its_caller(spark, tmp_path):
+    table = _parts(spark, tmp_path)
+    with held(columns_frame(spark, code="ab", part=[1, 2], other="xy")) as rows:
+        with mock.patch.object(type(rows), "persist", side_effect=AssertionError("the rows were cached again")):
+            table.upsert(rows, ["part", "code"])
+        assert rows.storageLevel.useMemory
+    assert values(table.read(), "part", "code") == [(1, "a"), (2, "b")]
+
+
+def test_rows_that_are_not_kept_are_shuffled_only_where_they_can_remove_a_stored_one(spark, tmp_path):
+    table = PartitionedTable(spark, f"{tmp_path}/sizes", "part bigint, code string, size bigint", "part", ["code"])
+    table.replace(columns_frame(spark, part=[1, 1, 1], code=["a", None, "c"], size=[5, 5, 5]))
+    rows = columns_frame(spark, part=[1, 1, 2, 2, 2, 3], code=["a", None, *"ddef"], size=[0, None, 7, 7, 0, None])
+    with mock.patch.object(table, "_merged", wraps=table._merged) as merge:
+        assert table.upsert(rows, ["part", "code"], keep=F.col("size") > 0) == ["1", "2", "3"]
+    assert values(merge.call_args.args[1], "code") == [None, *"add"]
+    assert table.upsert(rows.limit(0), ["part", "code"], keep=F.col("size") > 0) == []
+    assert values(table.read(), "part", "code", "size") == [(1, "c", 5), (2, "d", 7)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

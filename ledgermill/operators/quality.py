@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keys import PART, gather_keys
@@ -36,17 +36,21 @@ def run_checks(models: Mapping[str, DataFrame], checks: Iterable[Check]) -> Data
     """One row per test: ``model, test_name, column_name, failures, failing_rows, passed``.
 
     ``failures`` counts null rows, or repeated keys once each; ``failing_rows`` counts all rows
-    involved. A failing test is a row of the report, so it never keeps another from running. All
-    not-null tests of a model share one scan.
+    involved. A failing test is a row of the report, so it never keeps another from running. A
+    uniqueness test also counts the nulls in its columns; a model's other not-null tests share one scan.
     """
     required = defaultdict(list)
-    reports = []
+    unique, reports = [], []
     for check in checks:
         if isinstance(check, NotNull):
             required[check.model].extend(check.columns)
         else:
-            reports.append(_repeated_keys(models[check.model], check))
-    reports += [_null_counts(models[model], model, columns) for model, columns in required.items()]
+            unique.append(check)
+    for check in unique:
+        in_key = [column for column in check.columns if column in required[check.model]]
+        required[check.model] = [column for column in required[check.model] if column not in in_key]
+        reports.append(_repeated_keys(models[check.model], check, in_key))
+    reports += [_null_counts(models[model], model, columns) for model, columns in required.items() if columns]
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)
 
 
@@ -68,17 +72,23 @@ def _null_counts(rows: DataFrame, model: str, columns: list[str]) -> DataFrame:
     )
 
 
-def _repeated_keys(rows: DataFrame, check: Unique) -> DataFrame:
+def _repeated_keys(rows: DataFrame, check: Unique, required: list[str]) -> DataFrame:
+    """The uniqueness test and, from the same counts of keys, the not-null tests of its ``required`` columns."""
+
     def counted(keys: DataFrame, *shuffled_by: str) -> DataFrame:
         return keys.groupBy(*check.columns, *shuffled_by).agg(F.sum("_copies").alias("_copies"))
 
+    def rows_with(fault: Column) -> Column:
+        return F.coalesce(F.sum(F.when(fault, F.col("_copies"))), F.lit(0))
+
     family = PROFIT_CENTER if PROFIT_CENTER in check.columns else check.columns[0]
     ones = rows.select(*check.columns, F.lit(1).cast("bigint").alias("_copies"))
-    repeated = counted(gather_keys(ones, counted, check.columns, family), PART).where("_copies > 1")
-    return repeated.agg(
-        F.lit(check.model).alias("model"),
-        F.lit("unique").alias("test_name"),
-        F.lit(check.label or ", ".join(check.columns)).alias("column_name"),
-        F.count("*").alias("failures"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("failing_rows"),
-    )
+    keys = counted(gather_keys(ones, counted, check.columns, family), PART)
+
+    label, is_repeated = check.label or ", ".join(check.columns), F.col("_copies") > 1
+    cells = [F.lit("unique"), F.lit(label), F.count_if(is_repeated), rows_with(is_repeated)]
+    for column in required:
+        nulls = rows_with(F.isnull(column))
+        cells += [F.lit("not_null"), F.lit(column), nulls, nulls]
+    lines = F.stack(F.lit(1 + len(required)), *cells).alias("test_name", "column_name", "failures", "failing_rows")
+    return keys.agg(F.lit(check.model).alias("model"), lines)

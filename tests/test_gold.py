@@ -7,6 +7,7 @@ from ledgermill.operators import dashboard, gold
 from ledgermill.operators.quality import NotNull, Unique, failed_tests, run_checks
 from ledgermill.plans.models import ANOMALIES
 from ledgermill.schema import AMOUNT, COMPANY, MONTH
+from ledgermill.session import ROWS_PER_TASK_SETTING
 from tests.builders import APRIL, FEBRUARY, JANUARY, columns_frame, ledger_frame, ledger_row
 from tests.comparison import records, values
 
@@ -66,3 +67,23 @@ def test_every_declared_test_is_reported_even_when_others_fail(spark):
         ("a, b", 2, 5, False),
         ("b", 0, 0, True),
     ]
+
+
+def test_the_tests_of_a_key_share_one_scan(spark, tmp_path, capsys):
+    columns_frame(spark, a=[1, 2], b="xy").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    run_checks({"rows": rows}, [NotNull("rows", ("a", "b")), Unique("rows", ("a", "b"))]).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_nulls_in_and_beside_keys_are_reported_once_also_for_a_hot_key_and_for_no_rows(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, "20")
+    rows = columns_frame(spark, a=[None] * 30 + [1, 2], b=[*"x" * 31, None], c=[None] * 3 + [1] * 29)
+    checks = [Unique("rows", ("a", "b")), NotNull("rows", ("a", "c")), NotNull("rows", ("a",)), Unique("rows", ("a",))]
+    expected = [("not_null", "a", 30, 30), ("not_null", "c", 3, 3), ("unique", "a", 1, 30), ("unique", "a, b", 1, 30)]
+
+    def report(model):
+        return values(run_checks({"rows": model}, checks), "test_name", "column_name", "failures", "failing_rows")
+
+    assert report(rows) == expected
+    assert report(rows.limit(0)) == [(test, column, 0, 0) for test, column, *_ in expected]
